@@ -1,0 +1,273 @@
+"""The command line. Every command prints its report first and ends with status 1 if something failed."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+import sys
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstrata.bronze.backfill import backfill
+from shopstrata.bronze.loader import Bronze, Cursor, LoadFailed
+from shopstrata.bronze.reconcile import reconcile
+from shopstrata.jobs import JOBS
+from shopstrata.plans.elt import REVENUE_MODELS, run_elt
+from shopstrata.plans.models import WAREHOUSE_MODELS
+from shopstrata.plans.warehouse import BuildFailed, model_report
+from shopstrata.schema import ALL_TABLES, TABLES, UPDATED_AT, Table
+from shopstrata.seed.load import QUARANTINE, full_refresh, load_with_quarantine
+from shopstrata.seed.verify import EXPECTED_ROWS, compare_row_counts
+from shopstrata.session import build_session
+from shopstrata.sinks.maintenance import compact, unused_folders
+from shopstrata.sinks.store import Store
+from shopstrata.sources.archive import Archive
+from shopstrata.sources.base import Source
+from shopstrata.sources.csv_export import read_export
+from shopstrata.sources.drift import schema_drift
+from shopstrata.sources.jdbc import JdbcSource
+from shopstrata.sources.snapshot import SnapshotSource, StoreSource
+from shopstrata.streaming import runner
+from shopstrata.streaming.jobs import DEFAULT_TABLES, PER_TABLE_STREAMS, SINGLE_STREAMS
+from shopstrata.transactions.batches import BATCH_LOG, PARENT_TABLES, apply_batches
+
+# Database credentials come from the environment, which keeps them out of process lists and shell history.
+CREDENTIAL_VARIABLES = {"user": "SHOPSTRATA_DB_USER", "password": "SHOPSTRATA_DB_PASSWORD"}
+
+SHOWN_ROWS = 100
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("shopstrata").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    try:
+        return 0 if arguments.command(spark, arguments) else 1
+    except (LoadFailed, BuildFailed, FileNotFoundError) as error:
+        print(f"Failed: {error}", file=sys.stderr)
+        return 1
+
+
+def _seed(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Replace the nine tables with a CSV export, all or nothing, and verify the stored counts."""
+    store = Store(spark, arguments.store)
+    if arguments.quarantine:
+        load_with_quarantine(store, read_export(spark, arguments.export).withColumn("export_no", F.lit(1)))
+        _show(store.read(QUARANTINE).groupBy("table_name", "reason").count())
+        return True
+    report = full_refresh(store, arguments.export)
+    for line in report:
+        print(f"{line.table_name}: {line.records} records, {line.faulty_records} faulty, {line.stored_rows} stored")
+    print("Committed." if report[0].committed else "Aborted; the tables are unchanged. --quarantine lists the faults.")
+    return all(line.verified for line in report)
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Compare each table's row count with its expected count."""
+    source = _source(spark, arguments)
+    expected = EXPECTED_ROWS | {name: int(rows) for name, rows in arguments.expect}
+    report = compare_row_counts({table.name: source.extract(table) for table in _tables(arguments)}, expected).collect()
+    for line in report:
+        print(f"{line.table_name}: {line.row_count} rows, expected {line.expected_rows}: {'ok' if line.ok else 'MISMATCH'}")
+    return report[0].all_ok
+
+
+def _drift(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Show where the source's columns differ from the declared ones. Extra columns are no failure."""
+    source = _source(spark, arguments)
+    drift = schema_drift({table: source.extract(table) for table in _tables(arguments)})
+    differences = drift.where("verdict != 'same'").collect()
+    for line in differences:
+        print(f"{line.table_name}.{line.column_name}: {line.verdict}, {line.declared_type} -> {line.actual_type}")
+    return all(line.verdict == "extra" for line in differences)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Append the source's new and changed rows to bronze."""
+    bronze = Bronze(Store(spark, arguments.store))
+    cursor = Cursor(arguments.cursor, timedelta(minutes=arguments.lookback), arguments.count_behind)
+    load = bronze.load(_source(spark, arguments), _tables(arguments), cursor)
+    _show(bronze.report().where(F.col("load_id") == load.load_id))
+    return load.ok
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Do the first load of large tables in slices. Run it again to resume."""
+    bronze, source = Bronze(Store(spark, arguments.store)), _source(spark, arguments)
+    for table in _tables(arguments):
+        finished = backfill(bronze, table, source.extract(table), arguments.slices, arguments.stop_after)
+        print(f"{table.name}: {'complete' if finished else 'slices remain'}")
+    return True
+
+
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Check bronze against the source key by key, and append what is missing or stale."""
+    _show(reconcile(Bronze(Store(spark, arguments.store)), _source(spark, arguments), _tables(arguments)))
+    return True
+
+
+def _elt(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load bronze, then build and test the silver and gold models. Run it again to resume."""
+    models = REVENUE_MODELS if arguments.revenue_only else WAREHOUSE_MODELS
+    cursor = Cursor(lookback=timedelta(minutes=arguments.lookback))
+    warehouse = run_elt(spark, _source(spark, arguments), arguments.root, models, cursor)
+    _show(model_report(warehouse).where(F.col("run_no") == warehouse.progress("model_run")))
+    return True
+
+
+def _apply(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Apply batches of new orders and status updates to seeded tables, each batch all or nothing."""
+    store, requests = Store(spark, arguments.store), Archive(spark, arguments.requests)
+    parents = {table: store.read(table.name) for table in PARENT_TABLES}
+    apply_batches(store, requests.incoming_orders(), requests.status_updates(), parents)
+    log = store.read(BATCH_LOG)
+    sums = [F.sum(name).alias(name) for name in log.columns if name not in ("batch_id", "committed")]
+    _show(log.groupBy("committed").agg(F.count("*").alias("batches"), *sums))
+    return True
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Run a streaming job over landing folders, once or continuously."""
+    if arguments.job in PER_TABLE_STREAMS:
+        jobs = [PER_TABLE_STREAMS[arguments.job](table) for table in _tables(arguments, DEFAULT_TABLES)]
+    else:
+        jobs = [SINGLE_STREAMS[arguments.job]]
+    store = Store(spark, arguments.store)
+    runner.run(jobs, store, runner.Landing(spark, arguments.landing), arguments.interval if arguments.continuous else None)
+    _show(runner.batch_report(store).orderBy(F.desc("batch_id")))
+    return True
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Merge the small parts of a store's tables, and list the folders that are no longer in use."""
+    store = Store(spark, arguments.store)
+    for table in store.tables:
+        print(f"{table}: {compact(store, table)} parts merged")
+    for folder in unused_folders(store):
+        print(f"unused: {folder}")
+    return True
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Query a store's tables with Spark SQL."""
+    store = Store(spark, arguments.store)
+    for table in store.tables:
+        store.read(table).createOrReplaceTempView(table)
+    _show(spark.sql(arguments.query))
+    return True
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Run one of the jobs on a version archive, and show or save its result."""
+    job = JOBS[arguments.job]
+    keeps_tables = "root" in inspect.signature(job).parameters
+    result = job(spark, arguments.archive, **({"root": arguments.store} if keeps_tables else {}))
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        _show(result)
+    return True
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _tables(arguments: argparse.Namespace, default: Sequence[Table] = ALL_TABLES) -> Sequence[Table]:
+    return [TABLES[name] for name in arguments.tables] if arguments.tables else default
+
+
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.jdbc:
+        credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
+        return JdbcSource(spark, arguments.jdbc, credentials, dict(arguments.relation), max_connections=arguments.connections)
+    if arguments.archive:
+        return Archive(spark, arguments.archive, arguments.as_of)
+    if arguments.snapshot:
+        return SnapshotSource(spark, arguments.snapshot)
+    return StoreSource(Store(spark, arguments.seeded))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if name not in TABLES or not value:
+        raise argparse.ArgumentTypeError(f"expected TABLE=VALUE with one of: {', '.join(TABLES)}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", nargs="+", choices=list(TABLES), metavar="TABLE", help="only these tables")
+
+    source = argparse.ArgumentParser(add_help=False)
+    kind = source.add_mutually_exclusive_group(required=True)
+    kind.add_argument("--jdbc", metavar="URL", help=f"a database; see {' and '.join(CREDENTIAL_VARIABLES.values())}")
+    kind.add_argument("--archive", metavar="FOLDER", help="Parquet tables with all row versions")
+    kind.add_argument("--snapshot", metavar="FOLDER", help="Parquet tables with one row per key")
+    kind.add_argument("--seeded", metavar="STORE", help="a store written by seed and apply")
+    source.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="read the archive as it was then")
+    source.add_argument("--connections", type=int, default=16, help="most database connections per table")
+    source.add_argument(
+        "--relation", type=_assignment, action="append", default=[], metavar="TABLE=NAME", help="its name in the database"
+    )
+
+    lookback = argparse.ArgumentParser(add_help=False)
+    lookback.add_argument("--lookback", type=float, default=0, metavar="MINUTES", help="also read this far back")
+
+    parser = argparse.ArgumentParser(prog="shopstrata", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(function, *positionals: str, parents: Sequence[argparse.ArgumentParser] = (), **details):
+        name, summary = function.__name__.lstrip("_"), function.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=list(parents), **details)
+        added.set_defaults(command=function)
+        for positional in positionals:
+            added.add_argument(positional)
+        return added
+
+    seed = command(_seed, "export", "store")
+    seed.add_argument("--quarantine", action="store_true", help="load what is valid and set the rest aside")
+
+    verify = command(_verify, parents=[source, tables])
+    verify.add_argument("--expect", type=_assignment, action="append", default=[], metavar="TABLE=ROWS")
+
+    command(_apply, "requests", "store")
+    command(_drift, parents=[source, tables])
+
+    load = command(_load, "store", parents=[source, tables, lookback])
+    load.add_argument("--cursor", default=UPDATED_AT, help="the time column to follow")
+    load.add_argument("--count-behind", action="store_true", help="read everything, to count what the cursor misses")
+
+    slices = command(_backfill, "store", parents=[source, tables])
+    slices.add_argument("--slices", type=int, default=4)
+    slices.add_argument("--stop-after", type=int, metavar="SLICES")
+
+    command(_reconcile, "store", parents=[source, tables])
+
+    elt = command(_elt, "root", parents=[source, lookback])
+    elt.add_argument("--revenue-only", action="store_true", help="only what the monthly revenue report needs")
+
+    stream = command(_stream, parents=[tables])
+    stream.add_argument("job", choices=[*PER_TABLE_STREAMS, *SINGLE_STREAMS])
+    stream.add_argument("landing")
+    stream.add_argument("store")
+    stream.add_argument("--continuous", action="store_true", help="keep looking for new files")
+    stream.add_argument("--interval", type=int, default=30, metavar="SECONDS", help="default: %(default)s")
+
+    command(_compact, "store")
+    command(_sql, "store", "query")
+
+    listing = "\n".join(f"  {name}: {job.__doc__}" for name, job in JOBS.items())
+    run = command(_run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    run.add_argument("job", choices=list(JOBS), metavar="job")
+    run.add_argument("archive")
+    run.add_argument("--store", help="where a job that keeps tables keeps them")
+    run.add_argument("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
+    return parser

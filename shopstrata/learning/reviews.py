@@ -1,0 +1,86 @@
+"""Estimating review scores from the comment and from how the delivery went."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstrata.functions.clock import days_between
+from shopstrata.learning.regression import fit_and_predict, publish_predictions, root_mean_squared_error
+from shopstrata.operators.joins import lookup
+from shopstrata.schema import ORDERS, REVIEWS
+from shopstrata.sinks.scratch import materialize_measured, scratch_scope
+from shopstrata.sinks.store import Store
+from shopstrata.sources.archive import Archive
+
+PREDICTIONS = "review_score_predictions"
+
+# Reviews whose id ends like this are held out, so a review under several orders stays on one side.
+HELD_OUT_ENDINGS = ("0", "1", "2", "3")
+
+# Predicted while there is no scored review to learn from.
+DEFAULT_SCORE = 3.0
+
+HASHED_TERMS = 1 << 16
+
+
+def review_examples(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per review, its `terms`: the words of its whole title and message, and a few facts about its order."""
+    delivery = "order_delivered_customer_date"
+    facts = F.array(
+        _fact("status", F.col("order_status")),
+        _fact("late", _magnitude(days_between("order_estimated_delivery_date", delivery))),
+        _fact("took", _magnitude(days_between("order_purchase_timestamp", delivery))),
+    )
+    text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
+    worded = reviews.select(*REVIEWS.key, "review_score", words.alias("words"))
+    return lookup(worded, orders.select("order_id", facts.alias("facts")), "order_id").selectExpr(
+        *REVIEWS.key, "review_score", "concat(words, coalesce(facts, array('order=absent'))) AS terms"
+    )
+
+
+def _fact(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), F.coalesce(value.cast("string"), F.lit("")))
+
+
+def _magnitude(days: Column) -> Column:
+    """Days in signed classes that double in width: up to 1, up to 3, up to 7 and so on."""
+    return F.signum(days) * F.ceil(F.log2(F.abs(days) + 1))
+
+
+def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
+    """Train a ridge regression on hashed terms, and store and return estimates for held-out and unscored reviews."""
+    held_out = F.right("review_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
+    score = F.expr("if(review_score BETWEEN 1 AND 5, double(review_score), NULL)")
+    with scratch_scope():
+        examples, training = materialize_measured(
+            examples.withColumn("label", F.when(~held_out, score)), {"labels": F.count("label"), "mean": F.avg("label")}
+        )
+        baseline = training["mean"] or DEFAULT_SCORE
+        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+        encoded = hasher.transform(examples)
+        predicted = fit_and_predict(
+            LinearRegression(solver="l-bfgs", maxIter=30, tol=1e-4, regParam=0.05),
+            encoded.where("label IS NOT NULL"),
+            training["labels"],
+            encoded.where(held_out | F.isnull("review_score")),
+            fallback=baseline,
+        )
+        return publish_predictions(
+            store,
+            PREDICTIONS,
+            predicted.selectExpr(*REVIEWS.key, "review_score", "greatest(1D, least(5D, prediction)) AS predicted_score"),
+            actual=score,
+            predicted=F.col("predicted_score"),
+            baseline=baseline,
+            error=root_mean_squared_error,
+        )
+
+
+def review_score_model(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Estimate missing review scores from comment text and delivery, checked on held-out reviews."""
+    archive = Archive(spark, folder)
+    return predict_scores(Store(spark, root), review_examples(archive.current(REVIEWS), archive.current(ORDERS)))
