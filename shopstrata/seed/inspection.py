@@ -13,7 +13,7 @@ from shopstrata.schema import MONEY, TABLES, TEXT
 from shopstrata.seed.records import KEYED_TABLES, cells, converted_values, layout, well_formed, with_key
 from shopstrata.sources.csv_export import read_record_table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _SUMMED_TYPES = ["smallint", "int", "bigint", MONEY]
 
