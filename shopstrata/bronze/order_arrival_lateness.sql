@@ -1,8 +1,8 @@
-WITH first_versions AS (SELECT DISTINCT ON (order_id) * FROM shop_orders ORDER BY updated_at),
+WITH $first_versions,
 arrivals AS (
     SELECT updated_at::DATE AS arrival_day, order_purchase_timestamp AS purchase,
            epoch_us(updated_at) - epoch_us(order_purchase_timestamp) AS micros
-    FROM first_versions
+    FROM first_orders
     WHERE updated_at > (SELECT min(updated_at) FROM shop_orders)
 ),
 judged AS (
