@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.bronze.replay import SCHEDULE
 from shopstrata.functions.anomalies import is_backdated
-from shopstrata.functions.clock import day_of, hours_between, literal, micros_between
-from shopstrata.functions.rules import any_of
+from shopstrata.functions.clock import day_of, hours_between, micros_between
+from shopstrata.functions.sql import any_of, array_of_rows, clock_time
 from shopstrata.operators.frames import literal_table, named, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.ordered import OrderedGroups, running_max
@@ -27,44 +27,62 @@ def uncaptured_versions(history: DataFrame, table: Table, moments: Sequence[Mome
     No load needs to run for this. After a load the watermark is the greatest stamp committed by
     then, and a load appends each key's then newest version if it reaches the watermark before it.
     """
-    stamp = F.col(UPDATED_AT)
-    newest_at = [
-        F.max(stamp if moment is None else F.when(F.col(COMMITTED_AT) <= literal(moment), stamp)).alias(f"_held_{no}")
-        for no, moment in enumerate(moments)
-    ]
+    visible = ["true" if moment is None else f"{COMMITTED_AT} <= {clock_time(moment)}" for moment in moments]
+    newest_at = [F.expr(f"max(if({then}, {UPDATED_AT}, NULL)) AS _held_{no}") for no, then in enumerate(visible)]
     watermarks = [None, *history.agg(*newest_at).first()]
-    held = [stamp == F.col(f"_held_{no}") for no in range(len(moments))]
+    held = [f"{UPDATED_AT} = _held_{no}" for no in range(len(moments))]
     captured = any_of(
-        is_held if watermark is None else is_held & (stamp >= literal(watermark))
+        is_held if watermark is None else f"{is_held} AND {UPDATED_AT} >= {clock_time(watermark)}"
         for is_held, watermark in zip(held, watermarks, strict=False)
     )
-    per_key = history.groupBy(*table.key).agg(F.max(stamp).alias("_newest"), *newest_at)
-    missed = lookup(history, per_key, table.key).where(~captured)
-    reason = F.when(any_of(held), "late_commit").otherwise("overwritten")
-    return missed.select(*history.columns, *named(reason=reason, is_current=stamp == F.col("_newest"))).distinct()
+    per_key = history.groupBy(*table.key).agg(F.max(UPDATED_AT).alias("_newest"), *newest_at)
+    missed = lookup(history, per_key, table.key).where(f"NOT {captured}")
+    return missed.selectExpr(
+        *history.columns,
+        f"if({any_of(held)}, 'late_commit', 'overwritten') AS reason",
+        f"{UPDATED_AT} = _newest AS is_current",
+    ).distinct()
 
 
-def cursor_health(histories: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table: how many versions tie on a stamp, and how far newer commits overtook older stamps.
+def commit_lags(histories: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table, stamp and commit time: the `versions`, and how far they were behind the newest committed stamp.
 
     In commit order, a version is overtaken exactly if the greatest stamp so far exceeds its own.
     """
     versions = union_all(
         history.select(*table.version_key, COMMITTED_AT)
         .distinct()
-        .select(*named(table_name=table.name), COMMITTED_AT, UPDATED_AT)
+        .selectExpr(f"'{table.name}' AS table_name", COMMITTED_AT, UPDATED_AT)
         for table, history in histories.items()
     )
-    commits = materialize(versions.groupBy(versions.columns).count())
+    commits = materialize(versions.groupBy(versions.columns).agg(F.count("*").alias("versions")))
     ordered = OrderedGroups(commits, ["table_name"]).scan(
         commits, [COMMITTED_AT, UPDATED_AT], newest=running_max(UPDATED_AT)
     )
-    stamps = ordered.groupBy("table_name", UPDATED_AT).agg(
-        F.sum("count").alias("tied"),
-        F.expr(f"sum(if(newest > {UPDATED_AT}, count, 0)) AS overtaken"),
-        F.max(micros_between(UPDATED_AT, "newest")).alias("behind"),
+    return ordered.select(*commits.columns, micros_between(UPDATED_AT, "newest").alias("behind_micros"))
+
+
+def versions_at_risk(lags: DataFrame, lookback_minutes: Sequence[int]) -> DataFrame:
+    """Per table in `commit_lags` and lookback: the versions that a load at an unlucky moment would miss."""
+    options = array_of_rows(
+        {"lookback_minutes": f"{minutes:d}", "at_risk": f"sum(if(behind_micros > {minutes * 60_000_000}, versions, 0))"}
+        for minutes in lookback_minutes
+    )
+    tables = lags.groupBy("table_name").agg(*named(versions=F.sum("versions"), options=F.expr(options)))
+    return tables.selectExpr("*", "inline(options)").selectExpr(
+        "table_name", "lookback_minutes", "versions", "at_risk AS versions_at_risk"
     )
-    tables = literal_table(commits.sparkSession, [{"table_name": table.name} for table in histories], "table_name string")
+
+
+def cursor_health(histories: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table: how many versions tie on a stamp, and how far newer commits overtook older stamps."""
+    lags = commit_lags(histories)
+    stamps = lags.groupBy("table_name", UPDATED_AT).agg(
+        F.expr("sum(versions) AS tied"),
+        F.expr("sum(if(behind_micros > 0, versions, 0)) AS overtaken"),
+        F.expr("max(behind_micros) AS behind"),
+    )
+    tables = literal_table(lags.sparkSession, [{"table_name": table.name} for table in histories], "table_name string")
     profile = union_all([stamps, tables]).groupBy("table_name")
     return profile.agg(
         *named(
@@ -125,6 +143,14 @@ def cursor_health_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cursor_health({table: archive.history(table) for table in ALL_TABLES})
 
 
+def lookback_coverage(
+    spark: SparkSession, folder: str, lookback_minutes: Sequence[int] = (0, 1, 10, 60, 360, 1440)
+) -> DataFrame:
+    """How many versions of each table commit too late for each candidate lookback, to choose one by."""
+    archive = Archive(spark, folder)
+    return versions_at_risk(commit_lags({table: archive.history(table) for table in ALL_TABLES}), lookback_minutes)
+
+
 def order_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How long after their purchase time new orders reach the database, per day."""
     return arrival_lateness(Archive(spark, folder).history(ORDERS))

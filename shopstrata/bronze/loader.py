@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.functions.identity import row_hash
+from shopstrata.functions.sql import Sql, clock_time, quoted
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
 from shopstrata.session import concurrently, describe_error
 from shopstrata.sinks.store import Part, Store
@@ -28,7 +29,13 @@ log = logging.getLogger(__name__)
 LOAD_ID = "_load_id"
 ROW_HASH = "_row_hash"
 
-_COUNTS = ("rows_read", "rows_null_cursor", "rows_known", "rows_behind", "rows_recovered")
+_COUNTS = {
+    "rows_read": "count(1)",
+    "rows_null_cursor": "count_if(_class = 'null_cursor')",
+    "rows_known": "count_if(_class = 'known')",
+    "rows_behind": "count_if(_class = 'behind')",
+    "rows_recovered": "count_if(_class = 'recovered')",
+}
 _REPORT_DDL = (
     "table_name string, load_id bigint, status string, error string, run_ok boolean, "
     "cursor_from timestamp_ntz, cursor_to timestamp_ntz, rows_new bigint, bronze_rows bigint, "
@@ -86,7 +93,22 @@ class LoadFailed(RuntimeError):
 def with_lineage(rows: DataFrame, load_id: int) -> DataFrame:
     """Add the load that brought each row, and a hash of its content that a mere restamp leaves alone."""
     content = [name for name in rows.columns if name != UPDATED_AT]
-    return rows.select("*", row_hash(content).alias(ROW_HASH), F.expr(f"{load_id}L AS {LOAD_ID}"))
+    return rows.selectExpr("*", f"{row_hash(content)} AS {ROW_HASH}", f"{load_id:d}L AS {LOAD_ID}")
+
+
+def _row_class(cursor: str, floor: datetime | None, watermark: datetime | None) -> Sql:
+    """What a load does with a source row. It appends the 'fresh' ones and those 'recovered' by the lookback."""
+
+    def below(bound: datetime | None) -> Sql:
+        return "false" if bound is None else f"`{cursor}` < {clock_time(bound)}"
+
+    return f"""CASE
+        WHEN `{cursor}` IS NULL THEN 'null_cursor'
+        WHEN _known THEN 'known'
+        WHEN {below(floor)} THEN 'behind'
+        WHEN {below(watermark)} THEN 'recovered'
+        ELSE 'fresh'
+    END"""
 
 
 class Bronze:
@@ -100,8 +122,7 @@ class Bronze:
         return self.store.progress("load_id", 0)
 
     def watermark(self, table: Table, cursor: str = UPDATED_AT) -> datetime | None:
-        peak = self.store.peak(table.name, cursor)
-        return peak and datetime.fromisoformat(peak)
+        return self.store.newest(table.name, cursor)
 
     def read(self, table: Table) -> DataFrame:
         """Every committed version, with its lineage columns."""
@@ -158,22 +179,10 @@ class Bronze:
             stored = self.read(table) if since is None else self.store.scan_from(table.name, cursor.column, since)
             marked = rows.join(stored.selectExpr(*identity, "true AS _known"), identity, "left")
 
-        def below(bound: datetime | None) -> str:
-            return "false" if bound is None else f"`{cursor.column}` < TIMESTAMP_NTZ '{bound}'"
-
-        classified = marked.selectExpr(
-            "*",
-            f"""CASE WHEN `{cursor.column}` IS NULL THEN 'null_cursor' WHEN _known THEN 'known'
-                     WHEN {below(floor)} THEN 'behind' WHEN {below(watermark)} THEN 'recovered'
-                     ELSE 'fresh' END AS _class""",
-        )
         counts = Observation()
-        counted = classified.observe(
-            counts,
-            F.expr("count(1) AS rows_read"),
-            *[F.expr(f"count_if(_class = '{name.removeprefix('rows_')}') AS {name}") for name in _COUNTS[1:]],
-        )
-        new_rows = counted.where("_class IN ('fresh', 'recovered')").selectExpr(*[f"`{name}`" for name in rows.columns])
+        classified = marked.selectExpr("*", f"{_row_class(cursor.column, floor, watermark)} AS _class")
+        counted = classified.observe(counts, *[F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()])
+        new_rows = counted.where("_class IN ('fresh', 'recovered')").selectExpr(quoted(*rows.columns))
         part = self.store.stage(table.name, with_lineage(new_rows, load_id), track=[cursor.column, LOAD_ID])
         return TableLoad(table, part, counts.get)
 

@@ -56,7 +56,8 @@ def reconcile(bronze: Bronze, source: Source, tables: Sequence[Table] = ALL_TABL
 def audit_reload(bronze: Bronze, load_id: int, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Compare a load that brought a rebuilt, restamped source whole with the state before it.
 
-    Counts per table the rows that came again unchanged, the other rows, and the keys that vanished.
+    Counts per table the rows appended before it (`first_rows`), by it (`second_rows`) and since
+    (`third_rows`), those of its rows that came again unchanged or changed, and the keys that vanished.
     Those are listed in `<table>_vanished`; bronze itself keeps them.
     """
     store = bronze.store
@@ -78,7 +79,13 @@ def audit_reload(bronze: Bronze, load_id: int, tables: Sequence[Table] = ALL_TAB
     lists, counts = zip(*concurrently(store.spark, audit, tables), strict=True)
     store.commit(lists, retire=[old for part in lists for old in store.parts(part.table)])
     schema = "table_name string, unchanged_rows bigint, changed_rows bigint, vanished_keys bigint"
-    return literal_table(store.spark, counts, schema)
+    loads = bronze.report().groupBy("table_name")
+    appended = loads.agg(
+        F.expr(f"sum(if(load_id < {load_id:d}, rows_new, 0)) AS first_rows"),
+        F.expr(f"sum(if(load_id = {load_id:d}, rows_new, 0)) AS second_rows"),
+        F.expr(f"sum(if(load_id > {load_id:d}, rows_new, 0)) AS third_rows"),
+    )
+    return appended.join(literal_table(store.spark, counts, schema), "table_name")
 
 
 def source_bronze_reconciliation(

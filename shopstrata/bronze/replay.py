@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.bronze.loader import BY_STAMP, Bronze, Cursor
+from shopstrata.bronze.loader import BY_STAMP, LOAD_ID, Bronze, Cursor
 from shopstrata.schema import ALL_TABLES, ORDER_TABLES, ORDERS, Table
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import MID_FEBRUARY, MID_JANUARY, START_OF_FEBRUARY, Archive, Moment
@@ -39,6 +39,22 @@ def bronze_incremental_load(
     )
 
 
+def bronze_restart_after_stop(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    before: Sequence[Moment] = (MID_JANUARY,),
+    stopped_at: Moment = START_OF_FEBRUARY,
+    after: Sequence[Moment] = (MID_FEBRUARY, None),
+) -> DataFrame:
+    """Rehearse a load of orders that stops between write and commit, carry on, and return what readers see."""
+    archive = Archive(spark, folder)
+    stopped = replay(archive, root, before, [ORDERS])
+    stopped.stage(archive.at(stopped_at), [ORDERS]).raise_on_failure()
+    restarted = replay(archive, stopped.store.root, after, [ORDERS])
+    return restarted.read(ORDERS).selectExpr(*ORDERS.columns, f"{LOAD_ID} AS load_id")
+
+
 def incremental_lookback_load(
     spark: SparkSession,
     folder: str,

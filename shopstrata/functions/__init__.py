@@ -1 +1 @@
-"""Column expressions shared by the jobs."""
+"""Expressions shared by the jobs, as columns or as SQL text."""

@@ -13,6 +13,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import clock_time
+
 SHOP_ZONE = "America/Sao_Paulo"
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -30,7 +32,7 @@ def _column(value: Column | str) -> Column:
 
 def literal(value: Any) -> Column:
     """Like `lit`, but a datetime stays the clock time that it shows."""
-    return F.expr(f"TIMESTAMP_NTZ '{value}'") if isinstance(value, datetime) else F.lit(value)
+    return F.expr(clock_time(value)) if isinstance(value, datetime) else F.lit(value)
 
 
 def days(count: int) -> Column:

@@ -8,16 +8,12 @@ would hide the damage that the checks are there to find.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from shopstrata.functions.sql import Sql
 from shopstrata.schema import MONEY, TEXT, TIME
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"\\r\\n]*+)'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^,"\r\n]*+)'
 
 _INTEGER = "[+-]?[0-9]+"
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
@@ -33,57 +29,53 @@ FORMS = {
 }
 
 
-def _is_wholly(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _is_wholly(text: Sql, pattern: str) -> Sql:
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def is_well_quoted(record: Column) -> Column:
+def is_well_quoted(record: Sql) -> Sql:
     return _is_wholly(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
-def opens_or_closes_quotes(line: Column) -> Column:
+def opens_or_closes_quotes(line: Sql) -> Sql:
     """True for a line that can begin or end a record with a line break inside a quoted field."""
     opens = f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
-    closes = f'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\\r?'
-    return line.contains('"') & _is_wholly(line, f"{opens}|{closes}")
+    closes = rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?'
+    is_edge = _is_wholly(line, f"{opens}|{closes}")
+    return f"""(contains({line}, '"') AND {is_edge})"""
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, unquoted; null if its quoting is broken."""
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    tokens = F.when(is_plain, F.split(record, ",")).when(
-        is_well_quoted(record), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    )
-    return F.transform(tokens, _unquote)
+def split_fields(record: Sql) -> Sql:
+    """A record's fields, still quoted; null if its quoting is broken. Most records need no pattern for it."""
+    return rf"""CASE
+        WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
+            THEN split({record}, ',')
+        WHEN {is_well_quoted(record)}
+            THEN regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)
+    END"""
 
 
-def _unquote(token: Column) -> Column:
-    inner = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), inner).when(token != "", token)
+def unquote(field: Sql) -> Sql:
+    """The text of a field; null if it is unquoted and empty."""
+    return f"""CASE
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        WHEN {field} != '' THEN {field}
+    END"""
 
 
-def convert(text: Column, declared_type: str) -> Column:
-    """A field as its declared type; null if it is null, has another form or does not fit."""
+def convert(text: Sql, declared_type: str) -> Sql:
+    """A field's text as its declared type; null if it is null, has another form or does not fit."""
     if declared_type == TEXT:
         return text
-    value = text.try_cast(declared_type)
+    value = f"try_cast({text} AS {declared_type})"
+    fits = _is_wholly(text, FORMS[declared_type])
     if declared_type == "double":
-        value = F.when(F.abs(value) < float("inf"), value)
-    return F.when(_is_wholly(text, FORMS[declared_type]), value)
-
-
-def converts(text: Column, declared_type: Column) -> Column:
-    """Whether a non-null field converts, for a type that varies by row."""
-    return _by_type(declared_type, lambda name: F.isnotnull(convert(text, name)))
-
-
-def canonical(text: Column, declared_type: Column) -> Column:
-    """The converted value as text, for a type that varies by row: `01037` becomes `1037`."""
-    return _by_type(declared_type, lambda name: convert(text, name).cast("string"))
+        # The cast turns too large a number into infinity, which takes more than 308 digits.
+        fits += f" AND (octet_length({text}) <= 308 OR abs({value}) < double('Infinity'))"
+    return f"if({fits}, {value}, NULL)"
 
 
-def _by_type(declared_type: Column, value: Callable[[str], Column]) -> Column:
-    result = F.when(declared_type == TEXT, value(TEXT))
-    for name in FORMS:
-        result = result.when(declared_type == name, value(name))
-    return result
+def converts(text: Sql, type_name: Sql) -> Sql:
+    """Whether a field converts to the non-text type that the expression `type_name` names in its row."""
+    cases = " ".join(f"WHEN '{name}' THEN {convert(text, name)} IS NOT NULL" for name in FORMS)
+    return f"CASE {type_name} {cases} END"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import Sql, labels_where, quoted
+
 
 def _unambiguous_text(columns: Sequence[str]) -> Column:
     """The values as one text. Length prefixes keep columns apart, and null differs from empty text."""
-    texts = (f"CAST(`{name}` AS STRING)" for name in columns)
+    texts = (f"CAST({name} AS STRING)" for name in quoted(*columns))
     return F.concat(*[F.expr(f"coalesce(concat(octet_length({text}), ':', {text}), '-')") for text in texts])
 
 
@@ -24,16 +26,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.sha2(_unambiguous_text(columns), 256)
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str]) -> Sql:
     """A cheap 64-bit content hash, whatever the column order. `xxhash64` skips nulls, hence the mask."""
-    return F.expr("xxhash64({})".format(", ".join(f"`{name}` IS NULL, `{name}`" for name in sorted(columns))))
-
-
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, in order and separated by commas; empty text if none does."""
-    return F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()])
+    return "xxhash64({})".format(", ".join(f"{name} IS NULL, {name}" for name in quoted(*sorted(columns))))
 
 
-def changed_columns(old: str, new: str, columns: Sequence[str]) -> Column:
-    """The names of the columns that differ between two aliased rows. Null equals only null."""
-    return labels_where({name: F.expr(f"NOT {old}.`{name}` <=> {new}.`{name}`") for name in columns})
+def changed_columns(old: str, new: str, columns: Sequence[str]) -> Sql:
+    """The names of the columns that differ between two structs. Null equals only null."""
+    return labels_where({name: f"NOT {old}.{name} <=> {new}.{name}" for name in columns})

@@ -1,40 +1,35 @@
-"""The declared not-null, length and range rules as predicates over typed values."""
+"""The declared not-null, length and range rules, each as the SQL condition under which a row breaks it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+from shopstrata.functions.sql import Sql, any_of
 from shopstrata.schema import Field
 
 
-def broken_rules(fields: Iterable[Field], value_of: Callable[[str], Column] = F.col) -> dict[str, Column]:
-    """One predicate per rule, named `<rule>:<column>`, true where a row breaks it.
+def value_rules(field: Field, value: Sql) -> dict[str, Sql]:
+    """The length and range rules of a field, by kind, applied to the expression `value`. A null passes them."""
+    rules = {}
+    if field.exact_length is not None:
+        rules["exact_length"] = f"length({value}) != {field.exact_length}"
+    if field.max_length is not None:
+        rules["max_length"] = f"length({value}) > {field.max_length}"
+    if field.lowest is not None:
+        rules["range"] = f"({value} < {field.lowest} OR {value} > {field.highest})"
+    return rules
+
 
-    `value_of` finds a column by name; pass `row.getField` to check a nested row.
-    """
-    broken = {}
+def declared_rules(fields: Iterable[Field], struct: str | None = None) -> dict[str, Sql]:
+    """All rules of the fields, named `<kind>:<column>`. `struct` names the nested row that holds the fields."""
+    rules = {}
     for field in fields:
-        value = value_of(field.name)
+        value = f"{struct}.{field.name}" if struct else field.name
         if field.required:
-            broken[f"not_null:{field.name}"] = F.isnull(value)
-        if field.exact_length is not None:
-            broken[f"exact_length:{field.name}"] = F.length(value) != field.exact_length
-        if field.max_length is not None:
-            broken[f"max_length:{field.name}"] = F.length(value) > field.max_length
-        if field.lowest is not None:
-            broken[f"range:{field.name}"] = ~value.between(field.lowest, field.highest)
-    return broken
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; never null."""
-    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
+            rules[f"not_null:{field.name}"] = f"{value} IS NULL"
+        rules |= {f"{kind}:{field.name}": broken for kind, broken in value_rules(field, value).items()}
+    return rules
 
 
-def breaks_a_rule(fields: Iterable[Field], value_of: Callable[[str], Column] = F.col) -> Column:
-    return any_of(broken_rules(fields, value_of).values())
+def breaks_a_rule(fields: Iterable[Field], struct: str | None = None) -> Sql:
+    return any_of(declared_rules(fields, struct).values())

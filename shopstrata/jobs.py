@@ -2,135 +2,108 @@
 
 from __future__ import annotations
 
-from shopstrata.bronze.audits import cursor_gap_audit, cursor_health_profile, order_arrival_lateness
-from shopstrata.bronze.backfill import geolocation_backfill
-from shopstrata.bronze.reconcile import source_bronze_reconciliation
-from shopstrata.bronze.replay import bronze_incremental_load, incremental_lookback_load, nullable_cursor_load
-from shopstrata.gold.customers import customer_repeat_cohorts, linked_customer_groups
-from shopstrata.gold.logistics import delivery_performance, shipping_distances
-from shopstrata.gold.revenue import daily_revenue_incremental
-from shopstrata.gold.sales import seller_scorecard
-from shopstrata.gold.statuses import daily_status_backlog, status_transition_profile
-from shopstrata.learning.delivery import delivery_time_model
-from shopstrata.learning.prices import price_clipped_fit
-from shopstrata.learning.reviews import review_score_model
-from shopstrata.learning.zones import delivery_zone_clusters
-from shopstrata.plans.elt import elt_end_to_end, warehouse_models_with_tests
-from shopstrata.profiling.columns import duplicate_key_profile, money_distribution_profile, null_profile
-from shopstrata.profiling.shares import children_per_order, share_drift, value_shares
-from shopstrata.profiling.sketches import approx_distinct_keys, approx_heavy_keys, approx_price_quantiles
-from shopstrata.quality.gate import order_quality_gate
-from shopstrata.quality.items import category_price_outliers, item_terms_check, outlier_prices
-from shopstrata.quality.orders import (
-    backdated_orders,
-    future_event_times,
-    impossible_chronology,
-    status_regressions,
-    status_time_mismatches,
-)
-from shopstrata.quality.relations import child_sequence_gaps, pending_references, untranslated_categories
-from shopstrata.quality.reviews import missing_review_scores
-from shopstrata.quality.summary import batch_statistics, quality_summary
-from shopstrata.seed.append import geolocation_surrogate_keys
-from shopstrata.seed.inspection import csv_conversion_profile, csv_header_check, export_diff
-from shopstrata.seed.load import seed_with_quarantine
-from shopstrata.seed.verify import verify_row_counts
-from shopstrata.seed.violations import (
-    foreign_key_violations,
-    not_null_violations,
-    primary_key_violations,
-    range_and_length_violations,
-)
-from shopstrata.silver.history import (
-    customer_address_history,
-    item_facts_as_of,
-    order_snapshot_changes,
-    order_validity_intervals,
-    row_ids_and_fingerprints,
-)
-from shopstrata.silver.locations import zip_prefix_locations
-from shopstrata.silver.orders import order_assembly, payment_reconciliation, silver_orders_utc
-from shopstrata.silver.products import silver_products_translated
-from shopstrata.silver.state import silver_incremental_merge, silver_latest_state
-from shopstrata.transactions.batches import order_batch_commit
-from shopstrata.transactions.candidates import reference_key_lists, shipped_order_sample
-from shopstrata.transactions.upsert import order_batch_upsert, order_status_update
+from shopstrata.bronze import audits, backfill, reconcile, replay
+from shopstrata.gold import customers, logistics, revenue, sales, statuses
+from shopstrata.learning import delivery, prices, scores, zones
+from shopstrata.plans import elt
+from shopstrata.profiling import columns, shares, sketches, updates
+from shopstrata.quality import declared, gate, items, payments, relations, reviews, summary, timing
+from shopstrata.quality import orders as order_checks
+from shopstrata.seed import append, inspection, load, verify, violations
+from shopstrata.silver import history, locations, orders, products, state
+from shopstrata.transactions import batches, candidates, upsert
 
 JOBS = {
     job.__name__: job
     for job in (
-        cursor_gap_audit,
-        cursor_health_profile,
-        order_arrival_lateness,
-        geolocation_backfill,
-        source_bronze_reconciliation,
-        bronze_incremental_load,
-        incremental_lookback_load,
-        nullable_cursor_load,
-        customer_repeat_cohorts,
-        linked_customer_groups,
-        delivery_performance,
-        shipping_distances,
-        daily_revenue_incremental,
-        seller_scorecard,
-        daily_status_backlog,
-        status_transition_profile,
-        delivery_time_model,
-        price_clipped_fit,
-        review_score_model,
-        delivery_zone_clusters,
-        elt_end_to_end,
-        warehouse_models_with_tests,
-        duplicate_key_profile,
-        money_distribution_profile,
-        null_profile,
-        children_per_order,
-        share_drift,
-        value_shares,
-        approx_distinct_keys,
-        approx_heavy_keys,
-        approx_price_quantiles,
-        order_quality_gate,
-        category_price_outliers,
-        item_terms_check,
-        outlier_prices,
-        backdated_orders,
-        future_event_times,
-        impossible_chronology,
-        status_regressions,
-        status_time_mismatches,
-        child_sequence_gaps,
-        pending_references,
-        untranslated_categories,
-        missing_review_scores,
-        batch_statistics,
-        quality_summary,
-        geolocation_surrogate_keys,
-        csv_conversion_profile,
-        csv_header_check,
-        export_diff,
-        seed_with_quarantine,
-        verify_row_counts,
-        foreign_key_violations,
-        not_null_violations,
-        primary_key_violations,
-        range_and_length_violations,
-        customer_address_history,
-        item_facts_as_of,
-        order_snapshot_changes,
-        order_validity_intervals,
-        row_ids_and_fingerprints,
-        zip_prefix_locations,
-        order_assembly,
-        payment_reconciliation,
-        silver_orders_utc,
-        silver_products_translated,
-        silver_incremental_merge,
-        silver_latest_state,
-        order_batch_commit,
-        reference_key_lists,
-        shipped_order_sample,
-        order_batch_upsert,
-        order_status_update,
+        # CSV exports
+        load.seed_with_quarantine,
+        append.geolocation_surrogate_keys,
+        verify.verify_row_counts,
+        inspection.csv_header_check,
+        inspection.csv_conversion_profile,
+        inspection.export_diff,
+        violations.not_null_violations,
+        violations.primary_key_violations,
+        violations.foreign_key_violations,
+        violations.range_and_length_violations,
+        # Order batches
+        batches.order_batch_commit,
+        upsert.order_batch_upsert,
+        upsert.order_status_update,
+        candidates.reference_key_lists,
+        candidates.shipped_order_sample,
+        # Bronze
+        replay.bronze_incremental_load,
+        replay.bronze_restart_after_stop,
+        replay.incremental_lookback_load,
+        replay.nullable_cursor_load,
+        backfill.geolocation_backfill,
+        reconcile.source_bronze_reconciliation,
+        audits.cursor_gap_audit,
+        audits.cursor_health_profile,
+        audits.lookback_coverage,
+        audits.order_arrival_lateness,
+        # Silver
+        state.silver_latest_state,
+        state.silver_incremental_merge,
+        history.order_validity_intervals,
+        history.order_snapshot_changes,
+        history.customer_address_history,
+        history.item_facts_as_of,
+        history.row_ids_and_fingerprints,
+        orders.order_assembly,
+        orders.payment_reconciliation,
+        orders.silver_orders_utc,
+        products.silver_products_translated,
+        locations.zip_prefix_locations,
+        # Quality
+        declared.declared_rule_audit,
+        gate.order_quality_gate,
+        summary.quality_summary,
+        summary.batch_statistics,
+        order_checks.backdated_orders,
+        order_checks.status_regressions,
+        order_checks.status_time_mismatches,
+        order_checks.impossible_chronology,
+        order_checks.future_event_times,
+        timing.order_step_durations,
+        items.outlier_prices,
+        items.category_price_outliers,
+        items.item_terms_check,
+        payments.installment_terms_check,
+        reviews.missing_review_scores,
+        reviews.reviews_without_delivery,
+        relations.pending_references,
+        relations.child_sequence_gaps,
+        relations.untranslated_categories,
+        # Profiles
+        columns.null_profile,
+        columns.duplicate_key_profile,
+        columns.money_distribution_profile,
+        shares.value_shares,
+        shares.share_drift,
+        shares.children_per_order,
+        updates.update_pattern_profile,
+        sketches.approx_distinct_keys,
+        sketches.approx_heavy_keys,
+        sketches.approx_price_quantiles,
+        # Gold
+        revenue.daily_revenue_incremental,
+        sales.seller_scorecard,
+        logistics.delivery_performance,
+        logistics.shipping_distances,
+        customers.customer_repeat_cohorts,
+        customers.linked_customer_groups,
+        statuses.daily_status_backlog,
+        statuses.status_transition_profile,
+        # Fitted models
+        prices.price_clipped_fit,
+        zones.delivery_zone_clusters,
+        delivery.delivery_time_model,
+        scores.review_score_model,
+        # Whole flows
+        elt.elt_end_to_end,
+        elt.warehouse_models_with_tests,
     )
 }

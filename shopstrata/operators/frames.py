@@ -28,6 +28,7 @@ def named(**values: Any) -> list[Column]:
 
 
 def fan_out(rows: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator that turns each input row into the given rows of columns or literals."""
-    structs = [F.named_struct(*[F.lit(item) for pair in row.items() for item in pair]) for row in rows]
-    return F.inline(F.array(*structs))
+    """A generator that turns each input row into the given rows, which agree in their names and types."""
+    rows = list(rows)
+    names = list(rows[0])
+    return F.stack(F.lit(len(rows)), *[F.lit(row[name]) for row in rows for name in names]).alias(*names)

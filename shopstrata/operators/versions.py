@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.schema import UPDATED_AT
@@ -16,12 +16,12 @@ from shopstrata.schema import UPDATED_AT
 
 def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's last row by `order` (by default `updated_at`), whole and once."""
-    return _first(rows, key, [F.desc(name) for name in order or [UPDATED_AT]])
+    return _first(rows, key, [f"{name} DESC" for name in order or [UPDATED_AT]])
 
 
 def earliest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's first row by `order` (by default `updated_at`), whole and once."""
-    return _first(rows, key, [F.asc(name) for name in order or [UPDATED_AT]])
+    return _first(rows, key, order or [UPDATED_AT])
 
 
 def after_bulk_load(history: DataFrame) -> Column:
@@ -29,6 +29,6 @@ def after_bulk_load(history: DataFrame) -> Column:
     return F.col(UPDATED_AT) > history.agg(F.min(UPDATED_AT)).scalar()
 
 
-def _first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+def _first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")

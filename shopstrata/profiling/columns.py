@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import array_of_rows
 from shopstrata.operators.frames import fan_out, literal_table, named, union_all
 from shopstrata.operators.quantiles import histogram, quantiles
 from shopstrata.schema import ALL_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, REVIEWS, TEXT, Table
@@ -26,16 +27,16 @@ PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 def count_nulls(rows: DataFrame, table: Table) -> DataFrame:
     """Per declared column, from one pass: its nulls and, for text, its values of length 0."""
-    counts = rows.selectExpr(
-        "count(1) AS row_count",
-        *[
-            f"named_struct('column_name', '{field.name}', 'null_count', count(1) - count({field.name}), 'empty_count', "
-            + (f"count_if({field.name} = '')" if field.type == TEXT else "bigint(NULL)")
-            + f") AS {field.name}"
-            for field in table.fields
-        ],
+    columns = array_of_rows(
+        {
+            "column_name": f"'{field.name}'",
+            "null_count": f"count(1) - count({field.name})",
+            "empty_count": f"count_if({field.name} = '')" if field.type == TEXT else "bigint(NULL)",
+        }
+        for field in table.fields
     )
-    return counts.select("row_count", F.inline(F.array(*table.field_names))).selectExpr(
+    counts = rows.selectExpr("count(1) AS row_count", f"{columns} AS columns")
+    return counts.selectExpr("row_count", "inline(columns)").selectExpr(
         f"'{table.name}' AS table_name",
         "column_name",
         "row_count",

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import day_of
 from shopstrata.operators.frames import fan_out, named, union_all
-from shopstrata.schema import GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, UPDATED_AT
+from shopstrata.schema import COMMITTED_AT, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, UPDATED_AT
 from shopstrata.session import concurrently
 from shopstrata.silver.products import with_category
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
-
-DAILY_SKETCHES = "daily_sketches"
+from shopstrata.sources.base import from_cursor
 
 # 2^14 HyperLogLog buckets: 16 KB per sketch and a standard error of 0.8 %.
 SKETCH_BITS = 14
@@ -32,7 +31,18 @@ def daily_sketches(rows: DataFrame, measure: str, column: str) -> DataFrame:
     """One HyperLogLog sketch of `column` per day. Values are hashed first, as the sketch skips empty text."""
     value = F.when(F.isnotnull(column), F.xxhash64(column))
     per_day = rows.groupBy(*named(measure=measure, stamp_day=day_of(UPDATED_AT)))
-    return per_day.agg(F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"))
+    return per_day.agg(F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"), F.max(COMMITTED_AT).alias(COMMITTED_AT))
+
+
+def update_sketches(store: Store, archive: Archive) -> DataFrame:
+    """Append sketches of the rows committed since the last run, and return all stored sketches."""
+    fresh = {}
+    for measure, (table, column) in DISTINCT_MEASURES.items():
+        name = f"{measure}_sketches"
+        rows = from_cursor(archive.history(table), COMMITTED_AT, store.newest(name, COMMITTED_AT))
+        fresh[name] = daily_sketches(rows, measure, column)
+    store.commit(store.stage_all(fresh, track=[COMMITTED_AT]))
+    return union_all(map(store.read, fresh))
 
 
 def running_distinct(sketches: DataFrame) -> DataFrame:
@@ -85,12 +95,7 @@ def heavy_values(tables: Mapping[str, DataFrame], min_percent: int = 1) -> DataF
 
 def approx_distinct_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store daily sketches of customers, products and reviews, and derive running distinct counts from them."""
-    archive, store = Archive(spark, folder), Store(spark, root)
-    sketches = union_all(
-        daily_sketches(archive.history(table), measure, column) for measure, (table, column) in DISTINCT_MEASURES.items()
-    )
-    store.commit([store.stage(DAILY_SKETCHES, sketches)])
-    return running_distinct(store.read(DAILY_SKETCHES))
+    return running_distinct(update_sketches(Store(spark, root), Archive(spark, folder)))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.anomalies import ORDER_EVENTS, has_outlier_price
-from shopstrata.functions.identity import labels_where
 from shopstrata.functions.money import out_of_balance
-from shopstrata.functions.rules import any_of
+from shopstrata.functions.sql import any_of
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
@@ -28,7 +27,7 @@ def audit_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, paym
     totals = order_totals(items, payments, has_outlier=F.bool_or(has_outlier_price()))
     known = customers.selectExpr("customer_id", "true AS has_customer")
     reasons = {
-        "chronology": any_of(F.expr(f"{later} < {earlier}") for earlier, later in combinations(ORDER_EVENTS, 2)),
+        "chronology": F.expr(any_of(f"{later} < {earlier}" for earlier, later in combinations(ORDER_EVENTS, 2))),
         "no_customer": F.isnull("has_customer"),
         "no_items": F.isnull("items_total"),
         "no_payment": F.isnull("paid_total"),
@@ -36,7 +35,8 @@ def audit_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, paym
         "payment_mismatch": out_of_balance(F.col("items_total"), F.col("paid_total")),
     }
     facts = lookup(orders.join(totals, "order_id", "left"), known, "customer_id")
-    return facts.select(*orders.columns, labels_where(reasons).alias("reasons"))
+    listed = F.concat_ws(",", *[F.when(applies, reason) for reason, applies in reasons.items()])
+    return facts.select(*orders.columns, listed.alias("reasons"))
 
 
 def publish(store: Store, audited: DataFrame) -> None:

@@ -9,56 +9,61 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import next_daily_run
 from shopstrata.functions.money import or_zero
-from shopstrata.operators.frames import fan_out, named, union_all
+from shopstrata.functions.sql import array_of_rows
+from shopstrata.operators.frames import named, union_all
+from shopstrata.operators.joins import lookup
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, ITEMS, PAYMENTS, PRODUCTS, TRANSLATIONS, Table
+from shopstrata.sinks.scratch import materialize
 from shopstrata.sources.archive import Archive
 
 
-def find_pending_references(histories: Mapping[Table, DataFrame], parent_hour: int = 0, child_hour: int = 1) -> DataFrame:
+def find_pending_references(
+    histories: Mapping[Table, DataFrame], parent_hour: int = 0, child_hour: int = 1
+) -> DataFrame:
     """References that daily reads pick up on an earlier day than their parent, or whose parent never comes.
 
     Tables are extracted one by one, so a child can reach bronze first. That is 'pending', not an
-    error; only an 'orphan' stays unresolved.
+    error; only an 'orphan' stays unresolved. One narrow aggregation finds the few late parents, and
+    only their children are then counted.
     """
-    references = union_all(
-        history.groupBy(*dict.fromkeys([*table.key, *(field.name for field in table.references)]))
-        .agg(F.min(COMMITTED_AT).alias(COMMITTED_AT))
-        .select(
-            *named(child_table=table.name, child_key=F.array(*[F.col(name).cast("string") for name in table.key])),
-            COMMITTED_AT,
-            fan_out(
-                {"column_name": field.name, "parent_table": field.parent, "parent_key": F.col(field.name)}
-                for field in table.references
-            ),
-        )
-        for table, history in histories.items()
-        if table.references
-    )
-    referred = (
-        references.where("parent_key IS NOT NULL")
-        .groupBy("child_table", "column_name", "parent_table", "parent_key")
-        .agg(
-            next_daily_run(F.min(COMMITTED_AT), child_hour).alias("referred_day"),
-            F.count_distinct("child_key").alias("child_keys"),
-        )
-    )
-    parent_names = {field.parent for table in histories for field in table.references}
-    parents = union_all(
-        history.select(*named(parent_table=table.name, parent_key=F.col(table.key[0])), COMMITTED_AT)
+    parent = ["parent_table", "parent_key"]
+    references = union_all(_references(history, table) for table, history in histories.items() if table.references)
+    arrivals = [
+        history.selectExpr(f"'{table.name}' AS parent_table", f"{table.key[0]} AS parent_key", COMMITTED_AT)
         for table, history in histories.items()
-        if table.name in parent_names
-    )
-    resolved = parents.groupBy("parent_table", "parent_key").agg(
-        next_daily_run(F.min(COMMITTED_AT), parent_hour).alias("resolved_day")
-    )
+        if any(table.name in child.parents for child in histories)
+    ]
+    referred_day = next_daily_run(F.min("referred_at"), child_hour).alias("referred_day")
+    resolved_day = next_daily_run(F.min(COMMITTED_AT), parent_hour).alias("resolved_day")
+    is_late = "referred_day IS NOT NULL AND (resolved_day IS NULL OR resolved_day > referred_day)"
+
+    first_days = union_all([references, *arrivals]).groupBy(parent).agg(referred_day, resolved_day)
+    late_parents = materialize(first_days.where(is_late).drop("referred_day"))
     return (
-        referred.join(resolved, ["parent_table", "parent_key"], "left")
-        .where("resolved_day IS NULL OR resolved_day > referred_day")
+        lookup(references, late_parents, parent, "inner")
+        .groupBy("child_table", "column_name", "parent_key", "resolved_day")
+        .agg(referred_day, F.count_distinct("child_key").alias("child_keys"))
+        .where(is_late)
         .withColumn("verdict", F.expr("if(resolved_day IS NULL, 'orphan', 'pending')"))
         .select("child_table", "column_name", "parent_key", "referred_day", "resolved_day", "verdict", "child_keys")
     )
 
 
+def _references(history: DataFrame, table: Table) -> DataFrame:
+    """One row per version and non-null reference in it."""
+    columns = array_of_rows(
+        {"column_name": f"'{field.name}'", "parent_table": f"'{field.parent}'", "parent_key": field.name}
+        for field in table.references
+    )
+    child_key = ", ".join(f"string({name})" for name in table.key)
+    return history.selectExpr(
+        f"'{table.name}' AS child_table",
+        f"array({child_key}) AS child_key",
+        f"{COMMITTED_AT} AS referred_at",
+        f"inline({columns})",
+    ).where("parent_key IS NOT NULL")
+
+
 def find_sequence_gaps(children: Mapping[Table, DataFrame]) -> DataFrame:
     """Orders whose positions in a child table are not exactly 1 to n.
 

@@ -1,4 +1,4 @@
-"""Reviews without a score."""
+"""Reviews without a score, or without a delivery to review."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.anomalies import lacks_score
+from shopstrata.functions.clock import day_of
 from shopstrata.operators.frames import named
-from shopstrata.schema import REVIEWS, UPDATED_AT
+from shopstrata.operators.joins import lookup
+from shopstrata.schema import ORDERS, REVIEWS, UPDATED_AT
 from shopstrata.sources.archive import Archive
 
 
@@ -25,6 +27,25 @@ def find_missing_scores(review_history: DataFrame) -> DataFrame:
     return reviews.where("is_unscored").drop("is_unscored")
 
 
+def find_undelivered_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Reviews whose order is absent or not delivered, or was delivered on a later day than the review's."""
+    delivery = "order_delivered_customer_date"
+    reason = (
+        F.when(F.isnull("order_status"), "no_order")
+        .when(F.col("order_status") != "delivered", "not_delivered")
+        .when(day_of("review_creation_date") < day_of(delivery), "before_delivery")
+    )
+    matched = lookup(reviews, orders.select("order_id", "order_status", delivery), "order_id")
+    judged = matched.select(*REVIEWS.key, "review_score", "order_status", reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def reviews_without_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews that cannot be about a delivered order, and so distort the sellers' scores."""
+    archive = Archive(spark, folder)
+    return find_undelivered_reviews(archive.current(REVIEWS), archive.current(ORDERS))
+
+
 def missing_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews that lack a score, and whether they ever had one."""
     return find_missing_scores(Archive(spark, folder).history(REVIEWS))

@@ -66,6 +66,11 @@ class Table:
     def references(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[str]:
+        """The names of the tables that this one refers to."""
+        return [field.parent for field in self.references]
+
     @property
     def ddl(self) -> str:
         return f"{ddl_of(self.fields)}, {UPDATED_AT} {TIME}"

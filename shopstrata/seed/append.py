@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import shop_now
 from shopstrata.operators.ingest import conform, with_surrogate_key
 from shopstrata.schema import GEOLOCATION, Table
-from shopstrata.seed.records import lacks_faults, parse, typed, with_fault
+from shopstrata.seed.records import belongs_to, judge, lacks_faults, typed
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
 from shopstrata.sources.csv_export import read_record_table
@@ -27,9 +26,9 @@ def append_export(store: Store, table: Table, records: DataFrame, export_no: int
     if export_no in appended:
         return 0
     (key,) = table.key
-    export = records.where((F.col("export_no") == export_no) & (F.col("table_name") == table.name))
+    export = records.where(f"export_no = {export_no:d} AND {belongs_to([table])}")
     numbered = with_surrogate_key(export, key, "record_id", after=max(store.peak(table.name, key) or 0, 0))
-    complete = with_fault(parse(numbered, [table])).where(lacks_faults("malformed", "bad_value", "missing_value"))
+    complete = judge(numbered, [table]).where(lacks_faults("malformed", "bad_value", "missing_value"))
     lineage = ("export_no", "record_id")
     rows = conform(typed(complete, table, key, *lineage), table, stamp or shop_now(), *lineage)
     part = store.stage(table.name, rows, track=[key])

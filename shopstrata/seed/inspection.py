@@ -7,27 +7,45 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.csv_fields import converts, split_fields
+from shopstrata.functions.csv_fields import converts, split_fields, unquote
+from shopstrata.functions.sql import Sql, is_one_of, labels_where
 from shopstrata.operators.frames import named
-from shopstrata.schema import MONEY, TABLES, TEXT
-from shopstrata.seed.records import KEYED_TABLES, cells, converted_values, layout, well_formed, with_key
+from shopstrata.schema import ALL_TABLES, MONEY, TEXT, Table
+from shopstrata.seed.records import (
+    FIELD_COLUMNS,
+    IS_READABLE,
+    KEYED_TABLES,
+    CsvColumn,
+    belongs_to,
+    by_table,
+    cells,
+    csv_columns,
+    judge,
+    with_complete_key,
+)
 from shopstrata.sources.csv_export import read_record_table
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_SUMMED_TYPES = ["smallint", "int", "bigint", MONEY]
+_SUMMED_TYPES = ("smallint", "int", "bigint", MONEY)
 
 
-def check_headers(records: DataFrame) -> DataFrame:
+def check_headers(records: DataFrame, file_column: str = "file_no") -> DataFrame:
     """Per file, how its header compares with the declared columns and where it first differs."""
-    file = ["export_no", "table_name", "file_no"]
-    known = records.where(F.col("table_name").isin(list(TABLES)))
+
+    def declared_names(table: Table) -> Sql:
+        return "array({})".format(", ".join(f"'{field.name}'" for field in table.csv_fields))
+
+    file = ["export_no", "table_name", file_column]
+    known = records.where(belongs_to(ALL_TABLES))
     sizes = known.groupBy(file).agg(F.expr("count_if(record_no != 0) AS data_records"))
     headers = known.where("record_no = 0").groupBy(file).agg(F.min_by("raw_text", "record_id").alias("header"))
 
-    fields = split_fields(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""))
-    files = sizes.join(headers, file, "left").withColumns(
-        {"names": F.transform(fields, lambda name: F.coalesce(name, F.lit(""))), "declared": layout()["name"]}
+    fields = split_fields(rf"regexp_replace(header, r'\A{BYTE_ORDER_MARK}', '')")
+    files = sizes.join(headers, file, "left").selectExpr(
+        "*",
+        f"transform({fields}, name -> coalesce({unquote('name')}, '')) AS names",
+        f"{by_table(ALL_TABLES, declared_names)} AS declared",
     )
     names, declared = F.col("names"), F.col("declared")
     lower_case = F.transform(names, lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
@@ -50,11 +68,13 @@ def check_headers(records: DataFrame) -> DataFrame:
 
 def profile_conversions(records: DataFrame) -> DataFrame:
     """Per export and non-text column: null, converted and failed fields, and the exact sum where one exists."""
-    judged = cells(records, lambda field: field.type != TEXT).select(
-        "*",
-        *named(converts=converts(F.col("text"), F.col("spec.type")), summed=F.col("spec.type").isin(_SUMMED_TYPES)),
-    )
-    amount = "CASE WHEN summed THEN if(converts, try_cast(text AS decimal(28,2)), 0) END"
+
+    def declared_type(column: CsvColumn) -> list[dict[str, Sql]]:
+        return [] if column.field.type == TEXT else [{"type_name": f"'{column.field.type}'"}]
+
+    judged = cells(records, declared_type).selectExpr("*", f"{converts('text', 'type_name')} AS converts")
+    is_summed = is_one_of("type_name", _SUMMED_TYPES)
+    amount = f"CASE WHEN {is_summed} THEN if(converts, try_cast(text AS decimal(28,2)), 0) END"
     return judged.groupBy("export_no", "table_name", "column_name").agg(
         F.expr("count_if(text IS NULL) AS null_fields"),
         F.expr("count_if(converts) AS converted"),
@@ -68,20 +88,35 @@ def diff_exports(records: DataFrame, old: int, new: int) -> DataFrame:
 
     Only readable records with a complete key count, and of several with one key the first.
     """
-    both = well_formed(records.where(F.col("export_no").isin(old, new)), KEYED_TABLES)
-    usable = converted_values(with_key(both)).where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
-    pairs = usable.groupBy("table_name", "key_1", "key_2").agg(
-        F.expr(f"min_by(values, record_id) FILTER (WHERE export_no = {old:d}) AS old"),
-        F.expr(f"min_by(values, record_id) FILTER (WHERE export_no = {new:d}) AS new"),
+    readable = judge(records.where(f"export_no IN ({old:d}, {new:d})"), KEYED_TABLES).where(IS_READABLE)
+    first = f"min_by(struct({', '.join(FIELD_COLUMNS)}), record_id)"
+    pairs = (
+        with_complete_key(readable)
+        .groupBy("table_name", "key_1", "key_2")
+        .agg(
+            F.expr(f"{first} FILTER (WHERE export_no = {old:d}) AS old"),
+            F.expr(f"{first} FILTER (WHERE export_no = {new:d}) AS new"),
+        )
     )
-    differing = F.filter(layout()["name"], lambda _, place: ~F.get("old", place).eqNullSafe(F.get("new", place)))
-    return pairs.where("NOT old <=> new").select(
+    compared = pairs.where("NOT old <=> new").selectExpr(
         "table_name",
         "key_1",
         "key_2",
-        F.expr("CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'changed' END AS change"),
-        F.when(F.expr("old != new"), F.array_join(differing, ",")).alias("changed_columns"),
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'changed' END AS change",
+        f"if(old != new, {by_table(KEYED_TABLES, _differing_values)}, NULL) AS changed_columns",
     )
+    return compared.where("NOT changed_columns <=> ''")
+
+
+def _differing_values(table: Table) -> Sql:
+    """Texts may differ where values do not, as in `01037` and `1037`."""
+
+    def differs(column: CsvColumn) -> Sql:
+        old, new = (f"try_cast({side}.{column.text} AS {column.field.type})" for side in ("old", "new"))
+        return f"NOT {old} <=> {new}"
+
+    content = [column for column in csv_columns(table) if column.field.name not in table.key]
+    return labels_where({column.field.name: differs(column) for column in content})
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopstrata.dependencies import generations
 from shopstrata.functions.clock import shop_now
-from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.ingest import conform
-from shopstrata.operators.joins import lookup
-from shopstrata.operators.versions import earliest
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
-from shopstrata.seed.records import is_readable, judge, parse, typed, with_fault
+from shopstrata.seed.conflicts import RECORD, count_conflicts, settle_conflicts
+from shopstrata.seed.records import IS_READABLE, judge, typed
 from shopstrata.seed.verify import count_rows
+from shopstrata.session import together
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Store
 from shopstrata.sources.csv_export import read_export, read_record_table
 
 QUARANTINE = "quarantine"
 
-_RECORD = ["table_name", "record_id"]
-_KEY = ["table_name", "key_1", "key_2"]
 _REPORT_DDL = (
     "export_no int, table_name string, records bigint, faulty_records bigint, "
     "committed boolean, stored_rows bigint, verified boolean"
@@ -51,19 +47,19 @@ def full_refresh(store: Store, folder: str, export_no: int = 1, stamp: datetime
     refers to no sound record. The outcome is returned and kept in the store; see `refresh_report`.
     """
     with scratch_scope():
-        judged = materialize(judge(read_export(store.spark, folder)).drop("raw_text", "file"), ["table_name"])
-        found = {row.table_name: (row.records, row.faulty_records) for row in _count_faults(judged).collect()}
-        committed = not any(faulty for _, faulty in found.values())
+        judged = judge(read_export(store.spark, folder, export_no)).drop("raw_text", "file", "record_no")
+        judged = materialize(judged, partition_by=["table_name"])
+        records, faulty = _count_records(judged)
+        committed = faulty.total() == 0
         if committed:
             store.replace_tables(_typed_tables(judged, stamp), track=[UPDATED_AT])
 
     tables = {table.name: store.read(table.name) for table in ALL_TABLES if store.has(table.name)}
-    stored = dict(count_rows(tables).collect()) if tables else {}
+    stored = Counter(dict(count_rows(tables).collect()) if tables else {})
     report = []
-    for table in ALL_TABLES:
-        (records, faulty), rows = found.get(table.name, (0, 0)), stored.get(table.name, 0)
-        verified = committed and rows == records
-        report.append(RefreshedTable(export_no, table.name, records, faulty, committed, rows, verified))
+    for name in (table.name for table in ALL_TABLES):
+        verified = committed and stored[name] == records[name]
+        report.append(RefreshedTable(export_no, name, records[name], faulty[name], committed, stored[name], verified))
     store.commit(reports={"seed": [asdict(line) for line in report]})
     return report
 
@@ -73,23 +69,16 @@ def refresh_report(store: Store) -> DataFrame:
     return store.reports("seed", _REPORT_DDL)
 
 
-def _count_faults(judged: DataFrame) -> DataFrame:
-    """A sound record makes claims on keys: that its own occurs once, and that those of its parents occur."""
-    sound = judged.where("fault IS NULL AND key_1 IS NOT NULL")
-    holders = sound.groupBy(F.col("table_name").alias("parent_table"), F.col("key_1").alias("parent_key"), "key_2")
-    own = sound.selectExpr(*_RECORD, "table_name AS parent_table", "key_1 AS parent_key", "key_2", "true AS is_own")
-    inherited = sound.selectExpr(*_RECORD, "inline(parents)", "'' AS key_2", "false AS is_own")
-    claims = lookup(own.unionByName(inherited), holders.count(), ["parent_table", "parent_key", "key_2"])
-    conflicts = claims.where("if(is_own, count > 1, count IS NULL)").select(_RECORD).distinct()
-    tally = union_all(
-        [
-            judged.selectExpr("table_name", "true AS is_record", "fault IS NOT NULL AS is_faulty"),
-            conflicts.selectExpr("table_name", "false AS is_record", "true AS is_faulty"),
-        ]
-    )
-    return tally.groupBy("table_name").agg(
-        *named(records=F.count_if("is_record"), faulty_records=F.count_if("is_faulty"))
+def _count_records(judged: DataFrame) -> tuple[Counter[str], Counter[str]]:
+    """Per table: all records, and the faulty ones."""
+    tally, conflicts = together(
+        judged.sparkSession, judged.groupBy("table_name", "fault").count().collect, lambda: count_conflicts(judged)
     )
+    records, faulty = Counter(), Counter(conflicts)
+    for table_name, fault, count in tally:
+        records[table_name] += count
+        faulty[table_name] += count if fault else 0
+    return records, faulty
 
 
 def _typed_tables(sound: DataFrame, stamp: datetime | None, *extra: str) -> dict[str, DataFrame]:
@@ -110,29 +99,12 @@ def load_with_quarantine(store: Store, records: DataFrame, stamp: datetime | Non
     key the first is kept, and a rejected parent takes its children and grandchildren with it.
     """
     with scratch_scope():
-        judged = materialize(judge(records), ["table_name"])
-        verdicts = judged.join(materialize(_conflicts(judged)), _RECORD, "left").withColumn(
-            "reason", F.coalesce("fault", "conflict")
-        )
+        judged = materialize(judge(records), partition_by=["table_name"])
+        conflicts = materialize(settle_conflicts(judged))
+        verdicts = judged.join(conflicts, RECORD, "left").selectExpr("*", "coalesce(fault, conflict) AS reason")
+        loaded = _typed_tables(verdicts.where("reason IS NULL"), stamp, "export_no")
         rejected = verdicts.where("reason IS NOT NULL").select(*records.columns, "reason")
-        store.replace_tables({**_typed_tables(verdicts.where("reason IS NULL"), stamp, "export_no"), QUARANTINE: rejected})
-
-
-def _conflicts(judged: DataFrame) -> DataFrame:
-    """The sound records that repeat a key or lack a loaded parent, with that as their `conflict`."""
-    sound = judged.where("fault IS NULL AND key_1 IS NOT NULL").select("export_no", "record_id", *_KEY, "parents")
-    firsts = materialize(earliest(sound, ["export_no", *_KEY], "record_id"))
-    repeats = sound.join(firsts, _RECORD, "left_anti").select(*_RECORD, *named(conflict="duplicate_key"))
-
-    conflicts, loaded = [repeats], firsts
-    family = {table.name: [field.parent for field in table.references] for table in ALL_TABLES}
-    for names in generations(family)[1:]:
-        needs = firsts.where(F.col("table_name").isin(names)).selectExpr(*_RECORD, "export_no", "inline(parents)")
-        parents = loaded.where("key_2 = ''").selectExpr("export_no", "table_name AS parent_table", "key_1 AS parent_key")
-        orphans = lookup(needs, parents, parents.columns, "left_anti").select(_RECORD).distinct()
-        conflicts.append(orphans.withColumn("conflict", F.lit("missing_parent")))
-        loaded = loaded.join(orphans, _RECORD, "left_anti")
-    return union_all(conflicts)
+        store.replace_tables({**loaded, QUARANTINE: rejected})
 
 
 def load_readable(store: Store, records: DataFrame, table: Table, *extra: str) -> DataFrame:
@@ -141,11 +113,11 @@ def load_readable(store: Store, records: DataFrame, table: Table, *extra: str) -
     Records that are malformed or do not convert go to `<table>_unreadable` with their text.
     """
     with scratch_scope():
-        judged = materialize(with_fault(parse(records, [table])))
+        judged = materialize(judge(records, [table]))
         store.replace_tables(
             {
-                table.name: typed(judged.where(is_readable()), table, *extra),
-                f"{table.name}_unreadable": judged.where(~is_readable()).drop("fields"),
+                table.name: typed(judged.where(IS_READABLE), table, *extra),
+                f"{table.name}_unreadable": judged.where(f"NOT {IS_READABLE}").select(*records.columns, "fault"),
             }
         )
     return store.read(table.name)

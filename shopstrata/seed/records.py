@@ -1,21 +1,21 @@
 """Parsing and judging the CSV records of all tables in one pass.
 
-Fields bind to columns by position. Each record finds its table's layout in a constant map, so the
-work stays one scan and one small expression however many tables there are.
+Fields bind to columns by position, so a parsed record has the columns `field_0`, `field_1` and so on.
+Whatever differs between tables is a CASE on `table_name`, built from their declarations.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from typing import Any
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shopstrata.functions.csv_fields import canonical, convert, converts, split_fields
-from shopstrata.schema import ALL_TABLES, Field, Table
+from shopstrata.functions.csv_fields import convert, split_fields, unquote
+from shopstrata.functions.rules import value_rules
+from shopstrata.functions.sql import Sql, array_of_rows, is_one_of
+from shopstrata.schema import ALL_TABLES, TEXT, Field, Table
 
 # Why a record is unsound, in order of precedence. The first two make it unreadable.
 FAULTS = ("malformed", "bad_value", "missing_value", "bad_length", "out_of_range")
@@ -23,132 +23,122 @@ FAULTS = ("malformed", "bad_value", "missing_value", "bad_length", "out_of_range
 # Tables whose key is part of the export. Geolocation gets its key when it is loaded.
 KEYED_TABLES = tuple(table for table in ALL_TABLES if len(table.csv_fields) == len(table.fields))
 
-_SPEC = (
-    "struct<position int, name string, type string, required boolean, exact_length int, max_length int, "
-    "lowest int, highest int, parent string, is_key boolean>"
-)
+FIELD_COLUMNS = tuple(f"field_{place}" for place in range(max(len(table.csv_fields) for table in ALL_TABLES)))
 
 
-def _per_table(value: Callable[[Table], Any], data_type: str) -> Column:
-    values = json.dumps({table.name: value(table) for table in ALL_TABLES})
-    return F.from_json(F.lit(values), f"map<string, {data_type}>")[F.col("table_name")]
+@dataclass(frozen=True)
+class CsvColumn:
+    """A declared field, and the column of a parsed record that holds its `text`."""
 
+    field: Field
+    text: str
 
-def layout(wanted: Callable[[Field], Any] = bool) -> Column:
-    """The declarations of the record's columns, or of the `wanted` ones, each with its `position` from 0."""
+    @property
+    def value(self) -> Sql:
+        """The text as the declared type; null if it does not convert."""
+        return convert(self.text, self.field.type)
 
-    def specs(table: Table) -> list[dict[str, Any]]:
-        return [
-            {**asdict(field), "position": position, "is_key": field.name in table.key}
-            for position, field in enumerate(table.csv_fields)
-            if wanted(field)
-        ]
 
-    return _per_table(specs, f"array<{_SPEC}>")
+def csv_columns(table: Table) -> list[CsvColumn]:
+    return [CsvColumn(field, text) for field, text in zip(table.csv_fields, FIELD_COLUMNS, strict=False)]
 
 
-def _computed_once(value: Column) -> Column:
-    """Catalyst copies a projected expression into every filter on it, but not a generated one."""
-    return F.explode(F.array(value))
+def belongs_to(tables: Iterable[Table]) -> Sql:
+    return is_one_of("table_name", (table.name for table in tables))
 
 
-def parse(records: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
-    """The data records of `tables`, with their unquoted `fields`; null for a malformed record."""
-    data = records.where("record_no != 0").where(F.col("table_name").isin([table.name for table in tables]))
-    split = data.withColumn("fields", _computed_once(split_fields(F.col("raw_text"))))
-    width = _per_table(lambda table: len(table.csv_fields), "int")
-    return split.withColumn("fields", F.when(F.size("fields") == width, F.col("fields")))
+def by_table(tables: Iterable[Table], expression: Callable[[Table], Sql | int]) -> Sql:
+    """For each record, the SQL expression of its table; null for a record of another table."""
+    sharing = defaultdict(list)
+    for table in tables:
+        sharing[expression(table)].append(table)
+    return "CASE {} END".format(" ".join(f"WHEN {belongs_to(some)} THEN {sql}" for sql, some in sharing.items()))
 
 
-def well_formed(records: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
-    return parse(records, tables).where("fields IS NOT NULL")
+def _computed_once(expression: Sql) -> Sql:
+    """Catalyst copies a projected expression into every filter on it, but not a generated one."""
+    return f"explode(array({expression}))"
 
 
-def cells(records: DataFrame, wanted: Callable[[Field], Any]) -> DataFrame:
-    """One row per well-formed record and `wanted` column: `column_name`, its `spec` and the field's `text`."""
-    tables = [table for table in ALL_TABLES if any(map(wanted, table.csv_fields))]
+def parse(records: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
+    """The data records of `tables`, with `is_well_formed` and the unquoted `FIELD_COLUMNS`."""
+    data = records.where(f"record_no != 0 AND {belongs_to(tables)}")
+    width = by_table(tables, lambda table: len(table.csv_fields))
+    texts = [f"{unquote(f'get(fields, {place})')} AS {name}" for place, name in enumerate(FIELD_COLUMNS)]
     return (
-        well_formed(records, tables)
-        .withColumn("spec", F.explode(layout(wanted)))
-        .selectExpr("*", "spec.name AS column_name", "fields[spec.position] AS text")
+        data.selectExpr("*", f"{_computed_once(split_fields('raw_text'))} AS fields")
+        .selectExpr("*", f"array_size(fields) <=> {width} AS is_well_formed", *texts)
+        .drop("fields")
     )
 
 
-def has_bad_length(text: Column, spec: Column) -> Column:
-    length = F.length(text)
-    return (length != spec["exact_length"]) | (length > spec["max_length"])
+def well_formed(records: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
+    return parse(records, tables).where("is_well_formed")
 
 
-def is_out_of_range(text: Column, spec: Column) -> Column:
-    outside = ~convert(text, "double").between(spec["lowest"], spec["highest"])
-    return F.isnotnull(spec["lowest"]) & outside
+def judge(records: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
+    """The parsed records with `fault`: the first of `FAULTS` that each has on its own, or null if it is sound."""
+    fault = f"if(is_well_formed, {by_table(tables, _first_fault)}, 'malformed')"
+    return parse(records, tables).selectExpr("*", f"{_computed_once(fault)} AS fault")
 
 
-def with_fault(parsed: DataFrame) -> DataFrame:
-    """Add `fault`: the first of `FAULTS` that the record has on its own, or null if it is sound."""
+def _first_fault(table: Table) -> Sql:
+    tests = {fault: [] for fault in FAULTS}
+    for column in csv_columns(table):
+        if column.field.type != TEXT:
+            tests["bad_value"].append(f"{column.text} IS NOT NULL AND {column.value} IS NULL")
+        if column.field.required:
+            tests["missing_value"].append(f"{column.text} IS NULL")
+        for kind, broken in value_rules(column.field, column.value).items():
+            tests["out_of_range" if kind == "range" else "bad_length"].append(broken)
+    cases = (f"WHEN {' OR '.join(conditions)} THEN '{fault}'" for fault, conditions in tests.items() if conditions)
+    return f"CASE {' '.join(cases)} END"
 
-    def fault_no(text: Column, spec: Column) -> Column:
-        return (
-            F.when(F.isnull(text), F.when(spec["required"], FAULTS.index("missing_value")))
-            .when(~converts(text, spec["type"]), FAULTS.index("bad_value"))
-            .when(has_bad_length(text, spec), FAULTS.index("bad_length"))
-            .when(is_out_of_range(text, spec), FAULTS.index("out_of_range"))
-        )
 
-    first = F.when(F.isnull("fields"), FAULTS.index("malformed")).otherwise(
-        F.array_min(F.zip_with("fields", layout(), fault_no))
-    )
-    return parsed.withColumn("fault", _computed_once(F.get(F.lit(list(FAULTS)), first)))
+def lacks_faults(*faults: str) -> Sql:
+    return f"(fault IS NULL OR NOT {is_one_of('fault', faults)})"
 
 
-def lacks_faults(*faults: str) -> Column:
-    return F.isnull("fault") | ~F.col("fault").isin(*faults)
+IS_READABLE = lacks_faults("malformed", "bad_value")
 
 
-def is_readable() -> Column:
-    """True for a judged record that is well formed and whose fields all convert."""
-    return lacks_faults("malformed", "bad_value")
+def key_of(table: Table) -> dict[str, Sql]:
+    """The converted key as text: `key_1`, and `key_2`, which is empty for a one-column key.
 
+    A part that is null or does not convert is null.
+    """
+    parts = [f"string({column.value})" for column in csv_columns(table) if column.field.name in table.key]
+    return {"key_1": parts[0], "key_2": parts[1] if len(parts) > 1 else "''"}
 
-def converted_values(parsed: DataFrame) -> DataFrame:
-    """Keep the records whose fields all convert, and add the converted `values` as text."""
-    values = F.zip_with("fields", layout()["type"], canonical)
-    return parsed.withColumn("values", _computed_once(values)).where(
-        "size(array_compact(values)) = size(array_compact(fields))"
-    )
 
+def with_complete_key(parsed: DataFrame) -> DataFrame:
+    """The parsed records of the keyed tables whose key has no null, with `key_1` and `key_2`."""
 
-def with_key(parsed: DataFrame) -> DataFrame:
-    """Add the converted key as text: `key_1`, and `key_2`, which is empty for a one-column key.
+    def part(name: str) -> Sql:
+        return f"{by_table(KEYED_TABLES, lambda table: key_of(table)[name])} AS {name}"
+
+    return parsed.selectExpr("*", part("key_1"), part("key_2")).where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
 
-    A part that is null or does not convert is null, and so is `key_1` in a table without a key.
-    """
-    specs = F.filter(layout(), lambda spec: spec["is_key"])
-    key = F.transform(specs, lambda spec: canonical(F.get("fields", spec["position"]), spec["type"]))
-    keyed = parsed.withColumn("_key", _computed_once(key))
-    return keyed.selectExpr("*", "get(_key, 0) AS key_1", "if(size(_key) > 1, _key[1], '') AS key_2").drop("_key")
-
-
-def with_references(parsed: DataFrame) -> DataFrame:
-    """Add `parents`: the non-null references of the record, as `parent_table` and `parent_key`."""
-    references = F.transform(
-        layout(lambda field: field.parent),
-        lambda spec: F.struct(
-            spec["parent"].alias("parent_table"), F.get("fields", spec["position"]).alias("parent_key")
-        ),
-    )
-    return parsed.withColumn("parents", F.filter(references, lambda reference: F.isnotnull(reference["parent_key"])))
 
+def unfold(parsed: DataFrame, rows: Mapping[Table, Sequence[Mapping[str, Sql]]]) -> DataFrame:
+    """Repeat each parsed record once for each of its table's `rows` of named SQL expressions, added as columns."""
+    return parsed.selectExpr("*", f"inline({by_table(rows, lambda table: array_of_rows(rows[table]))})")
 
-def judge(records: DataFrame) -> DataFrame:
-    """All that a load needs to know of each data record: fields, fault, key and references."""
-    return with_references(with_key(with_fault(parse(records))))
+
+def cells(records: DataFrame, describe: Callable[[CsvColumn], Iterable[Mapping[str, Sql]]]) -> DataFrame:
+    """The well-formed records, unfolded into the rows that `describe` gives for each of their columns.
+
+    Every row also has the `column_name` and the field's `text`. Tables that give no row are not read.
+    """
+    rows = defaultdict(list)
+    for table in ALL_TABLES:
+        for column in csv_columns(table):
+            for details in describe(column):
+                rows[table].append({"column_name": f"'{column.field.name}'", "text": column.text, **details})
+    return unfold(well_formed(records, list(rows)), rows)
 
 
 def typed(readable: DataFrame, table: Table, *extra: str) -> DataFrame:
     """A table's readable records in its CSV columns and types, after the `extra` columns."""
-    values = [
-        f"try_cast(get(fields, {position}) AS {field.type}) AS {field.name}"
-        for position, field in enumerate(table.csv_fields)
-    ]
-    return readable.where(F.col("table_name") == table.name).selectExpr(*extra, *values)
+    values = [f"try_cast({column.text} AS {column.field.type}) AS {column.field.name}" for column in csv_columns(table)]
+    return readable.where(belongs_to([table])).selectExpr(*extra, *values)

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.operators.frames import fan_out, named, union_all
+from shopstrata.functions.sql import array_of_rows
+from shopstrata.operators.frames import named, union_all
 from shopstrata.schema import TABLES
 from shopstrata.sources.archive import Archive
 
@@ -37,11 +38,14 @@ def compare_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, i
         *[F.expr(f"coalesce(sum(row_count) FILTER (WHERE table_name = '{name}'), 0) AS `{name}`") for name in tables]
     )
     all_ok = " AND ".join(f"`{name}` = {expected[name]}" for name in tables)
-    lines = ({"table_name": name, "row_count": F.col(name), "expected_rows": expected[name]} for name in tables)
-    return counts.select(fan_out(lines), F.expr(all_ok).alias("all_ok")).selectExpr(
+    lines = array_of_rows(
+        {"table_name": f"'{name}'", "row_count": f"`{name}`", "expected_rows": f"{expected[name]:d}L"}
+        for name in tables
+    )
+    return counts.selectExpr(f"inline({lines})", f"{all_ok} AS all_ok").selectExpr(
         "table_name",
         "row_count",
-        "CAST(expected_rows AS BIGINT)",
+        "expected_rows",
         "row_count - expected_rows AS difference",
         "row_count = expected_rows AS ok",
         "all_ok",

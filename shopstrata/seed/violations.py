@@ -11,16 +11,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.csv_fields import converts
+from shopstrata.functions.rules import value_rules
+from shopstrata.functions.sql import Sql
 from shopstrata.operators.frames import named
 from shopstrata.operators.joins import lookup
-from shopstrata.schema import ALL_TABLES, TABLES
-from shopstrata.seed.records import KEYED_TABLES, cells, has_bad_length, is_out_of_range, layout, well_formed, with_key
+from shopstrata.schema import ALL_TABLES, Table
+from shopstrata.seed.records import (
+    KEYED_TABLES,
+    CsvColumn,
+    by_table,
+    cells,
+    csv_columns,
+    well_formed,
+    with_complete_key,
+)
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Store
 from shopstrata.sources.csv_export import read_record_table
 
 _CELL = ("record_id", "column_name", "export_no", "table_name")
+_RULE_LABELS = {"range": "score_range"}
 
 
 @dataclass(frozen=True)
@@ -47,57 +57,56 @@ class Check:
 
 def check_not_null(records: DataFrame) -> Check:
     """Required columns of well-formed records. Only an unquoted empty field is null."""
-    tested = cells(records, lambda field: field.required).withColumn("failed", F.isnull("text"))
+    required = cells(records, lambda column: [{}] if column.field.required else [])
+    tested = required.selectExpr("*", "text IS NULL AS failed")
     return Check("not_null_violations", tested, ("export_no", "table_name", "column_name"), _CELL)
 
 
 def check_ranges_and_lengths(records: DataFrame) -> Check:
     """Columns with a range or length rule. Nulls pass, and so do numbers that do not convert."""
-    text, spec = F.col("text"), F.col("spec")
-    ruled = cells(records, lambda field: field.exact_length or field.max_length or field.lowest is not None)
-    tested = ruled.select(
-        "*",
-        *named(
-            field_text=text,
-            rule=F.when(F.isnotnull("spec.exact_length"), "exact_length")
-            .when(F.isnotnull("spec.max_length"), "max_length")
-            .otherwise("score_range"),
-            failed=has_bad_length(text, spec) | (is_out_of_range(text, spec) & converts(text, spec["type"])),
-        ),
-    )
+
+    def tests(column: CsvColumn) -> list[dict[str, Sql]]:
+        rules = value_rules(column.field, column.value)
+        return [{"rule": f"'{_RULE_LABELS.get(kind, kind)}'", "failed": broken} for kind, broken in rules.items()]
+
+    tested = cells(records, tests).withColumnRenamed("text", "field_text")
     per = ("export_no", "table_name", "column_name", "rule")
     return Check("range_and_length_violations", tested, per, (*_CELL, "rule", "field_text"))
 
 
 def check_primary_keys(records: DataFrame) -> Check:
     """Keys within each export, compared after conversion. `variants` counts a key's different contents."""
+
+    def content(table: Table) -> Sql:
+        return f"array({', '.join(each.text for each in csv_columns(table) if each.field.name not in table.key)})"
+
     key = ("export_no", "table_name", "key_1", "key_2")
-    content = F.zip_with("fields", layout(), lambda text, spec: F.when(~spec["is_key"], text))
     tested = (
-        with_key(well_formed(records, KEYED_TABLES))
-        .where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
-        .groupBy(*key, content.alias("content"))
+        with_complete_key(well_formed(records, KEYED_TABLES))
+        .groupBy(*key, F.expr(by_table(KEYED_TABLES, content)))
         .agg(*named(records=F.count("*"), record_id=F.min("record_id")))
         .groupBy(*key)
         .agg(*named(records=F.sum("records"), variants=F.count("*"), first_record_id=F.min("record_id")))
-        .withColumn("failed", F.expr("records > 1"))
+        .selectExpr("*", "records > 1 AS failed")
     )
     return Check("primary_key_violations", tested, key[:2], (*key, "records", "variants", "first_record_id"))
 
 
 def check_foreign_keys(records: DataFrame) -> Check:
     """References against the well-formed parent records of the same export. Null passes."""
-    parents = {TABLES[field.parent] for table in ALL_TABLES for field in table.references}
+
+    def reference(column: CsvColumn) -> list[dict[str, Sql]]:
+        return [{"parent_table": f"'{column.field.parent}'"}] if column.field.parent else []
+
+    parents = [table for table in ALL_TABLES if any(table.name in child.parents for child in ALL_TABLES)]
     keys = (
-        with_key(well_formed(records, list(parents)))
+        with_complete_key(well_formed(records, parents))
         .selectExpr("export_no", "table_name AS parent_table", "key_1 AS missing_key", "true AS found")
         .distinct()
     )
-    uses = cells(records, lambda field: field.parent).selectExpr(
-        *_CELL, "spec.parent AS parent_table", "text AS missing_key"
-    )
-    tested = lookup(uses, keys, ["export_no", "parent_table", "missing_key"]).withColumn(
-        "failed", F.expr("missing_key IS NOT NULL AND found IS NULL")
+    uses = cells(records, reference).withColumnRenamed("text", "missing_key")
+    tested = lookup(uses, keys, ["export_no", "parent_table", "missing_key"]).selectExpr(
+        "*", "missing_key IS NOT NULL AND found IS NULL AS failed"
     )
     per = ("export_no", "table_name", "column_name", "parent_table")
     return Check("foreign_key_violations", tested, per, (*_CELL, "parent_table", "missing_key"))

@@ -83,7 +83,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     key = list(table.key)
     before, after = (rows.select(*key, F.struct(table.columns).alias(name)) for name, rows in [("old", old), ("new", new)])
     written = after.join(before, key, "left").where(f"NOT old.{UPDATED_AT} <=> new.{UPDATED_AT}")
-    return written.withColumn("differing", changed_columns("old", "new", table.content)).selectExpr(
+    return written.withColumn("differing", F.expr(changed_columns("old", "new", table.content))).selectExpr(
         *key,
         "CASE WHEN old IS NULL THEN 'inserted' WHEN differing = '' THEN 'restamped' ELSE 'updated' END AS change",
         "if(old IS NULL, NULL, nullif(differing, '')) AS changed_columns",

@@ -15,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, url: str):
         self.url = url.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.url).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str = ""):

@@ -28,7 +28,9 @@ def compact(store: Store, table: str, small_bytes: int = SMALL_PART_BYTES) -> in
         old = [part for part in parts if files.size(part.folder) < small_bytes]
         if len(old) < 2:
             return 0
-        new = store.stage(table, store.scan(old).hint("rebalance"), _tracked(old))
+        rows, tracked = store.scan(old).hint("rebalance"), _tracked(old)
+        # Sorted files let a reader after recent rows skip the older pages, as it skipped the older parts.
+        new = store.stage(table, rows.sortWithinPartitions(tracked) if tracked else rows, tracked)
     elif _rows(patches) >= FOLD_AT_SHARE * (_rows(parts) - _rows(patches)):
         old = parts
         new = store.stage(table, store.read(table), _tracked(old))

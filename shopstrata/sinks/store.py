@@ -114,6 +114,11 @@ class Store:
             peaks.append(_storable(self.scan(untracked).agg(F.max(column)).first()[0]))
         return max((peak for peak in peaks if peak is not None), default=None)
 
+    def newest(self, table: str, column: str) -> datetime | None:
+        """The `peak` of a time column."""
+        peak = self.peak(table, column)
+        return None if peak is None else datetime.fromisoformat(peak)
+
     def read(self, table: str, *staged: Part) -> DataFrame:
         """A table as committed, or as it will be once the `staged` parts are appended."""
         parts = [*self.parts(table), *staged]

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.functions.sql import clock_time
 from shopstrata.operators.versions import latest
 from shopstrata.schema import COMMITTED_AT, MESSAGE_DDL, STATUS_UPDATE_DDL, TIME, UPDATED_AT, Table
 from shopstrata.sources.base import from_cursor
@@ -39,7 +40,7 @@ class Archive:
     def history(self, table: Table, after: Moment = None) -> DataFrame:
         """All versions and copies in the declared columns; only those committed later than `after`, if given."""
         rows = self._visible(self._read(table.name, f"{table.ddl}, {COMMITTED_AT} {TIME}"))
-        return rows if after is None else rows.where(f"{COMMITTED_AT} > TIMESTAMP_NTZ '{after}'")
+        return rows if after is None else rows.where(f"{COMMITTED_AT} > {clock_time(after)}")
 
     def current(self, table: Table) -> DataFrame:
         """Each key's row with the greatest `updated_at`, once."""
@@ -74,4 +75,4 @@ class Archive:
         return self.spark.read.schema(schema).parquet(self._url(name))
 
     def _visible(self, versions: DataFrame) -> DataFrame:
-        return versions if self.as_of is None else versions.where(f"{COMMITTED_AT} <= TIMESTAMP_NTZ '{self.as_of}'")
+        return versions if self.as_of is None else versions.where(f"{COMMITTED_AT} <= {clock_time(self.as_of)}")

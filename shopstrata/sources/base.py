@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from shopstrata.functions.sql import clock_time
 from shopstrata.schema import UPDATED_AT, Table
 
 
@@ -20,4 +21,4 @@ class Source(Protocol):
 
 def from_cursor(rows: DataFrame, cursor: str, since: datetime | None) -> DataFrame:
     """The cursor range of `Source.extract`, as a filter that Spark pushes into the scan."""
-    return rows if since is None else rows.where(f"`{cursor}` >= TIMESTAMP_NTZ '{since}' OR `{cursor}` IS NULL")
+    return rows if since is None else rows.where(f"`{cursor}` >= {clock_time(since)} OR `{cursor}` IS NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.csv_fields import opens_or_closes_quotes
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.ordered import OrderedGroups, following, position
-from shopstrata.schema import ALL_TABLES, ORDERS, Table
+from shopstrata.schema import ALL_TABLES, ORDERS
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.scratch import materialize, materialize_measured
 
@@ -32,17 +32,17 @@ def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RECORD_DDL).parquet(f"{folder}/csv_records.parquet")
 
 
-def read_export(spark: SparkSession, folder: str, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
     """The records of an export that holds, per table, a file `<name>.csv` or a folder `<name>` of files."""
     present = set(Folder(spark, folder).names())
     urls = {}
-    for table in tables:
+    for table in ALL_TABLES:
         stems = {table.name, OTHER_FILE_NAMES.get(table.name, table.name)}
         found = sorted(present & {stem + suffix for stem in stems for suffix in ("", ".csv")})
         if not found:
             raise FileNotFoundError(f"{folder} holds no CSV file for {table.name}")
         urls[table.name] = [f"{folder}/{name}" for name in found]
-    return read_records(spark, urls)
+    return read_records(spark, urls).selectExpr(f"{export_no:d} AS export_no", "*")
 
 
 def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -51,11 +51,9 @@ def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> Data
     `record_no` is the line on which a record starts, from 0. `record_id` rises in file order and is
     unique within a table. A byte order mark and the line ends between records are dropped.
     """
+    lines = union_all(_read_lines(spark, name, list(paths)) for name, paths in urls.items())
     lines, measured = materialize_measured(
-        union_all(_read_lines(spark, name, list(paths)) for name, paths in urls.items()).withColumn(
-            "is_edge", opens_or_closes_quotes(F.col("raw_text"))
-        ),
-        {"edges": F.count_if("is_edge")},
+        lines.selectExpr("*", f"{opens_or_closes_quotes('raw_text')} AS is_edge"), {"edges": F.count_if("is_edge")}
     )
     records = _number_lines(lines)
     if measured["edges"]:

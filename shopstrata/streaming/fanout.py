@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.identity import labels_where
 from shopstrata.functions.money import item_amount, or_zero
+from shopstrata.functions.sql import labels_where
 from shopstrata.operators.frames import named, union_all
 from shopstrata.schema import ITEMS, PAYMENTS, REVIEWS
 from shopstrata.sinks.merge import stage_unseen
 from shopstrata.sinks.store import Part, Store
 from shopstrata.streaming.runner import Landing, StreamJob
-from shopstrata.transactions.messages import message_faults, unnest
+from shopstrata.transactions.messages import MESSAGE_FAULTS, unnest
 
 MESSAGES = "messages"
 REJECTED = "rejected_messages"
@@ -20,7 +20,7 @@ REJECTED = "rejected_messages"
 
 def _fan_out(store: Store, batch: DataFrame) -> list[Part]:
     """Log each new message with its faults. It then goes, whole, to the four tables or to the rejects."""
-    judged = batch.withColumn("reasons", labels_where(message_faults()))
+    judged = batch.withColumn("reasons", F.expr(labels_where(MESSAGE_FAULTS)))
     logged = stage_unseen(store, MESSAGES, judged, ["message_id"], stamp="batch_ts")
     messages = store.scan([logged])
     tables = {table.name: rows for table, rows in unnest(messages.where("reasons = ''"), "message_id").items()}

@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.rules import any_of
+from shopstrata.functions.sql import Sql, any_of
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.schema import CUSTOMERS, ORDER_TABLES, ORDERS, PRODUCTS, SELLERS, Table
 from shopstrata.session import concurrently, together
 from shopstrata.sinks.scratch import materialize, scratch_scope
-from shopstrata.sinks.store import Store
+from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
-from shopstrata.transactions.messages import message_faults, unnest, update_is_faulty
+from shopstrata.transactions.messages import MESSAGE_FAULTS, UPDATE_IS_FAULTY, unnest
 from shopstrata.transactions.upsert import written_orders
 
 BATCH_LOG = "batch_log"
@@ -57,7 +57,7 @@ def apply_batches(store: Store, messages: DataFrame, updates: DataFrame, parents
         inserts, changes = (lookup(rows, accepted, "batch_id", "left_semi") for rows in (new_messages, new_updates))
         rows = {**unnest(inserts), ORDERS: written_orders(store.read(ORDERS.name), inserts, changes)}
 
-        def stage(table: Table):
+        def stage(table: Table) -> Part:
             if table is ORDERS:
                 return store.stage_upsert(table.name, rows[table], table.key)
             return store.stage(table.name, rows[table])
@@ -86,35 +86,30 @@ def _reused_ids(store: Store, messages: DataFrame, all_messages: DataFrame) -> D
     return messages.select("message_id").join(entitled, "message_id", "left_anti")
 
 
-def _repeats_a_number(rows: str, number: str) -> Column:
-    return F.expr(f"size(array_distinct({rows}.{number})) < size({rows})")
+def _repeats_a_number(rows: str, number: str) -> Sql:
+    return f"size(array_distinct({rows}.{number})) < size({rows})"
 
 
 def _judge(messages: DataFrame, conflicts: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per batch: its faults, whether it commits, and what it then writes."""
     faults = [
-        *message_faults().values(),
+        *MESSAGE_FAULTS.values(),
         _repeats_a_number("item_rows", "order_item_id"),
         _repeats_a_number("payment_rows", "payment_sequential"),
-        F.col("conflicts"),
+        "conflicts",
     ]
     flagged = messages.join(conflicts.distinct().selectExpr("*", "true AS conflicts"), "message_id", "left")
-    writes = union_all(
-        [
-            flagged.select(
-                "batch_id",
-                *named(
-                    faulty=any_of(faults),
-                    new_orders=1,
-                    new_items=F.array_size("item_rows"),
-                    new_payments=F.array_size("payment_rows"),
-                    new_reviews=F.expr("int(review_row IS NOT NULL)"),
-                ),
-            ),
-            updates.select("batch_id", *named(faulty=update_is_faulty(), updates=1)),
-        ]
+    inserts = flagged.selectExpr(
+        "batch_id",
+        f"{any_of(faults)} AS faulty",
+        "1 AS new_orders",
+        "array_size(item_rows) AS new_items",
+        "array_size(payment_rows) AS new_payments",
+        "int(review_row IS NOT NULL) AS new_reviews",
     )
-    sums = writes.groupBy("batch_id").agg(F.count_if("faulty").alias("faults"), *[F.sum(n).alias(n) for n in _COUNTS])
+    changes = updates.selectExpr("batch_id", f"{UPDATE_IS_FAULTY} AS faulty", "1 AS updates")
+    batches = union_all([inserts, changes]).groupBy("batch_id")
+    sums = batches.agg(*named(faults=F.count_if("faulty"), **{name: F.sum(name) for name in _COUNTS}))
     written = [f"if(faults = 0, coalesce({name}, 0), 0) AS {name}" for name in _COUNTS]
     return sums.selectExpr("batch_id", "faults", "faults = 0 AS committed", *written)
 

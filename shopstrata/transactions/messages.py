@@ -5,35 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.rules import breaks_a_rule
+from shopstrata.functions.rules import breaks_a_rule, declared_rules
+from shopstrata.functions.sql import Sql, any_of
 from shopstrata.operators.ingest import conform
 from shopstrata.schema import ITEMS, ORDERS, PAYMENTS, REVIEWS, Table
 
 UPDATED_COLUMNS = ("order_status", "order_delivered_customer_date")
 
-_REVIEW_FIELDS = [field for field in REVIEWS.fields if field.name in ("review_id", "review_score")]
-
+ORDER_RULES = declared_rules(ORDERS.fields)
+UPDATE_RULES = declared_rules(field for field in ORDERS.fields if field.name in UPDATED_COLUMNS)
+ORDER_IS_FAULTY = any_of(ORDER_RULES.values())
+UPDATE_IS_FAULTY = any_of(UPDATE_RULES.values())
 
-def message_faults() -> dict[str, Column]:
-    """Per kind of row in a message, whether one breaks a not-null, length or range rule.
 
-    A null list is empty, a null element is a row of nulls, and a null review is no review.
-    """
+def _has_faulty_child(column: str, table: Table) -> Sql:
+    own_fields = [field for field in table.fields if field.name != "order_id"]
+    return f"exists({column}, child -> {breaks_a_rule(own_fields, 'child')})"
 
-    def in_list(column: str, table: Table) -> Column:
-        own_fields = [field for field in table.fields if field.name != "order_id"]
-        return F.exists(column, lambda row: breaks_a_rule(own_fields, row.getField))
-
-    return {
-        "bad_order": breaks_a_rule(ORDERS.fields),
-        "bad_item": in_list("item_rows", ITEMS),
-        "bad_payment": in_list("payment_rows", PAYMENTS),
-        "bad_review": F.isnotnull("review_row") & breaks_a_rule(_REVIEW_FIELDS, F.col("review_row").getField),
-    }
 
+_REVIEW_FIELDS = [field for field in REVIEWS.fields if field.name in ("review_id", "review_score")]
 
-def update_is_faulty() -> Column:
-    return breaks_a_rule(field for field in ORDERS.fields if field.name in UPDATED_COLUMNS)
+# Per kind of row in a message, whether one breaks a not-null, length or range rule.
+# A null list is empty, a null element is a row of nulls, and a null review is no review.
+MESSAGE_FAULTS = {
+    "bad_order": ORDER_IS_FAULTY,
+    "bad_item": _has_faulty_child("item_rows", ITEMS),
+    "bad_payment": _has_faulty_child("payment_rows", PAYMENTS),
+    "bad_review": f"review_row IS NOT NULL AND {breaks_a_rule(_REVIEW_FIELDS, 'review_row')}",
+}
 
 
 def unnest(messages: DataFrame, *extra: str) -> dict[Table, DataFrame]:

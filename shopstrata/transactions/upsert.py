@@ -6,12 +6,13 @@ to one order only its last message and its last update can matter, and both are
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.identity import labels_where
-from shopstrata.functions.rules import breaks_a_rule, broken_rules
-from shopstrata.operators.frames import named, union_all
+from shopstrata.functions.sql import Sql, labels_where
+from shopstrata.operators.frames import union_all
 from shopstrata.operators.ingest import conform
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.versions import latest
@@ -19,7 +20,13 @@ from shopstrata.schema import ORDERS, UPDATED_AT
 from shopstrata.session import together
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
-from shopstrata.transactions.messages import UPDATED_COLUMNS, update_is_faulty
+from shopstrata.transactions.messages import (
+    ORDER_IS_FAULTY,
+    ORDER_RULES,
+    UPDATE_IS_FAULTY,
+    UPDATE_RULES,
+    UPDATED_COLUMNS,
+)
 
 SKIPPED_WRITES = "skipped_writes"
 
@@ -48,19 +55,19 @@ def skipped_writes(stored: DataFrame, messages: DataFrame | None, updates: DataF
     exists = stored.selectExpr("order_id", "TIMESTAMP_NTZ '0001-01-01' AS since")
     reports = []
     if messages is not None:
-        inserts = messages.where(~breaks_a_rule(ORDERS.fields)).selectExpr("order_id", "batch_ts AS since")
+        inserts = messages.where(f"NOT {ORDER_IS_FAULTY}").selectExpr("order_id", "batch_ts AS since")
         targeted = exists.join(updates.select("order_id").distinct(), "order_id", "left_semi")
         exists = targeted.unionByName(inserts).groupBy("order_id").agg(F.min("since").alias("since"))
-        reports.append(_report(messages, "message", broken_rules(ORDERS.fields)))
-    faults = broken_rules(field for field in ORDERS.fields if field.name in UPDATED_COLUMNS)
-    faults["unknown_order"] = F.expr("since IS NULL OR since > batch_ts")
+        reports.append(_report(messages, "message", ORDER_RULES))
+    faults = {**UPDATE_RULES, "unknown_order": "since IS NULL OR since > batch_ts"}
     reports.append(_report(lookup(updates, exists, "order_id"), "update", faults))
     return union_all(reports).where("reasons != ''").distinct()
 
 
-def _report(writes: DataFrame, kind: str, faults: dict) -> DataFrame:
-    described = named(kind=kind, write_id=F.col(f"{kind}_id"), reasons=labels_where(faults))
-    return writes.select("batch_id", "order_id", *described)
+def _report(writes: DataFrame, kind: str, faults: Mapping[str, Sql]) -> DataFrame:
+    return writes.selectExpr(
+        "batch_id", "order_id", f"'{kind}' AS kind", f"{kind}_id AS write_id", f"{labels_where(faults)} AS reasons"
+    )
 
 
 def merge_writes(store: Store, messages: DataFrame | None, updates: DataFrame) -> Part:
@@ -69,8 +76,8 @@ def merge_writes(store: Store, messages: DataFrame | None, updates: DataFrame) -
     Returns the written rows. Merging the same writes again leaves the same table.
     """
     stored = store.read(ORDERS.name)
-    valid_messages = None if messages is None else messages.where(~breaks_a_rule(ORDERS.fields))
-    rows = written_orders(stored, valid_messages, updates.where(~update_is_faulty()))
+    valid_messages = None if messages is None else messages.where(f"NOT {ORDER_IS_FAULTY}")
+    rows = written_orders(stored, valid_messages, updates.where(f"NOT {UPDATE_IS_FAULTY}"))
     written, skipped = together(
         store.spark,
         lambda: store.stage_upsert(ORDERS.name, rows, ORDERS.key),
@@ -102,6 +109,6 @@ def order_status_update(spark: SparkSession, folder: str, root: str | None = Non
     archive = Archive(spark, folder)
     store, updates = _stored_orders(archive, root), archive.status_updates()
     merge_writes(store, None, updates)
-    matched = updates.where(~update_is_faulty()).groupBy("order_id")
+    matched = updates.where(f"NOT {UPDATE_IS_FAULTY}").groupBy("order_id")
     counts = matched.agg(F.count_distinct("update_id").alias("matched_updates"))
     return store.read(ORDERS.name).join(counts, "order_id", "left").fillna({"matched_updates": 0})
