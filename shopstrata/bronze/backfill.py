@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.loader import LOAD_ID, Bronze
+from shopstrata.bronze.loader import LOAD_ID, Bronze, backfill_progress
 from shopstrata.operators.frames import literal_table, named
 from shopstrata.operators.ordered import OrderedGroups, group_sum, position
 from shopstrata.schema import GEOLOCATION, UPDATED_AT, Table
@@ -26,13 +26,13 @@ def backfill(bronze: Bronze, table: Table, rows: DataFrame, slices: int, stop_af
 
     A row that changes meanwhile moves past the last slice and arrives with the next cursor load.
     """
-    progress, order = _progress_name(table), [UPDATED_AT, *table.key]
-    if bronze.store.progress(progress) is None:
+    progress, order = backfill_progress(table), [UPDATED_AT, *table.key]
+    if bronze.backfill_slices(table) is None:
         if bronze.watermark(table):
             raise ValueError(f"{table.name} has been loaded before; a backfill must be its first load")
         bronze.store.commit(progress={progress: _plan(rows, order, slices)})
 
-    plan = [dict(piece) for piece in bronze.store.progress(progress)]
+    plan = [dict(piece) for piece in bronze.backfill_slices(table)]
     waiting = [index for index, piece in enumerate(plan) if "load_id" not in piece]
     for index in waiting[:stop_after]:
         inside = ~_after(rows, order, plan[index]["end"])
@@ -47,15 +47,11 @@ def backfill(bronze: Bronze, table: Table, rows: DataFrame, slices: int, stop_af
 
 def loaded_slices(bronze: Bronze, table: Table) -> DataFrame:
     """The backfilled rows in bronze, each with its `slice_no`."""
-    plan = bronze.store.progress(_progress_name(table), [])
+    plan = bronze.backfill_slices(table) or []
     numbers = literal_table(bronze.store.spark, plan, "slice_no int, load_id bigint").toDF("slice_no", LOAD_ID)
     return bronze.read(table).join(F.broadcast(numbers), LOAD_ID)
 
 
-def _progress_name(table: Table) -> str:
-    return f"backfill/{table.name}"
-
-
 def _plan(rows: DataFrame, order: Sequence[str], slices: int) -> list[dict]:
     """The last row of each non-empty slice, when the sorted rows are divided evenly."""
     keys = rows.select(*order, *named(table=0))

@@ -90,6 +90,10 @@ class LoadFailed(RuntimeError):
     """At least one table of a load could not be read or written."""
 
 
+def backfill_progress(table: Table) -> str:
+    return f"backfill/{table.name}"
+
+
 def with_lineage(rows: DataFrame, load_id: int) -> DataFrame:
     """Add the load that brought each row, and a hash of its content that a mere restamp leaves alone."""
     content = [name for name in rows.columns if name != UPDATED_AT]
@@ -119,11 +123,17 @@ class Bronze:
 
     @property
     def last_load_id(self) -> int:
-        return self.store.progress("load_id", 0)
+        """Empty loads count too, and so do those that a stream has numbered."""
+        written = (self.store.peak(table.name, LOAD_ID) or 0 for table in ALL_TABLES)
+        return max(self.store.progress("load_id", 0), *written)
 
     def watermark(self, table: Table, cursor: str = UPDATED_AT) -> datetime | None:
         return self.store.newest(table.name, cursor)
 
+    def backfill_slices(self, table: Table) -> list[dict] | None:
+        """The planned slices of the table's backfill, if it has one. Those that are loaded have a `load_id`."""
+        return self.store.progress(backfill_progress(table))
+
     def read(self, table: Table) -> DataFrame:
         """Every committed version, with its lineage columns."""
         return self.store.read(table.name)
@@ -167,6 +177,8 @@ class Bronze:
         return load
 
     def _stage_table(self, source: Source, table: Table, cursor: Cursor, load_id: int) -> TableLoad:
+        if any("load_id" not in piece for piece in self.backfill_slices(table) or ()):
+            raise ValueError("finish the backfill first; its open slices would repeat this load's rows")
         watermark = self.watermark(table, cursor.column)
         floor = None if watermark is None or cursor.lookback is None else watermark - cursor.lookback
         since = None if cursor.count_behind else floor

@@ -112,6 +112,9 @@ def check_foreign_keys(records: DataFrame) -> Check:
     return Check("foreign_key_violations", tested, per, (*_CELL, "parent_table", "missing_key"))
 
 
+ALL_CHECKS = (check_not_null, check_ranges_and_lengths, check_primary_keys, check_foreign_keys)
+
+
 def not_null_violations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every null that an export has in a column declared not null."""
     return check_not_null(read_record_table(spark, folder)).publish(Store(spark, root))

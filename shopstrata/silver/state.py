@@ -19,9 +19,10 @@ from shopstrata.sources.archive import MID_FEBRUARY, MID_JANUARY, START_OF_FEBRU
 
 def latest_state(history: DataFrame, table: Table) -> DataFrame:
     """Each key's newest row, whole, with its number of `versions` and the stamp of the first."""
-    stamps = history.select(table.version_key).distinct().groupBy(*table.key)
-    summary = stamps.agg(*named(versions=F.count("*"), first_seen_at=F.min(UPDATED_AT)))
-    return latest(history.select(table.columns), table.key).join(summary, list(table.key))
+    newest = F.max_by(F.struct(*table.content, UPDATED_AT), UPDATED_AT)
+    keys = history.select(table.columns).distinct().groupBy(*table.key)
+    state = keys.agg(*named(newest=newest, versions=F.count("*"), first_seen_at=F.min(UPDATED_AT)))
+    return state.select(*table.key, "newest.*", "versions", "first_seen_at")
 
 
 def merge_load(store: Store, table: Table, rows: DataFrame, load_id: int) -> bool:

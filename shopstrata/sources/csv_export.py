@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.csv_fields import opens_or_closes_quotes
+from shopstrata.functions.sql import is_one_of
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.ordered import OrderedGroups, following, position
 from shopstrata.schema import ALL_TABLES, ORDERS
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.scratch import materialize, materialize_measured
@@ -26,6 +26,9 @@ MAX_RECORD_LINES = 100_000
 
 OTHER_FILE_NAMES = {ORDERS.name: "orders"}
 
+# One split of a file, which one task has read in order.
+_BLOCK = ["table_name", "file", "block"]
+
 
 def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
     """`<folder>/csv_records.parquet`: one row per record of several exports. Record 0 of a file is its header."""
@@ -52,15 +55,17 @@ def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> Data
     unique within a table. A byte order mark and the line ends between records are dropped.
     """
     lines = union_all(_read_lines(spark, name, list(paths)) for name, paths in urls.items())
-    lines, measured = materialize_measured(
-        lines.selectExpr("*", f"{opens_or_closes_quotes('raw_text')} AS is_edge"), {"edges": F.count_if("is_edge")}
-    )
+    edges = {name: F.expr(f"count_if(is_edge AND table_name = '{name}')") for name in urls}
+    marked = lines.selectExpr("*", f"{opens_or_closes_quotes('raw_text')} AS is_edge")
+    lines, measured = materialize_measured(marked, edges)
+
     records = _number_lines(lines)
-    if measured["edges"]:
-        records = _join_quoted_lines(records)
-    text = F.col("raw_text")
-    without_line_end = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
-    return records.select("table_name", "file", "record_no", "record_id", without_line_end.alias("raw_text"))
+    broken_up = [name for name in urls if measured[name]]
+    if broken_up:
+        is_broken_up = F.expr(is_one_of("table_name", broken_up))
+        records = union_all([records.where(~is_broken_up), _join_quoted_lines(records.where(is_broken_up))])
+    text = r"if(endswith(raw_text, '\r'), left(raw_text, length(raw_text) - 1), raw_text) AS raw_text"
+    return records.selectExpr("table_name", "file", "record_no", "record_id", text)
 
 
 def _read_lines(spark: SparkSession, table_name: str, urls: list[str]) -> DataFrame:
@@ -74,31 +79,39 @@ def _read_lines(spark: SparkSession, table_name: str, urls: list[str]) -> DataFr
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Serials run on within a block of a file, so one offset per block turns them into line numbers."""
-    block = ["table_name", "file", "block"]
+    """Serials run on within a block, so one offset per block turns them into line numbers, without a sort."""
 
-    def offset(*within: str):
-        through = F.sum("lines").over(Window.partitionBy(*within).orderBy("file", "block"))
-        return through - F.col("lines") - F.col("first_serial")
+    def in_earlier_blocks(count: str, *within: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*within).orderBy("file", "block")) - F.col(count)
 
-    sizes = lines.groupBy(block).agg(*named(lines=F.count("*"), first_serial=F.min("serial")))
-    offsets = sizes.select(*block, *named(in_table=offset("table_name"), in_file=offset("table_name", "file")))
-    return lines.join(materialize(offsets), block).selectExpr(
-        "table_name", "file", "serial + in_file AS record_no", "serial + in_table AS record_id", "raw_text", "is_edge"
+    blocks = lines.groupBy(_BLOCK).agg(*named(lines=F.count("*"), edges=F.count_if("is_edge"), first=F.min("serial")))
+    offsets = named(
+        table_lines=in_earlier_blocks("lines", "table_name"),
+        file_lines=in_earlier_blocks("lines", "table_name", "file"),
+        earlier_edges=in_earlier_blocks("edges", "table_name", "file"),
+    )
+    return lines.join(materialize(blocks.select(*_BLOCK, "first", *offsets)), _BLOCK).selectExpr(
+        *_BLOCK,
+        "file_lines + serial - first AS record_no",
+        "table_lines + serial - first AS record_id",
+        "raw_text",
+        "is_edge",
+        "earlier_edges",
     )
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """A file's edge lines open and close quotes in turn. Each such stretch of lines becomes one record."""
-    edges = lines.where("is_edge").select("table_name", "file", "record_id")
-    paired = OrderedGroups(edges, ["file"]).scan(edges, ["record_id"], turn=position(), closer=following("record_id"))
-    opens = F.col("turn").bitwiseAND(1) == 1
-    members = materialize(
-        paired.where(opens & F.expr(f"closer.record_id - record_id < {MAX_RECORD_LINES}")).selectExpr(
-            "table_name", "record_id AS opener", "explode(sequence(record_id, closer.record_id)) AS record_id"
-        )
+    turn = F.col("earlier_edges") + F.row_number().over(Window.partitionBy(_BLOCK).orderBy("record_id"))
+    stretches = (
+        lines.where("is_edge")
+        .withColumn("stretch", F.ceil(turn / 2))
+        .groupBy("table_name", "file", "stretch")
+        .agg(*named(opener=F.min("record_id"), closer=F.max("record_id")))
+        .where(f"closer - opener < {MAX_RECORD_LINES}")
     )
     line = ["table_name", "record_id"]
+    members = materialize(stretches.selectExpr("table_name", "opener", "explode(sequence(opener, closer)) record_id"))
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "raw_text")))["raw_text"]
     joined = (
         lines.join(members, line)
@@ -106,4 +119,4 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .agg(*named(record_no=F.min("record_no"), raw_text=F.array_join(in_order, "\n")))
         .withColumnRenamed("opener", "record_id")
     )
-    return lines.drop("is_edge").join(members, line, "left_anti").unionByName(joined)
+    return lines.join(members, line, "left_anti").select(joined.columns).unionByName(joined)

@@ -20,6 +20,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return its physical plan, as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """Same column names, types and rows, in any row order. Doubles may differ by rounding."""
     with connect(folder) as connection:

@@ -12,6 +12,7 @@ from shopstrata.session import build_session
 from shopstrata.sinks.store import Store
 from tests.awkward import write_awkward_archive
 from tests.rows import write_archive
+from tests.sessions import with_settings
 
 # Compiling a plan takes longer than running it on a handful of rows.
 INTERPRETED = {"spark.sql.codegen.wholeStage": "false"}
@@ -33,13 +34,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 @pytest.fixture(scope="session")
 def compiled_spark(spark: SparkSession) -> SparkSession:
     """A session that runs plans the way production does."""
