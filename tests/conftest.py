@@ -14,8 +14,13 @@ from tests.awkward import write_awkward_archive
 from tests.rows import write_archive
 from tests.sessions import with_settings
 
-# Compiling a plan takes longer than running it on a handful of rows.
-INTERPRETED = {"spark.sql.codegen.wholeStage": "false"}
+# On a handful of rows, compiling and describing a plan take longer than running it.
+QUICK_START = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +31,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            **INTERPRETED,
+            **QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
