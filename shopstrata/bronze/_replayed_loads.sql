@@ -7,8 +7,10 @@ held AS (
 ),
 watermarks AS (
     SELECT n.table_name, s.load_id,
-           (SELECT max(updated_at) FROM held h WHERE h.table_name = n.table_name AND h.load_id < s.load_id) AS cursor_from,
-           (SELECT max(updated_at) FROM held h WHERE h.table_name = n.table_name AND h.load_id <= s.load_id) AS cursor_to
+           (SELECT max(updated_at) FROM held h
+            WHERE h.table_name = n.table_name AND h.load_id < s.load_id) AS cursor_from,
+           (SELECT max(updated_at) FROM held h
+            WHERE h.table_name = n.table_name AND h.load_id <= s.load_id) AS cursor_to
     FROM table_names n, schedule s
 ),
 extracted AS (

@@ -2,25 +2,26 @@
 
 A table's watermark is the greatest cursor value in its committed bronze. A load reads the source
 from the watermark on, inclusive, because rows that share a stamp may commit at different times. It
-appends the versions that bronze lacks. The rows tied on the watermark can be the whole table, so
-they are recognised by a join and never held as a list.
+appends the versions that bronze lacks.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shopstrata.bronze.overlap import mark_known
+from shopstrata.concurrency import concurrently, describe_error
 from shopstrata.functions.identity import row_hash
 from shopstrata.functions.sql import Sql, clock_time, quoted
-from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
-from shopstrata.session import concurrently, describe_error
+from shopstrata.schema import ALL_TABLES, COMMITTED_AT, UPDATED_AT, Table
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.base import Source
 
@@ -96,7 +97,7 @@ def backfill_progress(table: Table) -> str:
 
 def with_lineage(rows: DataFrame, load_id: int) -> DataFrame:
     """Add the load that brought each row, and a hash of its content that a mere restamp leaves alone."""
-    content = [name for name in rows.columns if name != UPDATED_AT]
+    content = [name for name in rows.columns if name not in (UPDATED_AT, COMMITTED_AT)]
     return rows.selectExpr("*", f"{row_hash(content)} AS {ROW_HASH}", f"{load_id:d}L AS {LOAD_ID}")
 
 
@@ -138,9 +139,9 @@ class Bronze:
         """Every committed version, with its lineage columns."""
         return self.store.read(table.name)
 
-    def report(self) -> DataFrame:
+    def report(self, this_run: bool = False) -> DataFrame:
         """One row per load and table, empty and failed ones included."""
-        return self.store.reports("bronze", _REPORT_DDL)
+        return self.store.reports("bronze", _REPORT_DDL, this_run)
 
     def load(self, source: Source, tables: Sequence[Table] = ALL_TABLES, cursor: Cursor = BY_STAMP) -> Load:
         """Run one load. A table that fails keeps its watermark, while the others commit."""
@@ -183,20 +184,15 @@ class Bronze:
         floor = None if watermark is None or cursor.lookback is None else watermark - cursor.lookback
         since = None if cursor.count_behind else floor
         rows = source.extract(table, cursor.column, since)
+        marked = mark_known(self.store, table, rows, cursor.column, since)
 
-        if watermark is None:
-            marked = rows.selectExpr("*", "false AS _known")
-        else:
-            identity = [*table.key, cursor.column]
-            stored = self.read(table) if since is None else self.store.scan_from(table.name, cursor.column, since)
-            marked = rows.join(stored.selectExpr(*identity, "true AS _known"), identity, "left")
-
-        counts = Observation()
-        classified = marked.selectExpr("*", f"{_row_class(cursor.column, floor, watermark)} AS _class")
-        counted = classified.observe(counts, *[F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()])
+        observed = Observation()
+        classified = marked.rows.selectExpr("*", f"{_row_class(cursor.column, floor, watermark)} AS _class")
+        counted = classified.observe(observed, *[F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()])
         new_rows = counted.where("_class IN ('fresh', 'recovered')").selectExpr(quoted(*rows.columns))
         part = self.store.stage(table.name, with_lineage(new_rows, load_id), track=[cursor.column, LOAD_ID])
-        return TableLoad(table, part, counts.get)
+        counts = Counter(observed.get) + Counter(rows_read=marked.passed_over, rows_known=marked.passed_over)
+        return TableLoad(table, replace(part, one_per_key=True), counts)
 
     def _report_line(self, load: Load, loaded: TableLoad) -> dict[str, Any]:
         name, column, part = loaded.table.name, load.cursor.column, loaded.part
@@ -211,6 +207,6 @@ class Bronze:
             "cursor_from": cursor_from,
             "cursor_to": max(filter(None, [cursor_from, part and part.peaks[column]]), default=None),
             "rows_new": rows_new,
-            "bronze_rows": sum(stored.rows for stored in self.store.parts(name)) + rows_new,
+            "bronze_rows": self.store.written_rows(name) + rows_new,
             **{count: loaded.counts.get(count, 0) for count in _COUNTS},
         }

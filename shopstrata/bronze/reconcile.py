@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.loader import LOAD_ID, Bronze, Cursor, TableLoad
+from shopstrata.bronze.loader import LOAD_ID, ROW_HASH, Bronze, Cursor, TableLoad
 from shopstrata.bronze.replay import SCHEDULE, replay
+from shopstrata.concurrency import concurrently
 from shopstrata.operators.frames import literal_table
-from shopstrata.operators.versions import latest
-from shopstrata.schema import ALL_TABLES, Table
-from shopstrata.session import concurrently
+from shopstrata.operators.joins import with_key_in
+from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
 from shopstrata.sinks.store import Part
 from shopstrata.sources.archive import Archive, Moment
 from shopstrata.sources.base import Source
@@ -30,8 +30,9 @@ def reconcile(bronze: Bronze, source: Source, tables: Sequence[Table] = ALL_TABL
     def list_keys(loaded: TableLoad) -> tuple[Part, dict]:
         table, key = loaded.table, list(loaded.table.key)
         repaired = store.scan([loaded.part]).select(*table.version_key, LOAD_ID)
-        versions = store.read(table.name, loaded.part).join(repaired.select(key), key, "left_semi").groupBy(key).count()
-        listed = repaired.join(versions, key).selectExpr(*repaired.columns, "if(count = 1, 'missing', 'stale') AS state")
+        versions = with_key_in(store.read(table.name, loaded.part), repaired, key).groupBy(key).count()
+        state = "if(count = 1, 'missing', 'stale') AS state"
+        listed = repaired.join(versions, key).selectExpr(*repaired.columns, state)
         states = Observation()
         part = store.stage(
             f"{table.name}_repairs",
@@ -42,7 +43,7 @@ def reconcile(bronze: Bronze, source: Source, tables: Sequence[Table] = ALL_TABL
     lists, counts = zip(*concurrently(store.spark, list_keys, repair.tables), strict=True)
     bronze.commit(repair, also=lists)
     states = literal_table(store.spark, counts, "table_name string, missing_keys bigint, stale_keys bigint")
-    report = bronze.report().where(F.col("load_id") == repair.load_id).join(states, "table_name")
+    report = bronze.report(this_run=True).where(F.col("load_id") == repair.load_id).join(states, "table_name")
     return report.selectExpr(
         "table_name",
         "rows_read AS source_keys",
@@ -63,17 +64,18 @@ def audit_reload(bronze: Bronze, load_id: int, tables: Sequence[Table] = ALL_TAB
     store = bronze.store
 
     def audit(table: Table) -> tuple[Part, dict]:
-        key, content = list(table.key), F.struct(*table.content)
-        rows = bronze.read(table)
-        before = latest(rows.where(F.col(LOAD_ID) < load_id), key).select(*key, content.alias("old"))
-        after = rows.where(F.col(LOAD_ID) == load_id).select(*key, content.alias("new"))
+        keys = bronze.read(table).where(f"{LOAD_ID} <= {load_id:d}").groupBy(*table.key)
+        contents = keys.agg(
+            F.expr(f"max_by({ROW_HASH}, {UPDATED_AT}) FILTER (WHERE {LOAD_ID} < {load_id:d}) AS old"),
+            F.expr(f"max({ROW_HASH}) FILTER (WHERE {LOAD_ID} = {load_id:d}) AS new"),
+        )
         counts = Observation()
-        compared = before.join(after, key, "full").observe(
+        compared = contents.observe(
             counts,
-            F.expr("count_if(old <=> new) AS unchanged_rows"),
+            F.expr("count_if(old = new) AS unchanged_rows"),
             F.expr("count_if(new IS NOT NULL AND NOT old <=> new) AS changed_rows"),
         )
-        part = store.stage(f"{table.name}_vanished", compared.where("new IS NULL").select(key))
+        part = store.stage(f"{table.name}_vanished", compared.where("new IS NULL").select(*table.key))
         return part, {"table_name": table.name, **counts.get, "vanished_keys": part.rows}
 
     lists, counts = zip(*concurrently(store.spark, audit, tables), strict=True)

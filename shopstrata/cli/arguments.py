@@ -32,7 +32,7 @@ def build_parser() -> ArgumentParser:
 
     seed = add("seed", commands.seed_tables, "export", "store")
     seed.add_argument("--quarantine", action="store_true", help="load what is valid and set the rest aside")
-    seed.add_argument("--stamp", type=datetime.fromisoformat, metavar="TIME", help="updated_at of all rows; default: now")
+    seed.add_argument("--stamp", type=datetime.fromisoformat, metavar="TIME", help="updated_at; by default now")
     add("inspect", commands.inspect_export, "export", "store")
     add("diff", commands.compare_exports, "old", "new", options=[_output])
     verify = add("verify", commands.verify_counts, options=[_source, _tables])

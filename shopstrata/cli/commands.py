@@ -17,7 +17,7 @@ from shopstrata.bronze.reconcile import audit_reload, reconcile
 from shopstrata.jobs import JOBS
 from shopstrata.plans.elt import REVENUE_MODELS, run_elt
 from shopstrata.plans.models import WAREHOUSE_MODELS, Model
-from shopstrata.plans.warehouse import build_models, latest_model_report
+from shopstrata.plans.warehouse import build_models, model_report
 from shopstrata.schema import ALL_TABLES, TABLES, Table
 from shopstrata.seed.inspection import check_headers, diff_exports
 from shopstrata.seed.load import QUARANTINE, full_refresh, load_with_quarantine
@@ -116,7 +116,7 @@ def load_bronze(spark: SparkSession, arguments: Namespace) -> bool:
     bronze = Bronze(Store(spark, arguments.store))
     cursor = Cursor(arguments.cursor, timedelta(minutes=arguments.lookback), arguments.count_behind)
     load = bronze.load(_source(spark, arguments), _tables(arguments), cursor)
-    _show(bronze.report().where(F.col("load_id") == load.load_id))
+    _show(bronze.report(this_run=True))
     if load.ok and arguments.after_reseed:
         _show(audit_reload(bronze, load.load_id, _tables(arguments)))
     return load.ok
@@ -141,14 +141,15 @@ def build_warehouse(spark: SparkSession, arguments: Namespace) -> bool:
     """Build and test the silver and gold models from bronze. Run it again to resume."""
     warehouse = Store(spark, arguments.warehouse)
     runs = build_models(Store(spark, arguments.bronze), warehouse, _models(arguments))
-    _show(latest_model_report(warehouse))
+    _show(model_report(warehouse, this_run=True))
     return all(each.ok for each in runs)
 
 
 def run_flow(spark: SparkSession, arguments: Namespace) -> bool:
     """Load ROOT/bronze, then build ROOT/warehouse from it. Run it again to resume."""
     cursor = Cursor(lookback=timedelta(minutes=arguments.lookback))
-    _show(latest_model_report(run_elt(spark, _source(spark, arguments), arguments.root, _models(arguments), cursor)))
+    warehouse = run_elt(spark, _source(spark, arguments), arguments.root, _models(arguments), cursor)
+    _show(model_report(warehouse, this_run=True))
     return True
 
 
@@ -160,7 +161,7 @@ def run_stream(spark: SparkSession, arguments: Namespace) -> bool:
         jobs = [SINGLE_STREAMS[arguments.job]]
     store = Store(spark, arguments.store)
     run(jobs, store, Landing(spark, arguments.landing), arguments.interval if arguments.continuous else None)
-    _show(batch_report(store).orderBy(F.desc("batch_id")))
+    _show(batch_report(store, this_run=True))
     return True
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import together
 from shopstrata.functions.clock import day_of
 from shopstrata.functions.money import item_amount, or_zero, total
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import with_key_in
 from shopstrata.schema import ITEMS, ORDERS
-from shopstrata.session import together
 from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.merge import stage_newest
 from shopstrata.sinks.store import Store
@@ -40,10 +40,10 @@ def refresh_daily_revenue(store: Store, order_versions: DataFrame, item_versions
     after = store.read(_ORDERS, new_orders), store.read(_ITEMS, new_items)
 
     if store.has(DAILY_REVENUE):
-        touched = union_all(store.scan([part]).select("order_id") for part in (new_orders, new_items)).distinct()
+        touched = union_all(store.scan([part]).select("order_id") for part in (new_orders, new_items))
 
         def of_touched(*tables: DataFrame) -> DataFrame:
-            return _contributions(*(lookup(rows, touched, "order_id", "left_semi") for rows in tables))
+            return _contributions(*(with_key_in(rows, touched, "order_id") for rows in tables))
 
         taken_back = of_touched(store.read(_ORDERS), store.read(_ITEMS)).selectExpr(
             *_ROW, "-order_count AS order_count", "-revenue AS revenue"

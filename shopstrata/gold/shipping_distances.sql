@@ -4,7 +4,8 @@ routes AS (
            pow(sin(radians(b.lat - a.lat) / 2), 2)
            + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2) AS haversine
     FROM current_items
-    JOIN current_orders USING (order_id) JOIN current_customers USING (customer_id) JOIN current_sellers USING (seller_id)
+    JOIN current_orders USING (order_id) JOIN current_customers USING (customer_id)
+    JOIN current_sellers USING (seller_id)
     LEFT JOIN median_points a ON a.geolocation_zip_code_prefix = seller_zip_code_prefix
     LEFT JOIN median_points b ON b.geolocation_zip_code_prefix = customer_zip_code_prefix
 )

@@ -5,6 +5,7 @@ moves AS (
            AS stayed
     FROM order_versions WHERE previous_status IS DISTINCT FROM order_status
 )
-SELECT from_status, to_status, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share,
+SELECT from_status, to_status, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share,
        median(stayed) AS median_hours, max(stayed) AS max_hours
 FROM moves WHERE from_status IS NOT NULL GROUP BY from_status, to_status

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import day_of, hours_between
+from shopstrata.operators.frames import named
 from shopstrata.operators.joins import with_share
 from shopstrata.operators.quantiles import histogram, quantiles
 from shopstrata.operators.versions import latest
@@ -30,36 +31,36 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
 def status_backlog(order_history: DataFrame) -> DataFrame:
     """Orders per status at the end of each day on which anything was written, and how many entered it.
 
-    Orders are never spread over days. A change adds one to the new status and takes one from the
-    old, and running sums follow. Every window here has at most one row per calendar day.
+    Orders are never spread over days: a status's count is the running sum of its daily changes, and
+    holds until its next change. Every window and the broadcast have at most one row per calendar day.
     """
+    changes = materialize(_daily_changes(order_history))
+    by_day = Window.partitionBy("order_status").orderBy("report_day")
+    after_last_day = F.date_add(changes.agg(F.max("report_day")).scalar(), 1)
+    next_change = F.coalesce(F.lead("report_day").over(by_day), after_last_day)
+    levels = changes.withColumns(
+        {"order_count": F.sum("change").over(by_day), "days_held": F.datediff(next_change, "report_day")}
+    )
+    days = levels.where("order_count > 0").selectExpr("*", "explode(sequence(0, days_held - 1)) AS offset")
+    report = days.selectExpr(
+        "date_add(report_day, offset) AS report_day",
+        "order_status",
+        "order_count",
+        "if(offset = 0, entered, 0) AS entered",
+    )
+    return report.join(F.broadcast(changes.select("report_day").distinct()), "report_day", "left_semi")
+
+
+def _daily_changes(order_history: DataFrame) -> DataFrame:
+    """An order's last version of a day adds one to its status and takes one from the status that it had before."""
     day_ends = latest(order_history.withColumn("report_day", day_of(UPDATED_AT)), ["order_id", "report_day"])
     before = F.lag("order_status").over(Window.partitionBy("order_id").orderBy("report_day"))
     moves = day_ends.withColumn("before", before).selectExpr(
         "report_day",
         "stack(2, order_status, 1, NOT before <=> order_status, before, -1, false) AS (order_status, change, enters)",
     )
-    daily = materialize(
-        moves.where("order_status IS NOT NULL")
-        .groupBy("report_day", "order_status")
-        .agg(F.sum("change").alias("change"), F.count_if("enters").alias("entered"))
-    )
-    by_day = Window.partitionBy("order_status").orderBy("report_day")
-    last_day = daily.agg(F.max("report_day")).scalar()
-    levels = daily.select(
-        F.col("report_day").alias("first_day"),
-        F.date_sub(F.lead("report_day").over(by_day), 1).alias("last_day"),
-        "order_status",
-        F.sum("change").over(by_day).alias("order_count"),
-        "entered",
-    ).where("order_count > 0")
-    days = levels.withColumn("last_day", F.coalesce("last_day", last_day)).selectExpr(
-        "*", "explode(sequence(0, datediff(last_day, first_day))) AS offset"
-    )
-    report = days.selectExpr(
-        "date_add(first_day, offset) AS report_day", "order_status", "order_count", "if(offset = 0, entered, 0) AS entered"
-    )
-    return report.join(F.broadcast(daily.select("report_day").distinct()), "report_day", "left_semi")
+    per_day = moves.where("order_status IS NOT NULL").groupBy("report_day", "order_status")
+    return per_day.agg(*named(change=F.sum("change"), entered=F.count_if("enters")))
 
 
 def status_transition_profile(spark: SparkSession, folder: str) -> DataFrame:

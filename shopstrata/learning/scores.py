@@ -69,10 +69,11 @@ def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
             encoded.where(held_out | F.isnull("review_score")),
             fallback=baseline,
         )
+        within_scale = "greatest(1D, least(5D, prediction)) AS predicted_score"
         return publish_predictions(
             store,
             PREDICTIONS,
-            predicted.selectExpr(*REVIEWS.key, "review_score", "greatest(1D, least(5D, prediction)) AS predicted_score"),
+            predicted.selectExpr(*REVIEWS.key, "review_score", within_scale),
             actual=score,
             predicted=F.col("predicted_score"),
             baseline=baseline,

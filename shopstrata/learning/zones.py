@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.schema import GEOLOCATION
-from shopstrata.session import concurrently
 from shopstrata.silver.locations import ZIP_PREFIX, median_points
 from shopstrata.sinks.scratch import materialize_measured
 from shopstrata.sources.archive import Archive

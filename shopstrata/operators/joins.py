@@ -26,6 +26,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`. If those are few, `rows` is filtered where it lies, unshuffled."""
+    key = [key] if isinstance(key, str) else list(key)
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def with_share(counts: DataFrame, within: str, count: str, share: str, total: str = "_total") -> DataFrame:
     """Add each row's part of the sum of `count` over its group; null where that sum is 0.
 
@@ -37,17 +43,9 @@ def with_share(counts: DataFrame, within: str, count: str, share: str, total: st
 
 
 def as_of_join(
-    facts: DataFrame,
-    history: DataFrame,
-    *,
-    key: str,
-    at: str,
-    fact_key: Sequence[str],
-    value: str,
-    then: str,
-    now: str,
+    facts: DataFrame, history: DataFrame, *, key: str, at: str, fact_key: Sequence[str], value: str, label: str
 ) -> DataFrame:
-    """Add the `value` that the fact's `key` had in `history` at the time `at` (`then`) and has last (`now`).
+    """Add the `value` that a fact's `key` had in `history` at the time `at`, and has last: `<label>_then`, `_now`.
 
     Facts and versions are sorted into one timeline per key and each version is carried forward, so
     no fact is ever paired with more than one version. `fact_key` tells facts of one moment apart.
@@ -67,5 +65,5 @@ def as_of_join(
         _now=group_max("_version"),
     )
     return carried.where("_is_fact").select(
-        *facts.columns, F.col("_then")[value].alias(then), F.col("_now")[value].alias(now)
+        *facts.columns, F.col("_then")[value].alias(f"{label}_then"), F.col("_now")[value].alias(f"{label}_now")
     )

@@ -100,8 +100,8 @@ def child_multiplicity(orders: DataFrame, children: Mapping[Table, DataFrame]) -
         )
         .where("is_order")
     )
-    sizes = per_order.select(fan_out({"child_table": table.name, "child_count": F.col(table.name)} for table in children))
-    counts = sizes.groupBy("child_table", "child_count").agg(F.count("*").alias("order_count"))
+    sizes = fan_out({"child_table": table.name, "child_count": F.col(table.name)} for table in children)
+    counts = per_order.select(sizes).groupBy("child_table", "child_count").agg(F.count("*").alias("order_count"))
     return with_share(counts, "child_table", "order_count", "share")
 
 

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.functions.clock import day_of
 from shopstrata.operators.frames import fan_out, named, union_all
 from shopstrata.schema import COMMITTED_AT, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, UPDATED_AT
-from shopstrata.session import concurrently
 from shopstrata.silver.products import with_category
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive

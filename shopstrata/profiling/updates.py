@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.functions.identity import changed_columns
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.ordered import previous, scan_distinct
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
-from shopstrata.session import concurrently
 from shopstrata.sources.archive import Archive
 
 
@@ -29,4 +29,5 @@ def count_update_patterns(history: DataFrame, table: Table) -> DataFrame:
 def update_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of each table change together, and how many updates only restamp their row."""
     archive = Archive(spark, folder)
-    return union_all(concurrently(spark, lambda table: count_update_patterns(archive.history(table), table), ALL_TABLES))
+    patterns = concurrently(spark, lambda table: count_update_patterns(archive.history(table), table), ALL_TABLES)
+    return union_all(patterns)

@@ -1,6 +1,7 @@
 WITH $categorised_items,
 fences AS (
-    SELECT category, quantile_cont((price * 100)::BIGINT, 0.25) AS low, quantile_cont((price * 100)::BIGINT, 0.75) AS high,
+    SELECT category, quantile_cont((price * 100)::BIGINT, 0.25) AS low,
+           quantile_cont((price * 100)::BIGINT, 0.75) AS high,
            high + 3 * (high - low) AS reach
     FROM categorised_items GROUP BY category
 )

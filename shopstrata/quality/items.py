@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.anomalies import has_outlier_price
 from shopstrata.functions.clock import days
 from shopstrata.operators.frames import named
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, with_key_in
 from shopstrata.operators.quantiles import histogram, quantiles
 from shopstrata.schema import ITEMS, MONEY, ORDERS, PRODUCTS
 from shopstrata.silver.products import with_category
@@ -27,7 +27,7 @@ def find_outlier_prices(items: DataFrame) -> DataFrame:
     """Items at the outlier price or above, beside the median of their product's ordinary prices."""
     items = materialize(items.select(*ITEMS.key, "product_id", "seller_id", "price"))
     outliers = items.where(has_outlier_price())
-    peers = lookup(items.where(~has_outlier_price()), outliers.select("product_id").distinct(), "product_id", "left_semi")
+    peers = with_key_in(items.where(~has_outlier_price()), outliers, "product_id")
     usual = quantiles(histogram(peers, ["product_id"], F.col("price")), ["product_id"], {"usual_price": 0.5})
     return lookup(outliers, usual, "product_id").select(*items.columns, "usual_price")
 

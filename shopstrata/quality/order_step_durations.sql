@@ -19,6 +19,7 @@ steps(step, started, ended, shortest, longest) AS (
     FROM current_reviews
 )
 SELECT step, date_trunc('month', started)::DATE AS start_month, count(*) AS checked,
-       count(*) FILTER (ended < started + shortest) AS too_short, count(*) FILTER (ended > started + longest) AS too_long
+       count(*) FILTER (ended < started + shortest) AS too_short,
+       count(*) FILTER (ended > started + longest) AS too_long
 FROM steps WHERE started IS NOT NULL AND ended IS NOT NULL
 GROUP BY ALL

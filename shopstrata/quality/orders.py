@@ -74,8 +74,8 @@ def find_future_events(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         times = fan_out({"column_name": name, "event_time": F.col(name)} for name in columns)
         return rows.select(*named(table_name=table.name), "order_id", "review_id", times, UPDATED_AT)
 
-    both = [events(orders.withColumn("review_id", F.lit("")), ORDERS, ORDER_EVENTS), events(reviews, REVIEWS, REVIEW_EVENTS)]
-    return union_all(both).where(f"event_time > {UPDATED_AT}")
+    of_orders = events(orders.withColumn("review_id", F.lit("")), ORDERS, ORDER_EVENTS)
+    return union_all([of_orders, events(reviews, REVIEWS, REVIEW_EVENTS)]).where(f"event_time > {UPDATED_AT}")
 
 
 def find_status_time_mismatches(orders: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.concurrency import together
 from shopstrata.functions.clock import shop_now
 from shopstrata.operators.ingest import conform
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
 from shopstrata.seed.conflicts import RECORD, count_conflicts, settle_conflicts
 from shopstrata.seed.records import IS_READABLE, judge, typed
 from shopstrata.seed.verify import count_rows
-from shopstrata.session import together
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Store
 from shopstrata.sources.csv_export import read_export, read_record_table

@@ -1,20 +1,11 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""The Spark session that the command line and the tests use."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_JOBS = 16
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,23 +22,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the library's settings. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("shopstrata").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call `work` for every item at once, so that small tables do not queue behind a large one.
-
-    The threads inherit the caller's job group and scratch scope.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-
-
-def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run different steps at once and return their results in order."""
-    return concurrently(spark, lambda step: step(), steps)
-
-
-def describe_error(error: Exception) -> str:
-    """A failure in one line for a report, without the JVM's stack trace."""
-    return " ".join(f"{type(error).__name__}: {error}".splitlines()[:2])

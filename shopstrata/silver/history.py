@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.identity import changed_columns, fingerprint, row_id
 from shopstrata.operators.frames import named
-from shopstrata.operators.joins import as_of_join, lookup
+from shopstrata.operators.joins import as_of_join, with_key_in
 from shopstrata.operators.ordered import OrderedGroups, following, group_sum, position, previous, scan_distinct
 from shopstrata.schema import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS, UPDATED_AT, Table
 from shopstrata.sinks.maintenance import compact_when_due
@@ -70,7 +71,7 @@ def merge_addresses(store: Store, customers: DataFrame) -> None:
     fresh = stage_unseen(store, ADDRESS_VERSIONS, customers.select(*CUSTOMERS.version_key, *ADDRESS), CUSTOMERS.key)
     versions = store.read(ADDRESS_VERSIONS, fresh)
     if store.has(ADDRESS_VERSIONS):
-        versions = lookup(versions, store.scan([fresh]).select("customer_id").distinct(), "customer_id", "left_semi")
+        versions = with_key_in(versions, store.scan([fresh]), "customer_id")
     with scratch_scope():
         rows = periods(versions, CUSTOMERS.key, ADDRESS).drop("next")
         store.commit([fresh, store.stage_upsert(ADDRESS_HISTORY, rows, ["customer_id", "period_no"])])
@@ -81,7 +82,8 @@ def merge_addresses(store: Store, customers: DataFrame) -> None:
 def snapshot_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The keys 'inserted', 'updated' or merely 'restamped' between two states, with both rows as structs."""
     key = list(table.key)
-    before, after = (rows.select(*key, F.struct(table.columns).alias(name)) for name, rows in [("old", old), ("new", new)])
+    before = old.select(*key, F.struct(table.columns).alias("old"))
+    after = new.select(*key, F.struct(table.columns).alias("new"))
     written = after.join(before, key, "left").where(f"NOT old.{UPDATED_AT} <=> new.{UPDATED_AT}")
     return written.withColumn("differing", F.expr(changed_columns("old", "new", table.content))).selectExpr(
         *key,
@@ -111,14 +113,9 @@ def items_as_sold(item_history: DataFrame, product_history: DataFrame, seller_hi
     current = F.max_by(F.struct("product_id", "seller_id", "price"), UPDATED_AT)
     sold = item_history.groupBy(*ITEMS.key).agg(*named(current=current, sold_at=F.min(UPDATED_AT)))
     items = materialize(sold.select(*ITEMS.key, "current.*", "sold_at"))
-    for history, key, value, label in (
-        (product_history, "product_id", "product_category_name", "category"),
-        (seller_history, "seller_id", "seller_state", "seller_state"),
-    ):
-        items = as_of_join(
-            items, history, key=key, at="sold_at", fact_key=ITEMS.key, value=value, then=f"{label}_then", now=f"{label}_now"
-        )
-    return items
+    as_sold = partial(as_of_join, at="sold_at", fact_key=ITEMS.key)
+    items = as_sold(items, product_history, key="product_id", value="product_category_name", label="category")
+    return as_sold(items, seller_history, key="seller_id", value="seller_state", label="seller_state")
 
 
 def order_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,11 +21,10 @@ class Folder:
     def _path(self, name: str = ""):
         return self._path_class(f"{self.url}/{name}")
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
-        if not self.has(""):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path())]
+    def names_descending(self) -> Iterator[str]:
+        """The entries from the last to the first, each fetched when it is needed; none if there is no folder."""
+        sorted_entries = self._fs.globStatus(self._path("*")) or []
+        return (entry.getPath().getName() for entry in reversed(sorted_entries))
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))

@@ -55,10 +55,11 @@ def unused_folders(store: Store) -> list[str]:
     They are only listed. Whoever owns the storage decides when no reader or writer can need them.
     """
     used = {part.folder for table in store.tables for part in store.parts(table)}
-    found = (
-        f"{table}/{name}" for table in store.tables for name in Folder(store.spark, f"{store.root}/{table}").names()
-    )
-    return sorted(f"{store.root}/{folder}" for folder in found if folder not in used)
+    unused = []
+    for table in store.tables:
+        names = Folder(store.spark, f"{store.root}/{table}").names_descending()
+        unused += [f"{store.root}/{table}/{name}" for name in names if f"{table}/{name}" not in used]
+    return sorted(unused)
 
 
 def _rows(parts: Sequence[Part]) -> int:

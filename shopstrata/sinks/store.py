@@ -26,10 +26,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.functions.clock import literal
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.versions import latest
-from shopstrata.session import concurrently
 from shopstrata.sinks.files import Folder, write_parquet
 from shopstrata.sinks.scratch import new_folder
 
@@ -47,6 +47,7 @@ class Part:
 
     `peaks` holds the greatest value of some columns, so that a reader after recent rows can skip
     the folder. A part with a `key` is a patch: its rows supersede earlier rows with the same key.
+    `one_per_key` spares a reader the search for each key's newest row within the part.
     """
 
     table: str
@@ -55,6 +56,7 @@ class Part:
     rows: int
     peaks: Mapping[str, Any] = field(default_factory=dict)
     key: Sequence[str] = ()
+    one_per_key: bool = False
 
     def may_reach(self, column: str, value: Any) -> bool:
         if column not in self.peaks:
@@ -81,9 +83,10 @@ class Store:
         self.version = 0
         self._parts: list[Part] = []
         self._progress: dict[str, Any] = {}
-        newest = max((name for name in self._log.names() if name.endswith(".json")), default=None)
+        newest = next((name for name in self._log.names_descending() if name.endswith(".json")), None)
         if newest:
             self._adopt(self._log.read_text(newest))
+        self._opened_version = self.version
 
     def _adopt(self, text: str) -> None:
         record = json.loads(text)
@@ -98,9 +101,17 @@ class Store:
     def parts(self, table: str) -> list[Part]:
         return [part for part in self._parts if part.table == table]
 
+    def parts_from(self, table: str, column: str, lowest: Any) -> list[Part]:
+        """The parts that may hold rows with `column >= lowest`."""
+        return [part for part in self.parts(table) if part.may_reach(column, lowest)]
+
     def has(self, table: str) -> bool:
         return bool(self.parts(table))
 
+    def written_rows(self, table: str) -> int:
+        """The rows in a table's parts, superseded ones included."""
+        return sum(part.rows for part in self.parts(table))
+
     def progress(self, name: str, default: Any = None) -> Any:
         """A value that a job committed along with its tables, such as a watermark."""
         return self._progress.get(name, default)
@@ -142,12 +153,13 @@ class Store:
 
     def scan_from(self, table: str, column: str, lowest: Any) -> DataFrame | None:
         """The written rows with `column >= lowest`, superseded ones included; None if no part can hold any."""
-        parts = [part for part in self.parts(table) if part.may_reach(column, lowest)]
+        parts = self.parts_from(table, column, lowest)
         return self.scan(parts).where(F.col(column) >= literal(lowest)) if parts else None
 
-    def reports(self, job: str, schema: str) -> DataFrame:
-        """The report lines that `job` has committed so far."""
-        urls = [f"{self._log.url}/{_record_name(version)}" for version in range(1, self.version + 1)]
+    def reports(self, job: str, schema: str, this_run: bool = False) -> DataFrame:
+        """The report lines that `job` has committed: ever, or only since the store was opened."""
+        versions = range(self._opened_version + 1 if this_run else 1, self.version + 1)
+        urls = [f"{self._log.url}/{_record_name(version)}" for version in versions]
         records = self.spark.read.schema(f"reports struct<{job} array<struct<{schema}>>>").json(urls)
         return records.select(F.inline(f"reports.{job}"))
 

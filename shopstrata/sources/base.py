@@ -13,7 +13,7 @@ from shopstrata.schema import UPDATED_AT, Table
 
 class Source(Protocol):
     def extract(self, table: Table, cursor: str = UPDATED_AT, since: datetime | None = None) -> DataFrame:
-        """The table's present rows, with the columns that the source has, from `since` on.
+        """The table's present rows, one per key, with the columns that the source has, from `since` on.
 
         Rows with a null cursor come along too, so that a load can count what it cannot reach.
         """

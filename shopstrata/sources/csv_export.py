@@ -22,7 +22,7 @@ from shopstrata.sinks.scratch import materialize, materialize_measured
 RECORD_DDL = "record_id bigint, export_no int, table_name string, file_no bigint, record_no bigint, raw_text string"
 
 # Quotes that stay open for longer than this are damage, and each of their lines is its own record.
-MAX_RECORD_LINES = 100_000
+MAX_RECORD_LINES = 1_000_000
 
 OTHER_FILE_NAMES = {ORDERS.name: "orders"}
 
@@ -37,7 +37,7 @@ def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
     """The records of an export that holds, per table, a file `<name>.csv` or a folder `<name>` of files."""
-    present = set(Folder(spark, folder).names())
+    present = set(Folder(spark, folder).names_descending())
     urls = {}
     for table in ALL_TABLES:
         stems = {table.name, OTHER_FILE_NAMES.get(table.name, table.name)}

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import together
 from shopstrata.functions.money import item_amount, out_of_balance, total
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, with_key_in
 from shopstrata.schema import COMMITTED_AT, ITEMS, ORDERS, PAYMENTS, REVIEWS, UPDATED_AT
-from shopstrata.session import together
 from shopstrata.sinks.merge import stage_newest
 from shopstrata.sinks.scratch import materialize
 from shopstrata.sinks.store import Part, Store
@@ -37,9 +37,8 @@ def _read_lines(landing: Landing) -> DataFrame:
 
 def _balance_orders(store: Store, batch: DataFrame) -> list[Part]:
     changed = stage_newest(store, ORDER_LINES, batch, ["order_id", "is_item", "position"])
-    touched = store.scan([changed]).select("order_id").distinct()
     totals = (
-        lookup(store.read(ORDER_LINES, changed), touched, "order_id", "left_semi")
+        with_key_in(store.read(ORDER_LINES, changed), store.scan([changed]), "order_id")
         .groupBy("order_id")
         .agg(
             total(F.expr("if(is_item, amount, NULL)")).alias("items_total"),
@@ -73,20 +72,19 @@ def _per_key(versions: DataFrame) -> DataFrame:
 def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
     """Released reviews are revised too: a late row can still change a score or an earliest arrival."""
     batch = materialize(_per_key(batch))
-    touched = batch.select("order_id").distinct()
 
     def known(fresh: DataFrame, *tables: str) -> DataFrame:
-        stored = [lookup(store.read(name), touched, "order_id", "left_semi") for name in tables if store.has(name)]
+        stored = [with_key_in(store.read(name), batch, "order_id") for name in tables if store.has(name)]
         return union_all([fresh, *stored])
 
     new_orders = batch.where("review_id IS NULL").select("order_id", "arrived_at")
-    orders = known(new_orders, ORDER_ARRIVALS).groupBy("order_id").agg(F.struct(F.min("arrived_at").alias("at")).alias("order"))
+    orders = known(new_orders, ORDER_ARRIVALS).groupBy("order_id").agg(F.min("arrived_at").alias("order_arrived_at"))
     reviews = _per_key(known(batch.where("review_id IS NOT NULL"), PENDING_REVIEWS, RELEASED_REVIEWS))
     matched = materialize(
         lookup(reviews, orders, "order_id").selectExpr(
             *reviews.columns,
-            "if(order IS NULL, 'pending', 'released') AS state",
-            "if(order IS NULL, NULL, greatest(arrived_at, order.at)) AS ready_at",
+            "if(order_arrived_at IS NULL, 'pending', 'released') AS state",
+            "if(order_arrived_at IS NULL, NULL, greatest(arrived_at, order_arrived_at)) AS ready_at",
         )
     )
     is_released = F.expr("state = 'released'")

@@ -67,14 +67,12 @@ class StreamJob:
 
     def start(self, store: Store, landing: Landing, interval_seconds: int | None = None) -> StreamingQuery:
         """Look for new files at the interval, or without one take the files present and stop."""
-        trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
-        return (
-            self.read(landing)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.apply(store, batch, batch_id))
-            .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.read(landing).writeStream.foreachBatch(lambda batch, batch_id: self.apply(store, batch, batch_id))
+        if interval_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
+        return writer.start(checkpointLocation=f"{store.root}/_streams/{self.name}")
 
 
 def run(jobs: Iterable[StreamJob], store: Store, landing: Landing, interval_seconds: int | None = None) -> None:
@@ -89,6 +87,6 @@ def run(jobs: Iterable[StreamJob], store: Store, landing: Landing, interval_seco
             query.stop()
 
 
-def batch_report(store: Store) -> DataFrame:
+def batch_report(store: Store, this_run: bool = False) -> DataFrame:
     """One row per job, micro-batch and table written."""
-    return store.reports("stream", "job string, batch_id bigint, table_name string, rows_written bigint")
+    return store.reports("stream", "job string, batch_id bigint, table_name string, rows_written bigint", this_run)

@@ -11,11 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently, together
 from shopstrata.functions.sql import Sql, any_of
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, with_key_in
 from shopstrata.schema import CUSTOMERS, ORDER_TABLES, ORDERS, PRODUCTS, SELLERS, Table
-from shopstrata.session import concurrently, together
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
@@ -81,7 +81,7 @@ def _reused_ids(store: Store, messages: DataFrame, all_messages: DataFrame) -> D
     """Messages whose order id is in a stored table or belongs to an earlier message, accepted or not."""
     firsts = all_messages.groupBy("order_id").agg(F.min("message_id").alias("message_id"))
     stored = union_all(store.read(table.name).select("order_id") for table in ORDER_TABLES)
-    taken = lookup(stored, messages.select("order_id").distinct(), "order_id", "left_semi").distinct()
+    taken = with_key_in(stored, messages, "order_id").distinct()
     entitled = firsts.join(taken, "order_id", "left_anti")
     return messages.select("message_id").join(entitled, "message_id", "left_anti")
 

@@ -11,13 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import together
 from shopstrata.functions.sql import Sql, labels_where
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.ingest import conform
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.versions import latest
 from shopstrata.schema import ORDERS, UPDATED_AT
-from shopstrata.session import together
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
 from shopstrata.transactions.messages import (

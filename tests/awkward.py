@@ -30,8 +30,10 @@ from tests.rows import BULK_LOAD, day, write_archive
 
 MICRO = timedelta(microseconds=1)
 
-TEXTS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f600", 'say "hi", ok', "two\nlines\r\n", "end\\", "NULL"]
-STATUSES = ["created", "processing", "invoiced", "shipped", "shipped", "delivered", "delivered", "delivered", "canceled"]
+TEXTS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
+TEXTS += ['say "hi", ok', "two\nlines\r\n", "end\\", "NULL"]
+STATUSES = ["created", "processing", "invoiced", *["shipped"] * 2, *["delivered"] * 3, "canceled"]
+STATES = ["AA", "AA", "aa", "\U0001f600b", "unknown"]
 AMOUNTS = ["0.00", "-3.35", "5.00", "10.00", "10.00", "10.01", "10.02", "20.00", "20.01", "62.50", "4999.99", "5000.00"]
 STAMPS = [
     BULK_LOAD,
@@ -66,7 +68,7 @@ CHOICES = {
     "payment_type": ["credit_card", "credit_card", "boleto", "Voucher", "t" * 21],
     "review_score": [1, 2, 3, 4, 5, 5, 0, 6],
     "geolocation_id": [*range(-2, 200), *[7] * 60, 2**40],
-    **dict.fromkeys(["customer_state", "seller_state", "geolocation_state"], ["AA", "AA", "aa", "\U0001f600b", "unknown"]),
+    **dict.fromkeys(["customer_state", "seller_state", "geolocation_state"], STATES),
     TEXT: TEXTS,
     TIME: TIMES,
     MONEY: [*map(Decimal, AMOUNTS), Decimal("99999999.99")],
@@ -117,7 +119,8 @@ class Awkward:
         return {id_column: number, "batch_id": batch_id, "batch_ts": day(58 + batch_id * 7 % 5), "order_id": order_id}
 
     def children(self, table: Table) -> list | None:
-        rows = [None if self.chance(0.03) else self.row(table.fields[1:], 0.02) for _ in range(self.random.randrange(3))]
+        size = self.random.randrange(3)
+        rows = [None if self.chance(0.03) else self.row(table.fields[1:], 0.02) for _ in range(size)]
         return None if self.chance(0.1) else rows
 
     def message(self, number: int) -> dict:

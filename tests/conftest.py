@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shopstrata.bronze.overlap import LARGE_OVERLAP_SETTING
 from shopstrata.operators.ordered import CROWDED_ROWS_SETTING
 from shopstrata.session import build_session
 from shopstrata.sinks.store import Store
@@ -52,6 +53,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
         spark,
         {
             CROWDED_ROWS_SETTING: "3",
+            LARGE_OVERLAP_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

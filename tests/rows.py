@@ -105,7 +105,8 @@ def _arrow(fields: Iterable[Field] = (), **types: str) -> list[tuple[str, pa.Dat
 SCHEMAS = {
     **{table.name: pa.schema(_arrow(table.fields, updated_at=TIME, committed_at=TIME)) for table in ALL_TABLES},
     "csv_records": pa.schema(
-        _arrow(record_id="bigint", export_no="int", table_name=TEXT, file_no="bigint", record_no="bigint", raw_text=TEXT)
+        _arrow(record_id="bigint", export_no="int", table_name=TEXT)
+        + _arrow(file_no="bigint", record_no="bigint", raw_text=TEXT)
     ),
     "incoming_orders": pa.schema(
         [

@@ -8,6 +8,7 @@ import pytest
 
 from shopstrata.bronze.backfill import backfill, loaded_slices
 from shopstrata.bronze.loader import LOAD_ID, ROW_HASH, Bronze, Cursor, LoadFailed
+from shopstrata.bronze.overlap import mark_known
 from shopstrata.bronze.reconcile import audit_reload, reconcile
 from shopstrata.bronze.replay import replay
 from shopstrata.bronze.volumes import item_load_totals
@@ -17,7 +18,8 @@ from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
 from shopstrata.sources.drift import schema_drift
 from shopstrata.sources.snapshot import SnapshotSource
-from tests.rows import day, frame, item, order, payment, values, write_archive, write_rows
+from tests.compare import executed_plan
+from tests.rows import BULK_LOAD, day, frame, item, order, payment, values, write_archive, write_rows
 
 
 @pytest.fixture
@@ -32,6 +34,20 @@ def test_a_row_tied_with_the_watermark_arrives_once_and_a_rerun_adds_nothing(ord
     assert values(bronze.report(), "load_id", "rows_read", "rows_new") == [(1, 1, 1), (2, 2, 1), (3, 2, 0)]
 
 
+def test_a_large_tie_is_passed_over_only_while_it_holds_the_same_keys(strained_spark):
+    def orders(*order_ids: str):
+        return frame(strained_spark, ORDERS, map(order, order_ids))
+
+    store = Store(strained_spark)
+    Bronze(store).append(ORDERS, orders("a", "b"))
+    unchanged = mark_known(store, ORDERS, orders("b", "a"), UPDATED_AT, BULK_LOAD)
+    assert (unchanged.passed_over, values(unchanged.rows)) == (2, [])
+    assert "Exchange" not in executed_plan(unchanged.rows)
+
+    swapped = mark_known(store, ORDERS, orders("a", "c"), UPDATED_AT, BULK_LOAD)
+    assert (swapped.passed_over, values(swapped.rows, "order_id", "_known")) == (0, [("a", True), ("c", None)])
+
+
 def test_every_observed_version_is_kept_even_if_its_content_returns(order_archive):
     archive = order_archive(order("a", day(2), "shipped"), order("a", day(3)), order("a", day(4), "shipped"))
     bronze = replay(archive, None, [day(2), day(3), day(4)], [ORDERS])

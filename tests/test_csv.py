@@ -68,7 +68,7 @@ def test_a_record_gets_its_first_fault(spark):
 def test_headers_are_compared_with_the_declared_columns(spark):
     first, second = TRANSLATIONS.field_names
     verdicts = {
-        f'﻿{first},"{second}"': (True, "match", None),
+        f'\ufeff{first},"{second}"': (True, "match", None),
         f"{first},{second.upper()}": (False, "case_differs", 2),
         f"{second},{first}": (False, "reordered", 1),
         f"{first},{second},": (False, "mismatch", 3),

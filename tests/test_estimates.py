@@ -29,7 +29,8 @@ def check_distinct_counts(spark, folder: str) -> None:
     estimates = {(measure, day): counts for measure, day, *counts in values(approx_distinct_keys(spark, folder))}
     for measure, (table, column) in DISTINCT_MEASURES.items():
         seen = set()
-        for day, keys in query(folder, f"SELECT updated_at::DATE, list({column}) FROM {table.name} GROUP BY 1 ORDER BY 1"):
+        per_day = f"SELECT updated_at::DATE, list({column}) FROM {table.name} GROUP BY 1 ORDER BY 1"
+        for day, keys in query(folder, per_day):
             today = set(keys) - {None}
             seen |= today
             assert estimates.pop((measure, day)) == pytest.approx([len(today), len(seen)], rel=0.05, abs=2)
@@ -37,7 +38,8 @@ def check_distinct_counts(spark, folder: str) -> None:
 
 
 def check_price_ranks(spark, folder: str) -> None:
-    prices = dict(query(folder, expand("WITH $categorised_items SELECT category, list(price) FROM categorised_items GROUP BY 1")))
+    per_category = "WITH $categorised_items SELECT category, list(price) FROM categorised_items GROUP BY 1"
+    prices = dict(query(folder, expand(per_category)))
     found = values(approx_price_quantiles(spark, folder))
     assert [each[:2] for each in found] == [(name, pct) for name in sorted(prices) for pct in (25, 50, 75, 90, 99)]
     assert found == sorted(found, key=lambda each: (each[0], each[3]))
@@ -101,7 +103,11 @@ CHECKS = [check_distinct_counts, check_price_ranks, check_zones, check_delivery_
 @pytest.fixture(scope="module")
 def outcomes(request, archives, compiled_spark, data_folder):
     folders = archives | {scale: (compiled_spark, str(data_folder / scale)) for scale in ("sf0.01", "sf0.1")}
-    with started_cases(request, test_estimates_keep_their_bounds, lambda check, archive: check(*folders[archive])) as cases:
+
+    def run(check, archive: str) -> None:
+        check(*folders[archive])
+
+    with started_cases(request, test_estimates_keep_their_bounds, run) as cases:
         yield cases
 
 

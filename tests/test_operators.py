@@ -113,8 +113,7 @@ def test_as_of_join_takes_the_version_in_force_and_keeps_its_null(any_spark):
         at="at",
         fact_key=["no"],
         value="seller_state",
-        then="state_then",
-        now="state_now",
+        label="state",
     )
     then = [None, "AA", "AA", None, None, "BB", "BB", None, None]
     assert values(joined, "no", "state_then", "state_now") == list(zip(range(1, 10), then, ["BB"] * 7 + [None] * 2))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,6 +14,7 @@ from shopstrata.sinks.maintenance import compact, unused_folders
 from shopstrata.sinks.merge import stage_newest, stage_unseen
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import CommitConflict, Store
+from tests.compare import executed_plan
 from tests.rows import day, frame, order, values
 
 
@@ -43,8 +45,9 @@ def test_a_new_store_has_no_reports_and_no_tables(store):
 
 def test_a_failed_write_changes_no_table(spark, store):
     store.replace_tables({"left": spark.range(1), "right": spark.range(1)})
+    unwritable = spark.range(1).where("isnull(raise_error('disk full'))")
     with pytest.raises(Exception, match="disk full"):
-        store.replace_tables({"left": spark.range(5), "right": spark.range(1).where("isnull(raise_error('disk full'))")})
+        store.replace_tables({"left": spark.range(5), "right": unwritable})
     assert values(reopened(store).read("left")) == [0]
 
 
@@ -93,6 +96,16 @@ def test_a_version_is_appended_once(spark, store):
     assert values(store.read("t"), UPDATED_AT) == [day(1), day(2)]
 
 
+def test_a_small_late_batch_does_not_shuffle_the_stored_rows(spark, store, monkeypatch):
+    stored = [order(f"o{number}", day(2)) for number in range(100)]
+    store.commit([stage_unseen(store, "t", frame(spark, ORDERS, stored), ORDERS.key)])
+    staged = []
+    monkeypatch.setattr(store, "stage", lambda table, rows, track: staged.append(rows))
+    stage_unseen(store, "t", frame(spark, ORDERS, [stored[0], order("o1", day(1))]), ORDERS.key)
+    assert values(staged[0], "order_id") == ["o1"]
+    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(staged[0]))
+
+
 def test_compaction_keeps_committed_rows_and_removes_no_file(store):
     for start in range(3):
         store.commit([store.stage("t", labelled(store, start, start + 2, "kept"), track=["id"])])

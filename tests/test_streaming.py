@@ -127,7 +127,8 @@ def test_counters_count_each_version_once(feed):
     unscored = review("r1", "o", None)
     feed.deliver(QUALITY_COUNTERS, reviews=[unscored], order_items=[item("o", price="4999.99")])
     store = feed.deliver(QUALITY_COUNTERS, reviews=[unscored, review("r2", "o")])
-    assert values(store.read(COUNTERS), "rule", "checked", "failed") == [("missing_score", 2, 1), ("outlier_price", 1, 0)]
+    counters = values(store.read(COUNTERS), "rule", "checked", "failed")
+    assert counters == [("missing_score", 2, 1), ("outlier_price", 1, 0)]
 
 
 def test_an_order_leaves_and_rejoins_the_open_list(feed):
