@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ def root_mean_squared_error(difference: Column) -> Column:
 
 
 def fit_and_predict(
-    estimator: LinearRegression, training: DataFrame, training_rows: int, wanted: DataFrame, fallback: float
+    estimator: Estimator, training: DataFrame, training_rows: int, wanted: DataFrame, fallback: float
 ) -> DataFrame:
     """Add `prediction` to the wanted rows; `fallback` if there is too little to learn from."""
     if training_rows < MIN_TRAINING_ROWS:

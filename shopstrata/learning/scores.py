@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 # Predicted while there is no scored review to learn from.
 DEFAULT_SCORE = 3.0
 
-HASHED_TERMS = 1 << 16
+# The normal equations over this many terms take 4 MB per task.
+VOCABULARY_SIZE = 1000
 
 
 def review_examples(reviews: DataFrame, orders: DataFrame) -> DataFrame:
@@ -52,7 +54,10 @@ def _magnitude(days: Column) -> Column:
 
 
 def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
-    """Train a ridge regression on hashed terms, and store and return estimates for held-out and unscored reviews."""
+    """Store and return estimates for the held-out and the unscored reviews.
+
+    The model is a ridge regression on the commonest terms, which is solved without iterating over the data.
+    """
     held_out = F.right("review_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     score = F.expr("if(review_score BETWEEN 1 AND 5, double(review_score), NULL)")
     with scratch_scope():
@@ -60,13 +65,12 @@ def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
             examples.withColumn("label", F.when(~held_out, score)), {"labels": F.count("label"), "mean": F.avg("label")}
         )
         baseline = training["mean"] or DEFAULT_SCORE
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-        encoded = hasher.transform(examples)
+        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
         predicted = fit_and_predict(
-            LinearRegression(solver="l-bfgs", maxIter=30, tol=1e-4, regParam=0.05),
-            encoded.where("label IS NOT NULL"),
+            Pipeline(stages=[encoder, LinearRegression(solver="normal", regParam=0.05)]),
+            examples.where("label IS NOT NULL"),
             training["labels"],
-            encoded.where(held_out | F.isnull("review_score")),
+            examples.where(held_out | F.isnull("review_score")),
             fallback=baseline,
         )
         within_scale = "greatest(1D, least(5D, prediction)) AS predicted_score"

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import concurrently
+from shopstrata.functions.sql import array_of_rows
 from shopstrata.schema import GEOLOCATION
 from shopstrata.silver.locations import ZIP_PREFIX, median_points
-from shopstrata.sinks.scratch import materialize_measured
+from shopstrata.sinks.scratch import materialize
 from shopstrata.sources.archive import Archive
 
 
@@ -21,18 +22,25 @@ def assign_zones(locations: DataFrame, zones: int = 12, seeds: Sequence[int] = (
 
     k-means can stop in a poor local optimum, so it runs from several seeds and the tightest fit wins.
     """
-    locations, measured = materialize_measured(locations)
-    centres = _fit_centres(locations, zones, seeds) if measured["rows"] else [(0.0, 0.0)]
-    options = ", ".join(
-        f"(pow(lat - {lat!r}D, 2) + pow(lng - {lng!r}D, 2) AS distance, "
-        f"{number} AS zone_no, {lat!r}D AS centre_lat, {lng!r}D AS centre_lng)"
-        for number, (lat, lng) in enumerate(centres)
+    locations = materialize(locations)
+    options = array_of_rows(
+        {
+            "distance": f"pow(lat - {lat!r}D, 2) + pow(lng - {lng!r}D, 2)",
+            "zone_no": f"{number}",
+            "centre_lat": f"{lat!r}D",
+            "centre_lng": f"{lng!r}D",
+        }
+        for number, (lat, lng) in enumerate(_fit_centres(locations, zones, seeds))
     )
-    nearest = locations.withColumn("zone", F.expr(f"array_min(array({options}))"))
+    nearest = locations.withColumn("zone", F.expr(f"array_min({options})"))
     return nearest.select(*locations.columns, "zone.zone_no", "zone.centre_lat", "zone.centre_lng")
 
 
 def _fit_centres(locations: DataFrame, zones: int, seeds: Sequence[int]) -> list[tuple[float, float]]:
+    """With no more places than zones, each is its own centre. Spark's k-means fails on a single place."""
+    places = locations.select("lat", "lng").distinct().take(zones + 1)
+    if len(places) <= zones:
+        return sorted(places) or [(0.0, 0.0)]
     points = locations.select(array_to_vector(F.array("lat", "lng")).alias("features"))
     models = concurrently(locations.sparkSession, lambda seed: KMeans(k=zones, seed=seed).fit(points), seeds)
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.ordered import OrderedGroups, group_max, last_known
 from shopstrata.schema import UPDATED_AT
-from shopstrata.sinks.scratch import materialize
+from shopstrata.sinks.scratch import materialize, materialize_measured
+
+# For rows of up to a few hundred bytes, which keeps a broadcast within a few hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -26,6 +29,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Write and count narrow rows. Up to `MAX_BROADCAST_ROWS` of them join by broadcast, more by shuffle."""
+    written, measured = materialize_measured(rows)
+    return F.broadcast(written) if measured["rows"] <= MAX_BROADCAST_ROWS else written
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `others`. If those are few, `rows` is filtered where it lies, unshuffled."""
     key = [key] if isinstance(key, str) else list(key)

@@ -137,7 +137,7 @@ class OrderedGroups:
         self._is_crowded = F.expr(f"{group} IN ({', '.join(map(str, crowded))})") if crowded else None
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies ahead of a scan. Without crowded groups the two steps share one shuffle."""
+        """Drop copies ahead of a scan or aggregation. Without crowded groups the two steps share one shuffle."""
         return (rows.repartition(*self.key) if self._is_crowded is None else rows).distinct()
 
     def scan(self, rows: DataFrame, order: Sequence[str], **outputs: Scan) -> DataFrame:

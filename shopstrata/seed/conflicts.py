@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstrata.dependencies import generations
 from shopstrata.functions.sql import Sql
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import broadcast_if_small, lookup
 from shopstrata.schema import ALL_TABLES, TABLES, Table
 from shopstrata.seed.records import KEYED_TABLES, belongs_to, csv_columns, key_of, unfold
 from shopstrata.sinks.scratch import materialize, materialize_measured
@@ -64,7 +64,7 @@ def settle_conflicts(judged: DataFrame) -> DataFrame:
         children = [TABLES[name] for name in names]
         parents = kept.where(belongs_to(TABLES[name] for table in children for name in table.parents))
         needs = claims.where(f"NOT is_own AND {belongs_to(children)}")
-        orphans = materialize(lookup(needs, parents.select(_KEY), _KEY, "left_anti").select(RECORD))
+        orphans = broadcast_if_small(lookup(needs, parents.select(_KEY), _KEY, "left_anti").select(RECORD))
         rejected.append(orphans.selectExpr("*", "false AS is_repeat"))
         kept = kept.join(orphans, RECORD, "left_anti")
     conflict = F.expr("if(bool_or(is_repeat), 'duplicate_key', 'missing_parent') AS conflict")

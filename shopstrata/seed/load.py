@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.concurrency import together
 from shopstrata.functions.clock import shop_now
 from shopstrata.operators.ingest import conform
+from shopstrata.operators.joins import broadcast_if_small
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
 from shopstrata.seed.conflicts import RECORD, count_conflicts, settle_conflicts
 from shopstrata.seed.records import IS_READABLE, judge, typed
@@ -100,7 +101,7 @@ def load_with_quarantine(store: Store, records: DataFrame, stamp: datetime | Non
     """
     with scratch_scope():
         judged = materialize(judge(records), partition_by=["table_name"])
-        conflicts = materialize(settle_conflicts(judged))
+        conflicts = broadcast_if_small(settle_conflicts(judged))
         verdicts = judged.join(conflicts, RECORD, "left").selectExpr("*", "coalesce(fault, conflict) AS reason")
         loaded = _typed_tables(verdicts.where("reason IS NULL"), stamp, "export_no")
         rejected = verdicts.where("reason IS NOT NULL").select(*records.columns, "reason")

@@ -70,9 +70,9 @@ def merge_addresses(store: Store, customers: DataFrame) -> None:
     """
     fresh = stage_unseen(store, ADDRESS_VERSIONS, customers.select(*CUSTOMERS.version_key, *ADDRESS), CUSTOMERS.key)
     versions = store.read(ADDRESS_VERSIONS, fresh)
-    if store.has(ADDRESS_VERSIONS):
-        versions = with_key_in(versions, store.scan([fresh]), "customer_id")
     with scratch_scope():
+        if store.has(ADDRESS_VERSIONS):
+            versions = materialize(with_key_in(versions, store.scan([fresh]), "customer_id"))
         rows = periods(versions, CUSTOMERS.key, ADDRESS).drop("next")
         store.commit([fresh, store.stage_upsert(ADDRESS_HISTORY, rows, ["customer_id", "period_no"])])
     for table in (ADDRESS_VERSIONS, ADDRESS_HISTORY):

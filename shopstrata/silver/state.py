@@ -8,7 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.operators.frames import named
+from shopstrata.operators.ordered import OrderedGroups
 from shopstrata.operators.versions import latest
 from shopstrata.schema import ALL_TABLES, ORDERS, UPDATED_AT, Table
 from shopstrata.sinks.maintenance import compact_when_due
@@ -20,7 +22,7 @@ from shopstrata.sources.archive import MID_FEBRUARY, MID_JANUARY, START_OF_FEBRU
 def latest_state(history: DataFrame, table: Table) -> DataFrame:
     """Each key's newest row, whole, with its number of `versions` and the stamp of the first."""
     newest = F.max_by(F.struct(*table.content, UPDATED_AT), UPDATED_AT)
-    keys = history.select(table.columns).distinct().groupBy(*table.key)
+    keys = OrderedGroups(history, table.key).distinct(history.select(table.columns)).groupBy(*table.key)
     state = keys.agg(*named(newest=newest, versions=F.count("*"), first_seen_at=F.min(UPDATED_AT)))
     return state.select(*table.key, "newest.*", "versions", "first_seen_at")
 
@@ -61,7 +63,8 @@ def _weigh_offers(offers: DataFrame, stored: DataFrame, table: Table) -> DataFra
 def silver_latest_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild all nine silver tables from the version history, and return the orders."""
     archive, store = Archive(spark, folder), Store(spark, root)
-    store.replace_tables({table.name: latest_state(archive.history(table), table) for table in ALL_TABLES})
+    states = concurrently(spark, lambda table: (table.name, latest_state(archive.history(table), table)), ALL_TABLES)
+    store.replace_tables(dict(states))
     return store.read(ORDERS.name)
 
 

@@ -2,7 +2,7 @@
 
 Spark's CSV reader gives each file to one task once fields may hold line breaks, and it does not
 return the text of the records that it reads. So files are read as lines, which splits them freely,
-and only the few lines that belong to a multi-line record are shuffled and joined up again.
+and the lines of each multi-line record are joined up again, in just the tables that have any.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from shopstrata.functions.csv_fields import opens_or_closes_quotes
 from shopstrata.functions.sql import is_one_of
 from shopstrata.operators.frames import named, union_all
+from shopstrata.operators.joins import broadcast_if_small
 from shopstrata.schema import ALL_TABLES, ORDERS
 from shopstrata.sinks.files import Folder
-from shopstrata.sinks.scratch import materialize, materialize_measured
+from shopstrata.sinks.scratch import materialize_measured
 
 RECORD_DDL = "record_id bigint, export_no int, table_name string, file_no bigint, record_no bigint, raw_text string"
 
@@ -90,7 +91,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         file_lines=in_earlier_blocks("lines", "table_name", "file"),
         earlier_edges=in_earlier_blocks("edges", "table_name", "file"),
     )
-    return lines.join(materialize(blocks.select(*_BLOCK, "first", *offsets)), _BLOCK).selectExpr(
+    return lines.join(broadcast_if_small(blocks.select(*_BLOCK, "first", *offsets)), _BLOCK).selectExpr(
         *_BLOCK,
         "file_lines + serial - first AS record_no",
         "table_lines + serial - first AS record_id",
@@ -111,7 +112,9 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .where(f"closer - opener < {MAX_RECORD_LINES}")
     )
     line = ["table_name", "record_id"]
-    members = materialize(stretches.selectExpr("table_name", "opener", "explode(sequence(opener, closer)) record_id"))
+    members = broadcast_if_small(
+        stretches.selectExpr("table_name", "opener", "explode(sequence(opener, closer)) AS record_id")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "raw_text")))["raw_text"]
     joined = (
         lines.join(members, line)

@@ -12,6 +12,7 @@ from shopstrata.operators.joins import with_key_in
 from shopstrata.operators.ordered import OrderedGroups, previous
 from shopstrata.schema import ITEMS, ORDERS, REVIEWS, UPDATED_AT, Table
 from shopstrata.sinks.merge import stage_unseen
+from shopstrata.sinks.scratch import materialize
 from shopstrata.sinks.store import Part, Store
 from shopstrata.streaming.runner import Landing, StreamJob
 
@@ -30,7 +31,7 @@ def _revise_alerts(store: Store, batch: DataFrame) -> list[Part]:
     fresh = stage_unseen(store, STATUS_HISTORY, batch, ORDERS.key)
     versions = store.scan([fresh]).withColumn("is_new", F.lit(True))
     if store.has(STATUS_HISTORY):
-        known = with_key_in(store.read(STATUS_HISTORY), versions, "order_id")
+        known = materialize(with_key_in(store.read(STATUS_HISTORY), versions, "order_id"))
         versions = versions.unionByName(known.withColumn("is_new", F.lit(False)))
     paired = OrderedGroups(versions, ORDERS.key).scan(
         versions, [UPDATED_AT], before=previous("order_status", UPDATED_AT, "is_new")

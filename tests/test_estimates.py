@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -17,12 +18,13 @@ from shopstrata.profiling.sketches import (
     running_distinct,
     update_sketches,
 )
+from shopstrata.schema import GEOLOCATION
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import START_OF_FEBRUARY, Archive
 from shopstrata.statements import expand
 from tests.compare import assert_same_rows, query
 from tests.overlap import started_cases
-from tests.rows import values
+from tests.rows import item, order, review, row, values, write_archive
 
 
 def check_distinct_counts(spark, folder: str) -> None:
@@ -101,8 +103,22 @@ CHECKS = [check_distinct_counts, check_price_ranks, check_zones, check_delivery_
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, archives, compiled_spark, data_folder):
-    folders = archives | {scale: (compiled_spark, str(data_folder / scale)) for scale in ("sf0.01", "sf0.1")}
+def uniform_folder(tmp_path_factory) -> str:
+    """Enough rows to fit a model to, with nothing to tell them apart."""
+    times = {"order_purchase_timestamp": datetime(2018, 1, 1), "order_delivered_customer_date": datetime(2018, 1, 9)}
+    return write_archive(
+        tmp_path_factory.mktemp("uniform"),
+        geolocation=[row(GEOLOCATION, geolocation_id=no, geolocation_zip_code_prefix=no) for no in range(20)],
+        shop_orders=[order("later"), *(order(f"o{no}", status="delivered", **times) for no in range(80))],
+        order_items=[item(f"o{no}") for no in range(80)],
+        reviews=[review(f"r{no}", f"o{no}") for no in range(80)],
+    )
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, archives, compiled_spark, data_folder, uniform_folder):
+    more = {"sf0.01": data_folder / "sf0.01", "sf0.1": data_folder / "sf0.1", "uniform": uniform_folder}
+    folders = archives | {name: (compiled_spark, str(folder)) for name, folder in more.items()}
 
     def run(check, archive: str) -> None:
         check(*folders[archive])
@@ -111,7 +127,7 @@ def outcomes(request, archives, compiled_spark, data_folder):
         yield cases
 
 
-@pytest.mark.parametrize("archive", ["sf0.01", "sf0.1", "awkward", "empty"])
+@pytest.mark.parametrize("archive", ["sf0.01", "sf0.1", "awkward", "uniform", "empty"])
 @pytest.mark.parametrize("check", CHECKS)
 def test_estimates_keep_their_bounds(request, outcomes, check, archive):
     outcomes[request.node.nodeid].result()

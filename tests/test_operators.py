@@ -14,7 +14,7 @@ from shopstrata.operators.components import connected_components
 from shopstrata.operators.constraints import check_key, check_reference
 from shopstrata.operators.frames import literal_table
 from shopstrata.operators.ingest import conform
-from shopstrata.operators.joins import as_of_join, lookup
+from shopstrata.operators.joins import as_of_join, broadcast_if_small, lookup
 from shopstrata.operators.ordered import (
     OrderedGroups,
     following,
@@ -134,6 +134,13 @@ def test_lookup_lets_spark_split_a_hot_key_of_a_freshly_reduced_dimension(spark)
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("x"), F.sum("count")).where("rand() < 0.01"))
 
 
+def test_a_side_is_broadcast_only_up_to_its_counted_limit(strained_spark, monkeypatch):
+    monkeypatch.setattr("shopstrata.operators.joins.MAX_BROADCAST_ROWS", 3)
+    for size, strategy in ((3, "BroadcastHashJoin"), (4, "SortMergeJoin")):
+        joined = strained_spark.range(9).join(broadcast_if_small(strained_spark.range(size)), "id")
+        assert strategy in executed_plan(joined) and joined.count() == size
+
+
 def test_components_join_long_chains_and_stars(spark):
     chain = Random(2).sample(range(60), 60)
     groups = [chain, list(range(100, 140)), [200, 201], [300]]
