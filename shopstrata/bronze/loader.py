@@ -170,11 +170,13 @@ class Bronze:
         """Publish a staged load's rows, watermarks and report together."""
         if load.load_id != self.last_load_id + 1:
             raise ValueError(f"Load {load.load_id} was staged before load {self.last_load_id} was committed")
+        parts = [table.part for table in load.tables if table.part]
         self.store.commit(
-            [*(table.part for table in load.tables if table.part), *also],
+            [*parts, *also],
             progress={**(progress or {}), "load_id": load.load_id},
             reports={"bronze": [self._report_line(load, table) for table in load.tables]},
         )
+        log.info("Load %d committed %d new rows", load.load_id, sum(part.rows for part in parts))
         return load
 
     def _stage_table(self, source: Source, table: Table, cursor: Cursor, load_id: int) -> TableLoad:

@@ -11,7 +11,6 @@ from shopstrata.bronze.loader import LOAD_ID, ROW_HASH, Bronze, Cursor, TableLoa
 from shopstrata.bronze.replay import SCHEDULE, replay
 from shopstrata.concurrency import concurrently
 from shopstrata.operators.frames import literal_table
-from shopstrata.operators.joins import with_key_in
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
 from shopstrata.sinks.store import Part
 from shopstrata.sources.archive import Archive, Moment
@@ -30,7 +29,7 @@ def reconcile(bronze: Bronze, source: Source, tables: Sequence[Table] = ALL_TABL
     def list_keys(loaded: TableLoad) -> tuple[Part, dict]:
         table, key = loaded.table, list(loaded.table.key)
         repaired = store.scan([loaded.part]).select(*table.version_key, LOAD_ID)
-        versions = with_key_in(store.read(table.name, loaded.part), repaired, key).groupBy(key).count()
+        versions = store.read_matching(table.name, repaired, key, loaded.part).groupBy(key).count()
         state = "if(count = 1, 'missing', 'stale') AS state"
         listed = repaired.join(versions, key).selectExpr(*repaired.columns, state)
         states = Observation()

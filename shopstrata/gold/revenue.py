@@ -6,18 +6,17 @@ a refresh takes back what each touched order contributed so far and adds what it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import together
 from shopstrata.functions.clock import day_of
 from shopstrata.functions.money import item_amount, or_zero, total
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import with_key_in
 from shopstrata.schema import ITEMS, ORDERS
 from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.merge import stage_newest
-from shopstrata.sinks.store import Store
+from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import START_OF_FEBRUARY, Archive, Moment
 
 DAILY_REVENUE = "daily_revenue"
@@ -37,35 +36,37 @@ def refresh_daily_revenue(store: Store, order_versions: DataFrame, item_versions
         lambda: stage_newest(store, _ORDERS, orders, ORDERS.key),
         lambda: stage_newest(store, _ITEMS, items, ITEMS.key),
     )
-    after = store.read(_ORDERS, new_orders), store.read(_ITEMS, new_items)
-
     if store.has(DAILY_REVENUE):
-        touched = union_all(store.scan([part]).select("order_id") for part in (new_orders, new_items))
-
-        def of_touched(*tables: DataFrame) -> DataFrame:
-            return _contributions(*(with_key_in(rows, touched, "order_id") for rows in tables))
-
-        taken_back = of_touched(store.read(_ORDERS), store.read(_ITEMS)).selectExpr(
-            *_ROW, "-order_count AS order_count", "-revenue AS revenue"
-        )
-        changes = taken_back.unionByName(of_touched(*after)).withColumn("touched", F.lit(True))
-        rows = _sum_up(union_all([changes, store.read(DAILY_REVENUE)]), touched=F.bool_or("touched"))
-        rows = rows.where("touched").drop("touched")
+        rows = _corrected_rows(store, new_orders, new_items)
     else:
-        rows = _sum_up(_contributions(*after))
-
+        rows = _sum_up(_contributions(store.scan([new_orders]), store.scan([new_items])))
     report = store.stage_upsert(DAILY_REVENUE, rows, _ROW, remove=F.expr("order_count = 0"))
     store.commit([new_orders, new_items, report])
     for table in (_ORDERS, _ITEMS, DAILY_REVENUE):
         compact_when_due(store, table)
 
 
+def _corrected_rows(store: Store, new_orders: Part, new_items: Part) -> DataFrame:
+    """The report rows that the touched orders counted in before or count in now, with their new sums."""
+    touched = union_all(store.scan([part]).select("order_id") for part in (new_orders, new_items))
+
+    def of_touched(table: str, *staged: Part) -> DataFrame:
+        return store.read_matching(table, touched, "order_id", *staged)
+
+    before = _contributions(of_touched(_ORDERS), of_touched(_ITEMS))
+    now = _contributions(of_touched(_ORDERS, new_orders), of_touched(_ITEMS, new_items))
+    taken_back = before.selectExpr(*_ROW, "-order_count AS order_count", "-revenue AS revenue")
+    changes = taken_back.unionByName(now).withColumn("touched", F.lit(True))
+    rows = _sum_up(union_all([changes, store.read(DAILY_REVENUE)]), touched=F.bool_or("touched"))
+    return rows.where("touched").drop("touched")
+
+
 def _contributions(orders: DataFrame, items: DataFrame) -> DataFrame:
     amounts = items.groupBy("order_id").agg(F.sum("amount").alias("amount"))
     return orders.join(amounts, "order_id", "left").select(*_ROW, *named(order_count=1, revenue=or_zero("amount")))
 
 
-def _sum_up(contributions: DataFrame, **aggregates) -> DataFrame:
+def _sum_up(contributions: DataFrame, **aggregates: Column) -> DataFrame:
     sums = named(order_count=F.sum("order_count"), revenue=total("revenue"), **aggregates)
     return contributions.groupBy(_ROW).agg(*sums)
 

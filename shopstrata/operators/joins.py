@@ -59,6 +59,7 @@ def as_of_join(
     Facts and versions are sorted into one timeline per key and each version is carried forward, so
     no fact is ever paired with more than one version. `fact_key` tells facts of one moment apart.
     """
+    facts = materialize(facts)
     version = F.struct(UPDATED_AT, value)
     timeline = union_all(
         [

@@ -112,7 +112,7 @@ def items_as_sold(item_history: DataFrame, product_history: DataFrame, seller_hi
     """Current items with their product's category and seller's state, both when first written and now."""
     current = F.max_by(F.struct("product_id", "seller_id", "price"), UPDATED_AT)
     sold = item_history.groupBy(*ITEMS.key).agg(*named(current=current, sold_at=F.min(UPDATED_AT)))
-    items = materialize(sold.select(*ITEMS.key, "current.*", "sold_at"))
+    items = sold.select(*ITEMS.key, "current.*", "sold_at")
     as_sold = partial(as_of_join, at="sold_at", fact_key=ITEMS.key)
     items = as_sold(items, product_history, key="product_id", value="product_category_name", label="category")
     return as_sold(items, seller_history, key="seller_id", value="seller_state", label="seller_state")

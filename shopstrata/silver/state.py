@@ -42,16 +42,16 @@ def merge_load(store: Store, table: Table, rows: DataFrame, load_id: int) -> boo
     )
     with scratch_scope():
         if store.has(table.name):
-            offers = _weigh_offers(materialize(offers), store.read(table.name), table)
+            offers = _weigh_offers(store, table, materialize(offers))
         store.commit([store.stage_upsert(table.name, offers, key)], progress={progress: [*merged, load_id]})
     compact_when_due(store, table.name)
     return True
 
 
-def _weigh_offers(offers: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The semi-join comes first so that a small load filters the stored table in place, unshuffled."""
+def _weigh_offers(store: Store, table: Table, offers: DataFrame) -> DataFrame:
+    """Per offered key the row to store: the offer, or the held row with one more ignored offer."""
     key = list(table.key)
-    contested = stored.join(offers.select(key), key, "left_semi").select(*key, F.struct("*").alias("held"))
+    contested = store.read_matching(table.name, offers, key).select(*key, F.struct("*").alias("held"))
     stays = f"held.{UPDATED_AT} >= {UPDATED_AT}"
     values = {name: f"if({stays}, held.{name}, {name})" for name in (*table.content, UPDATED_AT, "last_load")}
     values["first_load"] = "coalesce(held.first_load, first_load)"

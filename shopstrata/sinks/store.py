@@ -18,7 +18,7 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shopstrata.concurrency import concurrently
 from shopstrata.functions.clock import literal
 from shopstrata.operators.frames import union_all
+from shopstrata.operators.joins import with_key_in
 from shopstrata.operators.versions import latest
 from shopstrata.sinks.files import Folder, write_parquet
 from shopstrata.sinks.scratch import new_folder
@@ -132,14 +133,24 @@ class Store:
 
     def read(self, table: str, *staged: Part) -> DataFrame:
         """A table as committed, or as it will be once the `staged` parts are appended."""
+        return self._patched(table, staged, self.scan)
+
+    def read_matching(self, table: str, others: DataFrame, on: str | Sequence[str], *staged: Part) -> DataFrame:
+        """The rows of `read` that agree with one of `others` in some of the table's key columns.
+
+        The parts are narrowed before the patches are applied, so a few keys never shuffle a large table.
+        """
+        return self._patched(table, staged, lambda parts: with_key_in(self.scan(parts), others, on))
+
+    def _patched(self, table: str, staged: Sequence[Part], scan: Callable[[Sequence[Part]], DataFrame]) -> DataFrame:
         parts = [*self.parts(table), *staged]
         if not parts:
             raise KeyError(f"No table {table} in {self.root}")
-        base = self.scan([part for part in parts if not part.key])
+        base = scan([part for part in parts if not part.key])
         patches = [part for part in parts if part.key and part.rows]
         if not patches:
             return base
-        key, changes = list(patches[0].key), self.scan(patches)
+        key, changes = list(patches[0].key), scan(patches)
         newest = latest(changes, key, PATCH_NO) if len(patches) > 1 else changes
         untouched = base.join(changes.select(key), key, "left_anti").select(base.columns)
         return union_all([untouched, newest.where(f"NOT {REMOVED}").drop(PATCH_NO, REMOVED)])

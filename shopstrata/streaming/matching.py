@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstrata.concurrency import together
 from shopstrata.functions.money import item_amount, out_of_balance, total
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup, with_key_in
+from shopstrata.operators.joins import lookup
 from shopstrata.schema import COMMITTED_AT, ITEMS, ORDERS, PAYMENTS, REVIEWS, UPDATED_AT
 from shopstrata.sinks.merge import stage_newest
 from shopstrata.sinks.scratch import materialize
@@ -38,7 +38,7 @@ def _read_lines(landing: Landing) -> DataFrame:
 def _balance_orders(store: Store, batch: DataFrame) -> list[Part]:
     changed = stage_newest(store, ORDER_LINES, batch, ["order_id", "is_item", "position"])
     totals = (
-        with_key_in(store.read(ORDER_LINES, changed), store.scan([changed]), "order_id")
+        store.read_matching(ORDER_LINES, store.scan([changed]), "order_id", changed)
         .groupBy("order_id")
         .agg(
             total(F.expr("if(is_item, amount, NULL)")).alias("items_total"),
@@ -74,7 +74,7 @@ def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
     batch = materialize(_per_key(batch))
 
     def known(fresh: DataFrame, *tables: str) -> DataFrame:
-        stored = [with_key_in(store.read(name), batch, "order_id") for name in tables if store.has(name)]
+        stored = [store.read_matching(name, batch, "order_id") for name in tables if store.has(name)]
         return union_all([fresh, *stored])
 
     new_orders = batch.where("review_id IS NULL").select("order_id", "arrived_at")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopstrata.functions.anomalies import has_outlier_price, is_created_with_delivery, lacks_score, status_falls
 from shopstrata.functions.clock import hour_of
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import with_key_in
 from shopstrata.operators.ordered import OrderedGroups, previous
 from shopstrata.schema import ITEMS, ORDERS, REVIEWS, UPDATED_AT, Table
 from shopstrata.sinks.merge import stage_unseen
@@ -31,7 +30,7 @@ def _revise_alerts(store: Store, batch: DataFrame) -> list[Part]:
     fresh = stage_unseen(store, STATUS_HISTORY, batch, ORDERS.key)
     versions = store.scan([fresh]).withColumn("is_new", F.lit(True))
     if store.has(STATUS_HISTORY):
-        known = materialize(with_key_in(store.read(STATUS_HISTORY), versions, "order_id"))
+        known = materialize(store.read_matching(STATUS_HISTORY, versions, "order_id"))
         versions = versions.unionByName(known.withColumn("is_new", F.lit(False)))
     paired = OrderedGroups(versions, ORDERS.key).scan(
         versions, [UPDATED_AT], before=previous("order_status", UPDATED_AT, "is_new")

@@ -11,6 +11,7 @@ stream would not do for a flood of copies.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.scratch import scratch_scope
 from shopstrata.sinks.store import Part, Store
 
+log = logging.getLogger(__name__)
+
 # Stages the writes that one micro-batch causes.
 Step = Callable[[Store, DataFrame], Sequence[Part]]
 
@@ -60,8 +63,12 @@ class StreamJob:
             return
         with scratch_scope():
             parts = self.step(store, batch)
-        lines = [{"job": self.name, "batch_id": batch_id, "table_name": p.table, "rows_written": p.rows} for p in parts]
+        lines = [
+            {"job": self.name, "batch_id": batch_id, "table_name": part.table, "rows_written": part.rows}
+            for part in parts
+        ]
         store.commit(parts, progress={progress: batch_id}, reports={"stream": lines})
+        log.info("%s committed batch %d: %s", self.name, batch_id, {part.table: part.rows for part in parts})
         for part in parts:
             compact_when_due(store, part.table)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopstrata.concurrency import concurrently, together
 from shopstrata.functions.sql import Sql, any_of
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.joins import lookup, with_key_in
+from shopstrata.operators.joins import lookup
 from shopstrata.schema import CUSTOMERS, ORDER_TABLES, ORDERS, PRODUCTS, SELLERS, Table
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Part, Store
@@ -55,7 +55,8 @@ def apply_batches(store: Store, messages: DataFrame, updates: DataFrame, parents
 
         accepted = store.scan([log]).where("committed").select("batch_id")
         inserts, changes = (lookup(rows, accepted, "batch_id", "left_semi") for rows in (new_messages, new_updates))
-        rows = {**unnest(inserts), ORDERS: written_orders(store.read(ORDERS.name), inserts, changes)}
+        targets = store.read_matching(ORDERS.name, new_updates, "order_id")
+        rows = {**unnest(inserts), ORDERS: written_orders(targets, inserts, changes)}
 
         def stage(table: Table) -> Part:
             if table is ORDERS:
@@ -80,8 +81,8 @@ def _unknown_references(messages: DataFrame, parents: Mapping[Table, DataFrame])
 def _reused_ids(store: Store, messages: DataFrame, all_messages: DataFrame) -> DataFrame:
     """Messages whose order id is in a stored table or belongs to an earlier message, accepted or not."""
     firsts = all_messages.groupBy("order_id").agg(F.min("message_id").alias("message_id"))
-    stored = union_all(store.read(table.name).select("order_id") for table in ORDER_TABLES)
-    taken = with_key_in(stored, messages, "order_id").distinct()
+    stored = (store.read_matching(table.name, messages, "order_id").select("order_id") for table in ORDER_TABLES)
+    taken = union_all(stored).distinct()
     entitled = firsts.join(taken, "order_id", "left_anti")
     return messages.select("message_id").join(entitled, "message_id", "left_anti")
 

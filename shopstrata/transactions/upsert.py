@@ -56,8 +56,7 @@ def skipped_writes(stored: DataFrame, messages: DataFrame | None, updates: DataF
     reports = []
     if messages is not None:
         inserts = messages.where(f"NOT {ORDER_IS_FAULTY}").selectExpr("order_id", "batch_ts AS since")
-        targeted = exists.join(updates.select("order_id").distinct(), "order_id", "left_semi")
-        exists = targeted.unionByName(inserts).groupBy("order_id").agg(F.min("since").alias("since"))
+        exists = exists.unionByName(inserts).groupBy("order_id").agg(F.min("since").alias("since"))
         reports.append(_report(messages, "message", ORDER_RULES))
     faults = {**UPDATE_RULES, "unknown_order": "since IS NULL OR since > batch_ts"}
     reports.append(_report(lookup(updates, exists, "order_id"), "update", faults))
@@ -75,7 +74,7 @@ def merge_writes(store: Store, messages: DataFrame | None, updates: DataFrame) -
 
     Returns the written rows. Merging the same writes again leaves the same table.
     """
-    stored = store.read(ORDERS.name)
+    stored = store.read_matching(ORDERS.name, updates, "order_id")
     valid_messages = None if messages is None else messages.where(f"NOT {ORDER_IS_FAULTY}")
     rows = written_orders(stored, valid_messages, updates.where(f"NOT {UPDATE_IS_FAULTY}"))
     written, skipped = together(

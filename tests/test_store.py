@@ -106,6 +106,13 @@ def test_a_small_late_batch_does_not_shuffle_the_stored_rows(spark, store, monke
     assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(staged[0]))
 
 
+def test_reading_a_few_keys_applies_patches_and_removals(spark, store):
+    store.commit([store.stage_upsert("t", labelled(store, 0, 9, "base"), ["id"])])
+    patch = store.stage_upsert("t", labelled(store, 1, 9, "patched"), ["id"], remove=F.expr("id = 2"))
+    assert values(store.read_matching("t", spark.range(3), "id"), "label") == ["base"] * 3
+    assert values(store.read_matching("t", spark.range(3), "id", patch)) == [(0, "base"), (1, "patched")]
+
+
 def test_compaction_keeps_committed_rows_and_removes_no_file(store):
     for start in range(3):
         store.commit([store.stage("t", labelled(store, start, start + 2, "kept"), track=["id"])])
