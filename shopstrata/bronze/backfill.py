@@ -46,7 +46,7 @@ def backfill(bronze: Bronze, table: Table, rows: DataFrame, slices: int, stop_af
 
 
 def loaded_slices(bronze: Bronze, table: Table) -> DataFrame:
-    """The backfilled rows in bronze, each with its `slice_no`."""
+    """The backfilled rows in bronze, each with its `slice_no`. The broadcast has one row per slice."""
     plan = bronze.backfill_slices(table) or []
     numbers = literal_table(bronze.store.spark, plan, "slice_no int, load_id bigint").toDF("slice_no", LOAD_ID)
     return bronze.read(table).join(F.broadcast(numbers), LOAD_ID)

@@ -81,6 +81,7 @@ def describe_amounts(tables: Mapping[Table, DataFrame], columns: Mapping[Table,
         for table, names in columns.items()
     )
     counted = histogram(amounts, ["column_name"], F.col("amount"))
+    # One row per profiled column, so the broadcast does not grow with the data.
     means = counted.groupBy("column_name").agg(F.expr("double(sum(value * weight)) / sum(weight) AS mean"))
     described = quantiles(
         counted.join(F.broadcast(means), "column_name"),

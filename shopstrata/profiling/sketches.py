@@ -49,7 +49,7 @@ def running_distinct(sketches: DataFrame) -> DataFrame:
     """Distinct values per day and up to each day, from the sketches alone.
 
     Sketches merge without counting a value twice. New loads can thus simply append theirs, also
-    for days and rows that were sketched before.
+    for days and rows that were sketched before. The window holds one sketch per day.
     """
     days = sketches.groupBy("measure", "stamp_day").agg(F.hll_union_agg("sketch").alias("sketch"))
     so_far = Window.partitionBy("measure").orderBy("stamp_day").rowsBetween(Window.unboundedPreceding, 0)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import concurrently
 from shopstrata.functions.csv_fields import opens_or_closes_quotes
 from shopstrata.functions.sql import is_one_of
 from shopstrata.operators.frames import named, union_all
@@ -55,7 +56,7 @@ def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> Data
     `record_no` is the line on which a record starts, from 0. `record_id` rises in file order and is
     unique within a table. A byte order mark and the line ends between records are dropped.
     """
-    lines = union_all(_read_lines(spark, name, list(paths)) for name, paths in urls.items())
+    lines = union_all(concurrently(spark, lambda name: _read_lines(spark, name, list(urls[name])), urls))
     edges = {name: F.expr(f"count_if(is_edge AND table_name = '{name}')") for name in urls}
     marked = lines.selectExpr("*", f"{opens_or_closes_quotes('raw_text')} AS is_edge")
     lines, measured = materialize_measured(marked, edges)
