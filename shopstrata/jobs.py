@@ -104,6 +104,8 @@ JOBS = {
         scores.review_score_model,
         # Whole flows
         elt.elt_end_to_end,
+        elt.monthly_revenue_incremental,
+        elt.order_assembly_incremental,
         elt.warehouse_models_with_tests,
     )
 }

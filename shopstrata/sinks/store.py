@@ -14,6 +14,7 @@ with `CommitConflict` instead of overwriting it.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
@@ -131,6 +132,13 @@ class Store:
         peak = self.peak(table, column)
         return None if peak is None else datetime.fromisoformat(peak)
 
+    def without(self, parts: Sequence[Part]) -> Store:
+        """The tables as they were before `parts` were appended. Being outdated, this store cannot commit."""
+        earlier, later = copy.copy(self), {part.folder for part in parts}
+        earlier.version = self.version - 1
+        earlier._parts = [part for part in self._parts if part.folder not in later]
+        return earlier
+
     def read(self, table: str, *staged: Part) -> DataFrame:
         """A table as committed, or as it will be once the `staged` parts are appended."""
         return self._patched(table, staged, self.scan)
