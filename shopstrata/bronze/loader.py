@@ -22,6 +22,7 @@ from shopstrata.concurrency import concurrently, describe_error
 from shopstrata.functions.identity import row_hash
 from shopstrata.functions.sql import Sql, clock_time, quoted
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, UPDATED_AT, Table
+from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.base import Source
 
@@ -144,8 +145,13 @@ class Bronze:
         return self.store.reports("bronze", _REPORT_DDL, this_run)
 
     def load(self, source: Source, tables: Sequence[Table] = ALL_TABLES, cursor: Cursor = BY_STAMP) -> Load:
-        """Run one load. A table that fails keeps its watermark, while the others commit."""
-        return self.commit(self.stage(source, tables, cursor))
+        """Run one load. A table that fails keeps its watermark, while the others commit.
+
+        Small loads are merged now and then, so neither files nor commit records pile up with the runs.
+        """
+        load = self.commit(self.stage(source, tables, cursor))
+        compact_when_due(self.store, *(table.name for table in tables))
+        return load
 
     def stage(self, source: Source, tables: Sequence[Table] = ALL_TABLES, cursor: Cursor = BY_STAMP) -> Load:
         """Write the next load's rows, one Spark job per table and all at once. Nobody sees them until `commit`."""

@@ -42,8 +42,7 @@ def refresh_daily_revenue(store: Store, order_versions: DataFrame, item_versions
         rows = _sum_up(_contributions(store.scan([new_orders]), store.scan([new_items])))
     report = store.stage_upsert(DAILY_REVENUE, rows, _ROW, remove=F.expr("order_count = 0"))
     store.commit([new_orders, new_items, report])
-    for table in (_ORDERS, _ITEMS, DAILY_REVENUE):
-        compact_when_due(store, table)
+    compact_when_due(store, _ORDERS, _ITEMS, DAILY_REVENUE)
 
 
 def _corrected_rows(store: Store, new_orders: Part, new_items: Part) -> DataFrame:

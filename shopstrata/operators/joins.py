@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.ordered import OrderedGroups, group_max, last_known
+from shopstrata.operators.skew import crowded_shares, has_hash_in, key_hash, shuffle_partitions, splits_skewed_joins
 from shopstrata.schema import UPDATED_AT
 from shopstrata.sinks.scratch import materialize, materialize_measured
 
@@ -23,10 +25,34 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     the hot keys' partitions, but only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. A dimension just reduced by the same key defeats that. Joining
     on the key's hash as well restores both conditions, and lets the sort compare numbers first.
+
+    In a session that cannot split them, the hot keys are found by a pass over `facts` and salted.
     """
     key = [key] if isinstance(key, str) else list(key)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (facts, dimension))
-    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+    hot = {} if splits_skewed_joins(facts.sparkSession) else crowded_shares(facts, key)
+    left, right = (side.selectExpr("*", f"{key_hash(key)} AS _key_hash") for side in (facts, dimension))
+    on = ["_key_hash", *key]
+    if hot:
+        left, right = _salted(left, right, key, hot)
+        on.append("_salt")
+    return left.join(right, on, how).drop("_key_hash", "_salt")
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], hot: Mapping[int, float]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's facts over salts in proportion to its share, and repeat its dimension row for each.
+
+    A fact's salt follows from the partition that it lies in. That spreads exact copies too, and
+    unlike a random salt it is the same when a lost task runs again.
+    """
+    partitions = shuffle_partitions(facts.sparkSession)
+    counts = ", ".join(f"{value}L, {math.ceil(2 * share * partitions)}" for value, share in hot.items())
+    salts = f"if({has_hash_in(key, hot)}, map({counts})[_key_hash], 1)"
+    return (
+        facts.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt"),
+        dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
+    )
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

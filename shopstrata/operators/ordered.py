@@ -16,18 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import crowded_shares, has_hash_in
 from shopstrata.sinks.scratch import materialize
 
-# A group is crowded if it has more rows than this setting and alone fills half a shuffle partition.
-CROWDED_ROWS_SETTING = "spark.shopstrata.crowdedGroupRows"
-DEFAULT_CROWDED_ROWS = 10_000
-
-# However many shuffle partitions there are, a group with at most this share takes the ordinary window.
-SMALLEST_CROWDED_SHARE = 1 / 4096
-
-# The probe for crowded groups is sized to meet the smallest of them about this often.
-_PROBE_HITS = 100
-
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -109,21 +100,6 @@ def _whole_group(aggregate: Callable[[Column | str], Column], value: Column | st
     )
 
 
-def _crowded_groups(groups: DataFrame) -> list[int]:
-    """Estimate from a thin probe which values of `group` are crowded.
-
-    The answer only picks each group's route. Both routes take all of its rows and give the same result.
-    """
-    settings = groups.sparkSession.conf
-    least_rows = int(settings.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    least_share = max(0.5 / int(settings.get("spark.sql.shuffle.partitions")), SMALLEST_CROWDED_SHARE)
-    fraction = min(1.0, _PROBE_HITS / least_rows)
-    hits = groups.sample(fraction, seed=0).rollup("group").count().where(f"count > {least_rows * fraction}")
-    largest = dict(hits.orderBy(F.desc("count")).take(int(1 / least_share) + 1))
-    all_hits = largest.pop(None, 0)
-    return [group for group, count in largest.items() if count > least_share * all_hits]
-
-
 class OrderedGroups:
     """The groups of a frame. Creating it reads the key column once, to find the crowded ones.
 
@@ -132,9 +108,8 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        group = f"xxhash64({', '.join(key)})"
-        crowded = _crowded_groups(rows.selectExpr(f"{group} AS group"))
-        self._is_crowded = F.expr(f"{group} IN ({', '.join(map(str, crowded))})") if crowded else None
+        crowded = crowded_shares(rows, key)
+        self._is_crowded = F.expr(has_hash_in(key, crowded)) if crowded else None
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop copies ahead of a scan or aggregation. Without crowded groups the two steps share one shuffle."""

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key compresses so well that its partition may not reach the default, five times the median size.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2000 partitions a map task reports only its average block size, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A flow runs the same few hundred plans load after load; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs milliseconds each.

@@ -75,8 +75,7 @@ def merge_addresses(store: Store, customers: DataFrame) -> None:
             versions = materialize(with_key_in(versions, store.scan([fresh]), "customer_id"))
         rows = periods(versions, CUSTOMERS.key, ADDRESS).drop("next")
         store.commit([fresh, store.stage_upsert(ADDRESS_HISTORY, rows, ["customer_id", "period_no"])])
-    for table in (ADDRESS_VERSIONS, ADDRESS_HISTORY):
-        compact_when_due(store, table)
+    compact_when_due(store, ADDRESS_VERSIONS, ADDRESS_HISTORY)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:

@@ -43,10 +43,11 @@ def compact(store: Store, table: str, small_bytes: int = SMALL_PART_BYTES) -> in
     return len(old)
 
 
-def compact_when_due(store: Store, table: str) -> None:
-    """Compact whenever the number of parts reaches a multiple of `COMPACT_EVERY`; for frequent writers."""
-    if len(store.parts(table)) % COMPACT_EVERY == 0:
-        compact(store, table)
+def compact_when_due(store: Store, *tables: str) -> None:
+    """Compact each table whose number of parts has reached a multiple of `COMPACT_EVERY`; for frequent writers."""
+    for table in tables:
+        if store.has(table) and len(store.parts(table)) % COMPACT_EVERY == 0:
+            compact(store, table)
 
 
 def unused_folders(store: Store) -> list[str]:

@@ -69,8 +69,7 @@ class StreamJob:
         ]
         store.commit(parts, progress={progress: batch_id}, reports={"stream": lines})
         log.info("%s committed batch %d: %s", self.name, batch_id, {part.table: part.rows for part in parts})
-        for part in parts:
-            compact_when_due(store, part.table)
+        compact_when_due(store, *(part.table for part in parts))
 
     def start(self, store: Store, landing: Landing, interval_seconds: int | None = None) -> StreamingQuery:
         """Look for new files at the interval, or without one take the files present and stop."""

@@ -16,6 +16,7 @@ from shopstrata.functions.sql import Sql, any_of
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.schema import CUSTOMERS, ORDER_TABLES, ORDERS, PRODUCTS, SELLERS, Table
+from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
@@ -64,6 +65,7 @@ def apply_batches(store: Store, messages: DataFrame, updates: DataFrame, parents
             return store.stage(table.name, rows[table])
 
         store.commit([log, *concurrently(spark, stage, ORDER_TABLES)])
+    compact_when_due(store, BATCH_LOG, *(table.name for table in ORDER_TABLES))
 
 
 def _unknown_references(messages: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from shopstrata.operators.ingest import conform
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.versions import latest
 from shopstrata.schema import ORDERS, UPDATED_AT
+from shopstrata.sinks.maintenance import compact_when_due
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.archive import Archive
 from shopstrata.transactions.messages import (
@@ -83,6 +84,7 @@ def merge_writes(store: Store, messages: DataFrame | None, updates: DataFrame) -
         lambda: store.stage(SKIPPED_WRITES, skipped_writes(stored, messages, updates)),
     )
     store.commit([written, skipped], retire=store.parts(SKIPPED_WRITES))
+    compact_when_due(store, ORDERS.name)
     return written
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shopstrata.bronze.overlap import LARGE_OVERLAP_SETTING
-from shopstrata.operators.ordered import CROWDED_ROWS_SETTING
+from shopstrata.operators.skew import CROWDED_ROWS_SETTING
 from shopstrata.session import build_session
 from shopstrata.sinks.store import Store
 from tests.awkward import write_awkward_archive

@@ -13,6 +13,7 @@ from shopstrata.bronze.reconcile import audit_reload, reconcile
 from shopstrata.bronze.replay import replay
 from shopstrata.bronze.volumes import item_load_totals
 from shopstrata.schema import ITEMS, ORDERS, PAYMENTS, TRANSLATIONS, UPDATED_AT
+from shopstrata.sinks import maintenance
 from shopstrata.sinks.maintenance import compact
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
@@ -34,6 +35,14 @@ def test_a_row_tied_with_the_watermark_arrives_once_and_a_rerun_adds_nothing(ord
     assert values(bronze.report(), "load_id", "rows_read", "rows_new") == [(1, 1, 1), (2, 2, 1), (3, 2, 0)]
 
 
+def test_frequent_loads_are_compacted_and_keep_their_load_ids_and_watermark(order_archive, monkeypatch):
+    monkeypatch.setattr(maintenance, "COMPACT_EVERY", 2)
+    archive = order_archive(order("a", day(2)), order("a", day(3)), order("b", day(4)))
+    bronze = replay(archive, None, [day(2), day(3), day(4), None], [ORDERS])
+    assert values(bronze.read(ORDERS), "order_id", LOAD_ID) == [("a", 1), ("a", 2), ("b", 3)]
+    assert (len(bronze.store.parts(ORDERS.name)), bronze.watermark(ORDERS)) == (1, day(4))
+
+
 def test_a_large_tie_is_passed_over_only_while_it_holds_the_same_keys(strained_spark):
     def orders(*order_ids: str):
         return frame(strained_spark, ORDERS, map(order, order_ids))
