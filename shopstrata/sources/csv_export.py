@@ -7,6 +7,7 @@ and the lines of each multi-line record are joined up again, in just the tables
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from shopstrata.functions.csv_fields import opens_or_closes_quotes
 from shopstrata.functions.sql import is_one_of
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import broadcast_if_small
-from shopstrata.schema import ALL_TABLES, ORDERS
+from shopstrata.schema import ALL_TABLES, ORDERS, Table
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.scratch import materialize_measured
 
@@ -38,18 +39,27 @@ def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str, export_no: int = 1) -> DataFrame:
-    """The records of an export that holds, per table, a file `<name>.csv` or a folder `<name>` of files."""
-    present = set(Folder(spark, folder).names_descending())
-    urls = {}
-    for table in ALL_TABLES:
-        stems = {table.name, OTHER_FILE_NAMES.get(table.name, table.name)}
-        found = sorted(present & {stem + suffix for stem in stems for suffix in ("", ".csv")})
-        if not found:
-            raise FileNotFoundError(f"{folder} holds no CSV file for {table.name}")
-        urls[table.name] = [f"{folder}/{name}" for name in found]
+    """The records of an export that holds, per table, a file `<name>.csv` or a folder `<name>` of files.
+
+    The exporting tool may have put words around the name, as in `shop_customers_2019.csv`.
+    """
+    present = list(Folder(spark, folder).names_descending())
+    urls = {table.name: [f"{folder}/{name}" for name in _entries_of(table, present, folder)] for table in ALL_TABLES}
     return read_records(spark, urls).selectExpr(f"{export_no:d} AS export_no", "*")
 
 
+def _entries_of(table: Table, present: Sequence[str], folder: str) -> list[str]:
+    """The entries named after a table, or else the only one with that name among its words."""
+    stem = f"({table.name}|{OTHER_FILE_NAMES.get(table.name, table.name)})"
+    exact, worded = (
+        sorted(name for name in present if re.fullmatch(rf"{pattern}(\.csv)?", name))
+        for pattern in (stem, rf"([^_.][^.]*[_-])?{stem}([_-][^.]*)?")
+    )
+    if not exact and len(worded) != 1:
+        raise FileNotFoundError(f"{folder} must hold one CSV file for {table.name}, but has {worded or 'none'}")
+    return exact or worded
+
+
 def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> DataFrame:
     """The records of each table's files: `table_name`, `file`, `record_no`, `record_id` and `raw_text`.
 

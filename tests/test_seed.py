@@ -88,3 +88,16 @@ def test_generated_ids_are_new_ordered_by_export_and_stable(archives, tmp_path,
     by_id = sorted([(stored_peak, 0), *((new_id, export_no) for _, export_no, _, new_id in rows)])
     assert len(dict(by_id)) == len(by_id)
     assert [export_no for _, export_no in by_id] == sorted(export_no for _, export_no in by_id)
+
+
+def test_a_file_is_found_by_the_table_name_among_its_words_unless_two_fit(spark, tmp_path):
+    folder = tmp_path / "export"
+    write_export(folder)
+    for path in list(folder.iterdir()):
+        path.rename(folder / f"market_{path.stem.replace('reviews', 'order_reviews')}_2019.csv")
+    records = read_export(spark, str(folder)).where("record_no > 0")
+    assert Counter(values(records, "table_name")) == SOUND_COUNTS
+
+    (folder / "sellers_old.csv").touch()
+    with pytest.raises(FileNotFoundError, match="sellers_old.csv"):
+        read_export(spark, str(folder))
