@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import named, union_all
-from shopstrata.operators.ordered import OrderedGroups, group_max, last_known
+from shopstrata.operators.ordered import group_max, last_known, scan_distinct
 from shopstrata.operators.skew import crowded_shares, has_hash_in, key_hash, shuffle_partitions, splits_skewed_joins
 from shopstrata.schema import UPDATED_AT
 from shopstrata.sinks.scratch import materialize, materialize_measured
@@ -93,13 +93,8 @@ def as_of_join(
             history.select(key, *named(_at=F.col(UPDATED_AT), _is_fact=False, _version=version)),
         ]
     )
-    groups = OrderedGroups(timeline, [key])
-    carried = groups.scan(
-        groups.distinct(timeline),
-        ["_at", "_is_fact", *fact_key],
-        _then=last_known("_version"),
-        _now=group_max("_version"),
-    )
+    order = ["_at", "_is_fact", *fact_key]
+    carried = scan_distinct(timeline, [key], order, _then=last_known("_version"), _now=group_max("_version"))
     return carried.where("_is_fact").select(
         *facts.columns, F.col("_then")[value].alias(f"{label}_then"), F.col("_now")[value].alias(f"{label}_now")
     )

@@ -75,11 +75,22 @@ def position() -> Scan:
 
 def running_max(value: Column | str) -> Scan:
     """The greatest value up to and including the row."""
+    return _running_extreme(F.max, F.greatest, value)
+
+
+def running_min(value: Column | str) -> Scan:
+    """The smallest value up to and including the row."""
+    return _running_extreme(F.min, F.least, value)
+
+
+def _running_extreme(
+    aggregate: Callable[[Column | str], Column], combine: Callable[[Column, Column], Column], value: Column | str
+) -> Scan:
     return Scan(
-        lambda w: F.max(value).over(w.rowsBetween(_START, 0)),
-        lambda _: F.max(value),
-        lambda s, w: F.max(s).over(w.rowsBetween(_START, -1)),
-        F.greatest,
+        lambda w: aggregate(value).over(w.rowsBetween(_START, 0)),
+        lambda _: aggregate(value),
+        lambda s, w: aggregate(s).over(w.rowsBetween(_START, -1)),
+        combine,
     )
 
 
@@ -111,18 +122,34 @@ class OrderedGroups:
         crowded = crowded_shares(rows, key)
         self._is_crowded = F.expr(has_hash_in(key, crowded)) if crowded else None
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies ahead of a scan or aggregation. Without crowded groups the two steps share one shuffle."""
-        return (rows.repartition(*self.key) if self._is_crowded is None else rows).distinct()
-
     def scan(self, rows: DataFrame, order: Sequence[str], **outputs: Scan) -> DataFrame:
         """Add one column per output. `order` must tell all rows of a group apart."""
-        window = Window.partitionBy(*self.key).orderBy(*order)
-        columns = {name: scan.within(window) for name, scan in outputs.items()}
+        return self._scan_both(*self._split(rows), order, outputs)
+
+    def scan_distinct(self, rows: DataFrame, order: Sequence[str], **outputs: Scan) -> DataFrame:
+        """Like `scan`, where rows of a group that agree in `order` are copies and count once.
+
+        Ordinary groups drop their copies within the window's own sort. Crowded ones do it map-side.
+        """
+        (ordinary, crowded), window = self._split(rows), self._window(order)
+        is_copy = F.row_number().over(window) > F.rank().over(window)
+        ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        return self._scan_both(ordinary, None if crowded is None else crowded.distinct(), order, outputs)
+
+    def _window(self, order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*order)
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if self._is_crowded is None:
-            return rows.withColumns(columns)
-        ordinary = rows.where(~self._is_crowded).withColumns(columns)
-        return ordinary.unionByName(self._scan_in_slices(rows.where(self._is_crowded), order, outputs))
+            return rows, None
+        return rows.where(~self._is_crowded), rows.where(self._is_crowded)
+
+    def _scan_both(
+        self, ordinary: DataFrame, crowded: DataFrame | None, order: Sequence[str], outputs: Mapping[str, Scan]
+    ) -> DataFrame:
+        window = self._window(order)
+        scanned = ordinary.withColumns({name: scan.within(window) for name, scan in outputs.items()})
+        return scanned if crowded is None else scanned.unionByName(self._scan_in_slices(crowded, order, outputs))
 
     def _scan_in_slices(self, rows: DataFrame, order: Sequence[str], outputs: Mapping[str, Scan]) -> DataFrame:
         # Range bounds differ from run to run, so the slices are written before they are read twice.
@@ -147,5 +174,4 @@ class OrderedGroups:
 
 def scan_distinct(rows: DataFrame, key: Sequence[str], order: Sequence[str], **outputs: Scan) -> DataFrame:
     """Scan each group in order, counting copies of a row once."""
-    groups = OrderedGroups(rows, key)
-    return groups.scan(groups.distinct(rows), order, **outputs)
+    return OrderedGroups(rows, key).scan_distinct(rows, order, **outputs)

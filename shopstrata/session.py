@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A flow runs the same few hundred plans load after load; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, and isolation would compile every plan anew for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

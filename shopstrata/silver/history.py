@@ -45,8 +45,8 @@ def periods(history: DataFrame, key: Sequence[str], columns: Sequence[str]) -> D
     """
     versions = history.select(*key, UPDATED_AT, *columns)
     groups = OrderedGroups(versions, key)
-    compared = groups.scan(
-        groups.distinct(versions), [UPDATED_AT], before=previous(*columns), place=position(), total=group_sum(F.lit(1))
+    compared = groups.scan_distinct(
+        versions, [UPDATED_AT], before=previous(*columns), place=position(), total=group_sum(F.lit(1))
     )
     starts = compared.where(~F.col("before").eqNullSafe(F.struct(*columns))).drop("before")
     runs = groups.scan(starts, [UPDATED_AT], period_no=position(), next=following(UPDATED_AT, "place", *columns))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import concurrently
-from shopstrata.operators.frames import named
-from shopstrata.operators.ordered import OrderedGroups
+from shopstrata.operators.ordered import following, position, running_min, scan_distinct
 from shopstrata.operators.versions import latest
 from shopstrata.schema import ALL_TABLES, ORDERS, UPDATED_AT, Table
 from shopstrata.sinks.maintenance import compact_when_due
@@ -21,10 +20,9 @@ from shopstrata.sources.archive import MID_FEBRUARY, MID_JANUARY, START_OF_FEBRU
 
 def latest_state(history: DataFrame, table: Table) -> DataFrame:
     """Each key's newest row, whole, with its number of `versions` and the stamp of the first."""
-    newest = F.max_by(F.struct(*table.content, UPDATED_AT), UPDATED_AT)
-    keys = OrderedGroups(history, table.key).distinct(history.select(table.columns)).groupBy(*table.key)
-    state = keys.agg(*named(newest=newest, versions=F.count("*"), first_seen_at=F.min(UPDATED_AT)))
-    return state.select(*table.key, "newest.*", "versions", "first_seen_at")
+    scans = {"versions": position(), "first_seen_at": running_min(UPDATED_AT), "next": following(UPDATED_AT)}
+    numbered = scan_distinct(history.select(table.columns), table.key, [UPDATED_AT], **scans)
+    return numbered.where("next IS NULL").drop("next")
 
 
 def merge_load(store: Store, table: Table, rows: DataFrame, load_id: int) -> bool:

@@ -18,7 +18,6 @@ from tests.sessions import with_settings
 # On a handful of rows, compiling and describing a plan take longer than running it.
 QUICK_START = {
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

@@ -24,7 +24,9 @@ from shopstrata.operators.ordered import (
     position,
     previous,
     running_max,
+    running_min,
     running_sum,
+    scan_distinct,
 )
 from shopstrata.operators.quantiles import histogram, quantiles
 from shopstrata.schema import ITEMS, SELLERS, UPDATED_AT
@@ -89,6 +91,18 @@ def test_a_crowded_group_is_spread_over_tasks(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 15_000
 
 
+def test_copies_count_once_in_a_distinct_scan(any_spark):
+    rows = skewed_rows()
+    expected = [
+        (key, each["step"], place, group[0]["step"])
+        for key, group in grouped(rows).items()
+        for place, each in enumerate(group, start=1)
+    ]
+    table = literal_table(any_spark, [*rows, *rows[::3], *[rows[0]] * 100], "key string, step int, amount int")
+    scanned = scan_distinct(table, ["key"], ["step"], place=position(), first=running_min("step"))
+    assert_same_rows(scanned.drop("amount").collect(), expected)
+
+
 def test_quantiles_match_numpy(any_spark):
     rows = [*skewed_rows(), {"key": "only nulls", "step": -1, "amount": None}, {"key": "one", "step": -2, "amount": 7}]
     fractions = {"lowest": 0.0, "median": 0.5, "p90": 0.9, "highest": 1.0}

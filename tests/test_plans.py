@@ -39,6 +39,11 @@ def test_current_rows_are_picked_before_the_shuffle_from_the_wanted_columns_only
     assert "review_comment_message" not in plan
 
 
+def test_copies_are_dropped_and_versions_numbered_in_one_shuffle_and_sort(spark, folder):
+    plan = executed_plan(JOBS["order_validity_intervals"](spark, folder)).split("Initial Plan")[0]
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
+
+
 def test_key_lists_read_only_the_key_of_a_parent(verbose_spark, folder):
     assert "ReadSchema: struct<customer_id:string>" in executed_plan(JOBS["reference_key_lists"](verbose_spark, folder))
 
