@@ -12,6 +12,7 @@ from shopstrata.functions.money import or_zero
 from shopstrata.functions.sql import array_of_rows
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import lookup
+from shopstrata.operators.ordered import following, scan_distinct
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, ITEMS, PAYMENTS, PRODUCTS, TRANSLATIONS, Table
 from shopstrata.sinks.scratch import materialize
 from shopstrata.sources.archive import Archive
@@ -67,25 +68,22 @@ def _references(history: DataFrame, table: Table) -> DataFrame:
 def find_sequence_gaps(children: Mapping[Table, DataFrame]) -> DataFrame:
     """Orders whose positions in a child table are not exactly 1 to n.
 
-    The first missing number is 1 or follows a present one. Each row proposes those candidates along
-    with its own number, so two aggregations find it without sorting an order's rows.
+    The first missing number is 1, or else follows the lowest positive number that lacks its successor.
     """
     numbers = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "order_id", f"bigint({table.key[1]}) AS number")
         for table, rows in children.items()
     )
-    proposed = numbers.selectExpr(
-        "table_name", "order_id", "stack(3, number, true, number + 1, false, 1L, false) AS (number, present)"
-    )
+    order = ["table_name", "order_id"]
+    first_gap = "min(number + 1) FILTER (WHERE number > 0 AND NOT next.number <=> number + 1)"
     return (
-        proposed.groupBy("table_name", "order_id", "number")
-        .agg(F.bool_or("present").alias("present"))
-        .groupBy("table_name", "order_id")
+        scan_distinct(numbers, order, ["number"], next=following("number"))
+        .groupBy(order)
         .agg(
-            F.expr("count_if(present) AS number_count"),
-            F.expr("int(min(number) FILTER (WHERE present)) AS lowest"),
-            F.expr("int(max(number) FILTER (WHERE present)) AS highest"),
-            F.expr("min(number) FILTER (WHERE NOT present AND number > 0) AS first_missing"),
+            F.expr("count(1) AS number_count"),
+            F.expr("int(min(number)) AS lowest"),
+            F.expr("int(max(number)) AS highest"),
+            F.expr(f"if(bool_or(number = 1), {first_gap}, 1) AS first_missing"),
         )
         .where("lowest != 1 OR highest != number_count")
     )

@@ -1,5 +1,7 @@
 $order_totals,
-scores AS (SELECT order_id, count(*) AS review_count, avg(review_score) AS mean_score FROM current_reviews GROUP BY ALL),
+scores AS (
+    SELECT order_id, count(*) AS review_count, avg(review_score) AS mean_score FROM current_reviews GROUP BY ALL
+),
 assembled_orders AS (
     SELECT order_id, order_status, customer_unique_id, customer_state,
            coalesce(item_count, 0) AS item_count, coalesce(items_total, 0) AS items_total,
