@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.documents import keyed_texts, without
 from shopstrata.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from shopstrata.llm.text import WORD, let, lines, literal_array, matches, words
+from shopstrata.llm.text import STOP_WORDS, WORD, let, lines, literal_array, matches, words
 from shopstrata.operators.frames import named
 from shopstrata.sinks.scratch import materialize
 
@@ -26,14 +26,6 @@ REPEAT_WINDOW = 5
 # A text that is this short or repetitive is rejected whatever the rules say.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-# The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = """
-    the of and to a in is that it for was on with as be by at this are from
-    der die das und den von zu mit ist des sich im dem nicht ein eine als auf für
-    le la les de et un une du en que est pour qui dans par sur au pas avec
-    el y los del se las por con no una su para es al lo
-""".split()
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,15 +47,16 @@ RULES = (
         bad="word_chars < 2 * n_words OR word_chars > 15 * n_words",
     ),
     Rule("symbols", good="n_symbols < 0.02 * n_words", bad="n_symbols > 0.1 * n_words"),
-    Rule("letters", good="n_non_letters < 0.1 * word_chars", bad="n_non_letters > 0.25 * word_chars"),
-    Rule("letterless_words", good="n_letterless < 0.05 * n_words", bad="n_letterless > 0.25 * n_words"),
+    Rule("digits", good="n_digits < 0.05 * word_chars", bad="n_digits > 0.5 * word_chars AND n_words >= 30"),
+    Rule("marks", good="n_marks < 0.1 * word_chars", bad="n_marks > 0.25 * word_chars"),
+    Rule("lone_marks", good="n_lone_marks < 0.05 * n_words", bad="n_lone_marks > 0.25 * n_words"),
     Rule("punctuation_runs", good="n_mark_runs < 0.05 * n_words", bad="n_mark_runs > 0.25 * n_words"),
     Rule("capitals", good="n_capitals < 0.15 * word_chars", bad="n_capitals > 0.4 * word_chars"),
     Rule("stop_words", good="n_stop_words >= 4", bad="n_stop_words < 2 AND n_words >= 30"),
     Rule(
         "vocabulary",
         good="n_distinct_words > 4 * sqrt(n_words)",
-        bad="n_distinct_words < 2.5 * sqrt(n_words) AND n_words >= 20",
+        bad="n_distinct_words < least(2.5 * sqrt(n_words), 0.55 * n_words)",
     ),
     Rule("repeated_lines", good="n_dup_lines < 0.1 * n_lines AND n_lines >= 4", bad="n_dup_lines > 0.4 * n_lines"),
     Rule("repeated_phrases", good="n_repeat_words < 0.05 * n_words", bad="n_repeat_words > 0.3 * n_words"),
@@ -73,10 +66,10 @@ RULES = (
 def text_signals(documents: DataFrame) -> DataFrame:
     """`doc` and the counts that rules judge by, for each input row. A null text counts as empty.
 
-    `word_chars` are the code points in words, `n_symbols` those of `#*$%&|<>`, and `n_mark_runs` the
-    runs of two or more marks. `n_stop_words` counts different ones. `n_lines` are the lines with a
-    word, and `n_dup_lines` those that equal an earlier one. `n_repeat_words` lie in a window of five
-    words that the text holds more than once.
+    `word_chars` are the code points in words and `n_symbols` those of `#*$%&|<>`. Marks are neither
+    letters nor digits: `n_mark_runs` have two or more, and `n_lone_marks` are words of nothing else.
+    `n_stop_words` counts different ones. `n_lines` are the lines with a word, and `n_dup_lines` those
+    that equal an earlier one. `n_repeat_words` lie in a window of five words that occurs more than once.
     """
     text, tokens, others = F.col("text"), F.col("words"), F.col("non_letters")
     pieces = keyed_texts(documents).select(
@@ -87,19 +80,22 @@ def text_signals(documents: DataFrame) -> DataFrame:
             non_letters=F.array_join(matches(text, r"[^\p{L}\s\p{M}]+"), " "),
         ),
     )
-    pieces = pieces.withColumn("vocabulary", F.array_distinct(tokens))
+    pieces = pieces.withColumns(
+        {"vocabulary": F.array_distinct(tokens), "marks": F.regexp_replace(others, r"[\p{N} ]+", "")}
+    )
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.array_join(tokens, "")),
-        "n_symbols": F.length(F.regexp_replace(others, r"[^#*$%&|<>]+", "")),
+        "n_symbols": F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(tokens),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size("vocabulary"),
         "n_stop_words": F.size(F.array_intersect("vocabulary", literal_array(STOP_WORDS, "string"))),
-        "n_non_letters": F.length(F.replace(others, F.lit(" "))),
+        "n_digits": F.length(F.replace(others, F.lit(" "))) - F.length("marks"),
+        "n_marks": F.length("marks"),
         "n_mark_runs": F.regexp_count(others, F.lit(r"[^\p{N} ]{2,}")),
-        "n_letterless": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\p{L}\s]++(?!\S)")),
+        "n_lone_marks": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\p{L}\p{N}\s]++(?!\S)")),
         "n_capitals": F.length(F.array_join(matches(text, r"\p{Lu}+"), "")),
     }
     return pieces.select("doc", *[count.cast("long").alias(name) for name, count in counts.items()])
@@ -136,7 +132,10 @@ def _with_twins(elements: Column, key: Callable[[Column], Column]) -> Column:
     """The elements that share their `key` with another. They must sort by that key first."""
 
     def pick(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def has_twin(own: Column, place: Column) -> Column:
+            return key(own).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(elements), pick)
 

@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from shopstrata.llm.decontamination import flag_contaminated
 from shopstrata.llm.line_dedup import drop_common_lines
 from shopstrata.llm.mixing import cyclic_weights, plan_mix
+from shopstrata.llm.quality_classifier import fit_quality_model, score_quality
 from shopstrata.llm.quality_rules import judge_quality
 from shopstrata.llm.simhash import near_duplicate_groups
+from shopstrata.llm.surrogates import replace_personal_data
+from shopstrata.llm.token_files import read_token_files, write_token_files
+from shopstrata.llm.tokenizer import tokenizer_file
 from shopstrata.operators.frames import named
+from shopstrata.sinks.scratch import new_folder
 
 SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE = 3, 2
 WEIGHT_CYCLE, MAX_EPOCHS = (5, 2, 1), 3
+GOOD_FROM_SCORE = 0.3
+VOCABULARY, END_ID = "word_bpe_49k.json", 2
+
+SURROGATE_KEY_SETTING = "spark.shopstrata.surrogateSecret"
+TRIAL_KEY = "a public key for trial runs"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,3 +64,32 @@ def common_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, word for word or nearly so."""
     return flag_contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's score from the line classifier. The labels of a fifth of the ids are `held_out` of the fit."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality_model(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data. Set `SURROGATE_KEY_SETTING` for output that is shared."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    return replace_personal_data(read_table(spark, sf_dir, "documents"), key.encode())
+
+
+def write_and_verify_tokens(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Write token files to `path`, by default in the shared folder, and list each document as it decodes from them."""
+    spark = documents.sparkSession
+    path = path or new_folder(spark, "tokens")
+    write_token_files(documents, path, tokenizer_file(VOCABULARY), END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the corpus's token files."""
+    return write_and_verify_tokens(read_table(spark, sf_dir, "documents"))
