@@ -129,7 +129,7 @@ def render_messages(
         *named(unnumbered=F.isnull("seq"), learnt=F.col("role").isin(*loss_roles)),
         *named(header=template.header(F.col("role")), body=template.escape(F.col("text"))),
     )
-    turns = materialize(turns.withColumn("chars", F.length("header") + F.length("body")))
+    turns = materialize(turns.withColumn("chars", F.length("header") + F.length("body") + len(template.closing)))
     placed = with_sum_before(turns, "conv_id", ["unnumbered", "seq", "message_id"], "chars", "start")
     parts = placed.groupBy("conv_id", F.expr(f"start div {part_chars}")).agg(
         F.min("start").alias("start"),
