@@ -14,7 +14,9 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
+from pathlib import Path
 from typing import BinaryIO
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -99,10 +101,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path").mapInArrow(_read_files, RECORD_SCHEMA)
 
 
+def _locate(place: str) -> tuple[FileSystem, str]:
+    """The file system and path of a location as Spark writes it, which is without percent-encoding."""
+    return FileSystem.from_uri(quote(place, safe="/:@") if urlsplit(place).scheme else Path(place).absolute().as_uri())
+
+
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for url in (url for batch in batches for url in batch["path"].to_pylist()):
-        filesystem, path = FileSystem.from_uri(url)
+        filesystem, path = _locate(url)
         with io.BufferedReader(filesystem.open_input_stream(path, compression=None), CHUNK_BYTES) as stored:
             stream = gzip.GzipFile(fileobj=stored, mode="rb") if stored.peek().startswith(_GZIP_MAGIC) else stored
             for record_no, (head, block, error) in enumerate(_records(stream)):
@@ -151,7 +158,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
     it is complete, so a lost task leaves nothing that a reader would pick up.
     """
     share_library(records.sparkSession)
-    filesystem, root = FileSystem.from_uri(folder)
+    filesystem, root = _locate(folder)
     if filesystem.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
     filesystem.create_dir(root)
