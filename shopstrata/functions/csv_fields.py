@@ -37,12 +37,29 @@ def is_well_quoted(record: Sql) -> Sql:
     return _is_wholly(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
-def opens_or_closes_quotes(line: Sql) -> Sql:
-    """True for a line that can begin or end a record with a line break inside a quoted field."""
-    opens = f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
-    closes = rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?'
-    is_edge = _is_wholly(line, f"{opens}|{closes}")
-    return f"""(contains({line}, '"') AND {is_edge})"""
+def _if_quoted(line: Sql, pattern: str) -> Sql:
+    return f"""(contains({line}, '"') AND {_is_wholly(line, pattern)})"""
+
+
+def opens_quotes(line: Sql) -> Sql:
+    """Whether a line can be the first of a record that has a line break inside a quoted field."""
+    return _if_quoted(line, f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}')
+
+
+def stays_in_quotes(line: Sql) -> Sql:
+    """Whether a line can stand between the first and the last of such a record."""
+    return _is_wholly(line, f'{_INSIDE_QUOTES}(?:",(?:{_FIELD},)*+"{_INSIDE_QUOTES})?')
+
+
+def closes_quotes(line: Sql) -> Sql:
+    """Whether a line can be the last of such a record."""
+    return _if_quoted(line, rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?')
+
+
+def count_separators(line: Sql, starts_in_quotes: Sql) -> Sql:
+    """The commas of a line that lie outside quotes."""
+    whole = f"""concat(if({starts_in_quotes}, '"', ''), {line})"""
+    return f"""length(regexp_replace({whole}, '"[^"]*+"?|[^,"]++', ''))"""
 
 
 def split_fields(record: Sql) -> Sql:

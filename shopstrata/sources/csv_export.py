@@ -3,6 +3,7 @@
 Spark's CSV reader gives each file to one task once fields may hold line breaks, and it does not
 return the text of the records that it reads. So files are read as lines, which splits them freely,
 and the lines of each multi-line record are joined up again, in just the tables that have any.
+Only those lines and one summary per split are written on the way.
 """
 
 from __future__ import annotations
@@ -14,19 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import concurrently
-from shopstrata.functions.csv_fields import opens_or_closes_quotes
-from shopstrata.functions.sql import is_one_of
+from shopstrata.functions.csv_fields import closes_quotes, opens_quotes
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import broadcast_if_small
-from shopstrata.schema import ALL_TABLES, ORDERS, Table
+from shopstrata.schema import ALL_TABLES, ORDERS, TABLES, Table
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.scratch import materialize_measured
+from shopstrata.sources.multiline import WITHOUT_LINE_END, join_quoted_lines
 
 RECORD_DDL = "record_id bigint, export_no int, table_name string, file_no bigint, record_no bigint, raw_text string"
 
-# Quotes that stay open for longer than this are damage, and each of their lines is its own record.
-MAX_RECORD_LINES = 1_000_000
-
 OTHER_FILE_NAMES = {ORDERS.name: "orders"}
 
 # One split of a file, which one task has read in order.
@@ -66,71 +64,51 @@ def read_records(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> Data
     `record_no` is the line on which a record starts, from 0. `record_id` rises in file order and is
     unique within a table. A byte order mark and the line ends between records are dropped.
     """
-    lines = union_all(concurrently(spark, lambda name: _read_lines(spark, name, list(urls[name])), urls))
-    edges = {name: F.expr(f"count_if(is_edge AND table_name = '{name}')") for name in urls}
-    marked = lines.selectExpr("*", f"{opens_or_closes_quotes('raw_text')} AS is_edge")
-    lines, measured = materialize_measured(marked, edges)
+    lines = dict(zip(urls, concurrently(spark, lambda name: _read_lines(spark, name, list(urls[name])), urls)))
+    openers = {name: F.expr(f"count_if(edge.opens AND table_name = '{name}')") for name in urls}
+    summary, measured = materialize_measured(_summarise(union_all(lines.values())), openers)
+    offsets = broadcast_if_small(_block_offsets(summary))
+
+    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+        numbers = "file_lines + serial - first AS record_no", "table_lines + serial - first AS record_id"
+        return rows.join(offsets, _BLOCK).selectExpr("table_name", "file", *numbers, *columns)
 
-    records = _number_lines(lines)
-    broken_up = [name for name in urls if measured[name]]
-    if broken_up:
-        is_broken_up = F.expr(is_one_of("table_name", broken_up))
-        records = union_all([records.where(~is_broken_up), _join_quoted_lines(records.where(is_broken_up))])
-    text = r"if(endswith(raw_text, '\r'), left(raw_text, length(raw_text) - 1), raw_text) AS raw_text"
-    return records.selectExpr("table_name", "file", "record_no", "record_id", text)
+    records = []
+    if plain := [lines[name] for name in urls if not measured[name]]:
+        records.append(numbered(union_all(plain), "raw_text"))
+    if broken_up := {TABLES[name]: lines[name] for name in urls if measured[name]}:
+        edges = numbered(summary.where("edge IS NOT NULL").select(*_BLOCK, "edge.*"), "opens", "closes")
+        records.append(join_quoted_lines(numbered(union_all(broken_up.values()), "raw_text"), edges, list(broken_up)))
+    text = f"{WITHOUT_LINE_END} AS raw_text"
+    return union_all(records).selectExpr("table_name", "file", "record_no", "record_id", text)
 
 
 def _read_lines(spark: SparkSession, table_name: str, urls: list[str]) -> DataFrame:
-    return spark.read.text(urls, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"'{table_name}' AS table_name",
+    lines = spark.read.text(urls, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
-        "value AS raw_text",
+        "binary(value) AS bytes",
     )
+    # Spark splits files anew for each query, by the cores that it has then. Going through the JVM's RDD
+    # fixes the splits, so that a line has the same serial in every pass, whichever executors come and go.
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return fixed.selectExpr(f"'{table_name}' AS table_name", "file", "block", "serial", "string(bytes) AS raw_text")
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Serials run on within a block, so one offset per block turns them into line numbers, without a sort."""
+def _summarise(lines: DataFrame) -> DataFrame:
+    """Count each block's lines. A line that could open or close quotes is counted on its own, as an `edge`."""
+    opens, closes = opens_quotes("raw_text"), closes_quotes("raw_text")
+    edge = F.expr(f"if({opens} OR {closes}, struct(serial, {opens} AS opens, {closes} AS closes), NULL) AS edge")
+    return lines.groupBy(*_BLOCK, edge).agg(*named(lines=F.count("*"), first=F.min("serial")))
 
-    def in_earlier_blocks(count: str, *within: str) -> Column:
-        return F.sum(count).over(Window.partitionBy(*within).orderBy("file", "block")) - F.col(count)
 
-    blocks = lines.groupBy(_BLOCK).agg(*named(lines=F.count("*"), edges=F.count_if("is_edge"), first=F.min("serial")))
-    offsets = named(
-        table_lines=in_earlier_blocks("lines", "table_name"),
-        file_lines=in_earlier_blocks("lines", "table_name", "file"),
-        earlier_edges=in_earlier_blocks("edges", "table_name", "file"),
-    )
-    return lines.join(broadcast_if_small(blocks.select(*_BLOCK, "first", *offsets)), _BLOCK).selectExpr(
-        *_BLOCK,
-        "file_lines + serial - first AS record_no",
-        "table_lines + serial - first AS record_id",
-        "raw_text",
-        "is_edge",
-        "earlier_edges",
-    )
+def _block_offsets(summary: DataFrame) -> DataFrame:
+    """Serials run on within a block, so one offset per block turns them into line numbers, without a sort."""
 
+    def in_earlier_blocks(*within: str) -> Column:
+        return F.sum("lines").over(Window.partitionBy(*within).orderBy("file", "block")) - F.col("lines")
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """A file's edge lines open and close quotes in turn. Each such stretch of lines becomes one record."""
-    turn = F.col("earlier_edges") + F.row_number().over(Window.partitionBy(_BLOCK).orderBy("record_id"))
-    stretches = (
-        lines.where("is_edge")
-        .withColumn("stretch", F.ceil(turn / 2))
-        .groupBy("table_name", "file", "stretch")
-        .agg(*named(opener=F.min("record_id"), closer=F.max("record_id")))
-        .where(f"closer - opener < {MAX_RECORD_LINES}")
-    )
-    line = ["table_name", "record_id"]
-    members = broadcast_if_small(
-        stretches.selectExpr("table_name", "opener", "explode(sequence(opener, closer)) AS record_id")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("record_id", "raw_text")))["raw_text"]
-    joined = (
-        lines.join(members, line)
-        .groupBy("table_name", "file", "opener")
-        .agg(*named(record_no=F.min("record_no"), raw_text=F.array_join(in_order, "\n")))
-        .withColumnRenamed("opener", "record_id")
-    )
-    return lines.join(members, line, "left_anti").select(joined.columns).unionByName(joined)
+    blocks = summary.groupBy(_BLOCK).agg(*named(lines=F.sum("lines"), first=F.min("first")))
+    offsets = named(table_lines=in_earlier_blocks("table_name"), file_lines=in_earlier_blocks("table_name", "file"))
+    return blocks.select(*_BLOCK, "first", *offsets)

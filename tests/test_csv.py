@@ -11,12 +11,13 @@ import pytest
 
 from shopstrata.functions.csv_fields import convert
 from shopstrata.operators.frames import literal_table
+from shopstrata.operators.skew import CROWDED_ROWS_SETTING
 from shopstrata.schema import MONEY, REVIEWS, TIME, TRANSLATIONS
 from shopstrata.seed.inspection import check_headers, diff_exports
 from shopstrata.seed.load import load_readable
 from shopstrata.seed.records import judge
 from shopstrata.sinks.store import Store
-from shopstrata.sources import csv_export
+from shopstrata.sources import multiline
 from shopstrata.sources.csv_export import RECORD_DDL, read_records
 from tests.exports import header
 from tests.rows import values
@@ -110,12 +111,56 @@ def test_free_text_survives_a_round_trip_through_split_files(spark, tmp_path, li
     assert values(stored, "review_id", "review_comment_title", "review_comment_message") == reviews
 
 
-def test_broken_quotes_cost_only_their_own_lines(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_export, "MAX_RECORD_LINES", 3)
-    damaged = ['stray,o,5,a"b,,,', 'runaway,o,5,"open,,,', 'far too late",,,', 'unclosed,o,5,"open,,,']
-    lines = [header(REVIEWS), *(line for bad in damaged for line in (bad, "good,o,5,,,,", "good,o,4,,,,"))]
-    (tmp_path / "reviews.csv").write_text("\n".join(lines))
+def read_reviews(spark, tmp_path, records: list[str]) -> tuple[list, list]:
+    """The ids and messages read from a file of many splits, and its rejects with their line numbers."""
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", CROWDED_ROWS_SETTING: "3"})
+    (tmp_path / "reviews.csv").write_text("\n".join([header(REVIEWS), *records]))
+    store = Store(session)
+    stored = load_readable(store, read_records(session, {REVIEWS.name: [str(tmp_path / "reviews.csv")]}), REVIEWS)
+    rejects = store.read("reviews_unreadable")
+    return values(stored, "review_id", "review_comment_message"), values(rejects, "record_no", "raw_text")
+
+
+def test_broken_quotes_cost_only_their_own_lines(spark, tmp_path):
+    damaged = ['stray,o,5,a"b,,,', 'runaway,o,5,"open,,,', 'far too late",', 'unclosed,o,5,"open,,,']
+    lines = [line for bad in damaged for line in (bad, "good,o,5,,,,", "good,o,4,,,,")]
+    assert read_reviews(spark, tmp_path, lines) == ([("good", None)] * 8, list(zip([1, 4, 7, 10], damaged)))
+
+
+@pytest.mark.parametrize("on_lines", ["two\nlines", "\nafter a break", ",\n,\n"])
+def test_one_unclosed_quote_loses_none_of_the_records_behind_it(spark, tmp_path, on_lines):
+    reviews = [(f"r{no:04d}", on_lines if no % 100 == 99 else "plain") for no in range(1000)]
+    good = [f"{name},o,5,,{text},," if text == "plain" else f'{name},o,5,,"{text}",,' for name, text in reviews]
+    unclosed = 'bad,o,5,,"never closed,,'
+    assert read_reviews(spark, tmp_path, [unclosed, *good]) == (reviews, [(1, unclosed)])
+
+
+def test_each_way_to_tell_a_stray_opener_from_a_record(spark, tmp_path):
+    records = [
+        # The quoted record in between cannot stand inside a field.
+        *['bad1,o,5,,"open', 'a,o,5,,"quoted",,', 'closer",,'],
+        # The next line could close the stray quote, but fits better as an opener.
+        *['bad2,o,5,,"open', 'b,o,5,,"\nlate start",,'],
+        # One field short, but nothing suggests that its quotes are wrong.
+        'short,o,5,"one\nrecord",,',
+        # Fits, so the text that looks like a record is text.
+        'c,o,5,,"x\nfake,o,5,,,,\n",,',
+        # The middle line both closes a fitting record and opens one, and the earlier wins.
+        *['d,o,5,,"y\n",",,,,",""', 'e,o,5,,,,"z\n"', '",,,,,,'],
+    ]
+    read, rejects = read_reviews(spark, tmp_path, records)
+    assert read == [("a", "quoted"), ("b", "\nlate start"), ("c", "x\nfake,o,5,,,,\n")]
+    assert [text for _, text in rejects] == [records[place] for place in (0, 2, 3, 5, 7, 8, 9)]
+
+
+def test_a_record_may_have_any_number_of_lines(compiled_spark, tmp_path):
+    text = "\n" * 1_100_000
+    (tmp_path / "reviews.csv").write_text(f'{header(REVIEWS)}\nr,o,5,,"{text}",,\n')
+    records = read_records(compiled_spark, {REVIEWS.name: [str(tmp_path)]}).where("record_no > 0")
+    assert values(records, "length(raw_text)") == [len(text) + 11]
+
 
-    stored = load_readable(store, read_records(spark, {REVIEWS.name: [str(tmp_path / "reviews.csv")]}), REVIEWS)
-    assert values(stored, "review_id") == ["good"] * 8
-    assert values(store.read("reviews_unreadable"), "record_no", "raw_text") == list(zip([1, 4, 7, 10], damaged))
+def test_a_record_too_large_to_hold_fails_the_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", 20)
+    with pytest.raises(Exception, match="line 1 of .*reviews.csv is too large"):
+        read_reviews(spark, tmp_path, ['r,o,5,,"a long\ncomment",,'])
