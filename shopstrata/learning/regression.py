@@ -14,9 +14,6 @@ from shopstrata.sinks.store import Store
 
 log = logging.getLogger(__name__)
 
-# With fewer training rows than this, a constant predicts better than a fit.
-MIN_TRAINING_ROWS = 30
-
 
 def mean_absolute_error(difference: Column) -> Column:
     return F.avg(F.abs(difference))
@@ -29,8 +26,8 @@ def root_mean_squared_error(difference: Column) -> Column:
 def fit_and_predict(
     estimator: Estimator, training: DataFrame, training_rows: int, wanted: DataFrame, fallback: float
 ) -> DataFrame:
-    """Add `prediction` to the wanted rows; `fallback` if there is too little to learn from."""
-    if training_rows < MIN_TRAINING_ROWS:
+    """Add `prediction` to the wanted rows; `fallback` if there is nothing to learn from."""
+    if not training_rows:
         return wanted.withColumn("prediction", F.lit(fallback))
     return estimator.fit(training).transform(wanted)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,15 @@ HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 # Predicted while there is no scored review to learn from.
 DEFAULT_SCORE = 3.0
 
-# The normal equations over this many terms take 4 MB per task.
-VOCABULARY_SIZE = 1000
+# Every word and every fact is hashed to a weight, each kind in its own range.
+WORD_WEIGHTS, FACT_WEIGHTS = 1 << 17, 1 << 12
+
+# Each weight is held towards 0 about as firmly as by this many reviews, so rare words count but cannot dominate.
+PRIOR_REVIEWS = 10
 
 
 def review_examples(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per review, its `terms`: the words of its whole title and message, and a few facts about its order."""
+    """Per review, the `words` of its whole title and message, and a few `facts` about its order."""
     delivery = "order_delivered_customer_date"
     facts = F.array(
         _fact("status", F.col("order_status")),
@@ -40,7 +43,7 @@ def review_examples(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
     worded = reviews.select(*REVIEWS.key, "review_score", words.alias("words"))
     return lookup(worded, orders.select("order_id", facts.alias("facts")), "order_id").selectExpr(
-        *REVIEWS.key, "review_score", "concat(words, coalesce(facts, array('order=absent'))) AS terms"
+        *REVIEWS.key, "review_score", "words", "coalesce(facts, array('order=absent')) AS facts"
     )
 
 
@@ -53,21 +56,34 @@ def _magnitude(days: Column) -> Column:
     return F.signum(days) * F.ceil(F.log2(F.abs(days) + 1))
 
 
+def _ridge_regression(training_rows: int, label_deviation: float) -> Pipeline:
+    # Spark divides the penalty by the labels' deviation.
+    penalty = PRIOR_REVIEWS * label_deviation / max(training_rows, 1)
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="words", outputCol="word_flags", numFeatures=WORD_WEIGHTS, binary=True),
+            HashingTF(inputCol="facts", outputCol="fact_flags", numFeatures=FACT_WEIGHTS, binary=True),
+            VectorAssembler(inputCols=["word_flags", "fact_flags"], outputCol="features"),
+            LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4),
+        ]
+    )
+
+
 def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
     """Store and return estimates for the held-out and the unscored reviews.
 
-    The model is a ridge regression on the commonest terms, which is solved without iterating over the data.
+    The model is a ridge regression on all words and facts.
     """
     held_out = F.right("review_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     score = F.expr("if(review_score BETWEEN 1 AND 5, double(review_score), NULL)")
     with scratch_scope():
         examples, training = materialize_measured(
-            examples.withColumn("label", F.when(~held_out, score)), {"labels": F.count("label"), "mean": F.avg("label")}
+            examples.withColumn("label", F.when(~held_out, score)),
+            {"labels": F.count("label"), "mean": F.avg("label"), "deviation": F.stddev_pop("label")},
         )
         baseline = training["mean"] or DEFAULT_SCORE
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
         predicted = fit_and_predict(
-            Pipeline(stages=[encoder, LinearRegression(solver="normal", regParam=0.05)]),
+            _ridge_regression(training["labels"], training["deviation"] or 0.0),
             examples.where("label IS NOT NULL"),
             training["labels"],
             examples.where(held_out | F.isnull("review_score")),

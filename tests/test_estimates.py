@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -145,3 +145,27 @@ def test_a_model_stores_its_error_beside_the_baseline(spark, data_folder, tmp_pa
     report = Store(spark, str(tmp_path)).read(f"{delivery.PREDICTIONS}_errors").first()
     assert [report.model_error] == pytest.approx(values(predictions, "avg(abs(predicted_days - actual_days))"))
     assert report.model_error < report.baseline_error
+
+
+def test_five_orders_are_enough_to_learn_from(spark, tmp_path):
+    def promised(order_id: str, purchase: datetime, days: int) -> dict:
+        due = purchase + timedelta(days=days)
+        times = {"order_estimated_delivery_date": due, "order_delivered_customer_date": due}
+        return order(order_id, status="delivered", order_purchase_timestamp=purchase, **times)
+
+    past = [promised(f"o{days}", datetime(2018, 1, 1), days) for days in (2, 5, 10, 20, 40)]
+    later = [promised(f"p{days}", datetime(2018, 12, 3), days) for days in (3, 30)]
+    predictions = delivery.delivery_time_model(spark, write_archive(tmp_path, shop_orders=[*past, *later]))
+    assert values(predictions, "predicted_days") == pytest.approx([3, 30], rel=0.1)
+
+
+def test_the_rarest_of_thousands_of_words_moves_a_prediction(spark, tmp_path):
+    def worded(review_id: str, score: int | None, text: str) -> dict:
+        return review(review_id, "o", score, review_comment_message=text)
+
+    common = [worded(f"{no}x", 5, f"word{no % 2000}") for no in range(8000)]
+    rare = [worded(f"rare{no}x", 1, "shattered") for no in range(3)]
+    asked = [worded("a", None, "shattered"), worded("b", None, "unheard")]
+    predictions = scores.review_score_model(spark, write_archive(tmp_path, reviews=[*common, *rare, *asked]))
+    (_, with_word), (_, without) = values(predictions, "review_id", "predicted_score")
+    assert with_word < without - 0.1
