@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.sql import array_of_rows
+from shopstrata.functions.sql import Sql, array_of_rows
 from shopstrata.operators.frames import fan_out, literal_table, named, union_all
 from shopstrata.operators.quantiles import histogram, quantiles
-from shopstrata.schema import ALL_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, REVIEWS, TEXT, Table
+from shopstrata.operators.versions import latest
+from shopstrata.schema import ALL_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, REVIEWS, TEXT, Field, Table
 from shopstrata.sources.archive import Archive
 
 # Columns that look like keys but are not.
@@ -25,13 +26,22 @@ MONEY_COLUMNS = {ITEMS: ("price", "freight_value"), PAYMENTS: ("payment_value",)
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def count_nulls(rows: DataFrame, table: Table) -> DataFrame:
-    """Per declared column, from one pass: its nulls and, for text, its values of length 0."""
+def count_nulls(versions: DataFrame, table: Table) -> DataFrame:
+    """Per declared column of the current rows, from one pass: its nulls and, for text, its values of length 0.
+
+    Before the current rows are picked, each value shrinks to a flag: null, or whether it is empty.
+    """
+
+    def flag(field: Field) -> Sql:
+        return f"{field.name} = ''" if field.type == TEXT else f"if({field.name} IS NULL, NULL, false)"
+
+    flags = [f"{flag(field)} AS empty_{field.name}" for field in table.fields]
+    rows = latest(versions.selectExpr(*table.version_key, *flags), table.key)
     columns = array_of_rows(
         {
             "column_name": f"'{field.name}'",
-            "null_count": f"count(1) - count({field.name})",
-            "empty_count": f"count_if({field.name} = '')" if field.type == TEXT else "bigint(NULL)",
+            "null_count": f"count(1) - count(empty_{field.name})",
+            "empty_count": f"count_if(empty_{field.name})" if field.type == TEXT else "bigint(NULL)",
         }
         for field in table.fields
     )
@@ -103,7 +113,7 @@ def describe_amounts(tables: Mapping[Table, DataFrame], columns: Mapping[Table,
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and empty text in every column of the nine tables."""
     archive = Archive(spark, folder)
-    return union_all(count_nulls(archive.current(table), table) for table in ALL_TABLES)
+    return union_all(count_nulls(archive.history(table), table) for table in ALL_TABLES)
 
 
 def duplicate_key_profile(spark: SparkSession, folder: str) -> DataFrame:

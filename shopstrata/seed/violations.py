@@ -75,7 +75,10 @@ def check_ranges_and_lengths(records: DataFrame) -> Check:
 
 
 def check_primary_keys(records: DataFrame) -> Check:
-    """Keys within each export, compared after conversion. `variants` counts a key's different contents."""
+    """Keys within each export, compared after conversion. `variants` counts a key's different contents.
+
+    A record crosses the shuffle as its key and a SHA-256 of the rest, however long its texts are.
+    """
 
     def content(table: Table) -> Sql:
         return f"array({', '.join(each.text for each in csv_columns(table) if each.field.name not in table.key)})"
@@ -83,7 +86,7 @@ def check_primary_keys(records: DataFrame) -> Check:
     key = ("export_no", "table_name", "key_1", "key_2")
     tested = (
         with_complete_key(well_formed(records, KEYED_TABLES))
-        .groupBy(*key, F.expr(by_table(KEYED_TABLES, content)))
+        .groupBy(*key, F.expr(f"unhex(sha2(to_json({by_table(KEYED_TABLES, content)}), 256)) AS content"))
         .agg(*named(records=F.count("*"), record_id=F.min("record_id")))
         .groupBy(*key)
         .agg(*named(records=F.sum("records"), variants=F.count("*"), first_record_id=F.min("record_id")))

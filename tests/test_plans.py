@@ -9,6 +9,7 @@ import pytest
 from shopstrata.jobs import JOBS
 from shopstrata.schema import ORDERS, REVIEWS
 from shopstrata.seed.records import judge
+from shopstrata.seed.violations import check_primary_keys
 from shopstrata.sources.archive import START_OF_FEBRUARY, Archive
 from shopstrata.sources.csv_export import read_record_table
 from tests.compare import executed_plan
@@ -58,3 +59,24 @@ def test_records_are_judged_in_one_compiled_pass(spark, folder, capsys):
     judge(read_record_table(session, folder)).explain("codegen")
     (largest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert int(largest_method) <= HUGE_METHOD_BYTES
+
+
+def shuffled_columns(rows) -> list[str]:
+    """The names and types of the columns that cross any of a plan's shuffles."""
+    waiting, columns = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            columns.append(node.schema().catalogString())
+    return columns
+
+
+def test_the_null_profile_shuffles_flags_instead_of_comments(spark, folder):
+    shuffled = " ".join(shuffled_columns(JOBS["null_profile"](spark, folder)))
+    assert "review_comment_message:boolean" in shuffled and "review_comment_message:string" not in shuffled
+
+
+def test_the_key_check_shuffles_no_text_but_keys(spark, folder):
+    shuffled = " ".join(shuffled_columns(check_primary_keys(read_record_table(spark, folder)).tested))
+    assert set(re.findall(r"([^<,]*):(?:array<)?string", shuffled)) == {"table_name", "key_1", "key_2"}
