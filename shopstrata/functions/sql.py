@@ -18,6 +18,11 @@ def quoted(*names: str) -> list[Sql]:
     return ["`{}`".format(name.replace("`", "``")) for name in names]
 
 
+def text_literal(text: str) -> Sql:
+    """Text of any content. Escaping `$` keeps Spark from substituting variables in it."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))
+
+
 def clock_time(moment: datetime) -> Sql:
     """A zoneless time, which stays what it shows in any session time zone."""
     return f"TIMESTAMP_NTZ '{moment}'"

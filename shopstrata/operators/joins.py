@@ -8,14 +8,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import Sql, quoted, text_literal
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.ordered import group_max, last_known, scan_distinct
 from shopstrata.operators.skew import crowded_shares, has_hash_in, key_hash, shuffle_partitions, splits_skewed_joins
 from shopstrata.schema import UPDATED_AT
 from shopstrata.sinks.scratch import materialize, materialize_measured
 
-# For rows of up to a few hundred bytes, which keeps a broadcast within a few hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+MAX_PUSHED_KEYS = 256
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -56,9 +59,11 @@ def _salted(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Write and count narrow rows. Up to `MAX_BROADCAST_ROWS` of them join by broadcast, more by shuffle."""
-    written, measured = materialize_measured(rows)
-    return F.broadcast(written) if measured["rows"] <= MAX_BROADCAST_ROWS else written
+    """Write rows, and measure their number and size as text. Beyond either limit they join by shuffle instead."""
+    size = F.sum(F.octet_length(F.struct(*rows.columns).cast("string")))
+    written, measured = materialize_measured(rows, {"bytes": size})
+    is_small = measured["rows"] <= MAX_BROADCAST_ROWS and (measured["bytes"] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(written) if is_small else written
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -67,6 +72,19 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) ->
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def as_scan_filter(rows: DataFrame, column: str) -> Sql:
+    """A condition that all non-null values of a column meet, and few others if it has few.
+
+    Parquet skips pages for a chain of equalities, whereas it checks a long IN list only by its range.
+    """
+    (name,) = quoted(column)
+    found = [value for (value,) in rows.selectExpr(name).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(found) > MAX_PUSHED_KEYS or not all(isinstance(value, str | int) for value in found):
+        return "true"
+    literals = (text_literal(value) if isinstance(value, str) else value for value in found)
+    return " OR ".join(f"{name} = {literal}" for literal in literals) or "false"
+
+
 def with_share(counts: DataFrame, within: str, count: str, share: str, total: str = "_total") -> DataFrame:
     """Add each row's part of the sum of `count` over its group; null where that sum is 0.
 

@@ -134,7 +134,8 @@ class OrderedGroups:
         (ordinary, crowded), window = self._split(rows), self._window(order)
         is_copy = F.row_number().over(window) > F.rank().over(window)
         ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        return self._scan_both(ordinary, None if crowded is None else crowded.distinct(), order, outputs)
+        crowded = None if crowded is None else crowded.dropDuplicates([*self.key, *order])
+        return self._scan_both(ordinary, crowded, order, outputs)
 
     def _window(self, order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*order)
@@ -156,7 +157,7 @@ class OrderedGroups:
         sliced = materialize(rows.repartitionByRange(*self.key, *order).withColumn("_slice", F.spark_partition_id()))
         sliced = sliced.withColumn("_group", F.struct(*self.key))
 
-        # One row per crowded group and range partition that it reaches: a few thousand at most.
+        # One row per crowded group and range partition that it reaches: no more than both together.
         summaries = sliced.groupBy("_group", "_slice").agg(
             *[scan.summary(F.struct(*order)).alias(name) for name, scan in outputs.items()]
         )

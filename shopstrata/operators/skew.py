@@ -13,9 +13,13 @@ from shopstrata.functions.sql import Sql, quoted
 CROWDED_ROWS_SETTING = "spark.shopstrata.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 10_000
 
-# However many shuffle partitions there are, a group with at most this share is not crowded.
+# However many shuffle partitions there are, its share alone makes no group crowded up to this one.
 SMALLEST_CROWDED_SHARE = 1 / 4096
 
+# A group with more rows than this setting is crowded, however small its share is.
+OVERSIZED_ROWS_SETTING = "spark.shopstrata.oversizedGroupRows"
+DEFAULT_OVERSIZED_ROWS = 20_000_000
+
 # The probe for crowded groups is sized to meet the smallest of them about this often.
 _PROBE_HITS = 100
 
@@ -46,6 +50,10 @@ def crowded_shares(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     hits = probe.rollup("hash").count().where(f"count > {least_rows * fraction}")
     largest = dict(hits.orderBy(F.desc("count")).take(int(1 / least_share) + 1))
     all_hits = largest.pop(None, 0)
+    oversized_hits = int(spark.conf.get(OVERSIZED_ROWS_SETTING, str(DEFAULT_OVERSIZED_ROWS))) * fraction
+    if oversized_hits < least_share * all_hits:
+        oversized = hits.where(f"hash IS NOT NULL AND count > {oversized_hits}")
+        return {value: count / all_hits for value, count in oversized.collect()}
     return {value: count / all_hits for value, count in largest.items() if count > least_share * all_hits}
 
 

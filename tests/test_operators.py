@@ -29,6 +29,7 @@ from shopstrata.operators.ordered import (
     scan_distinct,
 )
 from shopstrata.operators.quantiles import histogram, quantiles
+from shopstrata.operators.skew import CROWDED_ROWS_SETTING, OVERSIZED_ROWS_SETTING, crowded_shares
 from shopstrata.schema import ITEMS, SELLERS, UPDATED_AT
 from tests.compare import assert_same_rows, executed_plan
 from tests.rows import day, frame, row, values
@@ -178,3 +179,24 @@ def test_conform_fills_defaults_stamps_and_refuses_overflow(spark):
     assert values(rows, "string(price)", "seller_id", UPDATED_AT) == [("7.13", None, day(5))]
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         conform(spark.sql("SELECT 100000000 AS price"), ITEMS, day(5)).collect()
+
+
+def test_rows_that_tie_in_the_order_count_once_even_if_they_differ_elsewhere(any_spark):
+    rows = any_spark.range(200).selectExpr("'hot' AS key", "id DIV 2 AS step", "id")
+    assert values(scan_distinct(rows, ["key"], ["step"], place=position()), "place") == list(range(1, 101))
+
+
+def test_an_oversized_group_is_crowded_however_small_its_share(spark):
+    def crowded_keys(settings: dict[str, str]) -> int:
+        session = with_settings(spark, {CROWDED_ROWS_SETTING: "3", **settings})
+        return len(crowded_shares(session.range(5000).selectExpr("if(id < 100, id % 2, id) AS key"), ["key"]))
+
+    assert (crowded_keys({}), crowded_keys({OVERSIZED_ROWS_SETTING: "40"})) == (0, 2)
+
+
+def test_few_but_wide_rows_are_not_broadcast(strained_spark, monkeypatch):
+    monkeypatch.setattr("shopstrata.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    keys = strained_spark.range(3)
+    for width, is_broadcast in ((10, True), (1000, False)):
+        joined = keys.join(broadcast_if_small(keys.selectExpr("id", f"repeat('x', {width}) AS text")), "id")
+        assert ("Broadcast" in executed_plan(joined)) == is_broadcast
