@@ -31,9 +31,9 @@ def merge_load(store: Store, table: Table, rows: DataFrame, load_id: int) -> boo
     Per key the load offers its newest row, which wins only over an older stored one. Each stored
     row records the load that inserted it, the load that wrote it, and the offers that it turned down.
     """
-    progress, key = f"merged_loads/{table.name}", list(table.key)
+    progress, key = f"merged_load_ranges/{table.name}", list(table.key)
     merged = store.progress(progress, [])
-    if load_id in merged:
+    if any(first <= load_id <= last for first, last in merged):
         return False
     offers = latest(rows.select(table.columns), key).selectExpr(
         "*", f"{load_id:d}L AS first_load", f"{load_id:d}L AS last_load", "0L AS ignored_offers"
@@ -41,11 +41,21 @@ def merge_load(store: Store, table: Table, rows: DataFrame, load_id: int) -> boo
     with scratch_scope():
         if store.has(table.name):
             offers = _weigh_offers(store, table, materialize(offers))
-        store.commit([store.stage_upsert(table.name, offers, key)], progress={progress: [*merged, load_id]})
+        store.commit([store.stage_upsert(table.name, offers, key)], progress={progress: _including(merged, load_id)})
     compact_when_due(store, table.name)
     return True
 
 
+def _including(ranges: Sequence[list[int]], number: int) -> list[list[int]]:
+    """The ranges with one more number. Touching ones are joined, so loads in sequence stay a single range."""
+    joined: list[list[int]] = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and joined[-1][1] == first - 1:
+            first = joined.pop()[0]
+        joined.append([first, last])
+    return joined
+
+
 def _weigh_offers(store: Store, table: Table, offers: DataFrame) -> DataFrame:
     """Per offered key the row to store: the offer, or the held row with one more ignored offer."""
     key = list(table.key)

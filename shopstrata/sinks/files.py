@@ -70,7 +70,11 @@ class TemporaryFolder:
 
 
 def write_parquet(
-    rows: DataFrame, url: str, measures: Mapping[str, Column] | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    url: str,
+    measures: Mapping[str, Column] | None = None,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, Any]:
     """Write a new folder and return `rows` (the count) and the given aggregates, taken in the same pass.
 
@@ -79,5 +83,5 @@ def write_parquet(
     observation = Observation()
     aggregates = [value.alias(name) for name, value in (measures or {}).items()]
     writer = rows.observe(observation, F.expr("count(1) AS rows"), *aggregates).write
-    writer.partitionBy(*partition_by).parquet(url)
+    writer.options(**options or {}).partitionBy(*partition_by).parquet(url)
     return observation.get

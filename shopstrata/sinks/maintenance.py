@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstrata.functions.sql import quoted
 from shopstrata.operators.versions import latest
 from shopstrata.sinks.files import Folder
 from shopstrata.sinks.store import PATCH_NO, Part, Store
@@ -28,21 +32,30 @@ def compact(store: Store, table: str, small_bytes: int = SMALL_PART_BYTES) -> in
         old = [part for part in parts if files.size(part.folder) < small_bytes]
         if len(old) < 2:
             return 0
-        rows, tracked = store.scan(old).hint("rebalance"), _tracked(old)
-        # Sorted files let a reader after recent rows skip the older pages, as it skipped the older parts.
-        new = store.stage(table, rows.sortWithinPartitions(tracked) if tracked else rows, tracked)
+        new = _rewritten(store, store.scan(old), old)
     elif _rows(patches) >= FOLD_AT_SHARE * (_rows(parts) - _rows(patches)):
         old = parts
-        new = store.stage(table, store.read(table), _tracked(old))
+        new = _rewritten(store, store.read(table), old)
     elif len(patches) > 1:
         old, key = patches, patches[0].key
-        new = replace(store.stage(table, latest(store.scan(old), key, PATCH_NO), _tracked(old)), key=key)
+        new = replace(_rewritten(store, latest(store.scan(old), key, PATCH_NO), old), key=key)
     else:
         return 0
     store.commit([new], retire=old)
     return len(old)
 
 
+def _rewritten(store: Store, rows: DataFrame, old: Sequence[Part]) -> Part:
+    """Stage the rows of `old` in an order that lets readers skip pages: by key if they had one, else by age."""
+    table, tracked = old[0].table, _tracked(old)
+    if sort_by := next((part.sorted_by for part in old if part.sorted_by), None):
+        # The hash spreads a hot key over several files.
+        spread = rows.repartitionByRange(sort_by, F.xxhash64(*quoted(*rows.columns)))
+        return store.stage(table, spread, tracked, sort_by)
+    rows = rows.hint("rebalance")
+    return store.stage(table, rows.sortWithinPartitions(tracked) if tracked else rows, tracked)
+
+
 def compact_when_due(store: Store, *tables: str) -> None:
     """Compact each table whose number of parts has reached a multiple of `COMPACT_EVERY`; for frequent writers."""
     for table in tables:

@@ -18,26 +18,41 @@ import copy
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstrata.concurrency import concurrently
 from shopstrata.functions.clock import literal
-from shopstrata.operators.frames import union_all
-from shopstrata.operators.joins import with_key_in
+from shopstrata.operators.frames import literal_table, union_all
+from shopstrata.operators.joins import as_scan_filter, with_key_in
 from shopstrata.operators.versions import latest
+from shopstrata.sinks.catalog import View, patched_view, publish_views, stacked_view
 from shopstrata.sinks.files import Folder, write_parquet
 from shopstrata.sinks.scratch import new_folder
 
 PATCH_NO = "_patch_no"
 REMOVED = "_removed"
 
+# The newest report lines lie in the commit record. Beyond this many, they move to the table `REPORTS`.
+REPORTS, RECENT_REPORT_LINES = "run_reports", 256
+_REPORT_LINE_DDL, _REPORT_PART_LINES = "version bigint, job string, line string", 100_000
+
+# Sorted parts have small pages, so that a reader after one key skips all but a few thousand rows.
+# That pays for the extra job which fetches the keys once the parts have this many rows.
+PAGE_SKIPPING_ROWS = 100_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+_PUBLISHED_AS = "published_as"
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed first. Open the store again and repeat the job."""
@@ -50,6 +65,7 @@ class Part:
     `peaks` holds the greatest value of some columns, so that a reader after recent rows can skip
     the folder. A part with a `key` is a patch: its rows supersede earlier rows with the same key.
     `one_per_key` spares a reader the search for each key's newest row within the part.
+    Each of its files is sorted by the column `sorted_by`, if that is set.
     """
 
     table: str
@@ -59,6 +75,11 @@ class Part:
     peaks: Mapping[str, Any] = field(default_factory=dict)
     key: Sequence[str] = ()
     one_per_key: bool = False
+    sorted_by: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return _column_names(self.schema)
 
     def may_reach(self, column: str, value: Any) -> bool:
         if column not in self.peaks:
@@ -66,6 +87,11 @@ class Part:
         return self.peaks[column] is not None and self.peaks[column] >= _storable(value)
 
 
+@cache
+def _column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 def _storable(value: Any) -> Any:
     """Times are kept as ISO text, which sorts like the times themselves."""
     return str(value) if isinstance(value, datetime) else value
@@ -85,16 +111,29 @@ class Store:
         self.version = 0
         self._parts: list[Part] = []
         self._progress: dict[str, Any] = {}
-        newest = next((name for name in self._log.names_descending() if name.endswith(".json")), None)
-        if newest:
-            self._adopt(self._log.read_text(newest))
+        self._recent_reports: list[dict[str, Any]] = []
+        self._hidden_by: str | None = None
+        if newest := self._newest_version():
+            self._adopt(self._log.read_text(_record_name(newest)))
         self._opened_version = self.version
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last one without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._log.has(_record_name(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _adopt(self, text: str) -> None:
         record = json.loads(text)
         self.version = record["version"]
         self._parts = [Part(**part) for part in record["parts"]]
         self._progress = record["progress"]
+        self._recent_reports = record.get("recent_reports", [])
 
     @property
     def tables(self) -> list[str]:
@@ -110,6 +149,10 @@ class Store:
     def has(self, table: str) -> bool:
         return bool(self.parts(table))
 
+    def columns(self, table: str) -> list[str]:
+        """The columns that any of a table's parts has."""
+        return list({name: None for part in self.parts(table) for name in part.columns})
+
     def written_rows(self, table: str) -> int:
         """The rows in a table's parts, superseded ones included."""
         return sum(part.rows for part in self.parts(table))
@@ -139,16 +182,39 @@ class Store:
         earlier._parts = [part for part in self._parts if part.folder not in later]
         return earlier
 
+    def hiding(self, flag: str) -> Store:
+        """The tables as they are now, for reading without the rows in which the column `flag` is true."""
+        filtered = copy.copy(self)
+        filtered._hidden_by = flag
+        return filtered
+
     def read(self, table: str, *staged: Part) -> DataFrame:
         """A table as committed, or as it will be once the `staged` parts are appended."""
-        return self._patched(table, staged, self.scan)
+        return self._visible(self._patched(table, staged, self.scan))
 
     def read_matching(self, table: str, others: DataFrame, on: str | Sequence[str], *staged: Part) -> DataFrame:
         """The rows of `read` that agree with one of `others` in some of the table's key columns.
 
         The parts are narrowed before the patches are applied, so a few keys never shuffle a large table.
         """
-        return self._patched(table, staged, lambda parts: with_key_in(self.scan(parts), others, on))
+        narrow = self.narrowing(table, others, on)
+        return self._visible(self._patched(table, staged, lambda parts: narrow(self.scan(parts))))
+
+    def narrowing(self, table: str, others: DataFrame, on: str | Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A step that leaves of a table's scan the rows that agree with one of `others`.
+
+        If the table is sorted by one of the columns and `others` has few values there, most pages go unread.
+        """
+        on = [on] if isinstance(on, str) else on
+        ordered = [part for part in self.parts(table) if part.sorted_by in on]
+        if sum(part.rows for part in ordered) < PAGE_SKIPPING_ROWS:
+            return lambda rows: with_key_in(rows, others, on)
+        may_match = as_scan_filter(others, ordered[0].sorted_by)
+        return lambda rows: with_key_in(rows.where(may_match), others, on)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        has_flag = self._hidden_by and self._hidden_by in rows.columns
+        return rows.where(f"{self._hidden_by} IS NOT TRUE") if has_flag else rows
 
     def _patched(self, table: str, staged: Sequence[Part], scan: Callable[[Sequence[Part]], DataFrame]) -> DataFrame:
         parts = [*self.parts(table), *staged]
@@ -177,17 +243,26 @@ class Store:
 
     def reports(self, job: str, schema: str, this_run: bool = False) -> DataFrame:
         """The report lines that `job` has committed: ever, or only since the store was opened."""
-        versions = range(self._opened_version + 1 if this_run else 1, self.version + 1)
-        urls = [f"{self._log.url}/{_record_name(version)}" for version in versions]
-        records = self.spark.read.schema(f"reports struct<{job} array<struct<{schema}>>>").json(urls)
-        return records.select(F.inline(f"reports.{job}"))
-
-    def stage(self, table: str, rows: DataFrame, track: Sequence[str] = ()) -> Part:
-        """Write rows that no reader sees yet, noting the greatest value of each `track` column."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        measured = write_parquet(rows, f"{self.root}/{folder}", {name: F.max(name) for name in track})
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        return Part(table, folder, schema, measured["rows"], {name: _storable(measured[name]) for name in track})
+        lines = literal_table(self.spark, self._recent_reports, _REPORT_LINE_DDL)
+        first = self._opened_version + 1 if this_run else 1
+        if older := self.parts_from(REPORTS, "version", first):
+            lines = self.scan(older).union(lines)
+        own = lines.where(f"job = '{job}' AND version >= {first}")
+        return own.select(F.inline(F.array(F.from_json("line", schema))))
+
+    def stage(self, table: str, rows: DataFrame, track: Sequence[str] = (), sort_by: str | None = None) -> Part:
+        """Write rows that no reader sees yet, noting the greatest value of each `track` column.
+
+        Name in `sort_by` the column by which small batches will look rows up.
+        """
+        folder, types = f"{table}/{uuid.uuid4().hex}", dict(rows.dtypes)
+        peaks = {name: F.max(name) for name in track}
+        peaks |= {name: peaks[name].cast("timestamp_ntz") for name in track if types[name] in ("date", "timestamp")}
+        rows, options = (rows.sortWithinPartitions(sort_by), _SMALL_PAGES) if sort_by else (rows, None)
+        measured = write_parquet(rows, f"{self.root}/{folder}", peaks, options=options)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        noted = {name: _storable(measured[name]) for name in track}
+        return Part(table, folder, schema, measured["rows"], noted, sorted_by=sort_by)
 
     def stage_all(self, tables: Mapping[str, DataFrame], track: Sequence[str] = ()) -> list[Part]:
         return concurrently(self.spark, lambda name: self.stage(name, tables[name], track), tables)
@@ -198,12 +273,13 @@ class Store:
         """Stage rows, one per key, that insert or replace their key, or delete it where `remove` holds.
 
         Only these rows are written, however large the table is. Compaction folds them in later.
+        They are sorted by the key's first column.
         """
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         if not self.has(table):
-            return self.stage(table, rows.where(~removed), track)
+            return self.stage(table, rows.where(~removed), track, key[0])
         patch = rows.withColumns({PATCH_NO: F.lit(self.version + 1).cast("long"), REMOVED: removed})
-        return replace(self.stage(table, patch, track), key=list(key))
+        return replace(self.stage(table, patch, track, key[0]), key=list(key))
 
     def commit(
         self,
@@ -218,16 +294,56 @@ class Store:
             parts = [part for part in self._parts if part.folder not in retired]
             shapes = {(part.table, part.schema) for part in parts}
             parts += [part for part in append if part.rows or (part.table, part.schema) not in shapes]
+            recent = self._recent_reports + [
+                {"version": self.version + 1, "job": job, "line": json.dumps(line, default=str)}
+                for job, lines in (reports or {}).items()
+                for line in lines
+            ]
+            if len(recent) > RECENT_REPORT_LINES:
+                parts, recent = self._with_reports_stored(parts, recent), []
             record = {
                 "version": self.version + 1,
                 "parts": [asdict(part) for part in parts],
                 "progress": {**self._progress, **(progress or {})},
-                "reports": reports or {},
+                "recent_reports": recent,
             }
             text = json.dumps(record, default=str)
             if not self._log.publish_text(_record_name(self.version + 1), text):
                 raise CommitConflict(f"{self.root} has changed since it was opened")
             self._adopt(text)
+            self._publish()
+
+    def _with_reports_stored(self, parts: list[Part], lines: Sequence[Mapping[str, Any]]) -> list[Part]:
+        """Rewrite the last part of `REPORTS` with the lines added, or start a new one if it is full."""
+        unfilled = [part for part in parts if part.table == REPORTS and part.rows < _REPORT_PART_LINES]
+        added = literal_table(self.spark, lines, _REPORT_LINE_DDL)
+        rows = self.scan(unfilled).union(added) if unfilled else added
+        return [*(part for part in parts if part not in unfilled), self.stage(REPORTS, rows.coalesce(1), ["version"])]
+
+    def publish_as(self, schema: str) -> None:
+        """Show the tables as the views `<schema>.<table>` of the session's catalog, now and after every commit."""
+        if self.progress(_PUBLISHED_AS) != schema:
+            self.commit(progress={_PUBLISHED_AS: schema})
+        with self._lock:
+            self._publish()
+
+    def _publish(self) -> None:
+        if schema := self.progress(_PUBLISHED_AS):
+            views = {table: self._view(table) for table in self.tables}
+            publish_views(self.spark, schema, self.root, self.version, views)
+
+    def _view(self, table: str) -> View:
+        """What `read` does, as SQL over the files."""
+
+        def stacked(parts: Iterable[Part]) -> View:
+            folders = defaultdict(list)
+            for part in parts:
+                folders[part.schema].append(part.folder)
+            return stacked_view(self.root, [(_column_names(schema), some) for schema, some in folders.items()])
+
+        base = stacked(part for part in self.parts(table) if not part.key)
+        patches = [part for part in self.parts(table) if part.key and part.rows]
+        return patched_view(base, stacked(patches), patches[0].key, PATCH_NO, REMOVED) if patches else base
 
     def replace_tables(self, tables: Mapping[str, DataFrame], track: Sequence[str] = ()) -> None:
         """Give the named tables new contents, all in one commit."""

@@ -13,6 +13,7 @@ from shopstrata.concurrency import together
 from shopstrata.functions.money import item_amount, out_of_balance, total
 from shopstrata.operators.frames import named, union_all
 from shopstrata.operators.joins import lookup
+from shopstrata.operators.versions import earliest
 from shopstrata.schema import COMMITTED_AT, ITEMS, ORDERS, PAYMENTS, REVIEWS, UPDATED_AT
 from shopstrata.sinks.merge import stage_newest
 from shopstrata.sinks.scratch import materialize
@@ -25,6 +26,9 @@ ORDER_ARRIVALS = "order_arrivals"
 PENDING_REVIEWS = "pending_reviews"
 RELEASED_REVIEWS = "released_reviews"
 
+# Stored rows are sorted by the first column of their key, and batches look reviews up by order.
+_REVIEW_BY_ORDER = ("order_id", "review_id")
+
 
 def _read_lines(landing: Landing) -> DataFrame:
     return union_all(
@@ -78,7 +82,9 @@ def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
         return union_all([fresh, *stored])
 
     new_orders = batch.where("review_id IS NULL").select("order_id", "arrived_at")
-    orders = known(new_orders, ORDER_ARRIVALS).groupBy("order_id").agg(F.min("arrived_at").alias("order_arrived_at"))
+    sightings = known(new_orders.withColumn("is_new", F.lit(True)), ORDER_ARRIVALS)
+    arrivals = materialize(earliest(sightings, ORDERS.key, "arrived_at", "is_new NULLS FIRST"))
+    orders = arrivals.selectExpr("order_id", "arrived_at AS order_arrived_at")
     reviews = _per_key(known(batch.where("review_id IS NOT NULL"), PENDING_REVIEWS, RELEASED_REVIEWS))
     matched = materialize(
         lookup(reviews, orders, "order_id").selectExpr(
@@ -90,9 +96,9 @@ def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
     is_released = F.expr("state = 'released'")
     return together(
         store.spark,
-        lambda: store.stage(ORDER_ARRIVALS, new_orders),
-        lambda: store.stage_upsert(RELEASED_REVIEWS, matched.where(is_released), REVIEWS.key),
-        lambda: store.stage_upsert(PENDING_REVIEWS, matched, REVIEWS.key, remove=is_released),
+        lambda: store.stage_upsert(ORDER_ARRIVALS, arrivals.where("is_new").drop("is_new"), ORDERS.key),
+        lambda: store.stage_upsert(RELEASED_REVIEWS, matched.where(is_released), _REVIEW_BY_ORDER),
+        lambda: store.stage_upsert(PENDING_REVIEWS, matched, _REVIEW_BY_ORDER, remove=is_released),
     )
 
 

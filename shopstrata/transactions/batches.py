@@ -62,7 +62,7 @@ def apply_batches(store: Store, messages: DataFrame, updates: DataFrame, parents
         def stage(table: Table) -> Part:
             if table is ORDERS:
                 return store.stage_upsert(table.name, rows[table], table.key)
-            return store.stage(table.name, rows[table])
+            return store.stage(table.name, rows[table], sort_by="order_id")
 
         store.commit([log, *concurrently(spark, stage, ORDER_TABLES)])
     compact_when_due(store, BATCH_LOG, *(table.name for table in ORDER_TABLES))
@@ -121,7 +121,11 @@ def order_batch_commit(spark: SparkSession, folder: str, root: str | None = None
     """Apply the incoming batches to the four order tables, each all or nothing, and report their counts."""
     archive, store = Archive(spark, folder), Store(spark, root)
     if not store.has(ORDERS.name):
-        store.replace_tables({table.name: archive.current(table) for table in ORDER_TABLES})
+
+        def stage(table: Table) -> Part:
+            return store.stage(table.name, archive.current(table), sort_by="order_id")
+
+        store.commit(concurrently(spark, stage, ORDER_TABLES))
     parents = {table: archive.history(table) for table in PARENT_TABLES}
     apply_batches(store, archive.incoming_orders(), archive.status_updates(), parents)
     return store.read(BATCH_LOG)

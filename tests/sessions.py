@@ -1,8 +1,9 @@
-"""Sessions with settings of their own."""
+"""Sessions with settings of their own, and what their jobs read."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -12,3 +13,17 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs that `work` starts read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -9,11 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata.operators.frames import literal_table
 from shopstrata.schema import ORDERS, UPDATED_AT
+from shopstrata.sinks.files import Folder
 from shopstrata.sinks.maintenance import compact, unused_folders
 from shopstrata.sinks.merge import stage_newest, stage_unseen
 from shopstrata.sinks.scratch import materialize, scratch_scope
-from shopstrata.sinks.store import CommitConflict, Store
+from shopstrata.sinks.store import RECENT_REPORT_LINES, CommitConflict, Store
 from tests.compare import executed_plan
 from tests.rows import day, frame, order, values
 
@@ -100,7 +102,7 @@ def test_a_small_late_batch_does_not_shuffle_the_stored_rows(spark, store, monke
     stored = [order(f"o{number}", day(2)) for number in range(100)]
     store.commit([stage_unseen(store, "t", frame(spark, ORDERS, stored), ORDERS.key)])
     staged = []
-    monkeypatch.setattr(store, "stage", lambda table, rows, track: staged.append(rows))
+    monkeypatch.setattr(store, "stage", lambda table, rows, **_: staged.append(rows))
     stage_unseen(store, "t", frame(spark, ORDERS, [stored[0], order("o1", day(1))]), ORDERS.key)
     assert values(staged[0], "order_id") == ["o1"]
     assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(staged[0]))
@@ -156,3 +158,31 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
         assert exists(inner)
         raise RuntimeError
     assert (exists(outer), exists(inner)) == (True, False)
+
+
+def test_a_long_history_is_opened_and_reported_without_touching_every_commit(store, monkeypatch):
+    for number in range(600):
+        store.commit(reports={"job": [{"number": number}]})
+
+    touched = []
+    for method in ("has", "read_text"):
+        real = getattr(Folder, method)
+        monkeypatch.setattr(Folder, method, lambda self, name, real=real: touched.append(name) or real(self, name))
+    monkeypatch.delattr(Folder, "names_descending")
+    reader = reopened(store)
+    report = reader.reports("job", "number int")
+    assert (reader.version, values(report)) == (600, list(range(600)))
+    assert len(touched) < 25 and len(report.inputFiles()) == 1
+
+    reader.commit(reports={"job": [{"number": -1}] * (RECENT_REPORT_LINES + 1)})
+    assert set(values(reader.reports("job", "number int", this_run=True))) == {-1}
+
+
+def test_pushed_keys_may_hold_any_text(spark, store, monkeypatch):
+    monkeypatch.setattr("shopstrata.sinks.store.PAGE_SKIPPING_ROWS", 1)
+    keys = ["", "${spark.app.name}", "back\\slash", "it's", "line\nbreak"]
+    wanted = literal_table(spark, [{"key": key} for key in keys], "key string")
+    store.commit([store.stage_upsert("t", wanted.union(spark.range(300).selectExpr("string(id)")), ["key"])])
+    assert values(store.read_matching("t", wanted, "key")) == keys
+    assert store.read_matching("t", wanted.limit(0), "key").count() == 0
+    assert store.read_matching("t", store.read("t"), "key").count() == 305

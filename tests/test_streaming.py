@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,15 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from shopstrata.bronze.loader import LOAD_ID, Bronze
 from shopstrata.bronze.volumes import daily_volumes
+from shopstrata.functions.sql import clock_time
 from shopstrata.schema import ITEMS, ORDERS, REVIEWS, UPDATED_AT
 from shopstrata.sinks import maintenance
 from shopstrata.sinks.store import Store
 from shopstrata.streaming.fanout import ORDER_FANOUT, REJECTED, message_receipts
 from shopstrata.streaming.ingest import bronze_ingest, distinct_versions, silver_upsert
-from shopstrata.streaming.matching import OPEN_ORDERS, PAYMENT_MATCHING, REVIEWS_AWAIT_ORDERS, review_states
+from shopstrata.streaming.matching import (
+    OPEN_ORDERS,
+    ORDER_ARRIVALS,
+    PAYMENT_MATCHING,
+    REVIEWS_AWAIT_ORDERS,
+    review_states,
+)
 from shopstrata.streaming.monitors import ALERTS, COUNTERS, QUALITY_COUNTERS, STATUS_ALERTS
 from shopstrata.streaming.runner import Landing, StreamJob, batch_report, run
 from tests.rows import SCHEMAS, day, frame, item, message, order, payment, review, values, write_rows
+from tests.sessions import rows_scanned
 
 
 class Feed:
@@ -147,3 +156,30 @@ def test_a_review_waits_for_its_order_across_restarts(feed):
     assert states_after(reviews=[review("r", "a", 2, updated_at=day(3))]) == [(2, "pending", None)]
     assert states_after(shop_orders=[order("a", day(8))]) == [(2, "released", day(8))]
     assert states_after(shop_orders=[order("a", day(5))], reviews=[review("r", "a", 1)]) == [(2, "released", day(5))]
+
+
+def test_a_known_order_is_stored_again_only_if_it_arrived_earlier(feed):
+    for stamp in (day(5), day(5), day(8), day(2)):
+        store = feed.deliver(REVIEWS_AWAIT_ORDERS, shop_orders=[order("a", stamp)])
+    assert (values(store.read(ORDER_ARRIVALS)), store.written_rows(ORDER_ARRIVALS)) == ([("a", day(2))], 2)
+
+
+# Per stream, the columns besides order and stamp that its micro-batches have.
+BATCH_COLUMNS = {
+    STATUS_ALERTS: ["'shipped' AS order_status"],
+    PAYMENT_MATCHING: ["true AS is_item", "1 AS position", "10.00 AS amount"],
+    REVIEWS_AWAIT_ORDERS: ["if(id % 2 = 0, 'r', NULL) AS review_id", "5S AS review_score", "updated_at AS arrived_at"],
+}
+
+
+@pytest.mark.parametrize("job", BATCH_COLUMNS, ids=lambda job: job.name)
+def test_a_late_row_of_one_order_reads_a_small_share_of_the_state(compiled_spark, job):
+    def batch(start: int, end: int, stamp: datetime):
+        ids = compiled_spark.range(start, end, numPartitions=1)
+        rows = ids.selectExpr("id", "md5(string(id DIV 2)) AS order_id", f"{clock_time(stamp)} AS {UPDATED_AT}")
+        return rows.selectExpr("*", *BATCH_COLUMNS[job]).drop("id")
+
+    store = Store(compiled_spark)
+    job.apply(store, batch(0, 1_200_000, day(9)), 0)
+    state_rows = sum(map(store.written_rows, store.tables))
+    assert rows_scanned(compiled_spark, lambda: job.apply(store, batch(776, 778, day(2)), 1)) < 0.1 * state_rows
