@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,13 @@ def versions_at_risk(lags: DataFrame, lookback_minutes: Sequence[int]) -> DataFr
     )
 
 
+def sufficient_lookback(archive: Archive, tables: Sequence[Table]) -> timedelta:
+    """A lookback with which loads at any moments miss none of the archive's commits: the spread of their delays."""
+    delay = micros_between(UPDATED_AT, COMMITTED_AT)
+    stamps = union_all(archive.history(table).select(UPDATED_AT, COMMITTED_AT) for table in tables)
+    return timedelta(microseconds=stamps.agg(F.max(delay) - F.min(delay)).first()[0] or 0)
+
+
 def cursor_health(histories: Mapping[Table, DataFrame]) -> DataFrame:
     """Per table: how many versions tie on a stamp, and how far newer commits overtook older stamps."""
     lags = commit_lags(histories)

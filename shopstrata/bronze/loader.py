@@ -17,12 +17,13 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.overlap import mark_known
+from shopstrata.bronze.overlap import find_unseen
 from shopstrata.concurrency import concurrently, describe_error
 from shopstrata.functions.identity import row_hash
 from shopstrata.functions.sql import Sql, clock_time, quoted
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, UPDATED_AT, Table
 from shopstrata.sinks.maintenance import compact_when_due
+from shopstrata.sinks.scratch import scratch_scope
 from shopstrata.sinks.store import Part, Store
 from shopstrata.sources.base import Source
 
@@ -34,13 +35,13 @@ ROW_HASH = "_row_hash"
 _COUNTS = {
     "rows_read": "count(1)",
     "rows_null_cursor": "count_if(_class = 'null_cursor')",
-    "rows_known": "count_if(_class = 'known')",
     "rows_behind": "count_if(_class = 'behind')",
     "rows_recovered": "count_if(_class = 'recovered')",
 }
 _REPORT_DDL = (
     "table_name string, load_id bigint, status string, error string, run_ok boolean, "
     "cursor_from timestamp_ntz, cursor_to timestamp_ntz, rows_new bigint, bronze_rows bigint, "
+    "new_columns string, rows_known bigint, "
     + ", ".join(f"{name} bigint" for name in _COUNTS)
 )
 
@@ -49,15 +50,18 @@ _REPORT_DDL = (
 class Cursor:
     """How a load finds new rows.
 
-    `lookback` also takes rows that far below the watermark, for transactions that commit after
-    newer ones; None takes all. `count_behind` reads the whole source to count the rows that lie
-    further back and so stay out.
+    `column` replaces each table's own cursor. `lookback` also takes rows that far below the watermark,
+    for transactions that commit after newer ones; None takes all. `count_behind` reads the whole source
+    to count the rows that lie further back and so stay out.
     """
 
-    column: str = UPDATED_AT
+    column: str | None = None
     lookback: timedelta | None = timedelta(0)
     count_behind: bool = False
 
+    def of(self, table: Table) -> str:
+        return self.column or table.cursor
+
 
 BY_STAMP = Cursor()
 
@@ -96,6 +100,10 @@ def backfill_progress(table: Table) -> str:
     return f"backfill/{table.name}"
 
 
+def _added_columns_progress(table: Table) -> str:
+    return f"added_columns/{table.name}"
+
+
 def with_lineage(rows: DataFrame, load_id: int) -> DataFrame:
     """Add the load that brought each row, and a hash of its content that a mere restamp leaves alone."""
     content = [name for name in rows.columns if name not in (UPDATED_AT, COMMITTED_AT)]
@@ -103,14 +111,13 @@ def with_lineage(rows: DataFrame, load_id: int) -> DataFrame:
 
 
 def _row_class(cursor: str, floor: datetime | None, watermark: datetime | None) -> Sql:
-    """What a load does with a source row. It appends the 'fresh' ones and those 'recovered' by the lookback."""
+    """What a load does with an unseen row. It appends the 'fresh' ones and those 'recovered' by the lookback."""
 
     def below(bound: datetime | None) -> Sql:
         return "false" if bound is None else f"`{cursor}` < {clock_time(bound)}"
 
     return f"""CASE
         WHEN `{cursor}` IS NULL THEN 'null_cursor'
-        WHEN _known THEN 'known'
         WHEN {below(floor)} THEN 'behind'
         WHEN {below(watermark)} THEN 'recovered'
         ELSE 'fresh'
@@ -129,8 +136,12 @@ class Bronze:
         written = (self.store.peak(table.name, LOAD_ID) or 0 for table in ALL_TABLES)
         return max(self.store.progress("load_id", 0), *written)
 
-    def watermark(self, table: Table, cursor: str = UPDATED_AT) -> datetime | None:
-        return self.store.newest(table.name, cursor)
+    def watermark(self, table: Table, cursor: str | None = None) -> datetime | None:
+        return self.store.newest(table.name, cursor or table.cursor)
+
+    def added_columns(self, table: Table) -> dict[str, int]:
+        """The columns that the source has gained since the table's first load, each with the load that noticed it."""
+        return self.store.progress(_added_columns_progress(table), {})
 
     def backfill_slices(self, table: Table) -> list[dict] | None:
         """The planned slices of the table's backfill, if it has one. Those that are loaded have a `load_id`."""
@@ -154,12 +165,13 @@ class Bronze:
         return load
 
     def stage(self, source: Source, tables: Sequence[Table] = ALL_TABLES, cursor: Cursor = BY_STAMP) -> Load:
-        """Write the next load's rows, one Spark job per table and all at once. Nobody sees them until `commit`."""
+        """Write the next load's rows, all tables at once. Nobody sees them until `commit`."""
         load_id = self.last_load_id + 1
 
         def attempt(table: Table) -> TableLoad:
             try:
-                return self._stage_table(source, table, cursor, load_id)
+                with scratch_scope():
+                    return self._stage_table(source, table, cursor, load_id)
             except Exception as error:
                 log.error("Load %d of %s failed: %s", load_id, table.name, error)
                 return TableLoad(table, error=describe_error(error))
@@ -177,9 +189,14 @@ class Bronze:
         if load.load_id != self.last_load_id + 1:
             raise ValueError(f"Load {load.load_id} was staged before load {self.last_load_id} was committed")
         parts = [table.part for table in load.tables if table.part]
+        added = {
+            _added_columns_progress(each.table): self.added_columns(each.table) | dict.fromkeys(names, load.load_id)
+            for each in load.tables
+            if (names := self._new_columns(each))
+        }
         self.store.commit(
             [*parts, *also],
-            progress={**(progress or {}), "load_id": load.load_id},
+            progress={**(progress or {}), **added, "load_id": load.load_id},
             reports={"bronze": [self._report_line(load, table) for table in load.tables]},
         )
         log.info("Load %d committed %d new rows", load.load_id, sum(part.rows for part in parts))
@@ -188,22 +205,33 @@ class Bronze:
     def _stage_table(self, source: Source, table: Table, cursor: Cursor, load_id: int) -> TableLoad:
         if any("load_id" not in piece for piece in self.backfill_slices(table) or ()):
             raise ValueError("finish the backfill first; its open slices would repeat this load's rows")
-        watermark = self.watermark(table, cursor.column)
+        column = cursor.of(table)
+
+        def extract(since: datetime | None) -> DataFrame:
+            rows = source.extract(table, column, since)
+            if not dict(rows.dtypes).get(column, "").startswith(("timestamp", "date")):
+                raise ValueError(f"the cursor {column} is not a time column of the source")
+            # Nothing vouches for the key of an undeclared table, so its exact copies are dropped here.
+            return rows if table.fields else rows.distinct()
+
+        watermark = self.watermark(table, column)
         floor = None if watermark is None or cursor.lookback is None else watermark - cursor.lookback
-        since = None if cursor.count_behind else floor
-        rows = source.extract(table, cursor.column, since)
-        marked = mark_known(self.store, table, rows, cursor.column, since)
+        unseen = find_unseen(self.store, table, extract, column, None if cursor.count_behind else floor)
 
         observed = Observation()
-        classified = marked.rows.selectExpr("*", f"{_row_class(cursor.column, floor, watermark)} AS _class")
+        classified = unseen.rows.selectExpr("*", f"{_row_class(column, floor, watermark)} AS _class")
         counted = classified.observe(observed, *[F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()])
-        new_rows = counted.where("_class IN ('fresh', 'recovered')").selectExpr(quoted(*rows.columns))
-        part = self.store.stage(table.name, with_lineage(new_rows, load_id), track=[cursor.column, LOAD_ID])
-        counts = Counter(observed.get) + Counter(rows_read=marked.passed_over, rows_known=marked.passed_over)
-        return TableLoad(table, replace(part, one_per_key=True), counts)
+        new_rows = counted.where("_class IN ('fresh', 'recovered')").selectExpr(quoted(*unseen.rows.columns))
+        part = self.store.stage(table.name, with_lineage(new_rows, load_id), track=[column, LOAD_ID])
+        counts = Counter(observed.get) + Counter(rows_read=unseen.known, rows_known=unseen.known)
+        return TableLoad(table, replace(part, one_per_key=bool(table.fields)), counts)
+
+    def _new_columns(self, loaded: TableLoad) -> list[str]:
+        stored = self.store.columns(loaded.table.name)
+        return [name for name in loaded.part.columns if name not in stored] if stored and loaded.part else []
 
     def _report_line(self, load: Load, loaded: TableLoad) -> dict[str, Any]:
-        name, column, part = loaded.table.name, load.cursor.column, loaded.part
+        name, column, part = loaded.table.name, load.cursor.of(loaded.table), loaded.part
         cursor_from = self.store.peak(name, column)
         rows_new = part.rows if part else 0
         return {
@@ -216,5 +244,6 @@ class Bronze:
             "cursor_to": max(filter(None, [cursor_from, part and part.peaks[column]]), default=None),
             "rows_new": rows_new,
             "bronze_rows": self.store.written_rows(name) + rows_new,
-            **{count: loaded.counts.get(count, 0) for count in _COUNTS},
+            "new_columns": ",".join(self._new_columns(loaded)),
+            **{count: loaded.counts.get(count, 0) for count in ("rows_known", *_COUNTS)},
         }

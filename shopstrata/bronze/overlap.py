@@ -1,68 +1,54 @@
 """Recognising the source rows that bronze already holds.
 
-A load's range overlaps bronze from its start up to the watermark. Where that stretch lies in small
-parts, Spark broadcasts it and one join settles all rows. Otherwise the same join would shuffle every
-new row too. And a table that has not changed since its bulk load overlaps whole, on every run.
+A load's range overlaps bronze from its start up to the watermark, and a table that has not changed
+since its bulk load overlaps whole, on every run. So only the key and cursor of that stretch are
+compared. Whole rows are fetched for those that turn out to be missing, and beyond the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from shopstrata.functions.identity import row_hash
-from shopstrata.functions.sql import clock_time
+from shopstrata.functions.sql import clock_time, quoted
+from shopstrata.operators.joins import broadcast_if_small
 from shopstrata.schema import Table
 from shopstrata.sinks.store import Store
 
-# An overlap is large if the parts that it lies in have more rows than this setting.
-LARGE_OVERLAP_SETTING = "spark.shopstrata.largeOverlapRows"
-DEFAULT_LARGE_OVERLAP = 1_000_000
-
 
 @dataclass(frozen=True)
-class MarkedRows:
-    """Source rows with `_known`, and the number of further rows that are all known and need no second look."""
+class Unseen:
+    """The source rows that bronze lacks, and the number of those that it holds."""
 
     rows: DataFrame
-    passed_over: int = 0
+    known: int = 0
 
 
-def mark_known(store: Store, table: Table, rows: DataFrame, cursor: str, since: datetime | None) -> MarkedRows:
-    """Find which of the source's rows from `since` on bronze holds with the same key and cursor value."""
-    watermark, identity = store.newest(table.name, cursor), [*table.key, cursor]
+def find_unseen(
+    store: Store, table: Table, extract: Callable[[datetime | None], DataFrame], cursor: str, since: datetime | None
+) -> Unseen:
+    """Compare the source from `since` on with bronze, by key and cursor value. `extract` reads it from a bound on."""
+    watermark = store.newest(table.name, cursor)
     if watermark is None:
-        return MarkedRows(_unknown(rows))
-    if since is None:
-        return MarkedRows(_looked_up(rows, store.read(table.name), identity))
-
-    stored = store.scan_from(table.name, cursor, since)
-    limit = int(store.spark.conf.get(LARGE_OVERLAP_SETTING, str(DEFAULT_LARGE_OVERLAP)))
-    if sum(part.rows for part in store.parts_from(table.name, cursor, since)) <= limit:
-        return MarkedRows(_looked_up(rows, stored, identity))
-
-    overlap = rows.where(f"`{cursor}` <= {clock_time(watermark)}")
-    beyond = _unknown(rows.where(f"`{cursor}` > {clock_time(watermark)} OR `{cursor}` IS NULL"))
-    repeated = _count_if_identical(overlap, stored, identity)
-    if repeated is not None:
-        return MarkedRows(beyond, passed_over=repeated)
-    return MarkedRows(beyond.unionByName(_looked_up(overlap, stored, identity)))
-
-
-def _unknown(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "false AS _known")
-
-
-def _looked_up(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    return rows.join(stored.selectExpr(*identity, "true AS _known"), list(identity), "left")
-
-
-def _count_if_identical(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> int | None:
-    """The number of rows if both sides agree in it and in a 64-bit checksum. Reads only `identity`, unshuffled."""
-    hashed = f"{row_hash(identity)} AS hash"
-    both = rows.selectExpr(hashed, "true AS in_source").union(stored.selectExpr(hashed, "false"))
-    in_source, in_both, difference = both.selectExpr("count_if(in_source)", "count(1)", "bit_xor(hash)").first()
-    return in_source if in_both == 2 * in_source and not difference else None
+        return Unseen(extract(since))
+
+    beyond = watermark + timedelta(microseconds=1)
+    overlap = extract(since).where(f"`{cursor}` < {clock_time(beyond)}")
+    stored = store.read(table.name) if since is None else store.scan_from(table.name, cursor, since)
+    # As a struct, a version matches itself even where a key is null.
+    version = F.struct(*quoted(*table.key, cursor))
+    held = stored.select(version.alias("_version"), F.lit(True).alias("_known")).distinct()
+
+    counts = Observation()
+    compared = overlap.select(version.alias("_version")).join(held, "_version", "left")
+    compared = compared.observe(counts, F.count("*").alias("all"), F.count("_known").alias("known"))
+    missing = broadcast_if_small(compared.where("_known IS NULL").select("_version"))
+
+    rows = extract(beyond)
+    if counts.get["known"] < counts.get["all"]:
+        rows = rows.unionByName(overlap.join(missing, version == F.col("_version"), "left_semi"))
+    return Unseen(rows, counts.get["known"])

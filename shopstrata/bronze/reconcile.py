@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopstrata.bronze.loader import LOAD_ID, ROW_HASH, Bronze, Cursor, TableLoad
 from shopstrata.bronze.replay import SCHEDULE, replay
 from shopstrata.concurrency import concurrently
+from shopstrata.functions.identity import fingerprint
 from shopstrata.operators.frames import literal_table
-from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
+from shopstrata.schema import ALL_TABLES, COMMITTED_AT, UPDATED_AT, Table
 from shopstrata.sinks.store import Part
 from shopstrata.sources.archive import Archive, Moment
 from shopstrata.sources.base import Source
@@ -63,10 +64,12 @@ def audit_reload(bronze: Bronze, load_id: int, tables: Sequence[Table] = ALL_TAB
     store = bronze.store
 
     def audit(table: Table) -> tuple[Part, dict]:
-        keys = bronze.read(table).where(f"{LOAD_ID} <= {load_id:d}").groupBy(*table.key)
+        versions = bronze.read(table).where(f"{LOAD_ID} <= {load_id:d}")
+        content = fingerprint(versions.drop(UPDATED_AT, COMMITTED_AT, LOAD_ID, ROW_HASH).columns)
+        keys = versions.select(*table.version_key, LOAD_ID, content.alias("content")).groupBy(*table.key)
         contents = keys.agg(
-            F.expr(f"max_by({ROW_HASH}, {UPDATED_AT}) FILTER (WHERE {LOAD_ID} < {load_id:d}) AS old"),
-            F.expr(f"max({ROW_HASH}) FILTER (WHERE {LOAD_ID} = {load_id:d}) AS new"),
+            F.expr(f"max_by(content, {UPDATED_AT}) FILTER (WHERE {LOAD_ID} < {load_id:d}) AS old"),
+            F.expr(f"max(content) FILTER (WHERE {LOAD_ID} = {load_id:d}) AS new"),
         )
         counts = Observation()
         compared = contents.observe(

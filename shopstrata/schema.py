@@ -33,11 +33,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """One source table. Besides its `fields` it has `updated_at`, set by every write."""
+    """One source table. Besides its `fields` it has `updated_at`, set by every write.
+
+    A table without `fields` is undeclared. Bronze can still load it by its `cursor`, with whatever
+    columns the source has.
+    """
 
     name: str
     key: tuple[str, ...]
-    fields: tuple[Field, ...]
+    fields: tuple[Field, ...] = ()
+    cursor: str = UPDATED_AT
 
     @property
     def field_names(self) -> list[str]:

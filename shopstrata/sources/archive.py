@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators.versions import latest
 from shopstrata.schema import COMMITTED_AT, MESSAGE_DDL, STATUS_UPDATE_DDL, TIME, UPDATED_AT, Table
-from shopstrata.sources.base import from_cursor
+from shopstrata.sources.base import Source, from_cursor
 
 # A moment in an archive. None stands for "after the last commit".
 Moment = datetime | None
@@ -26,7 +26,7 @@ MID_FEBRUARY = datetime(2019, 2, 15)
 
 
 @dataclass(frozen=True)
-class Archive:
+class Archive(Source):
     """The tables `<folder>/<name>.parquet`, as far as they were committed at `as_of`."""
 
     spark: SparkSession

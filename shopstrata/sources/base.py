@@ -18,6 +18,10 @@ class Source(Protocol):
         Rows with a null cursor come along too, so that a load can count what it cannot reach.
         """
 
+    def keys(self, table: Table) -> DataFrame:
+        """The key of every row that the table has now."""
+        return self.extract(table, table.cursor).select(*table.key)
+
 
 def from_cursor(rows: DataFrame, cursor: str, since: datetime | None) -> DataFrame:
     """The cursor range of `Source.extract`, as a filter that Spark pushes into the scan."""

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.schema import UPDATED_AT, Table
 from shopstrata.sinks.store import Store
-from shopstrata.sources.base import from_cursor
+from shopstrata.sources.base import Source, from_cursor
 
 
 @dataclass(frozen=True)
-class SnapshotSource:
+class SnapshotSource(Source):
     """A dump of the database as `<folder>/<name>.parquet`, one row per key."""
 
     spark: SparkSession
@@ -24,7 +24,7 @@ class SnapshotSource:
 
 
 @dataclass(frozen=True)
-class StoreSource:
+class StoreSource(Source):
     """The tables that the seed and the order batches maintain in a store."""
 
     store: Store

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shopstrata.bronze.overlap import LARGE_OVERLAP_SETTING
 from shopstrata.operators.skew import CROWDED_ROWS_SETTING
 from shopstrata.session import build_session
 from shopstrata.sinks.store import Store
@@ -52,7 +51,6 @@ def strained_spark(spark: SparkSession) -> SparkSession:
         spark,
         {
             CROWDED_ROWS_SETTING: "3",
-            LARGE_OVERLAP_SETTING: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -62,6 +60,8 @@ def strained_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,17 +6,20 @@ from datetime import timedelta
 
 import pytest
 
+from shopstrata.bronze import loader
 from shopstrata.bronze.backfill import backfill, loaded_slices
 from shopstrata.bronze.loader import LOAD_ID, ROW_HASH, Bronze, Cursor, LoadFailed
-from shopstrata.bronze.overlap import mark_known
+from shopstrata.bronze.overlap import find_unseen
 from shopstrata.bronze.reconcile import audit_reload, reconcile
 from shopstrata.bronze.replay import replay
 from shopstrata.bronze.volumes import item_load_totals
-from shopstrata.schema import ITEMS, ORDERS, PAYMENTS, TRANSLATIONS, UPDATED_AT
+from shopstrata.operators.frames import literal_table
+from shopstrata.schema import ITEMS, ORDERS, PAYMENTS, TRANSLATIONS, UPDATED_AT, Table
 from shopstrata.sinks import maintenance
 from shopstrata.sinks.maintenance import compact
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
+from shopstrata.sources.base import from_cursor
 from shopstrata.sources.drift import schema_drift
 from shopstrata.sources.snapshot import SnapshotSource
 from tests.compare import executed_plan
@@ -43,18 +46,51 @@ def test_frequent_loads_are_compacted_and_keep_their_load_ids_and_watermark(orde
     assert (len(bronze.store.parts(ORDERS.name)), bronze.watermark(ORDERS)) == (1, day(4))
 
 
-def test_a_large_tie_is_passed_over_only_while_it_holds_the_same_keys(strained_spark):
-    def orders(*order_ids: str):
-        return frame(strained_spark, ORDERS, map(order, order_ids))
+def test_a_tie_is_read_whole_only_if_it_holds_keys_that_bronze_lacks(strained_spark):
+    def unseen_among(*order_ids: str):
+        rows = frame(strained_spark, ORDERS, map(order, order_ids))
+        return find_unseen(store, ORDERS, lambda since: from_cursor(rows, UPDATED_AT, since), UPDATED_AT, BULK_LOAD)
 
     store = Store(strained_spark)
-    Bronze(store).append(ORDERS, orders("a", "b"))
-    unchanged = mark_known(store, ORDERS, orders("b", "a"), UPDATED_AT, BULK_LOAD)
-    assert (unchanged.passed_over, values(unchanged.rows)) == (2, [])
+    Bronze(store).append(ORDERS, frame(strained_spark, ORDERS, map(order, "ab")))
+    unchanged = unseen_among("b", "a")
+    assert (unchanged.known, values(unchanged.rows)) == (2, [])
     assert "Exchange" not in executed_plan(unchanged.rows)
 
-    swapped = mark_known(store, ORDERS, orders("a", "c"), UPDATED_AT, BULK_LOAD)
-    assert (swapped.passed_over, values(swapped.rows, "order_id", "_known")) == (0, [("a", True), ("c", None)])
+    swapped = unseen_among("a", "c")
+    assert (swapped.known, values(swapped.rows, "order_id")) == (1, ["c"])
+
+
+def test_copies_in_bronze_do_not_multiply_the_counts(spark, store, order_archive):
+    bronze = Bronze(store)
+    bronze.append(ORDERS, frame(spark, ORDERS, map(order, "abab")))
+    assert values(reconcile(bronze, order_archive(order("a"), order("b")), [ORDERS])) == [(ORDERS.name, 2, 0, 0, 2, 4)]
+
+
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp", "date"])
+def test_an_undeclared_table_needs_only_a_name_a_key_and_a_cursor(spark, store, tmp_path, time_type):
+    visits, bronze = Table("visits", key=("id",), cursor="seen"), Bronze(store)
+    first = [(1, day(1), "a"), (1, day(1), "a"), (None, day(2), "no key"), (2, None, "no time")]
+    later = [*first, (3, day(2), "tied"), (3, day(2), "TIED"), (4, day(3), "new")]
+    for number, rows in enumerate([first, later, later]):
+        listed = [dict(zip(["id", "seen", "page name"], each)) for each in rows]
+        dump = literal_table(spark, listed, "id int, seen timestamp_ntz, `page name` string")
+        dump.withColumn("seen", dump.seen.cast(time_type)).write.parquet(f"{tmp_path}/{number}/visits.parquet")
+        bronze.load(SnapshotSource(spark, f"{tmp_path}/{number}"), [visits]).raise_on_failure()
+
+    stored = values(bronze.read(visits), LOAD_ID, "`page name`")
+    assert stored == [(1, "a"), (1, "no key"), (2, "TIED"), (2, "new"), (2, "tied")]
+    assert values(bronze.report(), "load_id", "rows_new", "rows_null_cursor") == [(1, 2, 1), (2, 3, 1), (3, 0, 1)]
+    with pytest.raises(LoadFailed, match="not a time column"):
+        Bronze(Store(spark)).load(SnapshotSource(spark, f"{tmp_path}/0"), [visits], Cursor("id")).raise_on_failure()
+
+
+def test_a_reload_is_compared_by_content_and_not_by_its_short_hash(spark, store, monkeypatch):
+    monkeypatch.setattr(loader, "row_hash", lambda columns: "0L")
+    bronze = Bronze(store)
+    bronze.append(ORDERS, frame(spark, ORDERS, [order("a", status="shipped"), order("b")]))
+    reload = bronze.append(ORDERS, frame(spark, ORDERS, [order("a", day(9), "Shipped"), order("b", day(9))]))
+    assert values(audit_reload(bronze, reload.load_id, [ORDERS]), "unchanged_rows", "changed_rows") == [(1, 1)]
 
 
 def test_every_observed_version_is_kept_even_if_its_content_returns(order_archive):
