@@ -8,7 +8,8 @@ from datetime import datetime
 
 from shopstrata.cli import commands
 from shopstrata.jobs import JOBS
-from shopstrata.schema import TABLES, UPDATED_AT
+from shopstrata.plans.publishing import BRONZE_SCHEMA, SILVER_SCHEMA
+from shopstrata.schema import TABLES, Table
 from shopstrata.streaming.jobs import PER_TABLE_STREAMS, SINGLE_STREAMS
 
 
@@ -40,8 +41,8 @@ def build_parser() -> ArgumentParser:
     add("apply", commands.apply_requests, "requests", "store")
     add("drift", commands.show_drift, options=[_source, _tables])
 
-    load = add("load", commands.load_bronze, "store", options=[_source, _tables, _lookback])
-    load.add_argument("--cursor", default=UPDATED_AT, help="the time column to follow")
+    load = add("load", commands.load_bronze, "store", options=[_source, _tables, _further_tables, _lookback])
+    load.add_argument("--cursor", help="the time column to follow, in place of each table's own")
     load.add_argument("--count-behind", action="store_true", help="read everything, to count what the cursor misses")
     load.add_argument("--after-reseed", action="store_true", help="the source was rebuilt: list the keys that vanished")
     backfill = add("backfill", commands.backfill_bronze, "store", options=[_source, _tables])
@@ -50,7 +51,12 @@ def build_parser() -> ArgumentParser:
     add("reconcile", commands.reconcile_bronze, "store", options=[_source, _tables])
 
     add("build", commands.build_warehouse, "bronze", "warehouse", options=[_models])
-    add("elt", commands.run_flow, "root", options=[_source, _lookback, _models])
+    elt = add("elt", commands.run_flow, "root", options=[_source, _further_tables, _lookback, _models])
+    elt.add_argument("--track-deletes", action="store_true", help="mark the silver rows whose key has left the source")
+    add("fill", commands.fill_new_columns, "root", options=[_source, _tables])
+    publish = add("publish", commands.publish_tables, "root")
+    publish.add_argument("--bronze-schema", default=BRONZE_SCHEMA, metavar="NAME", help="default: %(default)s")
+    publish.add_argument("--silver-schema", default=SILVER_SCHEMA, metavar="NAME", help="default: %(default)s")
 
     stream = add("stream", commands.run_stream, options=[_tables])
     stream.add_argument("job", choices=[*PER_TABLE_STREAMS, *SINGLE_STREAMS])
@@ -93,6 +99,17 @@ def _tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", nargs="+", choices=list(TABLES), metavar="TABLE", help="only these tables")
 
 
+def _further_tables(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--also",
+        type=_undeclared_table,
+        action="append",
+        default=[],
+        metavar="NAME:KEY[,KEY]:CURSOR",
+        help="load a further table into bronze, with the columns that the source has",
+    )
+
+
 def _lookback(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback", type=float, default=0, metavar="MINUTES", help="also read this far back")
 
@@ -110,3 +127,11 @@ def _assignment(text: str) -> tuple[str, str]:
     if name not in TABLES or not value:
         raise ArgumentTypeError(f"expected TABLE=VALUE with one of: {', '.join(TABLES)}")
     return name, value
+
+
+def _undeclared_table(text: str) -> Table:
+    parts = text.split(":")
+    if len(parts) != 3 or not all(parts) or parts[0] in TABLES:
+        raise ArgumentTypeError("expected NAME:KEY:CURSOR, with a name that no declared table has")
+    name, key, cursor = parts
+    return Table(name, tuple(key.split(",")), cursor=cursor)

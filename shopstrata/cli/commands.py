@@ -16,7 +16,9 @@ from shopstrata.bronze.loader import Bronze, Cursor
 from shopstrata.bronze.reconcile import audit_reload, reconcile
 from shopstrata.jobs import JOBS
 from shopstrata.plans.elt import REVENUE_MODELS, run_elt
-from shopstrata.plans.models import WAREHOUSE_MODELS, Model
+from shopstrata.plans.models import WAREHOUSE_MODELS, Model, tracking_deletes
+from shopstrata.plans.new_columns import backfill_new_columns
+from shopstrata.plans.publishing import publish
 from shopstrata.plans.warehouse import build_models, model_report
 from shopstrata.schema import ALL_TABLES, TABLES, Table
 from shopstrata.seed.inspection import check_headers, diff_exports
@@ -115,7 +117,7 @@ def load_bronze(spark: SparkSession, arguments: Namespace) -> bool:
     """Append the source's new and changed rows to bronze."""
     bronze = Bronze(Store(spark, arguments.store))
     cursor = Cursor(arguments.cursor, timedelta(minutes=arguments.lookback), arguments.count_behind)
-    load = bronze.load(_source(spark, arguments), _tables(arguments), cursor)
+    load = bronze.load(_source(spark, arguments), [*_tables(arguments), *arguments.also], cursor)
     _show(bronze.report(this_run=True))
     if load.ok and arguments.after_reseed:
         _show(audit_reload(bronze, load.load_id, _tables(arguments)))
@@ -148,11 +150,31 @@ def build_warehouse(spark: SparkSession, arguments: Namespace) -> bool:
 def run_flow(spark: SparkSession, arguments: Namespace) -> bool:
     """Load ROOT/bronze, then build ROOT/warehouse from it. Run it again to resume."""
     cursor = Cursor(lookback=timedelta(minutes=arguments.lookback))
-    warehouse = run_elt(spark, _source(spark, arguments), arguments.root, _models(arguments), cursor)
+    source = _source(spark, arguments)
+    models = tracking_deletes(_models(arguments), source) if arguments.track_deletes else _models(arguments)
+    warehouse = run_elt(spark, source, arguments.root, models, cursor, arguments.also)
     _show(model_report(warehouse, this_run=True))
     return True
 
 
+def fill_new_columns(spark: SparkSession, arguments: Namespace) -> bool:
+    """Fetch the columns that the source has gained, for the silver rows that were loaded before them."""
+    bronze, warehouse = Bronze(Store(spark, f"{arguments.root}/bronze")), Store(spark, f"{arguments.root}/warehouse")
+    source = _source(spark, arguments)
+    for table in (table for table in _tables(arguments) if warehouse.has(table.name)):
+        for column, rows in backfill_new_columns(bronze, warehouse, source, table).items():
+            print(f"{table.name}.{column}: {rows} rows filled")
+    return True
+
+
+def publish_tables(spark: SparkSession, arguments: Namespace) -> bool:
+    """Show ROOT/bronze and ROOT/warehouse as views in Spark's catalog. Later commits keep them current."""
+    publish(spark, arguments.root, arguments.bronze_schema, arguments.silver_schema)
+    for schema in (arguments.bronze_schema, arguments.silver_schema):
+        _show(spark.sql(f"SHOW VIEWS IN `{schema}`"))
+    return True
+
+
 def run_stream(spark: SparkSession, arguments: Namespace) -> bool:
     """Run a streaming job over landing folders, once or continuously."""
     if arguments.job in PER_TABLE_STREAMS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from shopstrata.bronze import audits, backfill, reconcile, replay
 from shopstrata.gold import customers, logistics, revenue, sales, statuses
 from shopstrata.learning import delivery, prices, scores, zones
-from shopstrata.plans import elt
+from shopstrata.plans import elt, publishing
 from shopstrata.profiling import columns, shares, sketches, updates
 from shopstrata.quality import declared, gate, items, payments, relations, reviews, summary, timing
 from shopstrata.quality import orders as order_checks
@@ -107,5 +107,6 @@ JOBS = {
         elt.monthly_revenue_incremental,
         elt.order_assembly_incremental,
         elt.warehouse_models_with_tests,
+        publishing.warehouse_publish,
     )
 }

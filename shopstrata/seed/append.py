@@ -16,12 +16,17 @@ from shopstrata.sources.archive import Archive
 from shopstrata.sources.csv_export import read_record_table
 
 
+def appended_exports(table: Table) -> str:
+    """The name of the progress value that lists the exports appended to a table."""
+    return f"appended_exports/{table.name}"
+
+
 def append_export(store: Store, table: Table, records: DataFrame, export_no: int, stamp: datetime | None = None) -> int:
     """Append one export's complete records under new ids above all stored ones; return how many.
 
     The rows keep `export_no` and `record_id` as their lineage. An export is appended only once.
     """
-    progress = f"appended_exports/{table.name}"
+    progress = appended_exports(table)
     appended = store.progress(progress, [])
     if export_no in appended:
         return 0

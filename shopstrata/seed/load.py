@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -13,12 +14,14 @@ from shopstrata.functions.clock import shop_now
 from shopstrata.operators.ingest import conform
 from shopstrata.operators.joins import broadcast_if_small
 from shopstrata.schema import ALL_TABLES, UPDATED_AT, Table
+from shopstrata.seed.append import appended_exports
 from shopstrata.seed.conflicts import RECORD, count_conflicts, settle_conflicts
 from shopstrata.seed.records import IS_READABLE, judge, typed
 from shopstrata.seed.verify import count_rows
 from shopstrata.sinks.scratch import materialize, scratch_scope
 from shopstrata.sinks.store import Store
 from shopstrata.sources.csv_export import read_export, read_record_table
+from shopstrata.transactions.batches import BATCH_LOG
 
 QUARANTINE = "quarantine"
 
@@ -53,7 +56,7 @@ def full_refresh(store: Store, folder: str, export_no: int = 1, stamp: datetime
         records, faulty = _count_records(judged)
         committed = faulty.total() == 0
         if committed:
-            store.replace_tables(_typed_tables(judged, stamp), track=[UPDATED_AT])
+            _start_afresh(store, _typed_tables(judged, stamp), track=[UPDATED_AT])
 
     tables = {table.name: store.read(table.name) for table in ALL_TABLES if store.has(table.name)}
     stored = Counter(dict(count_rows(tables).collect()) if tables else {})
@@ -70,6 +73,12 @@ def refresh_report(store: Store) -> DataFrame:
     return store.reports("seed", _REPORT_DDL)
 
 
+def _start_afresh(store: Store, tables: Mapping[str, DataFrame], track: Sequence[str] = ()) -> None:
+    """Replace the tables, and in the same commit forget the batches, exports and rejects of the old ones."""
+    retired = [part for name in {*tables, BATCH_LOG, QUARANTINE} for part in store.parts(name)]
+    store.commit(store.stage_all(tables, track), retired, {appended_exports(table): [] for table in ALL_TABLES})
+
+
 def _count_records(judged: DataFrame) -> tuple[Counter[str], Counter[str]]:
     """Per table: all records, and the faulty ones."""
     tally, conflicts = together(
@@ -105,7 +114,7 @@ def load_with_quarantine(store: Store, records: DataFrame, stamp: datetime | Non
         verdicts = judged.join(conflicts, RECORD, "left").selectExpr("*", "coalesce(fault, conflict) AS reason")
         loaded = _typed_tables(verdicts.where("reason IS NULL"), stamp, "export_no")
         rejected = verdicts.where("reason IS NOT NULL").select(*records.columns, "reason")
-        store.replace_tables({**loaded, QUARANTINE: rejected})
+        _start_afresh(store, {**loaded, QUARANTINE: rejected})
 
 
 def load_readable(store: Store, records: DataFrame, table: Table, *extra: str) -> DataFrame:

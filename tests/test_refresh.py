@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from shopstrata.bronze.loader import Bronze
 from shopstrata.concurrency import concurrently
 from shopstrata.plans.changes import REFRESH_SHARE_SETTING
-from shopstrata.plans.elt import run_elt
-from shopstrata.plans.models import ASSEMBLED_ORDERS, CATEGORY_REVENUE, PREFIX_LOCATIONS, SilverModel
+from shopstrata.plans.elt import order_assembly_incremental, run_elt
+from shopstrata.plans.models import ASSEMBLED_ORDERS, CATEGORY_REVENUE, PREFIX_LOCATIONS, SilverModel, tracking_deletes
 from shopstrata.plans.warehouse import build_models, model_report
-from shopstrata.schema import ALL_TABLES, CUSTOMERS, GEOLOCATION, PRODUCTS, TRANSLATIONS
+from shopstrata.schema import ALL_TABLES, CUSTOMERS, GEOLOCATION, ORDERS, PRODUCTS, TRANSLATIONS
+from shopstrata.silver.deletes import live_rows
 from shopstrata.sinks.maintenance import compact
 from shopstrata.sinks.store import CommitConflict, Store
 from shopstrata.sources.archive import Archive
+from shopstrata.sources.base import Source
 from tests.compare import assert_same_rows
 from tests.rows import BULK_LOAD, day, item, order, payment, review, row, values, write_archive
 from tests.sessions import with_settings
+from tests.sources import Without
 
 REFRESHED = (CATEGORY_REVENUE, ASSEMBLED_ORDERS, PREFIX_LOCATIONS)
 MODELS = (*map(SilverModel, ALL_TABLES), *REFRESHED)
@@ -143,3 +148,32 @@ def test_an_earlier_state_can_be_read_but_not_committed(spark, folder, store):
     assert [each.read(GEOLOCATION.name).count() for each in (earlier, store)] == [4, 5]
     with pytest.raises(CommitConflict):
         earlier.commit()
+
+
+def test_a_nightly_load_reads_from_a_lower_bound_and_still_takes_late_commits(spark, tmp_path, monkeypatch):
+    orders = [order("old"), order("on time", day(57)), order("late", day(56), committed_at=day(59))]
+    bounds, extract = [], Archive.extract
+
+    def watched(archive, table, cursor, since):
+        bounds.extend([since] if table is ORDERS else [])
+        return extract(archive, table, cursor, since)
+
+    monkeypatch.setattr(Archive, "extract", watched)
+    assembled = order_assembly_incremental(spark, write_archive(tmp_path, shop_orders=orders))
+    assert values(assembled, "order_id") == ["late", "old", "on time"]
+    assert (bounds[0], min(bounds[1:])) == (None, day(54))
+
+
+def test_reports_follow_keys_that_vanish_and_return(archive, tmp_path):
+    def load(source: Source) -> Store:
+        warehouse = run_elt(archive.spark, source, str(tmp_path), tracking_deletes(MODELS, source))
+        assert_equals_rebuild(live_rows(warehouse), *REFRESHED)
+        return warehouse
+
+    def revenue(warehouse: Store):
+        return warehouse.read(CATEGORY_REVENUE.name).selectExpr("sum(revenue)").first()[0]
+
+    assert revenue(load(archive)) == Decimal("49.75")
+    shrunken = load(Without(archive, {ORDERS: "order_id = 'a'", GEOLOCATION: "geolocation_id = 4"}))
+    assert revenue(shrunken) == 30 and all(is_patched(shrunken, model) for model in REFRESHED)
+    assert revenue(load(archive)) == Decimal("49.75")

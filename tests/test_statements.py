@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from threading import Lock
+
 import pytest
 
 from shopstrata.jobs import JOBS
@@ -14,8 +17,11 @@ from tests.overlap import started_cases
 def comparisons(request, archives):
     def compare(job: str, archive: str) -> None:
         session, folder = archives[archive]
-        assert_matches_sql(JOBS[job](session, folder), folder, statement(job))
+        # All sessions share one catalog, in which only one warehouse at a time can have the published names.
+        with catalog if job == "warehouse_publish" else nullcontext():
+            assert_matches_sql(JOBS[job](session, folder), folder, statement(job))
 
+    catalog = Lock()
     with started_cases(request, test_job_matches_its_statement, compare) as outcomes:
         yield outcomes
 
