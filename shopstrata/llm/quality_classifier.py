@@ -45,7 +45,7 @@ def fit_quality_model(
     sample = drawn.withColumn("lines_so_far", F.sum("n_lines").over(Window.orderBy("lot")))
     sample = sample.where(F.col("lines_so_far") <= max_lines)
 
-    chosen = texts.join(F.broadcast(sample), "doc").select("lot", "is_good", "n_lines", "text")
+    chosen = texts.join(F.broadcast(sample), "doc").select("lot", "is_good", "n_lines", "text").distinct()
     examples = sorted(chosen.mapInArrow(_features, "lot long, is_good boolean, n_lines int, features binary").collect())
     n_features = describe_lines(pa.array([""])).features.shape[1]
     features = np.frombuffer(b"".join(row.features for row in examples), np.float32).reshape(-1, n_features)

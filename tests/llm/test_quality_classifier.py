@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shopstrata.llm import quality_classifier
 from shopstrata.llm.crf import ChainModel, loss_and_gradient
 from shopstrata.llm.line_features import describe_lines
 from shopstrata.llm.quality_classifier import fit_quality_model, score_quality
@@ -75,6 +76,14 @@ def test_every_odd_row_gets_a_score(spark, fitted):
     assert all(0 <= score <= 1 for _, score in scored) and dict(scored)[905] > 0.9
 
 
+def test_repeats_count_once_and_the_sample_keeps_its_bounds(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit_chain_model", lambda features, labels, lengths: len(labels))
+    documents = corpus(spark, [(no, "one\ntwo\nthree") for no in range(10)] * 5)
+    labels = labels_of(spark, [(no, 1) for no in range(10)])
+    bounds = [{}, {"max_documents": 4}, {"max_lines": 20}]
+    assert [fit_quality_model(documents, labels, **bound) for bound in bounds] == [30, 12, 18]
+
+
 def test_empty_tables(spark, fitted):
     assert score_quality(corpus(spark, []), fitted).count() == 0
     untrained = fit_quality_model(corpus(spark, []), labels_of(spark, []))
