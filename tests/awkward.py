@@ -198,6 +198,11 @@ def write_awkward_archive(folder: Path, seed: int = 0) -> str:
         folder,
         **{table.name: made.history(table, sizes.get(table.name, 220)) for table in ALL_TABLES},
         csv_records=made.csv_records(),
+        events=[
+            {"event_id": no % 6, "ts": ts, "event_type": "aA"[no % 2], "value": [None, float("nan"), 1.5][no % 9 // 3]}
+            for no in range(40)
+            for ts in (None, datetime(2024, 1, 15), datetime(2024, 1, 15, microsecond=1))
+        ],
         incoming_orders=made.with_copies([made.message(number) for number in range(90)]),
         status_updates=made.with_copies([made.update(number) for number in range(90)]),
     )

@@ -117,6 +117,7 @@ SCHEMAS = {
             ("review_row", pa.struct(_arrow(REVIEWS.fields[index] for index in (0, 2, 5, 6)))),
         ]
     ),
+    "events": pa.schema(_arrow(event_id="bigint", ts=TIME, event_type=TEXT, value="double")),
     "status_updates": pa.schema(
         _arrow(update_id="bigint", batch_id="bigint", batch_ts=TIME)
         + _arrow(order_id=TEXT, order_status=TEXT, order_delivered_customer_date=TIME)
