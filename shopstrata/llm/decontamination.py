@@ -185,8 +185,11 @@ def _windows(stretches: DataFrame, sizes: list[int], tally: BitTally, search: Le
     every = every.select("*", F.inline(shapes).alias("size", "needed"))
     known_inside = F.get(known, start + size - (search.shingle_words - 1)) - F.get(known, start)
     promising = every.where((start + size < F.size(votes)) & (known_inside >= F.col("needed")))
-    sums = [votes[start + size][no] - votes[start][no] for no in range(tally.width)]
-    return promising.select("doc", "first", start, size, tally.majority(sums, size).alias("fingerprint"))
+    ends = promising.select("doc", "first", start, size, *named(before=votes[start], through=votes[start + size]))
+    sums = [F.get("through", no) - F.get("before", no) for no in range(tally.width)]
+    # Catalyst copies a projected expression into later filters, and the doubled code is too long to be compiled.
+    fingerprint = F.explode(F.array(tally.majority(sums, size))).alias("fingerprint")
+    return ends.select("doc", "first", start, size, fingerprint)
 
 
 def _block_keys(search: LeakSearch) -> Column:
