@@ -9,8 +9,9 @@ A log has one row per event: `conv_id`, `seq` (its order, of any sortable type),
     regenerate   starts the text anew; further deltas follow
     delete       removes the message, until an edit or a regeneration brings it back
 
-Events are folded per message and long conversations are rendered in parts, so no task or row has to
-hold a whole conversation.
+The log is shuffled once, by conversation, and is then sorted, folded and rendered in place. The few
+conversations too large for one task are instead folded per message and measured in slices, with the
+same result. Long conversations are rendered in parts, so no row has to hold one whole.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from shopstrata.llm.documents import text_or_empty
 from shopstrata.llm.prefix import with_sum_before
 from shopstrata.operators.frames import named
+from shopstrata.operators.skew import crowded_shares, has_hash_in
 from shopstrata.sinks.scratch import materialize
 
 # Events with the same `seq` take effect in this order.
@@ -32,6 +34,8 @@ EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 PART_CHARS = 100_000
 
+_TURN_ORDER = ["unnumbered", "seq", "message_id"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -109,8 +113,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     return standing.select(*message, "seq", "role", F.array_join("pieces.text", "").alias("text"))
 
 
-def render_messages(
-    messages: DataFrame,
+def format_chats(
+    events: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
     part_chars: int = PART_CHARS,
@@ -120,8 +124,23 @@ def render_messages(
     A conversation is one row, unless it is longer than `part_chars` code points. Then a row holds the
     whole turns that begin in one such stretch, and `start` is its place in the conversation. A loss span
     is the `start` (from 0) and `length` in code points of the escaped text of a turn of `loss_roles`.
-    Messages that tie in `seq` go by `message_id`.
+    Messages that tie in `seq` go by `message_id`. Long texts stay whole, and an empty log gives no rows.
     """
+    crowded = crowded_shares(events, ["conv_id"])
+    is_crowded = F.expr(has_hash_in(["conv_id"], crowded)) if crowded else F.lit(False)
+
+    turns = _turns(fold_events(events.where(~is_crowded).repartition("conv_id")), template, loss_roles)
+    earlier = Window.partitionBy("conv_id").orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    parts = _parts(turns.withColumn("start", F.zeroifnull(F.sum("chars").over(earlier))), template, part_chars)
+    if not crowded:
+        return parts
+
+    turns = materialize(_turns(fold_events(events.where(is_crowded)), template, loss_roles))
+    placed = with_sum_before(turns, "conv_id", _TURN_ORDER, "chars", "start")
+    return parts.unionByName(_parts(placed, template, part_chars))
+
+
+def _turns(messages: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
     turns = messages.select(
         "conv_id",
         "seq",
@@ -129,8 +148,10 @@ def render_messages(
         *named(unnumbered=F.isnull("seq"), learnt=F.col("role").isin(*loss_roles)),
         *named(header=template.header(F.col("role")), body=template.escape(F.col("text"))),
     )
-    turns = materialize(turns.withColumn("chars", F.length("header") + F.length("body") + len(template.closing)))
-    placed = with_sum_before(turns, "conv_id", ["unnumbered", "seq", "message_id"], "chars", "start")
+    return turns.withColumn("chars", F.length("header") + F.length("body") + len(template.closing))
+
+
+def _parts(placed: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
     parts = placed.groupBy("conv_id", F.expr(f"start div {part_chars}")).agg(
         F.min("start").alias("start"),
         F.sort_array(F.collect_list(F.struct("start", "header", "body", "learnt"))).alias("turns"),
@@ -141,26 +162,15 @@ def render_messages(
         return F.struct(*named(start=start.cast("int"), length=F.length(turn["body"])))
 
     unclosed = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"]))
-    formatted = F.array_join(unclosed, template.closing)
     return parts.select(
         "conv_id",
         "start",
         F.size("turns").cast("long").alias("n_turns"),
-        F.concat(formatted, F.lit(template.closing)).alias("formatted"),
+        F.concat(F.array_join(unclosed, template.closing), F.lit(template.closing)).alias("formatted"),
         F.transform(F.filter("turns", lambda turn: turn["learnt"]), span).alias("loss_spans"),
     )
 
 
-def format_chats(
-    events: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    loss_roles: Sequence[str] = ("assistant",),
-    part_chars: int = PART_CHARS,
-) -> DataFrame:
-    """`fold_events`, then `render_messages`. Long texts stay whole, and an empty log gives an empty result."""
-    return render_messages(fold_events(events), template, loss_roles, part_chars)
-
-
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read rendered conversations back, and give sizes and SHA-256 digests of their turns and masked text.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.chat import ChatTemplate, conversation_digests, fold_events, format_chats
 from shopstrata.operators.frames import literal_table, named
+from shopstrata.operators.skew import CROWDED_ROWS_SETTING
+from tests.compare import executed_plan
 from tests.rows import values
 from tests.sessions import with_settings
 
@@ -80,8 +82,10 @@ def test_hostile_texts_come_back_exactly(spark, template):
     assert text.count(template.opening.strip()) == text.count(template.closing.strip()) == len(turns)
 
 
-def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark):
-    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("crowded_from", ["10000", "3"], ids=["in one task", "in slices"])
+def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark, crowded_from):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", CROWDED_ROWS_SETTING: crowded_from}
+    session = with_settings(spark, settings)
     turns = [(("user", "assistant")[seq % 2], "é" * (200_000 if seq == 251 else seq % 50)) for seq in range(500)]
     events = [(1, seq, str(seq), "message", role, text) for seq, (role, text) in enumerate(turns)]
     parts = format_chats(log_of(session, events), part_chars=1000)
@@ -96,6 +100,12 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark):
     assert values(conversation_digests(parts)) == [(1, 500, *digests, len(whole))]
 
 
+def test_a_log_is_shuffled_once(spark, tmp_path):
+    log_of(spark, [(no, 1, "m", "message", "user", "Hello") for no in range(9)]).write.parquet(str(tmp_path / "log"))
+    plan = executed_plan(conversation_digests(format_chats(spark.read.parquet(str(tmp_path / "log")))))
+    assert plan.split("Initial Plan")[0].count("Exchange ") == 1
+
+
 def test_an_empty_log_gives_nothing(spark):
     assert conversation_digests(format_chats(log_of(spark, []))).count() == 0
 
