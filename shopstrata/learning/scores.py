@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from shopstrata.functions.clock import days_between
 from shopstrata.learning.regression import fit_and_predict, publish_predictions, root_mean_squared_error
 from shopstrata.operators.joins import lookup
 from shopstrata.schema import ORDERS, REVIEWS
-from shopstrata.sinks.scratch import materialize_measured, scratch_scope
+from shopstrata.sinks.scratch import materialize, materialize_measured, scratch_scope
 from shopstrata.sinks.store import Store
 from shopstrata.sources.archive import Archive
 
@@ -25,7 +24,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 DEFAULT_SCORE = 3.0
 
 # Every word and every fact is hashed to a weight, each kind in its own range.
-WORD_WEIGHTS, FACT_WEIGHTS = 1 << 17, 1 << 12
+WORD_WEIGHTS, FACT_WEIGHTS = 1 << 16, 1 << 12
 
 # Each weight is held towards 0 about as firmly as by this many reviews, so rare words count but cannot dominate.
 PRIOR_REVIEWS = 10
@@ -56,17 +55,13 @@ def _magnitude(days: Column) -> Column:
     return F.signum(days) * F.ceil(F.log2(F.abs(days) + 1))
 
 
-def _ridge_regression(training_rows: int, label_deviation: float) -> Pipeline:
-    # Spark divides the penalty by the labels' deviation.
-    penalty = PRIOR_REVIEWS * label_deviation / max(training_rows, 1)
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="word_flags", numFeatures=WORD_WEIGHTS, binary=True),
-            HashingTF(inputCol="facts", outputCol="fact_flags", numFeatures=FACT_WEIGHTS, binary=True),
-            VectorAssembler(inputCols=["word_flags", "fact_flags"], outputCol="features"),
-            LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4),
-        ]
-    )
+def _encode(examples: DataFrame) -> DataFrame:
+    for name, weights in (("words", WORD_WEIGHTS), ("facts", FACT_WEIGHTS)):
+        hasher = HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=weights, binary=True)
+        examples = hasher.transform(examples)
+    assembled = VectorAssembler(inputCols=["hashed_words", "hashed_facts"], outputCol="features").transform(examples)
+    # The assembler names every weight in the column's metadata, which each task of each iteration would have to load.
+    return materialize(assembled.select(*REVIEWS.key, "review_score", "label", "features").withMetadata("features", {}))
 
 
 def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
@@ -82,11 +77,14 @@ def predict_scores(store: Store, examples: DataFrame) -> DataFrame:
             {"labels": F.count("label"), "mean": F.avg("label"), "deviation": F.stddev_pop("label")},
         )
         baseline = training["mean"] or DEFAULT_SCORE
+        # Spark divides the penalty by the labels' deviation.
+        penalty = PRIOR_REVIEWS * (training["deviation"] or 0.0) / max(training["labels"], 1)
+        encoded = _encode(examples)
         predicted = fit_and_predict(
-            _ridge_regression(training["labels"], training["deviation"] or 0.0),
-            examples.where("label IS NOT NULL"),
+            LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-3),
+            encoded.where("label IS NOT NULL"),
             training["labels"],
-            examples.where(held_out | F.isnull("review_score")),
+            encoded.where(held_out | F.isnull("review_score")),
             fallback=baseline,
         )
         within_scale = "greatest(1D, least(5D, prediction)) AS predicted_score"
