@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from shopstrata.concurrency import together
 from shopstrata.llm.bits import BitTally, bit_blocks, flip_masks, hamming, mask_of
+from shopstrata.llm.bloom import maybe_among
 from shopstrata.llm.documents import keyed_texts, text_or_empty, without
 from shopstrata.llm.text import let, literal_array, matches, shingle_texts, shingles
 from shopstrata.operators.frames import named
-from shopstrata.operators.joins import broadcast_if_small, lookup
+from shopstrata.operators.joins import broadcast_if_small, lookup, with_key_in
 from shopstrata.operators.versions import earliest
 from shopstrata.sinks.scratch import materialize, materialize_measured
 
@@ -133,9 +134,9 @@ def _stretches(texts: DataFrame, items: DataFrame, sizes: list[int], search: Lea
         each = F.posexplode(shingles(F.col("words"), search.shingle_words)).alias("place", "shingle")
         return rows.select(*keep, each).select(*keep, "place", F.xxhash64("shingle").alias("hash"))
 
-    vocabulary = broadcast_if_small(hashed_shingles(items).select("hash").distinct())
     tokenised = texts.select("doc", _plain_words(F.col("text")).alias("words"))
-    hits = hashed_shingles(tokenised, "doc").join(vocabulary, "hash", "left_semi")
+    vocabulary = materialize(hashed_shingles(items).select("hash"))
+    hits = with_key_in(maybe_among(hashed_shingles(tokenised, "doc"), vocabulary, "hash"), vocabulary, "hash")
 
     place, longest = F.col("place"), search.shingles_in(sizes[-1])
     earliest_start = F.greatest(place - (longest - 1), F.lit(0))
@@ -148,13 +149,14 @@ def _stretches(texts: DataFrame, items: DataFrame, sizes: list[int], search: Lea
     starts = F.least(tile_start + STRETCH_STARTS, F.array_max("known") + 1) - first
     length = F.array_max("known") + overhang + search.shingle_words - first
     bounds = F.struct("known", *named(first=first, starts=starts, length=length))
-    suspects = tiles.where(starts > 0).groupBy("doc").agg(F.collect_list(bounds).alias("bounds"))
+    suspects = materialize(tiles.where(starts > 0).groupBy("doc").agg(F.collect_list(bounds).alias("bounds")))
 
     def cut(tokens: Column) -> Column:
         return F.transform("bounds", lambda at: at.withField("words", F.slice(tokens, at["first"] + 1, at["length"])))
 
     pieces = let(_plain_words(F.col("text")), cut)
-    return lookup(texts, suspects, "doc", "inner").select("doc", F.inline(pieces)).distinct()
+    suspect_texts = lookup(maybe_among(texts, suspects, "doc.text_hash"), suspects, "doc", "inner")
+    return suspect_texts.select("doc", F.inline(pieces)).distinct()
 
 
 def _word_votes(tokens: Column, tally: BitTally) -> Column:
