@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node joins the member of its neighbourhood with the smallest hash, and the edges
-are rewritten between those representatives. The graph loses a constant share of its nodes per step,
-so even a long chain takes a logarithmic number of steps, each on less data than the last.
+In each step every node joins the node with the smallest hash within two edges of it, and the edges
+are rewritten between those representatives. A star collapses at once. Any graph loses a constant share
+of its nodes per step, so even a long chain takes a logarithmic number of steps, each on less data.
 """
 
 from __future__ import annotations
@@ -48,9 +48,9 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     """Add to each edge the representatives of both of its ends."""
     ends = (F.col("node"), F.col("neighbour"))
     offers = edges.select(fan_out({"node": node, "offer": offer} for node in ends for offer in ends))
-    chosen = offers.groupBy("node").agg(
-        F.min(F.struct(F.xxhash64(F.lit(step), "offer"), "offer"))["offer"].alias("component")
-    )
+    nearby = offers.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(step), "offer"), "offer")))
+    passed_on = lookup(offers, nearby.toDF("offer", "best"), "offer")
+    chosen = passed_on.groupBy("node").agg(F.min("best")["offer"].alias("component"))
     return lookup(lookup(edges, chosen, "node"), chosen.toDF("neighbour", "neighbour_component"), "neighbour")
 
 
