@@ -26,7 +26,7 @@ from shopstrata.streaming.matching import (
 from shopstrata.streaming.monitors import ALERTS, COUNTERS, QUALITY_COUNTERS, STATUS_ALERTS
 from shopstrata.streaming.runner import Landing, StreamJob, batch_report, run
 from tests.rows import SCHEMAS, day, frame, item, message, order, payment, review, values, write_rows
-from tests.sessions import rows_scanned
+from tests.sessions import rows_scanned, with_settings
 
 
 class Feed:
@@ -172,14 +172,18 @@ BATCH_COLUMNS = {
 }
 
 
+def numbered_batch(spark, job: StreamJob, start: int, end: int, stamp: datetime):
+    """A micro-batch with two rows per order."""
+    ids = spark.range(start, end, numPartitions=1)
+    rows = ids.selectExpr("id", "md5(string(id DIV 2)) AS order_id", f"{clock_time(stamp)} AS {UPDATED_AT}")
+    return rows.selectExpr("*", *BATCH_COLUMNS[job]).drop("id")
+
+
 @pytest.mark.parametrize("job", BATCH_COLUMNS, ids=lambda job: job.name)
-def test_a_late_row_of_one_order_reads_a_small_share_of_the_state(compiled_spark, job):
-    def batch(start: int, end: int, stamp: datetime):
-        ids = compiled_spark.range(start, end, numPartitions=1)
-        rows = ids.selectExpr("id", "md5(string(id DIV 2)) AS order_id", f"{clock_time(stamp)} AS {UPDATED_AT}")
-        return rows.selectExpr("*", *BATCH_COLUMNS[job]).drop("id")
-
-    store = Store(compiled_spark)
-    job.apply(store, batch(0, 1_200_000, day(9)), 0)
-    state_rows = sum(map(store.written_rows, store.tables))
-    assert rows_scanned(compiled_spark, lambda: job.apply(store, batch(776, 778, day(2)), 1)) < 0.1 * state_rows
+def test_a_late_row_of_one_order_reads_a_small_share_of_the_state(spark, job):
+    # One partition gives files of many pages, as a large table has.
+    session = with_settings(spark, {"spark.sql.codegen.wholeStage": "true", "spark.sql.shuffle.partitions": "1"})
+    store = Store(session)
+    job.apply(store, numbered_batch(session, job, 0, 400_000, day(9)), 0)
+    state_rows, late = sum(map(store.written_rows, store.tables)), numbered_batch(session, job, 776, 778, day(2))
+    assert 0 < rows_scanned(session, lambda: job.apply(store, late, 1)) < 0.05 * state_rows
