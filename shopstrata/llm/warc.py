@@ -1,42 +1,45 @@
 """Reading and writing WARC files (ISO 28500), and column expressions for their records.
 
 A record is a row of `file`, `head` (the version line and the named fields, as text) and `block`.
-Tasks stream whole files through `pyarrow.fs`, one record at a time, so a file's size costs no memory.
+Tasks stream files through `pyarrow.fs`, one record at a time, so a file's size costs no memory. A file
+too large for one task is cut at record boundaries.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-import re
 import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
-from pathlib import Path
-from typing import BinaryIO
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.llm.tasks import CHUNK_BYTES, share_library
 from shopstrata.llm.text import let
+from shopstrata.llm.warc_streams import GZIP_WINDOW, count_whole_records, likely_record_start, locate, records_between
 from shopstrata.operators.frames import named
 from shopstrata.sinks.scratch import materialize
 
-RECORD_SCHEMA = "file string, record_no long, head string, block binary, error string"
+RECORD_SCHEMA = "file string, piece int, record_no long, head string, block binary, error string"
 _RECORD_TYPE = pa.struct(
-    {"file": pa.string(), "record_no": pa.int64(), "head": pa.string(), "block": pa.binary(), "error": pa.string()}
+    {
+        "file": pa.string(),
+        "piece": pa.int32(),
+        "record_no": pa.int64(),
+        "head": pa.string(),
+        "block": pa.binary(),
+        "error": pa.string(),
+    }
 )
 
-_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
-_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
-_LINE_ENDS, _BLANK_LINE = (b"\r\n", b"\n"), b"\r\n\r\n"
-_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
+# Crawlers close a file at about a gigabyte. Those stay whole, since a cut file is read twice.
+PIECE_BYTES = 1536 << 20
+
+_BLANK_LINE = b"\r\n\r\n"
 
 
 def header_field(head: Column, name: str) -> Column:
@@ -91,66 +94,63 @@ def new_head(block: Column, fields: Mapping[str, Column | str]) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *unbroken)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The records of the plain or gzipped WARC files at a path or glob, each with its `record_no` in its `file`.
 
     Damage is reported as a row with an `error` and no record. Reading goes on at the next record, or
     with the next file if the compression itself is broken.
+
+    A file of over `piece_bytes` is read by several tasks, each with its own `piece` number from 0. That
+    changes nothing else in the result. A file that was gzipped in one go cannot be cut.
     """
     share_library(spark)
-    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(_read_files, RECORD_SCHEMA)
-
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    is_large, zero = F.col("length") > piece_bytes, F.lit(0).cast("long")
+    pieces = files.where(~is_large).select("path", *named(piece=0, begin=zero, end=F.col("length"), first_no=zero))
+    if n_cuts := files.where(is_large).agg(F.sum(F.ceil(F.col("length") / piece_bytes))).first()[0]:
+        pieces = pieces.unionByName(_cut_at_records(files.where(is_large), piece_bytes, n_cuts))
+    return pieces.mapInArrow(_read_pieces, RECORD_SCHEMA)
 
-def _locate(place: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Spark writes it, which is without percent-encoding."""
-    return FileSystem.from_uri(quote(place, safe="/:@") if urlsplit(place).scheme else Path(place).absolute().as_uri())
 
+def _cut_at_records(files: DataFrame, piece_bytes: int, n_tasks: int) -> DataFrame:
+    """Guess where a record starts after each cut, and prove the guesses by reading all pieces in parallel.
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The first piece starts at a record, and one that ends with a whole record shows that the next does too.
+    A piece that does not, as after a guess inside an archived archive, takes the rest of its file.
+    """
+    cut, length, n_records = F.col("cut"), F.col("length"), F.col("n_records")
+    find, count = (F.udf(function, "long", useArrow=False) for function in (likely_record_start, count_whole_records))
+    cuts = files.select("*", F.explode(F.sequence(F.lit(0), length - 1, F.lit(piece_bytes))).alias("cut"))
+    guess = find("path", cut, F.least(cut + piece_bytes, length))
+    starts = materialize(cuts.repartition(n_tasks).select("path", length, guess.alias("begin"))).dropna()
+
+    in_file = Window.partitionBy("path").orderBy("begin")
+    guessed = starts.withColumn("end", F.lead("begin").over(in_file)).repartition(n_tasks)
+    counted = materialize(guessed.withColumn("n_records", count("path", "begin", "end")))
+
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.select(
+        "path",
+        "begin",
+        *named(piece=F.row_number().over(in_file) - 1, end=F.when(n_records.isNull(), length).otherwise(F.col("end"))),
+        *named(first_no=F.zeroifnull(F.sum(n_records).over(earlier)), n_proven=F.count(n_records).over(earlier)),
+    )
+    return placed.where("n_proven = piece").drop("n_proven").repartition(n_tasks)
+
+
+def _read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for url in (url for batch in batches for url in batch["path"].to_pylist()):
-        filesystem, path = _locate(url)
-        with io.BufferedReader(filesystem.open_input_stream(path, compression=None), CHUNK_BYTES) as stored:
-            stream = gzip.GzipFile(fileobj=stored, mode="rb") if stored.peek().startswith(_GZIP_MAGIC) else stored
-            for record_no, (head, block, error) in enumerate(_records(stream)):
-                rows.append((path.rpartition("/")[2], record_no, head, block, error))
-                size += len(error) if error else len(head) + len(block)
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
-                    rows, size = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        records = records_between(piece["path"], piece["begin"], piece["end"])
+        for record_no, record in enumerate(records, piece["first_no"]):
+            rows.append((piece["path"].rpartition("/")[2], piece["piece"], record_no, *record))
+            size += len(record.error) if record.error else len(record.head) + len(record.block)
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
+                rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
 
 
-def _records(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    is_lost = False
-    try:
-        while line := stream.readline(CHUNK_BYTES):
-            if _VERSION_LINE.fullmatch(line):
-                record = _record(line, stream)
-                is_lost = record[-1] is not None
-                yield record
-            elif line not in _LINE_ENDS and not is_lost:
-                is_lost = True
-                yield None, None, "bytes outside a record"
-    except (EOFError, zlib.error, gzip.BadGzipFile) as error:
-        yield None, None, f"broken compression: {error}"
-
-
-def _record(version_line: bytes, stream: BinaryIO) -> tuple[str | None, bytes | None, str | None]:
-    lines = [version_line]
-    while (line := stream.readline(CHUNK_BYTES)) and line not in _LINE_ENDS:
-        lines.append(line)
-    head = b"".join(lines).rstrip(b"\r\n")
-    if not (stated := _CONTENT_LENGTH.search(head)):
-        return None, None, "no Content-Length"
-    # Read in pieces, so that a false length cannot claim more memory than the file has bytes.
-    pieces, missing = [], int(stated[1])
-    while missing and (piece := stream.read(min(missing, CHUNK_BYTES))):
-        pieces.append(piece)
-        missing -= len(piece)
-    return (None, None, "block cut short") if missing else (head.decode(errors="replace"), b"".join(pieces), None)
-
-
 def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> DataFrame:
     """Write each record as a gzip member of its `file` in the new `folder`. Returns each file's `n_records`.
 
@@ -158,7 +158,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
     it is complete, so a lost task leaves nothing that a reader would pick up.
     """
     share_library(records.sparkSession)
-    filesystem, root = _locate(folder)
+    filesystem, root = locate(folder)
     if filesystem.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
     filesystem.create_dir(root)
@@ -172,7 +172,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
                         stream = filesystem.open_output_stream(draft + file, compression=None, buffer_size=1 << 18)
                         streams[file] = opened.enter_context(stream)
                     record = _BLANK_LINE.join([head.encode(), block, b""])
-                    streams[file].write(zlib.compress(record, compression_level, _GZIP_WINDOW))
+                    streams[file].write(zlib.compress(record, compression_level, GZIP_WINDOW))
                     counts[file] += 1
         for file, count in counts.items():
             filesystem.move(draft + file, f"{root}/{file}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.tasks import share_library
 from shopstrata.llm.warc import (
+    PIECE_BYTES,
     block_is_intact,
     header_field,
     header_fields,
@@ -39,9 +40,12 @@ _PAGE_TYPE = pa.struct(
 )
 
 
-def build_derivatives(spark: SparkSession, archives: str, folder: str) -> DataFrame:
-    """Write and list `X.warc.wat.gz` and `X.warc.wet.gz` in the new `folder`, for each `X.warc.gz` at `archives`."""
-    return write_warc(derive_records(read_warc(spark, archives)), folder)
+def build_derivatives(spark: SparkSession, archives: str, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Write and list `X.warc.wat.gz` and `X.warc.wet.gz` in the new `folder`, for each `X.warc.gz` at `archives`.
+
+    The derivatives of a file of over `piece_bytes` go on in `X.piece-00001.warc.wat.gz` and so forth.
+    """
+    return write_warc(derive_records(read_warc(spark, archives, piece_bytes)), folder)
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -56,6 +60,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     share_library(records.sparkSession)
     head, block, page = F.col("head"), F.col("block"), F.col("page")
     sources = records.where((header_field(head, "WARC-Type") == "response") | F.isnotnull("error")).select(
+        "piece",
         "record_no",
         "head",
         "error",
@@ -78,7 +83,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         _derivative("wat", "metadata", "application/json", _metadata(), wat_id, F.when(text.isNotNull(), wet_id)),
         _derivative("wet", "conversion", "text/plain; charset=utf-8", text, wet_id, wat_id),
     )
-    derived = described.select("file", "source_id", "target", "date", "payload_digest", F.inline(both))
+    derived = described.select("file", "piece", "source_id", "target", "date", "payload_digest", F.inline(both))
     fields = {
         "WARC-Type": F.col("record_type"),
         "WARC-Record-ID": F.col("own_id"),
@@ -89,7 +94,9 @@ def derive_records(records: DataFrame) -> DataFrame:
         "WARC-Concurrent-To": F.col("sibling_id"),
         "Content-Type": F.col("content_type"),
     }
-    file = F.concat_ws(".", F.regexp_replace("file", r"(\.warc)?(\.gz)?\z", ""), F.lit("warc"), "suffix", F.lit("gz"))
+    stem = F.regexp_replace("file", r"(\.warc)?(\.gz)?\z", "")
+    piece = F.when(F.col("piece") > 0, F.format_string("piece-%05d", "piece"))
+    file = F.concat_ws(".", stem, piece, F.lit("warc"), "suffix", F.lit("gz"))
     return derived.where(block.isNotNull()).select(*named(file=file, head=new_head(block, fields)), block)
 
 

@@ -17,7 +17,7 @@ from shopstrata.llm.warc import RECORD_SCHEMA, new_head, read_warc, write_warc
 from shopstrata.llm.warc_derivatives import build_derivatives, derive_records
 from shopstrata.llm.web_pages import read_html, read_response
 from shopstrata.operators.frames import literal_table, named
-from tests.compare import executed_plan
+from tests.compare import assert_same_rows, executed_plan
 from tests.rows import values
 
 HTML = """<!DOCTYPE html><title>Caf&eacute; menu</title><style>p {}</style><script>x = "</p>"</script>
@@ -141,6 +141,38 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert derived.count() == 8 + 4
 
 
+def test_a_large_file_gives_the_same_records_in_pieces(spark, tmp_path):
+    pages = [record(str(no), response(b"<p>page %d" % no)) for no in range(40)]
+    packed = b"".join(map(gzip.compress, pages))
+    files = {
+        "plain.warc": b"".join(pages),
+        "members.warc.gz": packed,
+        "one member.warc.gz": gzip.compress(b"".join(pages), compresslevel=0),
+        "nested.warc": b"".join([*pages, record("archive", b"".join(pages)), *pages]),
+        "nested.warc.gz": packed + gzip.compress(record("archive", packed), compresslevel=0) + packed,
+        "stray.warc": b"".join([*pages, b"stray\n", *pages]),
+        "broken.warc.gz": packed + packed[:40] + packed,
+        "small.warc": pages[0],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    in_pieces = read_warc(spark, str(tmp_path), piece_bytes=4000).withColumn("task", F.spark_partition_id()).collect()
+    found = [(row.file, row.record_no, row.head, row.block, row.error) for row in in_pieces]
+    assert_same_rows(found, read_warc(spark, str(tmp_path)).drop("piece").collect())
+    whole = {name for name in files if len({row.task for row in in_pieces if row.file == name}) == 1}
+    assert whole == {"one member.warc.gz", "small.warc"}
+
+
+def test_each_piece_gets_derivatives_of_its_own_with_unchanged_records(spark, tmp_path):
+    crawl = tmp_path / "crawl.warc"
+    crawl.write_bytes(b"".join(record(str(no), response(b"<p>page %d" % no)) for no in range(20)))
+    build_derivatives(spark, str(crawl), str(tmp_path / "whole"))
+    build_derivatives(spark, str(crawl), str(tmp_path / "cut"), piece_bytes=4000)
+    for kind in ("wat", "wet"):
+        first, second = (members(tmp_path / "cut" / f"crawl{piece}.warc.{kind}.gz") for piece in ("", ".piece-00001"))
+        assert first + second == members(tmp_path / "whole" / f"crawl.warc.{kind}.gz")
+
+
 def test_null_fields_and_extra_columns(spark):
     rows = [{"head": "WARC/1.1\r\nWARC-Type: response"}, {}]
     records = literal_table(spark, rows, RECORD_SCHEMA).select("*", *named(page="extra", date="extra"))
