@@ -68,10 +68,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     punctuation and layout hide nothing. A shingle weighs log(1 + items / items that hold it), and one
     that no item holds as much as the rarest, so a template that many items share counts for little.
 
-    Null and empty texts leak nothing. An item with fewer words than a shingle matches nothing, and a
-    document holds no window of an item longer than itself. Long texts are searched whole. Repeated
-    documents or items count once, and those without an id like any other. Of equally good windows the
-    first is given. Other columns are ignored. If either table is empty, so is the result.
+    Null and empty texts leak nothing. An item with fewer words than a shingle matches nothing. A text
+    shorter than an item is one window for it, in which each missing word counts as an unknown shingle. Long
+    texts are searched whole. Repeated documents or items count once, and those without an id like any
+    other. Of equally good windows the first is given. Other columns are ignored. If either table is
+    empty, so is the result.
     """
     items, measured = materialize_measured(_items(benchmark, search), {"sizes": F.collect_set("size")})
     sizes = sorted(measured["sizes"]) or [search.shingle_words]
@@ -85,12 +86,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     )
     candidates = _within_radius(_windows(stretches, sizes, tally, search), index, search)
     in_context = lookup(candidates, stretches.select("doc", "first", "words"), ["doc", "first"], "inner")
+    inside = F.slice("words", F.col("start") + 1, F.col("size"))
     windows = in_context.select(
         "doc",
         "item",
         "distance",
-        *named(start_word=F.col("first") + F.col("start"), n_words=F.col("size")),
-        F.slice("words", F.col("start") + 1, F.col("size")).alias("words"),
+        "size",
+        *named(start_word=F.col("first") + F.col("start"), n_words=F.size(inside), words=inside),
     )
     leaks = weights.compare(windows).where(F.col("similarity") >= search.min_similarity)
     leaks = leaks.select("doc", "item.item_id", "start_word", "n_words", "distance", "similarity")
@@ -185,12 +187,16 @@ def _windows(stretches: DataFrame, sizes: list[int], tally: BitTally, search: Le
     shapes = F.arrays_zip(literal_array(sizes, "int"), literal_array(map(search.known_needed, sizes), "int"))
     every = summed.select("*", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("start"))
     every = every.select("*", F.inline(shapes).alias("size", "needed"))
-    known_inside = F.get(known, start + size - (search.shingle_words - 1)) - F.get(known, start)
-    promising = every.where((start + size < F.size(votes)) & (known_inside >= F.col("needed")))
-    ends = promising.select("doc", "first", start, size, *named(before=votes[start], through=votes[start + size]))
+    n_words = F.size(votes) - 1
+    known_inside = F.get(known, F.least(start + size - (search.shingle_words - 1), n_words)) - F.get(known, start)
+    # A promising window outruns its stretch only where the text ends, which a text's first window may do.
+    fits, stop = (start + size <= n_words) | (F.col("first") + start == 0), F.least(start + size, n_words)
+    promising = every.where(fits & (known_inside >= F.col("needed")))
+    bounds = named(voters=stop - start, before=votes[start], through=votes[stop])
+    ends = promising.select("doc", "first", start, size, *bounds)
     sums = [F.get("through", no) - F.get("before", no) for no in range(tally.width)]
     # Catalyst copies a projected expression into later filters, and the doubled code is too long to be compiled.
-    fingerprint = F.explode(F.array(tally.majority(sums, size))).alias("fingerprint")
+    fingerprint = F.explode(F.array(tally.majority(sums, F.col("voters")))).alias("fingerprint")
     return ends.select("doc", "first", start, size, fingerprint)
 
 
@@ -246,12 +252,14 @@ class _ShingleWeights:
         return rows.select("*", F.inline(entries)).drop("words")
 
     def compare(self, windows: DataFrame) -> DataFrame:
-        """Replace each row's `words` by their `similarity` to its `item`."""
+        """Replace each row's `words` by their `similarity` to its `item`. They are `n_words` of the item's `size`."""
         each = self._numbered_shingles(windows).join(self._weights, "shingle", "left")
         each = each.join(self._held, ["item", "shingle", "repeat"], "left")
-        weight = F.coalesce("weight", self._weight(F.lit(1)))
+        unknown = self._weight(F.lit(1))
+        weight = F.coalesce("weight", unknown)
         summed = each.groupBy(windows.drop("words").columns).agg(
             *named(window_weight=F.sum(weight), shared=F.sum(F.when(F.col("is_shared"), weight).otherwise(0)))
         )
-        similarity = F.expr("shared / (window_weight + item_weight - shared)")
+        missing = (F.col("size") - F.col("n_words")) * unknown
+        similarity = F.col("shared") / (F.expr("window_weight + item_weight - shared") + missing)
         return summed.join(self._totals, "item").withColumn("similarity", similarity)

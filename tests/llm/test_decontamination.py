@@ -44,11 +44,12 @@ def every_window(documents, items, search: LeakSearch) -> list[tuple]:
     for doc_id, words in ((doc_id, plain_words(text)) for doc_id, text in documents):
         for item_id, item in ((item_id, plain_words(text)) for item_id, text in items):
             passing, wanted = [], shingles(item)
-            for start in range(len(words) - len(item) + 1):
-                own = shingles(window := words[start : start + len(item)])
+            for start in range(max(len(words) - len(item), 0) + 1):
+                window = words[start : start + len(item)]
+                own = shingles(window + [None] * (len(item) - len(window)))
                 if (similarity := weight(own & wanted) / weight(own | wanted)) >= search.min_similarity:
                     if (distance := int((fingerprint(window) != fingerprint(item)).sum())) <= search.radius:
-                        passing.append((doc_id, item_id, start, len(item), distance, similarity))
+                        passing.append((doc_id, item_id, start, len(window), distance, similarity))
             leaks += sorted(passing, key=lambda leak: -leak[-1])[:1]
     return leaks
 
@@ -66,6 +67,8 @@ def test_screen_and_index_lose_no_window(spark, search):
         return f"{prose(no, random.choice([0, 3, 100, 127, 128]))} {' '.join(words)} {prose(500 + no, no % 5)}"
 
     documents = [(no, leaking(no)) for no in range(48)]
+    cuts = [slice(1, None), slice(None, -1), slice(2, -2), slice(None, -12), slice(9, None)]
+    documents += enumerate((" ".join(text.split()[cut]) for _, text in items for cut in cuts), start=100)
     expected = every_window(documents, items, search)
     found = find_leaks(corpus(spark, documents), benchmark_of(spark, items), search)
     assert_same_rows(found.select("doc.doc_id", *found.columns[1:]).collect(), expected)
@@ -81,6 +84,13 @@ def test_layout_hides_no_leak_and_a_fragment_is_none(spark):
     assert values(flagged) == [(1, True, 2, 1.0), (2, False, 0, 0.0), (3, False, 0, 0.0)]
 
 
+def test_a_text_that_is_most_of_an_item_is_a_leak(spark):
+    words = prose(1000, 40).split()
+    rows = [(1, " ".join(words[:-1])), (2, " ".join(words[1:])), (3, " ".join(words[:20]))]
+    flagged = flag_contaminated(corpus(spark, rows), benchmark_of(spark, [(1, " ".join(words))]))
+    assert_same_rows(flagged.collect(), [(1, True, 1, 35 / 37), (2, True, 1, 35 / 37), (3, False, 0, 0.0)])
+
+
 def test_odd_rows_and_items(strained_spark):
     end_of_long_text = " ".join(prose(905, 30_000).split()[-30:])
     items = [(1, None), (2, ""), (3, "the"), (4, end_of_long_text), (5, prose(906, 20)), (6, prose(908, 20))]
