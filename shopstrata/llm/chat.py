@@ -10,8 +10,9 @@ A log has one row per event: `conv_id`, `seq` (its order, of any sortable type),
     delete       removes the message, until an edit or a regeneration brings it back
 
 The log is shuffled once, by conversation, and is then sorted, folded and rendered in place. The few
-conversations too large for one task are instead folded per message and measured in slices, with the
-same result. Long conversations are rendered in parts, so no row has to hold one whole.
+conversations too large for one task are instead folded by aggregations, which drop repeated and superseded
+events before the shuffle, and measured in slices, with the same result. Long conversations are rendered in
+parts, so no row has to hold one whole.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from shopstrata.llm.documents import text_or_empty
 from shopstrata.llm.prefix import with_sum_before
 from shopstrata.operators.frames import named
+from shopstrata.operators.joins import lookup
 from shopstrata.operators.skew import crowded_shares, has_hash_in
 from shopstrata.sinks.scratch import materialize
 
@@ -34,6 +36,7 @@ EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 PART_CHARS = 100_000
 
+_MESSAGE = ["conv_id", "message_id"]
 _TURN_ORDER = ["unnumbered", "seq", "message_id"]
 
 
@@ -92,25 +95,42 @@ def fold_events(events: DataFrame) -> DataFrame:
     null conversation or message id is an id like any other. A repeated event counts once, and events that
     tie go by `EVENT_KINDS`, then by text. Events of any other kind, null included, and other columns are ignored.
     """
-    seq, kind, event = F.col("seq"), F.col("kind"), F.col("event")
+    # As a struct, a message without ids matches itself in the join.
+    log = _in_order(events).withColumn("message", F.struct(*_MESSAGE))
+    return _folded(lookup(log, log.groupBy("message").agg(_last_restart().alias("restart")), "message"))
+
+
+def _fold_in_place(events: DataFrame) -> DataFrame:
+    """Like `fold_events`, without a shuffle for a log that is partitioned by conversation."""
+    return _folded(_in_order(events).withColumn("restart", _last_restart().over(Window.partitionBy(_MESSAGE))))
+
+
+def _in_order(events: DataFrame) -> DataFrame:
+    """Each `event`, and the `naming` of a role by it, as structs that sort in the order of taking effect."""
+    seq, kind = F.col("seq"), F.col("kind")
     rank = F.array_position(F.lit(list(EVENT_KINDS)), kind)
     order = [*named(unnumbered=seq.isNull()), seq, *named(rank=rank)]
-    log = events.where(kind.isin(*EVENT_KINDS)).select(
-        "conv_id",
-        "message_id",
+    return events.where(kind.isin(*EVENT_KINDS)).select(
+        *_MESSAGE,
         F.struct(*order, kind, text_or_empty()).alias("event"),
         F.when(F.isnotnull("role"), F.struct(*order, "role")).alias("naming"),
     )
-    message = ["conv_id", "message_id"]
-    restart = F.max(F.when(event["kind"] != "delta", event)).over(Window.partitionBy(message))
-    counts = F.col("restart").isNull() | (event >= F.col("restart"))
-    folded = log.withColumn("restart", restart).groupBy(message).agg(
+
+
+def _last_restart() -> Column:
+    return F.max(F.when(F.col("event.kind") != "delta", F.col("event")))
+
+
+def _folded(log: DataFrame) -> DataFrame:
+    """Only the different events from a message's `restart` on, which make up its text, are gathered."""
+    counts = F.col("restart").isNull() | (F.col("event") >= F.col("restart"))
+    folded = log.groupBy(_MESSAGE).agg(
         F.min("event.seq").alias("seq"),
         F.coalesce(F.min("naming")["role"], F.lit("")).alias("role"),
-        F.sort_array(F.collect_set(F.when(counts, event))).alias("pieces"),
+        F.sort_array(F.collect_set(F.when(counts, F.col("event")))).alias("pieces"),
     )
     standing = folded.where(F.col("pieces")[0]["kind"] != "delete")
-    return standing.select(*message, "seq", "role", F.array_join("pieces.text", "").alias("text"))
+    return standing.select(*_MESSAGE, "seq", "role", F.array_join("pieces.text", "").alias("text"))
 
 
 def format_chats(
@@ -129,7 +149,7 @@ def format_chats(
     crowded = crowded_shares(events, ["conv_id"])
     is_crowded = F.expr(has_hash_in(["conv_id"], crowded)) if crowded else F.lit(False)
 
-    turns = _turns(fold_events(events.where(~is_crowded).repartition("conv_id")), template, loss_roles)
+    turns = _turns(_fold_in_place(events.where(~is_crowded).repartition("conv_id")), template, loss_roles)
     earlier = Window.partitionBy("conv_id").orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     parts = _parts(turns.withColumn("start", F.zeroifnull(F.sum("chars").over(earlier))), template, part_chars)
     if not crowded:

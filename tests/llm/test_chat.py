@@ -8,10 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.llm.chat import ChatTemplate, conversation_digests, fold_events, format_chats
+from shopstrata.llm.chat import EVENT_KINDS, ChatTemplate, conversation_digests, fold_events, format_chats
 from shopstrata.operators.frames import literal_table, named
 from shopstrata.operators.skew import CROWDED_ROWS_SETTING
-from tests.compare import executed_plan
+from tests.compare import assert_same_rows, executed_plan
 from tests.rows import values
 from tests.sessions import with_settings
 
@@ -100,6 +100,23 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark, crowded_fro
     assert values(conversation_digests(parts)) == [(1, 500, *digests, len(whole))]
 
 
+def test_a_crowded_log_folds_like_any_other(spark, strained_spark):
+    random = Random(6)
+    choices = [1, None], [*range(40), None], [*"abcdefgh", None], [*EVENT_KINDS, "delta"], ["user", None], [*"xy", None]
+    events = [tuple(map(random.choice, choices)) for _ in range(300)]
+    in_place, spread = (format_chats(log_of(session, 2 * events)).collect() for session in (spark, strained_spark))
+    assert len(in_place) == 2
+    assert_same_rows(spread, in_place)
+
+
+def test_the_superseded_events_of_a_message_are_not_gathered(spark):
+    kind = "if(id < 99998, 'edit', 'delta') AS kind"
+    events = spark.range(100_000).selectExpr("1 AS conv_id", "id AS seq", "1 AS message_id", kind, "string(id) AS text")
+    folded = fold_events(events.withColumn("role", F.lit("user")))
+    assert "Window" not in executed_plan(folded)
+    assert values(folded) == [(1, 1, 0, "user", "999979999899999")]
+
+
 def test_a_log_is_shuffled_once(spark, tmp_path):
     log_of(spark, [(no, 1, "m", "message", "user", "Hello") for no in range(9)]).write.parquet(str(tmp_path / "log"))
     plan = executed_plan(conversation_digests(format_chats(spark.read.parquet(str(tmp_path / "log")))))
