@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.documents import document_key, keyed_rows, text_or_empty
@@ -22,35 +22,37 @@ from shopstrata.sinks.scratch import materialize
 
 Weights = Mapping[str | None, float] | DataFrame
 
-# Expected copies are summed as decimals, so that the result cannot depend on how rows are partitioned.
-_COPIES = "decimal(24, 12)"
+# Copies and weights are summed as decimals, so that the result cannot depend on how rows are partitioned.
+_COPIES, _WEIGHT = "decimal(24, 12)", "decimal(38, 18)"
 _OFFSET_STEPS = 10**9
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of `cycle` out to the sources in turn, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return documents.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    sources = documents.select("source").distinct()
+    sources = sources.select("source", *named(everyone=True, is_null=F.isnull("source"), one=1))
+    placed = with_sum_before(sources, "everyone", ["is_null", "source"], "one", "place")
+    return placed.select("source", F.lit(list(cycle))[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add to one row per `origin` and its `source_size` the `target` number of words.
 
     The sources share `budget` times all their words by weight. None gets more than `max_epochs` times
-    its size, and what it cannot take goes to the others by weight. Sources fill up in the order of
-    their limit per weight, so the final words per weight are the most that any such prefix leaves.
+    its size, and what it cannot take goes to the others by weight. Each resharing is one aggregation
+    that raises the words per weight, until no further source fills up. There may be any number of sources.
     """
-    weighted = sizes.join(weights, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    weight = F.col("weight")
-    limit = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(limit, weight), "origin")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everyone) * float(budget) - F.zeroifnull(F.sum(limit).over(full))
-    weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(full))
-    levels = weighted.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least(limit, weight * F.max("level").over(everyone))
-    return levels.select("origin", "source_size", target.alias("target"))
+    weight, size = F.col("weight"), F.col("source_size")
+    weighted = materialize(sizes.join(weights, "origin", "left").withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    limit, level = size * float(max_epochs), 0.0
+    while True:
+        is_full = limit <= weight * level
+        parts = size, F.when(is_full, size), F.when(~is_full, weight.cast(_WEIGHT))
+        all_words, full_words, open_weight = weighted.agg(*[F.zeroifnull(F.sum(part)) for part in parts]).first()
+        raised = (budget * all_words - max_epochs * full_words) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return weighted.select("origin", size, F.least(limit, weight * level).alias("target"))
+        level = raised
 
 
 def plan_mix(
@@ -77,7 +79,7 @@ def plan_mix(
     sized = documents.select(document_key("source"), origin, F.size(words(text_or_empty())).cast("long").alias("size"))
     units = materialize(sized.groupBy(*sized.columns).agg(*named(n_rows=F.count("*"), words=F.sum("size"))))
     sizes = units.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    targets = materialize(source_targets(sizes, weights, budget, max_epochs))
+    targets = source_targets(sizes, weights, budget, max_epochs)
 
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES)
     rated = lookup(units, targets, "origin").select("*", *named(expected=expected, lot=F.xxhash64(F.lit(seed), "doc")))

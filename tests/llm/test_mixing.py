@@ -11,6 +11,7 @@ import pytest
 from shopstrata.llm.mixing import cyclic_weights, mix, plan_mix
 from shopstrata.llm.prefix import with_sum_before
 from shopstrata.llm.queries import source_mix
+from tests.compare import executed_plan
 from tests.llm.corpus import ODD_ROWS, corpus, words_of
 from tests.rows import values
 from tests.sessions import with_settings
@@ -63,6 +64,14 @@ def test_what_small_sources_cannot_take_goes_to_the_others(sliced_spark):
     assert_follows_the_targets(plan_mix(documents, cyclic_weights(documents, (5, 2, 1))).collect())
 
 
+def test_thousands_of_sources_fill_up_in_several_steps(sliced_spark):
+    rows = [(no, "w " * (1 + 20_000 // (no + 1)), f"host {no * 7 % 2003}") for no in range(2003)]
+    documents = corpus(sliced_spark, rows)
+    weights = cyclic_weights(documents, (5, 2, 1))
+    assert "SinglePartition" not in executed_plan(weights)
+    assert_follows_the_targets(plan_mix(documents, weights).collect())
+
+
 def test_the_draw_follows_the_seed_and_not_the_partitions(spark, sliced_spark):
     rows, weights = [(no, "the same size", "ab"[no % 2]) for no in range(200)], {"a": 1, "b": 3}
 
