@@ -33,6 +33,21 @@ def keyed_rows(documents: DataFrame, *also: str) -> DataFrame:
     return documents.select(document_key(*also), F.struct("*").alias("row"))
 
 
+def editable_rows(documents: DataFrame) -> DataFrame:
+    """`keyed_texts` with the input row as the struct `row`. Its own text is emptied, so that a join moves it once."""
+    rows = documents.select(document_key(), text_or_empty(), F.struct("*").alias("row"))
+    return rows.withColumn("row", _row_with_text(F.lit("")))
+
+
+def edited_rows(rows: DataFrame) -> DataFrame:
+    """Turn `editable_rows` back into input rows, with the `text` that they have by now. A null text stays null."""
+    return rows.select(_row_with_text(F.col("text")).alias("row")).select("row.*")
+
+
+def _row_with_text(text: Column) -> Column:
+    return F.col("row").withField("text", F.when(F.isnotnull("row.text"), text))
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `documents`, unchanged, whose `doc` is not in `rejected`."""
     return lookup(keyed_rows(documents), rejected.select("doc").distinct(), "doc", "left_anti").select("row.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.llm.documents import keyed_texts
+from shopstrata.llm.documents import editable_rows, edited_rows
 from shopstrata.llm.text import BLANKS, ascii_lower, let, lines
 from shopstrata.operators.frames import named
 from shopstrata.operators.joins import lookup
@@ -29,7 +29,16 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
     count whole. Repeated rows count as one document, and each is returned. Rows without an id count
     like any other. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = keyed_texts(documents)
+    return _cleaned(documents, min_documents, min_chars).select("doc.doc_id", "text", "n_lines", "n_dropped")
+
+
+def without_common_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+    """Every row, with all its columns and the text that `drop_common_lines` leaves it. A null text stays null."""
+    return edited_rows(_cleaned(documents, min_documents, min_chars))
+
+
+def _cleaned(documents: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
+    texts = editable_rows(documents)
     hashed = materialize(_line_hashes(texts, min_chars))
     counted = hashed.groupBy(_LINE_HASH).agg(F.count_distinct("doc").alias("n_documents"))
     common = materialize(counted.where(F.col("n_documents") >= min_documents).select(_LINE_HASH))
@@ -37,7 +46,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
 
     lost = F.coalesce("lost", F.array().cast("array<int>"))
     result = let(lines(F.col("text")), lambda all_lines: _reassembled(all_lines, lost))
-    return lookup(texts, losses, "doc").select("doc.doc_id", F.inline(F.array(result)))
+    return lookup(texts, losses, "doc").select("doc", "row", F.inline(F.array(result)))
 
 
 def _line_hashes(texts: DataFrame, min_chars: int) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.llm.documents import keyed_texts
+from shopstrata.llm.documents import editable_rows, edited_rows, keyed_texts
 from shopstrata.llm.entities import by_kind, describe, mention_pattern
 from shopstrata.llm.stand_ins import Dice, characters, hmac_sha256, in_case_of
 from shopstrata.llm.text import let, matches
@@ -80,6 +80,19 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     Repeated rows and rows without an id are each returned. Other columns are ignored, and an empty table
     gives an empty result.
     """
+    replaced = _replaced(documents, key)
+    return replaced.select("doc.doc_id", "text", F.size("spans").cast("long").alias("n_entities"), "spans")
+
+
+def with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
+    """Every row, with the text that `replace_personal_data` gives it. A null text stays null.
+
+    The other columns are kept as they are, so drop those that hold personal data.
+    """
+    return edited_rows(_replaced(documents, key))
+
+
+def _replaced(documents: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("Surrogates need a key")
     mentions = materialize(find_mentions(documents))
@@ -95,11 +108,8 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     text = F.col("text")
     pieces = F.zip_with(F.split(text, mention_pattern(text)), "edits.new", lambda gap, new: F.concat_ws("", gap, new))
     spans = F.coalesce(F.filter("edits.span", lambda span: span["kind"].isNotNull()), F.array())
-    return lookup(keyed_texts(documents), edits, "doc").select(
-        "doc.doc_id",
-        F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, "")).alias("text"),
-        *named(n_entities=F.size(spans).cast("long"), spans=spans),
-    )
+    new_text = F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, ""))
+    return lookup(editable_rows(documents), edits, "doc").select("doc", "row", *named(text=new_text, spans=spans))
 
 
 def _in_layout() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopstrata.llm.line_dedup import drop_common_lines
+from shopstrata.llm.line_dedup import drop_common_lines, without_common_lines
 from shopstrata.llm.queries import common_line_removal
 from shopstrata.llm.statements import COMMON_LINE_REMOVAL_SQL
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -37,6 +37,13 @@ def test_odd_rows_come_back_whole(spark):
     assert_same_rows(drop_common_lines(corpus(spark, ODD_ROWS), min_documents=2).collect(), expected)
 
 
+def test_rows_can_keep_all_their_columns(spark):
+    documents = corpus(spark, [*ODD_ROWS, (1, "menu\none", "web"), (2, "two\nmenu", None)])
+    cleaned = without_common_lines(documents, min_documents=2)
+    assert cleaned.dtypes == documents.dtypes
+    assert_same_rows(cleaned.collect(), corpus(spark, [*ODD_ROWS, (1, "one", "web"), (2, "two", None)]).collect())
+
+
 def test_a_long_text_can_lose_most_of_its_lines(strained_spark):
     documents = corpus(strained_spark, [(1, "advert\n" * 100_000 + "end"), (2, "advert")])
     assert values(drop_common_lines(documents, min_documents=2)) == [(1, "end", 100_001, 100_000), (2, "", 1, 1)]
