@@ -5,7 +5,7 @@ from __future__ import annotations
 from shopstrata.llm.line_dedup import drop_common_lines, without_common_lines
 from shopstrata.llm.queries import common_line_removal
 from shopstrata.llm.statements import COMMON_LINE_REMOVAL_SQL
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, executed_plan
 from tests.llm.corpus import ODD_ROWS, corpus
 from tests.rows import values
 
@@ -44,6 +44,12 @@ def test_rows_can_keep_all_their_columns(spark):
     assert_same_rows(cleaned.collect(), corpus(spark, [*ODD_ROWS, (1, "one", "web"), (2, "two", None)]).collect())
 
 
+def test_a_report_reads_only_ids_and_texts(spark, tmp_path):
+    corpus(spark, ODD_ROWS[:4]).write.parquet(str(tmp_path / "documents"))
+    plan = executed_plan(drop_common_lines(spark.read.parquet(str(tmp_path / "documents"))))
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_a_long_text_can_lose_most_of_its_lines(strained_spark):
     documents = corpus(strained_spark, [(1, "advert\n" * 100_000 + "end"), (2, "advert")])
     assert values(drop_common_lines(documents, min_documents=2)) == [(1, "end", 100_001, 100_000), (2, "", 1, 1)]
