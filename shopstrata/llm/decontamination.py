@@ -22,7 +22,8 @@ from shopstrata.concurrency import together
 from shopstrata.llm.bits import BitTally, bit_blocks, flip_masks, hamming, mask_of
 from shopstrata.llm.bloom import maybe_among
 from shopstrata.llm.documents import keyed_texts, text_or_empty, without
-from shopstrata.llm.text import let, literal_array, matches, shingle_texts, shingles
+from shopstrata.llm.prefix import running_totals
+from shopstrata.llm.text import let, literal_array, matches, shingle_text, shingles
 from shopstrata.operators.frames import named
 from shopstrata.operators.joins import broadcast_if_small, lookup, with_key_in
 from shopstrata.operators.versions import earliest
@@ -34,6 +35,9 @@ STRETCH_STARTS = 128
 # Shingle weights are whole thousandths, so that their sums are exact in any order.
 _WEIGHT_UNIT = 1000
 
+# A stretch of a document, and an item that some of its windows resemble.
+_PAIR = ["doc", "first", "item", "size"]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -70,8 +74,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     Null and empty texts leak nothing. An item with fewer words than a shingle matches nothing. A text
     shorter than an item is one window for it, in which each missing word counts as an unknown shingle. Long
-    texts are searched whole. Repeated documents or items count once, and those without an id like any
-    other. Of equally good windows the first is given. Other columns are ignored. If either table is
+    texts and items are searched whole. Repeated documents or items count once, and those without an id like
+    any other. Of equally good windows the first is given. Other columns are ignored. If either table is
     empty, so is the result.
     """
     items, measured = materialize_measured(_items(benchmark, search), {"sizes": F.collect_set("size")})
@@ -84,18 +88,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
         lambda: broadcast_if_small(_block_index(items, tally, search)),
         lambda: _ShingleWeights(items, measured["rows"], search.shingle_words),
     )
-    candidates = _within_radius(_windows(stretches, sizes, tally, search), index, search)
-    in_context = lookup(candidates, stretches.select("doc", "first", "words"), ["doc", "first"], "inner")
-    inside = F.slice("words", F.col("start") + 1, F.col("size"))
-    windows = in_context.select(
-        "doc",
-        "item",
-        "distance",
-        "size",
-        *named(start_word=F.col("first") + F.col("start"), n_words=F.size(inside), words=inside),
-    )
-    leaks = weights.compare(windows).where(F.col("similarity") >= search.min_similarity)
-    leaks = leaks.select("doc", "item.item_id", "start_word", "n_words", "distance", "similarity")
+    candidates = materialize(_within_radius(_windows(stretches, sizes, tally, search), index, search))
+    leaks = weights.compare(candidates, stretches).where(F.col("similarity") >= search.min_similarity)
+    leaks = leaks.selectExpr("doc", "item.item_id", "first + start AS start_word", "n_words", "distance", "similarity")
     return earliest(leaks, ["doc", "item_id"], "similarity DESC", "start_word", "n_words", "distance")
 
 
@@ -171,17 +166,8 @@ def _add(left: Column, right: Column) -> Column:
 
 def _windows(stretches: DataFrame, sizes: list[int], tally: BitTally, search: LeakSearch) -> DataFrame:
     """The `fingerprint` of each item-sized window that the screen lets by, from two prefix sums each."""
-    nothing = F.array(literal_array([0] * tally.width, "long"))
-    votes_before = F.aggregate(
-        _word_votes(F.col("words"), tally),
-        nothing,
-        lambda sums, votes: F.array_append(sums, _add(F.element_at(sums, -1), votes)),
-    )
-    is_known = F.transform("words", lambda _, place: F.array_contains("known", F.col("first") + place).cast("int"))
-    known_before = F.aggregate(
-        is_known, literal_array([0], "int"), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one)
-    )
-    summed = stretches.select("doc", "first", "starts", *named(votes=votes_before, known=known_before))
+    votes_before = running_totals(_word_votes(F.col("words"), tally), literal_array([0] * tally.width, "long"), _add)
+    summed = stretches.select("doc", "first", "starts", *named(votes=votes_before, known=_known_before()))
 
     start, size, votes, known = F.col("start"), F.col("size"), F.col("votes"), F.col("known")
     shapes = F.arrays_zip(literal_array(sizes, "int"), literal_array(map(search.known_needed, sizes), "int"))
@@ -192,12 +178,22 @@ def _windows(stretches: DataFrame, sizes: list[int], tally: BitTally, search: Le
     # A promising window outruns its stretch only where the text ends, which a text's first window may do.
     fits, stop = (start + size <= n_words) | (F.col("first") + start == 0), F.least(start + size, n_words)
     promising = every.where(fits & (known_inside >= F.col("needed")))
-    bounds = named(voters=stop - start, before=votes[start], through=votes[stop])
+    bounds = named(n_words=stop - start, before=votes[start], through=votes[stop])
     ends = promising.select("doc", "first", start, size, *bounds)
     sums = [F.get("through", no) - F.get("before", no) for no in range(tally.width)]
     # Catalyst copies a projected expression into later filters, and the doubled code is too long to be compiled.
-    fingerprint = F.explode(F.array(tally.majority(sums, F.col("voters")))).alias("fingerprint")
-    return ends.select("doc", "first", start, size, fingerprint)
+    fingerprint = F.explode(F.array(tally.majority(sums, F.col("n_words")))).alias("fingerprint")
+    return ends.select("doc", "first", start, size, "n_words", fingerprint)
+
+
+def _known_before() -> Column:
+    """For each word of a stretch and for its end, how many `known` shingles begin before it."""
+
+    def counts(steps: Column) -> Column:
+        return F.transform(F.slice(steps, 2, F.size(steps)), lambda place, no: F.array_repeat(no, place - steps[no]))
+
+    first = F.col("first")
+    return F.flatten(let(F.concat(F.array(first - 1), F.sort_array("known"), F.array(first + F.size("words"))), counts))
 
 
 def _block_keys(search: LeakSearch) -> Column:
@@ -220,7 +216,7 @@ def _within_radius(windows: DataFrame, index: DataFrame, search: LeakSearch) ->
     met = windows.select("*", _block_keys(search)).join(index, ["size", "block_no", "block"])
     measured = met.withColumn("distance", hamming(F.col("fingerprint"), F.col("item_fingerprint")))
     close = measured.where(F.col("distance") <= search.radius)
-    return close.select("doc", "first", "start", "size", "item", "distance").distinct()
+    return close.select("doc", "first", "start", "size", "n_words", "item", "distance").distinct()
 
 
 class _ShingleWeights:
@@ -228,38 +224,56 @@ class _ShingleWeights:
 
     def __init__(self, items: DataFrame, n_items: int, shingle_words: int):
         self._n_items, self._shingle_words = n_items, shingle_words
-        held = materialize(self._numbered_shingles(items.select("item", "words")))
-        weights = held.groupBy("shingle").agg(self._weight(F.count_if(F.col("repeat") == 0)).alias("weight"))
-        self._held = broadcast_if_small(held.withColumn("is_shared", F.lit(True)))
-        self._weights = broadcast_if_small(weights)
-        totals = held.join(self._weights, "shingle").groupBy("item").agg(F.sum("weight").alias("item_weight"))
+        held = self._shingles(items).groupBy("item", "shingle").agg(F.count("*").cast("int").alias("n_held"))
+        held = materialize(held)
+        weights = held.groupBy("shingle").agg(self._weight(F.count("*")).alias("weight"))
+        self._held, self._weights = broadcast_if_small(held), broadcast_if_small(weights)
+        totals = held.join(self._weights, "shingle").groupBy("item").agg(F.expr("sum(weight * n_held) AS item_weight"))
         self._totals = broadcast_if_small(totals)
 
-    def _weight(self, holders: Column) -> Column:
-        return F.ceil(_WEIGHT_UNIT * F.log1p(self._n_items / holders))
-
-    def _numbered_shingles(self, rows: DataFrame) -> DataFrame:
-        """One row per shingle of `words`. `repeat` counts equal earlier ones, which turns multisets into sets."""
-
-        def numbered(texts: Column) -> Column:
-            def entry(text: Column, place: Column) -> Column:
-                repeat = place - F.size(F.array_remove(F.slice(texts, 1, place), text))
-                return F.struct(text.alias("shingle"), repeat.alias("repeat"))
+    def compare(self, windows: DataFrame, stretches: DataFrame) -> DataFrame:
+        """Add each window's `similarity` to its `item`. A window has `n_words` of the item's `size`.
 
-            return F.transform(texts, entry)
+        The windows of a stretch overlap, so its shingles are looked up once per item, not once per window.
+        """
 
-        entries = let(shingle_texts(F.col("words"), self._shingle_words), numbered)
-        return rows.select("*", F.inline(entries)).drop("words")
+        def weight_from(bound: str) -> Column:
+            counting = F.filter("spans", lambda span: F.col("start").between(span[bound], span["last"]))
+            return F.aggregate(counting["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
 
-    def compare(self, windows: DataFrame) -> DataFrame:
-        """Replace each row's `words` by their `similarity` to its `item`. They are `n_words` of the item's `size`."""
-        each = self._numbered_shingles(windows).join(self._weights, "shingle", "left")
-        each = each.join(self._held, ["item", "shingle", "repeat"], "left")
-        unknown = self._weight(F.lit(1))
-        weight = F.coalesce("weight", unknown)
-        summed = each.groupBy(windows.drop("words").columns).agg(
-            *named(window_weight=F.sum(weight), shared=F.sum(F.when(F.col("is_shared"), weight).otherwise(0)))
+        pairs = lookup(windows.select(_PAIR).distinct(), stretches.select("doc", "first", "words"), ["doc", "first"])
+        weighed = lookup(windows, self._spans(pairs), _PAIR, "inner").select(
+            *windows.columns, *named(window_weight=weight_from("inside_from"), shared=weight_from("shared_from"))
         )
-        missing = (F.col("size") - F.col("n_words")) * unknown
+        missing = (F.col("size") - F.col("n_words")) * self._weight(F.lit(1))
         similarity = F.col("shared") / (F.expr("window_weight + item_weight - shared") + missing)
-        return summed.join(self._totals, "item").withColumn("similarity", similarity)
+        return weighed.join(self._totals, "item").withColumn("similarity", similarity)
+
+    def _spans(self, pairs: DataFrame) -> DataFrame:
+        """Per stretch and item, the `weight` of its shingles by the window starts for which they count.
+
+        A shingle lies in the windows from `inside_from` to `last`. If the item holds it n times, a window
+        shares its first n occurrences, so one is `shared_from` the start that leaves its n-th predecessor
+        out. All three are cut to the stretch's starts, which leaves a few hundred spans for any item.
+        """
+        place, places = F.col("place"), F.col("places")
+        each = self._shingles(pairs.repartition(*_PAIR)).groupBy(*_PAIR, "shingle")
+        each = each.agg(F.sort_array(F.collect_list(place)).alias("places"))
+        each = each.join(self._weights, "shingle", "left").join(self._held, ["item", "shingle"], "left")
+        occurrences = each.select("*", F.posexplode(places).alias("repeat", "place"))
+
+        inside_from = F.greatest(place - (F.col("size") - self._shingle_words), F.lit(0))
+        shared_from = F.greatest(inside_from, F.get(places, F.col("repeat") - F.zeroifnull("n_held")) + 1)
+        bounds = {"inside_from": inside_from, "shared_from": shared_from, "last": place}
+        cut = [F.least(bound, F.lit(STRETCH_STARTS)).alias(name) for name, bound in bounds.items()]
+        weight = F.coalesce("weight", self._weight(F.lit(1)))
+        spans = occurrences.groupBy(*_PAIR, *cut).agg(F.sum(weight).alias("weight"))
+        return spans.groupBy(_PAIR).agg(F.collect_list(F.struct(*bounds, "weight")).alias("spans"))
+
+    def _weight(self, holders: Column) -> Column:
+        return F.ceil(_WEIGHT_UNIT * F.log1p(self._n_items / holders))
+
+    def _shingles(self, rows: DataFrame) -> DataFrame:
+        """Replace `words` by one row per `shingle` and its `place`."""
+        each = rows.select("*", F.posexplode(shingles(F.col("words"), self._shingle_words)).alias("place", "shingle"))
+        return each.drop("words").withColumn("shingle", shingle_text(F.col("shingle"), self._shingle_words))

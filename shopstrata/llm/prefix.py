@@ -1,14 +1,18 @@
-"""Prefix sums that send no group through one task."""
+"""Prefix sums: over rows without sending a group through one task, and within an array."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.llm.text import let
 from shopstrata.sinks.scratch import materialize
 
+# Appending to an array copies it, so totals are gathered in runs of this many.
+_RUN = 64
+
 
 def with_sum_before(rows: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add as `name` the sum of `value` over the group's earlier rows; 0 for its first row.
@@ -29,3 +33,20 @@ def with_sum_before(rows: DataFrame, group: str, order: Sequence[str], value: st
     before = F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull("_carry")
     carried = sliced.select("*", piece).join(F.broadcast(carries), "_piece", "left")
     return carried.select(*rows.columns, before.alias(name))
+
+
+def running_totals(values: Column, zero: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The array of `zero` and then the total after each of `values`."""
+
+    def append(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, add(F.element_at(totals, -1), value))
+
+    def in_runs(every: Column) -> Column:
+        def append_run(runs: Column, skipped: Column) -> Column:
+            so_far = F.slice(F.element_at(runs, -1), -1, 1)
+            run = F.aggregate(F.slice(every, skipped + 1, _RUN), so_far, append)
+            return F.array_append(runs, F.slice(run, 2, _RUN))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(every), F.lit(_RUN)), F.array(F.array(zero)), append_run)
+
+    return F.flatten(let(values, in_runs))

@@ -62,7 +62,3 @@ def shingles(tokens: Column, length: int) -> Column:
 def shingle_text(shingle: Column, length: int) -> Column:
     """One of `shingles`, with its tokens joined by spaces."""
     return F.concat_ws(" ", *[shingle[str(place)] for place in range(length)])
-
-
-def shingle_texts(tokens: Column, length: int) -> Column:
-    return F.transform(shingles(tokens, length), lambda shingle: shingle_text(shingle, length))

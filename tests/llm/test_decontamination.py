@@ -75,6 +75,29 @@ def test_screen_and_index_lose_no_window(spark, search):
     assert {leak[-1] == 1 for leak in expected} == {True, False}
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_hold_them(spark):
+    random, search = Random(7), LeakSearch(shingle_words=2, min_similarity=0.6)
+
+    def babble(n_words: int) -> str:
+        return " ".join(random.choices(["ba", "do", "ki"], k=n_words))
+
+    items = [(no, babble(size)) for no, size in enumerate([9, 30, 140])]
+    documents = [(no, babble(size)) for no, size in enumerate([8, 29, 64, 128, 139, 300])]
+    found = find_leaks(corpus(spark, documents), benchmark_of(spark, items), search)
+    expected = every_window(documents, items, search)
+    assert_same_rows(found.select("doc.doc_id", *found.columns[1:]).collect(), expected)
+    assert len(expected) > len(documents)
+
+
+def test_a_very_long_item_is_compared_whole(compiled_spark):
+    words = prose(1000, 6000).split()
+    edited = " ".join([*words[:5000], "edited", *words[5001:]])
+    rows = [(1, f"{prose(1, 700)} {edited} {prose(2, 700)}"), (2, " ".join(words[:3000]))]
+    found = find_leaks(corpus(compiled_spark, rows), benchmark_of(compiled_spark, [(1, " ".join(words))]))
+    leaks = found.select("doc.doc_id", "start_word", "n_words", "similarity").collect()
+    assert_same_rows(leaks, [(1, 700, 6000, (5996 - 5) / (5996 + 5))])
+
+
 def test_layout_hides_no_leak_and_a_fragment_is_none(spark):
     item = prose(1000, 40)
     words = item.split()
