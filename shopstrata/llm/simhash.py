@@ -43,13 +43,17 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         "hash", F.when(place.isNull(), 0).otherwise(F.xxhash64(shingle_text(F.col("shingle"), shingle_words)))
     )
     sums = {f"sum_{no}": F.sum(votes) for no, votes in enumerate(tally.votes(F.col("hash")))}
-    counted = hashed.groupBy("doc_id", "text_hash").agg(
+    # Repeats are tallied per partition, since millions of them together would overflow the counters.
+    counted = hashed.withColumn("part", F.spark_partition_id()).groupBy("doc_id", "text_hash", "part")
+    counted = counted.agg(
         F.count(place).alias("n_shingles"),
         F.count_if(F.zeroifnull(place) == 0).alias("n_rows"),
         *[total.alias(name) for name, total in sums.items()],
     )
     fingerprint = tally.majority([F.col(name) for name in sums], F.col("n_shingles"))
-    return counted.select(F.struct("doc_id", "text_hash").alias("doc"), fingerprint.alias("fingerprint"), "n_rows")
+    merged = counted.groupBy("doc_id", "text_hash", fingerprint.alias("fingerprint"))
+    merged = merged.agg(F.sum("n_rows").alias("n_rows"))
+    return merged.select(F.struct("doc_id", "text_hash").alias("doc"), "fingerprint", "n_rows")
 
 
 def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:

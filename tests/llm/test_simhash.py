@@ -91,3 +91,11 @@ def test_the_sample_equals_brute_force(compiled_spark, sample):
     first = {groups[own]: doc_id for doc_id, own in reversed(prints.items())}
     expected = [(doc_id, f"{own:016x}", first[groups[own]]) for doc_id, own in prints.items()]
     assert values(simhash_components(compiled_spark, sample)) == expected
+
+
+def test_repeats_in_many_partitions_give_one_row(compiled_spark):
+    rows = [(1, prose(1)), *[(2, prose(1))] * 40, *[(None, None)] * 9]
+    found = {row.doc.doc_id: row[1:] for row in fingerprints(corpus(compiled_spark, rows, partitions=7)).collect()}
+    alone, _ = found[1]
+    assert alone != 0
+    assert found == {1: (alone, 1), 2: (alone, 40), None: (0, 9)}
