@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,15 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
 
 def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the Spark jobs that `work` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the Spark jobs that `work` starts write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
+
+
+def _stages_run(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -26,4 +36,12 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+    attempts = []
+    for stage in stages:
+        try:
+            attempts.append(statuses.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, however new they are. Those did no work.
+            if "No stage with id" not in str(error):
+                raise
+    return attempts
