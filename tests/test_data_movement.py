@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators import joins
@@ -65,3 +66,21 @@ def test_a_full_bloom_filter_changes_no_mirrored_row(session, monkeypatch):
         (day(5), False, None, None, 500),
         (day(6), False, None, None, 200),
     ]
+
+
+def test_reading_a_patched_table_leaves_its_untouched_rows_unshuffled(session):
+    store, found = Store(session), []
+    store.replace_tables({NOTES.name: notes(session, 0, NOTE_COUNT, day(1))})
+    store.commit([store.stage_upsert(NOTES.name, notes(session, -10, 30, day(2)), NOTES.key, F.expr("id >= 25"))])
+    sizes = store.read(NOTES.name).groupBy(UPDATED_AT, F.length("text")).count()
+    assert 0 < bytes_shuffled(session, lambda: found.extend(values(sizes))) < NOTE_COUNT * NOTE_BYTES / 100
+    assert found == [(day(1), NOTE_BYTES, NOTE_COUNT - 30), (day(2), NOTE_BYTES, 35)]
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_leaving_keys_out_equals_an_anti_join_with_nulls_copies_and_false_hits(session, monkeypatch, key_type):
+    monkeypatch.setattr(joins, "_BLOOM_ADDRESS_BITS", 1)
+    rows = session.range(400).selectExpr("id AS detail", "nullif(id % 200, 0) AS key")
+    others = session.range(60).selectExpr(f"{key_type}(nullif(id * 3, 0)) AS key")
+    expected = rows.join(others, "key", "left_anti").select(rows.columns)
+    assert values(joins.without_key_in(rows, others, ["key"])) == values(expected)
