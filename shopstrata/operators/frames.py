@@ -3,19 +3,39 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_per_table(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per different row of each table, with `table_name` and the columns in `keep`, which all tables have.
+
+    The tables share one shuffle. With one each below a union, Spark would deal out tasks by compressed
+    size, and a long table of small numbers would get a single one. Columns of one type share a place.
+    """
+    places: dict[tuple[str, int], str] = {}
+
+    def aligned(table: str) -> DataFrame:
+        others = {name: kind for name, kind in tables[table].dtypes if name not in keep}
+        kinds = list(others.values())
+        shared = [places.setdefault((kind, kinds[:no].count(kind)), f"_{len(places)}") for no, kind in enumerate(kinds)]
+        rows = tables[table].selectExpr(quoted(*keep, *others)).toDF(*keep, *shared)
+        return rows.withColumn("table_name", F.lit(table))
+
+    return union_all(map(aligned, tables)).distinct().select("table_name", *keep)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of settings as a table whose size the optimizer knows, without starting Python workers."""
     text = F.lit(json.dumps(list(rows), default=str))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.sql import array_of_rows
-from shopstrata.operators.frames import named, union_all
+from shopstrata.operators.frames import distinct_per_table, named, union_all
 from shopstrata.schema import TABLES
 from shopstrata.sources.archive import Archive
 
@@ -26,15 +26,20 @@ EXPECTED_ROWS = {
 }
 
 
-def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`table_name` and `row_count` of each table that has rows."""
-    names = union_all(rows.select(*named(table_name=name)) for name, rows in tables.items())
+def count_rows(tables: Mapping[str, DataFrame], distinct: bool = False) -> DataFrame:
+    """`table_name` and `row_count` of each table that has rows. With `distinct`, equal rows count once."""
+    if distinct:
+        names = distinct_per_table(tables)
+    else:
+        names = union_all(rows.select(*named(table_name=name)) for name, rows in tables.items())
     return names.groupBy("table_name").agg(F.count("*").alias("row_count"))
 
 
-def compare_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
+def compare_row_counts(
+    tables: Mapping[str, DataFrame], expected: Mapping[str, int], distinct: bool = False
+) -> DataFrame:
     """One row per table with both counts. `all_ok` says, in every row, whether all tables match."""
-    counts = count_rows(tables).agg(
+    counts = count_rows(tables, distinct).agg(
         *[F.expr(f"coalesce(sum(row_count) FILTER (WHERE table_name = '{name}'), 0) AS `{name}`") for name in tables]
     )
     all_ok = " AND ".join(f"`{name}` = {expected[name]}" for name in tables)
@@ -55,5 +60,5 @@ def compare_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, i
 def verify_row_counts(spark: SparkSession, folder: str, expected: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
     """Compare each archived table's number of distinct keys with its expected row count."""
     archive = Archive(spark, folder)
-    keys = {name: archive.history(TABLES[name]).select(*TABLES[name].key).distinct() for name in expected}
-    return compare_row_counts(keys, expected)
+    keys = {name: archive.history(TABLES[name]).select(*TABLES[name].key) for name in expected}
+    return compare_row_counts(keys, expected, distinct=True)

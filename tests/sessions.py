@@ -26,6 +26,16 @@ def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
 
+def most_rows_fetched(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most shuffled rows that one task of the Spark jobs that `work` starts reads."""
+    statuses, fetched = spark.sparkContext._jsc.sc().statusStore(), [0]
+    for stage in _stages_run(spark, work):
+        tasks = statuses.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(no).taskMetrics() for no in range(tasks.size()))
+        fetched += [each.get().shuffleReadMetrics().recordsRead() for each in metrics if each.isDefined()]
+    return max(fetched)
+
+
 def _stages_run(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

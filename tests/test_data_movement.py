@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators import joins
-from shopstrata.schema import UPDATED_AT, Table
+from shopstrata.schema import ALL_TABLES, COMMITTED_AT, CUSTOMERS, GEOLOCATION, UPDATED_AT, Table
+from shopstrata.seed.verify import verify_row_counts
 from shopstrata.silver.deletes import MARKS, stage_mirrored
 from shopstrata.sinks.store import PAGE_SKIPPING_ROWS, Store
 from shopstrata.sources.snapshot import StoreSource
-from tests.rows import day, values
-from tests.sessions import bytes_shuffled, with_settings
+from tests.rows import day, values, write_rows
+from tests.sessions import bytes_shuffled, most_rows_fetched, with_settings
 
 NOTES = Table("notes", key=("id",))
 # Enough rows for the store to treat the table as large.
 NOTE_COUNT, NOTE_BYTES = PAGE_SKIPPING_ROWS, 512
 
+POINT_COUNT, CUSTOMER_COUNT = 40_000, 20_000
+
 
 @pytest.fixture
 def session(spark) -> SparkSession:
@@ -84,3 +87,28 @@ def test_leaving_keys_out_equals_an_anti_join_with_nulls_copies_and_false_hits(s
     others = session.range(60).selectExpr(f"{key_type}(nullif(id * 3, 0)) AS key")
     expected = rows.join(others, "key", "left_anti").select(rows.columns)
     assert values(joins.without_key_in(rows, others, ["key"])) == values(expected)
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory) -> tuple[SparkSession, str]:
+    """An archive whose longest table has the shortest keys, all rows twice, and a session for its size."""
+    folder = tmp_path_factory.mktemp("lopsided")
+    stamps = [f"{clock_time(day(1))} AS {name}" for name in (UPDATED_AT, COMMITTED_AT)]
+    long_id = " || ".join(f"sha2(concat(id, ':{no}'), 512)" for no in range(4))
+    filled = {GEOLOCATION: (POINT_COUNT, "id"), CUSTOMERS: (CUSTOMER_COUNT, long_id)}
+    for table in ALL_TABLES:
+        if table in filled:
+            count, key = filled[table]
+            rows = spark.range(count).selectExpr(f"{key} AS {table.key[0]}", *stamps)
+            rows.union(rows).coalesce(1).write.parquet(f"{folder}/{table.name}.parquet")
+        else:
+            write_rows(folder / f"{table.name}.parquet", table.name, [])
+    settings = {"minPartitionSize": "1k", "minPartitionNum": "8"}
+    prefixed = {f"spark.sql.adaptive.coalescePartitions.{name}": value for name, value in settings.items()}
+    return with_settings(spark, prefixed), str(folder)
+
+
+def test_no_task_counts_all_keys_of_the_longest_table(lopsided):
+    found, counts = [], verify_row_counts(*lopsided).where("row_count > 0").select("table_name", "row_count")
+    assert 0 < most_rows_fetched(lopsided[0], lambda: found.extend(values(counts))) < POINT_COUNT / 2
+    assert found == [(CUSTOMERS.name, CUSTOMER_COUNT), (GEOLOCATION.name, POINT_COUNT)]
