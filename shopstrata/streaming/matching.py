@@ -6,7 +6,7 @@ jobs keep one row per key instead, and decide anew for just the orders that a mi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import together
@@ -63,18 +63,22 @@ def _read_reviews_and_orders(landing: Landing) -> DataFrame:
     return union_all([reviews, landing.versions(ORDERS).select("order_id", arrived_at)])
 
 
-def _per_key(versions: DataFrame) -> DataFrame:
+def _per_key(versions: DataFrame, **aggregates: Column) -> DataFrame:
     return versions.groupBy(*REVIEWS.key).agg(
         *named(
             updated_at=F.max(UPDATED_AT),
             review_score=F.max_by("review_score", UPDATED_AT),
             arrived_at=F.min("arrived_at"),
+            **aggregates,
         )
     )
 
 
 def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
-    """Released reviews are revised too: a late row can still change a score or an earliest arrival."""
+    """Released reviews are revised too: a late row can still change a score or an earliest arrival.
+
+    Only a review that has waited is removed from the pending ones, so that table does not grow with the others.
+    """
     batch = materialize(_per_key(batch))
 
     def known(fresh: DataFrame, *tables: str) -> DataFrame:
@@ -85,7 +89,9 @@ def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
     sightings = known(new_orders.withColumn("is_new", F.lit(True)), ORDER_ARRIVALS)
     arrivals = materialize(earliest(sightings, ORDERS.key, "arrived_at", "is_new NULLS FIRST"))
     orders = arrivals.selectExpr("order_id", "arrived_at AS order_arrived_at")
-    reviews = _per_key(known(batch.where("review_id IS NOT NULL"), PENDING_REVIEWS, RELEASED_REVIEWS))
+    new_reviews = batch.where("review_id IS NOT NULL").withColumn("state", F.lit("new"))
+    versions = known(new_reviews, PENDING_REVIEWS, RELEASED_REVIEWS)
+    reviews = _per_key(versions, has_waited=F.expr("bool_or(state = 'pending')"))
     matched = materialize(
         lookup(reviews, orders, "order_id").selectExpr(
             *reviews.columns,
@@ -94,11 +100,13 @@ def _release_reviews(store: Store, batch: DataFrame) -> list[Part]:
         )
     )
     is_released = F.expr("state = 'released'")
+    released = matched.where(is_released).drop("has_waited")
+    waiting = matched.where(~is_released | F.col("has_waited")).drop("has_waited")
     return together(
         store.spark,
         lambda: store.stage_upsert(ORDER_ARRIVALS, arrivals.where("is_new").drop("is_new"), ORDERS.key),
-        lambda: store.stage_upsert(RELEASED_REVIEWS, matched.where(is_released), _REVIEW_BY_ORDER),
-        lambda: store.stage_upsert(PENDING_REVIEWS, matched, _REVIEW_BY_ORDER, remove=is_released),
+        lambda: store.stage_upsert(RELEASED_REVIEWS, released, _REVIEW_BY_ORDER),
+        lambda: store.stage_upsert(PENDING_REVIEWS, waiting, _REVIEW_BY_ORDER, remove=is_released),
     )
 
 

@@ -20,6 +20,7 @@ from shopstrata.streaming.matching import (
     OPEN_ORDERS,
     ORDER_ARRIVALS,
     PAYMENT_MATCHING,
+    PENDING_REVIEWS,
     REVIEWS_AWAIT_ORDERS,
     review_states,
 )
@@ -158,6 +159,14 @@ def test_a_review_waits_for_its_order_across_restarts(feed):
     assert states_after(shop_orders=[order("a", day(5))], reviews=[review("r", "a", 1)]) == [(2, "released", day(5))]
 
 
+def test_a_review_that_never_waited_leaves_no_row_among_the_pending_ones(feed):
+    feed.deliver(REVIEWS_AWAIT_ORDERS, reviews=[review("early", "a", 2), review("orphan", "c", 1)])
+    store = feed.deliver(REVIEWS_AWAIT_ORDERS, shop_orders=[order("a"), order("b")], reviews=[review("prompt", "b", 3)])
+    states = values(review_states(store), "review_id", "state")
+    assert states == [("early", "released"), ("orphan", "pending"), ("prompt", "released")]
+    assert values(store.scan(store.parts(PENDING_REVIEWS)), "review_id") == ["early", "early", "orphan"]
+
+
 def test_a_known_order_is_stored_again_only_if_it_arrived_earlier(feed):
     for stamp in (day(5), day(5), day(8), day(2)):
         store = feed.deliver(REVIEWS_AWAIT_ORDERS, shop_orders=[order("a", stamp)])
