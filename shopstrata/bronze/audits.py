@@ -12,7 +12,7 @@ from shopstrata.bronze.replay import SCHEDULE
 from shopstrata.functions.anomalies import is_backdated
 from shopstrata.functions.clock import day_of, hours_between, micros_between
 from shopstrata.functions.sql import any_of, array_of_rows, clock_time
-from shopstrata.operators.frames import literal_table, named, union_all
+from shopstrata.operators.frames import distinct_per_table, literal_table, named, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.ordered import OrderedGroups, running_max
 from shopstrata.operators.quantiles import histogram, quantiles
@@ -50,12 +50,8 @@ def commit_lags(histories: Mapping[Table, DataFrame]) -> DataFrame:
 
     In commit order, a version is overtaken exactly if the greatest stamp so far exceeds its own.
     """
-    versions = union_all(
-        history.select(*table.version_key, COMMITTED_AT)
-        .distinct()
-        .selectExpr(f"'{table.name}' AS table_name", COMMITTED_AT, UPDATED_AT)
-        for table, history in histories.items()
-    )
+    stamped = {table.name: history.select(*table.version_key, COMMITTED_AT) for table, history in histories.items()}
+    versions = distinct_per_table(stamped, keep=[COMMITTED_AT, UPDATED_AT])
     commits = materialize(versions.groupBy(versions.columns).agg(F.count("*").alias("versions")))
     ordered = OrderedGroups(commits, ["table_name"]).scan(
         commits, [COMMITTED_AT, UPDATED_AT], newest=running_max(UPDATED_AT)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.bronze.audits import cursor_health_profile
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators import joins
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, CUSTOMERS, GEOLOCATION, UPDATED_AT, Table
@@ -112,3 +113,13 @@ def test_no_task_counts_all_keys_of_the_longest_table(lopsided):
     found, counts = [], verify_row_counts(*lopsided).where("row_count > 0").select("table_name", "row_count")
     assert 0 < most_rows_fetched(lopsided[0], lambda: found.extend(values(counts))) < POINT_COUNT / 2
     assert found == [(CUSTOMERS.name, CUSTOMER_COUNT), (GEOLOCATION.name, POINT_COUNT)]
+
+
+def test_no_task_of_the_cursor_profile_holds_all_versions_of_the_longest_table(lopsided):
+    found = []
+
+    def profile() -> None:
+        found.extend(values(cursor_health_profile(*lopsided).where("versions > 0"), "table_name", "largest_tie"))
+
+    assert 0 < most_rows_fetched(lopsided[0], profile) < POINT_COUNT / 2
+    assert found == [(CUSTOMERS.name, CUSTOMER_COUNT), (GEOLOCATION.name, POINT_COUNT)]
