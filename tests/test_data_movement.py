@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.audits import cursor_health_profile
+from shopstrata.bronze.audits import cursor_health_profile, lookback_coverage
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators import joins
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, CUSTOMERS, GEOLOCATION, UPDATED_AT, Table
@@ -123,3 +123,13 @@ def test_no_task_of_the_cursor_profile_holds_all_versions_of_the_longest_table(l
 
     assert 0 < most_rows_fetched(lopsided[0], profile) < POINT_COUNT / 2
     assert found == [(CUSTOMERS.name, CUSTOMER_COUNT), (GEOLOCATION.name, POINT_COUNT)]
+
+
+def test_no_task_of_the_lookback_report_holds_all_versions_of_the_longest_table(lopsided):
+    found = []
+
+    def report() -> None:
+        found.extend(values(lookback_coverage(*lopsided, lookback_minutes=[5])))
+
+    assert 0 < most_rows_fetched(lopsided[0], report) < POINT_COUNT / 2
+    assert found == [(CUSTOMERS.name, 5, CUSTOMER_COUNT, 0), (GEOLOCATION.name, 5, POINT_COUNT, 0)]
