@@ -16,6 +16,7 @@ from shopstrata.operators.frames import distinct_per_table, literal_table, named
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.ordered import OrderedGroups, running_max
 from shopstrata.operators.quantiles import histogram, quantiles
+from shopstrata.operators.skew import tasks_for
 from shopstrata.operators.versions import after_bulk_load, earliest
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, ORDERS, UPDATED_AT, Table
 from shopstrata.sinks.scratch import materialize
@@ -53,7 +54,7 @@ def commit_lags(histories: Mapping[Table, DataFrame]) -> DataFrame:
     stamped = {table.name: history.select(*table.version_key, COMMITTED_AT) for table, history in histories.items()}
     versions = distinct_per_table(stamped, keep=[COMMITTED_AT, UPDATED_AT])
     commits = materialize(versions.groupBy(versions.columns).agg(F.count("*").alias("versions")))
-    ordered = OrderedGroups(commits, ["table_name"]).scan(
+    ordered = OrderedGroups(commits, ["table_name"], slices=tasks_for(commits)).scan(
         commits, [COMMITTED_AT, UPDATED_AT], newest=running_max(UPDATED_AT)
     )
     return ordered.select(*commits.columns, micros_between(UPDATED_AT, "newest").alias("behind_micros"))

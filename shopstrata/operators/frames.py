@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.sql import quoted
+from shopstrata.operators.skew import crowded_shares, has_hash_in, tasks_for
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,7 +34,23 @@ def distinct_per_table(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()
         rows = tables[table].selectExpr(quoted(*keep, *others)).toDF(*keep, *shared)
         return rows.withColumn("table_name", F.lit(table))
 
-    return union_all(map(aligned, tables)).distinct().select("table_name", *keep)
+    stacked = union_all(map(aligned, tables))
+    return _bounded_distinct(stacked, [*keep, *places.values()]).select("table_name", *keep)
+
+
+def _bounded_distinct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The different rows, found in as many tasks as their number needs. Few of them may agree in `key`.
+
+    A plain `distinct` holds all rows of a file split before its shuffle, and a fixed share of all rows after it.
+    Here only rows with very many copies are reduced before the shuffle, so that no task has to fetch all of those.
+    """
+    tasks = tasks_for(rows)
+    if tasks is None:
+        return rows.distinct()
+    if crowded := crowded_shares(rows, key):
+        is_crowded = F.expr(has_hash_in(key, crowded))
+        rows = rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+    return rows.repartition(tasks, *quoted(*key)).distinct()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

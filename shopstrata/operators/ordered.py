@@ -114,11 +114,13 @@ def _whole_group(aggregate: Callable[[Column | str], Column], value: Column | st
 class OrderedGroups:
     """The groups of a frame. Creating it reads the key column once, to find the crowded ones.
 
-    It can then scan that frame, or any frame derived from it that has the same key.
+    It can then scan that frame, or any frame derived from it that has the same key. With `slices`, the
+    crowded groups are cut into that many in all, each with a task of its own; otherwise the session decides.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], slices: int | None = None):
         self.key = list(key)
+        self._slices = slices
         crowded = crowded_shares(rows, key)
         self._is_crowded = F.expr(has_hash_in(key, crowded)) if crowded else None
 
@@ -153,8 +155,10 @@ class OrderedGroups:
         return scanned if crowded is None else scanned.unionByName(self._scan_in_slices(crowded, order, outputs))
 
     def _scan_in_slices(self, rows: DataFrame, order: Sequence[str], outputs: Mapping[str, Scan]) -> DataFrame:
+        columns = [*self.key, *order]
+        ranges = rows.repartitionByRange(self._slices, *columns) if self._slices else rows.repartitionByRange(*columns)
         # Range bounds differ from run to run, so the slices are written before they are read twice.
-        sliced = materialize(rows.repartitionByRange(*self.key, *order).withColumn("_slice", F.spark_partition_id()))
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         sliced = sliced.withColumn("_group", F.struct(*self.key))
 
         # One row per crowded group and range partition that it reaches: no more than both together.
@@ -170,6 +174,8 @@ class OrderedGroups:
             name: scan.combine(scan.within(in_slice), F.col("_carried")[name]) for name, scan in outputs.items()
         }
         joined = sliced.join(F.broadcast(carries), ["_group", "_slice"])
+        if self._slices:
+            joined = joined.repartitionById(self._slices, "_slice")
         return joined.withColumns(completed).drop("_group", "_slice", "_carried")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ SMALLEST_CROWDED_SHARE = 1 / 4096
 OVERSIZED_ROWS_SETTING = "spark.shopstrata.oversizedGroupRows"
 DEFAULT_OVERSIZED_ROWS = 20_000_000
 
+# A step that sizes its own shuffle gives each task up to about this many rows.
+TASK_ROWS_SETTING = "spark.shopstrata.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 # The probe for crowded groups is sized to meet the smallest of them about this often.
 _PROBE_HITS = 100
 
@@ -37,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks the rows need, by counting them; None if they fit into one, so that any number will do.
+
+    Adaptive execution cannot tell: it goes by compressed bytes, and never adds tasks to an aggregation or a window.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, shuffle_partitions(spark)) if needed > 1 else None
+
+
 def crowded_shares(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     """Estimate from a thin probe the `key_hash` of each crowded key, and its share of the rows.
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.audits import cursor_health_profile, lookback_coverage
+from shopstrata.bronze.audits import commit_lags, cursor_health_profile, lookback_coverage, versions_at_risk
 from shopstrata.functions.sql import clock_time
 from shopstrata.operators import joins
+from shopstrata.operators.frames import distinct_per_table
+from shopstrata.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
 from shopstrata.schema import ALL_TABLES, COMMITTED_AT, CUSTOMERS, GEOLOCATION, UPDATED_AT, Table
 from shopstrata.seed.verify import verify_row_counts
 from shopstrata.silver.deletes import MARKS, stage_mirrored
@@ -133,3 +135,51 @@ def test_no_task_of_the_lookback_report_holds_all_versions_of_the_longest_table(
 
     assert 0 < most_rows_fetched(lopsided[0], report) < POINT_COUNT / 2
     assert found == [(CUSTOMERS.name, 5, CUSTOMER_COUNT, 0), (GEOLOCATION.name, 5, POINT_COUNT, 0)]
+
+
+@pytest.mark.parametrize("rows_per_task", [2_000, 4_000])
+def test_the_lookback_report_takes_more_tasks_instead_of_larger_ones(spark, lopsided, rows_per_task):
+    session, found = with_settings(spark, {TASK_ROWS_SETTING: str(rows_per_task)}), []
+
+    def report() -> None:
+        found.extend(values(lookback_coverage(session, lopsided[1], lookback_minutes=[5])))
+
+    assert 0 < most_rows_fetched(session, report) < 1.2 * rows_per_task
+    assert found == [(CUSTOMERS.name, 5, CUSTOMER_COUNT, 0), (GEOLOCATION.name, 5, POINT_COUNT, 0)]
+
+
+def test_many_commits_are_ordered_in_more_tasks_instead_of_larger_ones(spark):
+    session, found = with_settings(spark, {TASK_ROWS_SETTING: "2000"}), []
+    # One commit a second; every hundredth was stamped ten minutes earlier.
+    history = session.range(0, POINT_COUNT, 1, 4).selectExpr(
+        f"id AS {GEOLOCATION.key[0]}",
+        f"timestampadd(SECOND, id, {clock_time(day(1))}) AS {COMMITTED_AT}",
+        f"timestampadd(SECOND, id - if(id % 100 = 99, 600, 0), {clock_time(day(1))}) AS {UPDATED_AT}",
+    )
+    report = versions_at_risk(commit_lags({GEOLOCATION: history}), [9, 10])
+    assert 0 < most_rows_fetched(session, lambda: found.extend(values(report))) < 3_000
+    assert found == [(GEOLOCATION.name, 9, POINT_COUNT, POINT_COUNT // 100), (GEOLOCATION.name, 10, POINT_COUNT, 0)]
+
+
+def test_no_task_fetches_all_copies_of_one_row(spark):
+    session, found = with_settings(spark, {TASK_ROWS_SETTING: "4000"}), []
+    rows = session.range(0, 60_000, 1, 4).selectExpr("if(id % 2 = 0, -1, id) AS id")
+
+    def count() -> None:
+        found.extend(values(distinct_per_table({NOTES.name: rows}).groupBy("table_name").count()))
+
+    assert 0 < most_rows_fetched(session, count) < 4_000
+    assert found == [(NOTES.name, 30_001)]
+
+
+@pytest.mark.parametrize("crowded_rows", ["3", "10000"])
+def test_dropping_copies_in_many_tasks_keeps_nulls_and_rows_that_tables_share(spark, crowded_rows):
+    session = with_settings(spark, {TASK_ROWS_SETTING: "100", CROWDED_ROWS_SETTING: crowded_rows})
+    pairs = session.range(0, 600, 1, 3).selectExpr(
+        "if(id < 300, nullif(id % 7, 0), NULL) AS a",
+        "if(id < 300, nullif(id % 5, 0), NULL) AS b",
+        "nullif(id % 2, 0) AS kept",
+    )
+    tables = {"pairs": pairs, "twin": pairs, "texts": pairs.selectExpr("string(a)", "kept"), "empty": pairs.limit(0)}
+    counts = distinct_per_table(tables, keep=["kept"]).groupBy("table_name").agg(F.count("*"), F.count("kept"))
+    assert values(counts) == [("pairs", 70, 35), ("texts", 14, 7), ("twin", 70, 35)]
